@@ -17,13 +17,16 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the sizing are left to ``spark-submit``.
 
     Checkpoints are released with the DataFrame that owns them, which keeps the shared folder
-    small under a long-running stream.
+    small under a long-running stream. Streams and searches also build the same plans again and
+    again, so more generated code is kept and Python call sites are not recorded per expression.
     """
     return (
         SparkSession.builder.appName("coursewatch")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
         .getOrCreate()
     )
