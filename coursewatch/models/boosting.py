@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursewatch.evaluation.roc import roc_auc
-from coursewatch.functions.measures import floor_div, repeatable_mean
+from coursewatch.functions.measures import floor_div, repeatable_mean, total
 from coursewatch.models.base import feature_matrix, lay_out_for_fitting
 from coursewatch.models.search import candidate_grid, mark_best
 from coursewatch.models.trees import Trees, apply_trees, ensemble_path, read_nodes
@@ -55,10 +55,21 @@ def fit_bins(train: DataFrame, bins: int = BINS) -> Bucketizer:
 
 def count_cells(users: DataFrame, bins: Bucketizer, by: Sequence[str] = ()) -> DataFrame:
     """The number of ``users`` of each label in each cell."""
-    cells = bins.transform(users).groupBy(*by, *BIN_COLUMNS, "label")
+    # The cast also drops the metadata by which MLlib would take bins for unordered categories.
+    numbers = (F.col(name).cast("tinyint").alias(name) for name in BIN_COLUMNS)
+    cells = bins.transform(users).groupBy(*by, *numbers, "label")
     return materialize(cells.agg(F.count("*").alias("users")))
 
 
+def smallest_leaf(users: int) -> float:
+    """The weight that a leaf must exceed: 40 users, or a tenth of a very small training set.
+
+    Smaller leaves let the trees learn single users by heart. The half keeps the limit clear of
+    the whole-number weights that it is compared with.
+    """
+    return min(40, max(1, users // 10)) - 0.5
+
+
 def probability(margin: np.ndarray) -> np.ndarray:
     """The probability of completing that MLlib gives a weighted sum of tree outputs."""
     return 1 - 1 / (1 + np.exp(2 * margin))
@@ -81,7 +92,8 @@ class BoostingLearner:
 
     def fit_cells(self, cells: DataFrame) -> GBTClassificationModel:
         """One MLlib fit. With nobody to learn from, both labels weigh alike and score one half."""
-        if cells.isEmpty():
+        users = cells.agg(total("users")).first()[0]
+        if users == 0:
             blank = {name: F.lit(0.0) for name in BIN_COLUMNS} | {"users": F.lit(1)}
             cells = cells.sparkSession.range(2).toDF("label").withColumns(blank)
         return GBTClassifier(
@@ -91,6 +103,7 @@ class BoostingLearner:
             seed=self.seed,
             maxBins=BINS + 1,
             weightCol="users",
+            minWeightFractionPerNode=smallest_leaf(users) / max(users, 2),
         ).fit(feature_matrix(lay_out_for_fitting(cells, cells.columns), BIN_COLUMNS))
 
     def load(self, spark: SparkSession, path: str) -> "BoostedTrees":

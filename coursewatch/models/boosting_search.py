@@ -27,6 +27,7 @@ from coursewatch.models.boosting import (
     count_cells,
     fit_bins,
     probability,
+    smallest_leaf,
     staged_scores,
 )
 from coursewatch.models.search import candidate_grid, comparable, fold_numbers, mark_best
@@ -127,8 +128,8 @@ def _score_fold(cells: pd.DataFrame, fit: _Fit, sizes: Sequence[int]) -> Iterato
         .groupby([*BIN_COLUMNS, "label"], as_index=False)[["weight", "users"]]
         .sum()
     )
-    bins = np.ascontiguousarray(cells[list(BIN_COLUMNS)].to_numpy(np.intp).T)
     weight = cells["weight"].to_numpy(float)
+    bins = np.array([_renumbered(cells[name].to_numpy(int), weight) for name in BIN_COLUMNS])
     sign = 2.0 * cells["label"].to_numpy() - 1
     is_held_out = cells["users"].to_numpy() > 0
 
@@ -143,6 +144,12 @@ def _score_fold(cells: pd.DataFrame, fit: _Fit, sizes: Sequence[int]) -> Iterato
             )
 
 
+def _renumbered(bins: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Number the bins that hold training users; any other bin goes with the nearest of them."""
+    known = np.unique(bins[weight > 0])
+    return np.searchsorted((known[:-1] + known[1:]) / 2, bins)
+
+
 def _tree_outputs(
     bins: np.ndarray, weight: np.ndarray, target: np.ndarray, max_depth: int
 ) -> np.ndarray:
@@ -151,6 +158,7 @@ def _tree_outputs(
     width = bins.max() + 1
     columns = bins + width * np.arange(features)[:, None]
     mass = weight * target
+    min_weight = smallest_leaf(int(weight.sum()))
     amounts = [np.tile(amount, features) for amount in (weight, mass)]
     node, nodes = np.zeros(cells, np.intp), 1
     for _ in range(max_depth):
@@ -160,9 +168,13 @@ def _tree_outputs(
             for amount in amounts
         )
         node_weight, node_mass = left_weight[:, -1:], left_mass[:, -1:]
-        balance = left_weight * (node_weight - left_weight) * node_weight
-        contrast = (left_mass * node_weight - node_mass * left_weight) ** 2
-        gain = (contrast / np.maximum(balance, 1)).reshape(nodes, -1)
+        right_weight = node_weight - left_weight
+        gain = np.divide(
+            (left_mass * node_weight - node_mass * left_weight) ** 2,
+            left_weight * right_weight * node_weight,
+            where=np.minimum(left_weight, right_weight) > min_weight,
+            out=np.zeros(left_weight.shape),
+        ).reshape(nodes, -1)
         feature, last_left = np.divmod(gain.argmax(axis=1), width)
         last_left[gain.max(axis=1) <= _SMALLEST_GAIN] = width
         child = 2 * node + (bins[feature[node], np.arange(cells)] > last_left[node])

@@ -1,4 +1,4 @@
-"""Histograms and quantiles of whole-number columns.
+"""Histograms and quantiles of whole-number columns. Nulls are left out.
 
 ``unit`` converts a result on its way out, for example from seconds to days. Bins and ranks are
 decided on the whole numbers, so rounding never moves a value across an edge.
@@ -21,7 +21,7 @@ def histogram(rows: DataFrame, column: str, bins: int = 10, unit: int = 1) -> Da
     rows. Only the last bin includes its upper edge. A constant column is given a range of one
     unit around its value.
     """
-    counts = materialize(rows.groupBy(column).count())
+    counts = materialize(rows.dropna(subset=column).groupBy(column).count())
     smallest, largest = counts.agg(F.min(column), F.max(column)).first()
     if smallest == largest:
         low, span = (smallest or 0) / unit - 0.5, 1.0
@@ -47,7 +47,7 @@ def histogram(rows: DataFrame, column: str, bins: int = 10, unit: int = 1) -> Da
 def ranked_values(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each distinct value with the rows ``below`` it, those ``through`` it, and all ``rows``."""
     ordering = Ordering([column], by)
-    counts = ordering.slice(rows.groupBy(*by, column).count())
+    counts = ordering.slice(rows.dropna(subset=column).groupBy(*by, column).count())
     return (
         ordering.running_sums(counts, through=F.col("count"))
         .withColumn("below", F.col("through") - F.col("count"))

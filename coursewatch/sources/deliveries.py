@@ -141,9 +141,11 @@ def watch_folder(spark: SparkSession, path: str, files_per_batch: int = 1000) ->
 
 
 def _with_file_columns(rows: DataFrame) -> DataFrame:
+    # Spark gives the name as part of a URI, in which a plus sign does not stand for a space.
+    escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return rows.withColumns(
         {
-            "file_name": F.col("_metadata.file_name"),
+            "file_name": F.url_decode(escaped_name),
             "modified_at": F.col("_metadata.file_modification_time"),
             "file_size": F.col("_metadata.file_size"),
             "block_start": F.col("_metadata.file_block_start"),
