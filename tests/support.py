@@ -1,18 +1,23 @@
 """Building small tables, and comparing results with rows or with SQL."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from coursewatch.sources.dataset import TABLE_SCHEMAS, table_path
+from coursewatch.storage.folders import Folder
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_SLICES = {
@@ -66,6 +71,28 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stopping_before(path_end: str) -> Iterator[None]:
+    """Let the block crash just as it is about to publish the entry whose path ends like this."""
+    publish = Folder.publish
+
+    def publish_or_stop(folder: Folder, name: str, write) -> str:
+        def write_then_stop(draft: str) -> None:
+            write(draft)
+            raise Stopped("stopped on purpose")
+
+        is_doomed = (folder / name).path.endswith(path_end)
+        return publish(folder, name, write_then_stop if is_doomed else write)
+
+    with patch.object(Folder, "publish", publish_or_stop):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of a statement over a data folder."""
     with duckdb.connect() as database:
@@ -91,6 +118,18 @@ def assert_rows(result: DataFrame, expected: DataFrame | Iterable[Sequence]) ->
         assert len(row) == len(other) and all(map(_is_close, row, other)), f"{row} != {other}"
 
 
+def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The AUC by its definition, from every pair of a positive and a negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores, float)
+    return float(np.mean(np.sign(scores[labels == 1, None] - scores[labels == 0]) + 1) / 2)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _sort_key(row: tuple) -> list:
     return [(v is not None, round(v, 7) if isinstance(v, float) else v) for v in row]
 
