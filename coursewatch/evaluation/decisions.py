@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coursewatch.evaluation.classification import accuracy
 from coursewatch.evaluation.roc import roc_auc
 from coursewatch.evaluation.scores import DEFAULT_CUTOFF, PER_MODEL, score_counts
-from coursewatch.functions.measures import ceil_div, repeatable_mean
+from coursewatch.functions.measures import ceil_div, floor_div, repeatable_mean
 from coursewatch.operators.features import FEATURES, feature_values, training_set_by_window
 from coursewatch.operators.ordering import Ordering
 from coursewatch.rules import DEFAULT_RULES, CourseRules
@@ -71,13 +71,15 @@ def targeting_lift(scored: DataFrame, by: Sequence[str] = PER_MODEL) -> DataFram
     fails = 1 - F.col("label")
     runs = riskiest_first.running_sums(runs, rows=F.col("count"), failed=F.col("count") * fails)
 
-    overshoot = F.col("rows") - F.col("targeted")
+    # Only a run of equal rows in which one or more tenths end gives any output.
+    first_tenth = floor_div(10 * (F.col("rows") - F.col("count")), F.col("rows_total")) + 1
+    last_tenth = floor_div(10 * F.col("rows"), F.col("rows_total"))
     hit_rate = F.col("failures") / F.col("targeted")
     return (
-        runs.withColumn("tenths", F.explode(F.sequence(F.lit(1), F.lit(10))))
+        runs.where(first_tenth <= last_tenth)
+        .withColumn("tenths", F.explode(F.sequence(first_tenth, last_tenth).cast("array<int>")))
         .withColumn("targeted", ceil_div(F.col("rows_total") * F.col("tenths"), 10))
-        .where((overshoot >= 0) & (overshoot < F.col("count")))
-        .withColumn("failures", F.col("failed") - overshoot * fails)
+        .withColumn("failures", F.col("failed") - (F.col("rows") - F.col("targeted")) * fails)
         .select(
             *by,
             "tenths",

@@ -9,7 +9,7 @@ from coursewatch.rules import DAY
 def epoch_to_timestamp(seconds: str = "timestamp") -> Column:
     """The UTC time of an epoch column, as a timestamp without a zone."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", F.col(seconds), epoch)
+    return epoch + F.col(seconds) * F.expr("INTERVAL '1' SECOND")
 
 
 def calendar_day(seconds: str = "timestamp") -> Column:

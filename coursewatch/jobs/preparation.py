@@ -30,7 +30,7 @@ def checked_user_summary(
 ) -> DataFrame:
     """The user summary, with a logged warning if it holds other users than the event log."""
     summary = materialize(user_summary(events, submissions, rules))
-    _warn_if_incomplete(user_coverage(summary, events))
+    _warn_if_incomplete(user_coverage(summary))
     return summary
 
 
@@ -86,7 +86,7 @@ def training_set_from_files(
     summary = tables["user_summary"]
     checks = output.tables(
         {
-            "user_coverage": lambda: user_coverage(summary, events),
+            "user_coverage": lambda: user_coverage(summary),
             "completion_rate": lambda: completion_rate(summary),
             "outcome_counts": lambda: outcome_counts(summary),
         }

@@ -27,7 +27,7 @@ from coursewatch.operators.sampling import SEED
 from coursewatch.storage.scratch import materialize
 
 CANDIDATES_PER_TILE = 1_000
-QUERIES_PER_TASK = 20_000
+QUERIES_PER_TASK = 5_000
 
 # These bound the sample and the broadcast tiling. Beyond MAX_TILES, tiles simply grow.
 MAX_TILES = 20_000
@@ -63,7 +63,7 @@ def nearest_neighbours(
         The query's columns, ``neighbour_id``, ``neighbour_label``, ``distance`` and ``place``.
     """
     candidates = materialize(_tie_winners(users, k, by, other_folds))
-    tiling = _broadcast_tiling(candidates, candidates_per_tile)
+    tiling = _broadcast_tiling(candidates, by, candidates_per_tile)
 
     @F.pandas_udf("int")
     def home_tile(features: pd.DataFrame) -> pd.Series:
@@ -116,10 +116,13 @@ def _tie_winners(users: DataFrame, k: int, by: Sequence[str], other_folds: bool)
     return lowest_ids(per_fold, point, 2 * k)
 
 
-def _broadcast_tiling(candidates: DataFrame, candidates_per_tile: int) -> Broadcast:
-    count = max(1, candidates.count())
-    tiles = min(MAX_TILES, math.ceil(count / candidates_per_tile))
-    share = min(1.0, tiles * _SAMPLE_PER_TILE / count)
+def _broadcast_tiling(
+    candidates: DataFrame, by: Sequence[str], candidates_per_tile: int
+) -> Broadcast:
+    """One tiling for all searches, sized for the largest."""
+    counts = [row["count"] for row in candidates.groupBy(*by).count().collect()]
+    tiles = min(MAX_TILES, math.ceil(max(counts, default=0) / candidates_per_tile))
+    share = min(1.0, tiles * _SAMPLE_PER_TILE / max(1, sum(counts)))
     sample = candidates.select(*FEATURES).sample(share, SEED).toArrow().to_pandas()
     tiling = cut_into_tiles(_points(sample), min(_SAMPLE_PER_TILE, candidates_per_tile))
     return candidates.sparkSession.sparkContext.broadcast(tiling)
@@ -138,12 +141,15 @@ def _meet(
     shards = F.broadcast(
         visitors.groupBy(*keys).agg(ceil_div(F.count("*"), QUERIES_PER_TASK).alias("shards"))
     )
+    # Left to itself Spark sizes tasks by bytes, which are few here compared with the work.
+    tasks = min(MAX_TILES, 1 + visitors.count() // QUERIES_PER_TASK)
     names = schema.fieldNames()
 
     def grouped(rows: DataFrame, shard: Column) -> GroupedData:
         sharded = rows.join(shards, keys).withColumn("shard", shard).drop("shards")
         # Both sides descend from the visitors; fresh column identities keep them apart.
-        return sharded.toDF(*sharded.columns).groupBy(*keys, "shard")
+        renamed = sharded.toDF(*sharded.columns)
+        return renamed.repartition(tasks, *keys, "shard").groupBy(*keys, "shard")
 
     def on_shard(shard_visitors: pd.DataFrame, shard_residents: pd.DataFrame) -> pd.DataFrame:
         return work(shard_visitors, shard_residents)[names]

@@ -10,17 +10,12 @@ from pyspark.sql import functions as F
 from coursewatch.functions.time import calendar_day, user_time_key
 from coursewatch.operators.attendance import with_calendar
 from coursewatch.operators.joins import attach
-from coursewatch.operators.users import first_seen
+from coursewatch.operators.users import course_starts, first_seen
 from coursewatch.rules import DEFAULT_RULES, CourseRules
 from coursewatch.sources.logs import usable
 from coursewatch.storage.scratch import materialize
 
 
-def course_starts(events: DataFrame) -> DataFrame:
-    """Each user's ``min_timestamp``, ready to be joined to either log."""
-    return materialize(first_seen(events))
-
-
 def window_end(rules: CourseRules) -> Column:
     """The last second of the early window that opens at ``min_timestamp``."""
     return F.col("min_timestamp") + rules.window_seconds
@@ -31,16 +26,27 @@ def is_early(rules: CourseRules) -> Column:
     return F.col("timestamp") <= window_end(rules)
 
 
-def attach_first_seen(log: DataFrame, starts: DataFrame) -> DataFrame:
-    """Add ``min_timestamp`` and ``seconds_since_start``, both null for a user without events."""
-    return attach(usable(log), starts, ["user_id"], "left").withColumn(
+def events_per_user(starts: DataFrame) -> DataFrame:
+    """The key sizes of the event log, from users who have their ``event_rows``."""
+    return starts.select("user_id", F.col("event_rows").alias("count"))
+
+
+def attach_first_seen(
+    log: DataFrame, starts: DataFrame, key_sizes: DataFrame | None = None
+) -> DataFrame:
+    """Add ``min_timestamp`` and ``seconds_since_start`` from materialized ``starts``.
+
+    Both are null for a user who has no start.
+    """
+    times = starts.select("user_id", "min_timestamp")
+    return attach(usable(log), times, ["user_id"], "left", key_sizes).withColumn(
         "seconds_since_start", F.col("timestamp") - F.col("min_timestamp")
     )
 
 
 def annotated_events(events: DataFrame, rules: CourseRules = DEFAULT_RULES) -> DataFrame:
     """Add each event's UTC time and day, its key, and the key at which its user's window ends."""
-    return with_calendar(attach_first_seen(events, course_starts(events))).select(
+    return with_calendar(_with_own_start(events)).select(
         *events.columns,
         "date",
         "day",
@@ -51,7 +57,7 @@ def annotated_events(events: DataFrame, rules: CourseRules = DEFAULT_RULES) -> D
 
 def early_events(events: DataFrame, rules: CourseRules = DEFAULT_RULES) -> DataFrame:
     """The events inside their user's window, with their ``day``."""
-    early = attach_first_seen(events, course_starts(events)).where(is_early(rules))
+    early = _with_own_start(events).where(is_early(rules))
     return early.select(*events.columns, calendar_day().alias("day"))
 
 
@@ -59,5 +65,10 @@ def early_submissions(
     events: DataFrame, submissions: DataFrame, rules: CourseRules = DEFAULT_RULES
 ) -> DataFrame:
     """The submissions inside their user's window, with ``day`` and ``seconds_since_start``."""
-    early = attach_first_seen(submissions, course_starts(events)).where(is_early(rules))
+    early = attach_first_seen(submissions, materialize(first_seen(events))).where(is_early(rules))
     return early.select(*submissions.columns, calendar_day().alias("day"), "seconds_since_start")
+
+
+def _with_own_start(events: DataFrame) -> DataFrame:
+    starts = materialize(course_starts(events))
+    return attach_first_seen(events, starts, events_per_user(starts))

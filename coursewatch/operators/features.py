@@ -9,7 +9,7 @@ viewed           ``viewed`` events on a step
 ===============  ===========================================================
 
 The event log is read twice. The first pass reduces it to one row per user. The second reads
-only views, and meets those rows together with the submissions in a single join.
+only the views, of which no more than user and time is joined to those rows.
 """
 
 from collections.abc import Sequence
@@ -18,15 +18,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursewatch.functions.measures import correct_ratio, count_kind, encode_label
+from coursewatch.functions.measures import correct_ratio, count_kind
 from coursewatch.functions.time import calendar_day
-from coursewatch.operators.early import is_early
-from coursewatch.operators.joins import attach
+from coursewatch.operators.early import attach_first_seen, events_per_user, is_early
 from coursewatch.operators.users import (
-    drop_censored,
-    first_seen,
-    flag_completed,
-    flag_gone_users,
+    course_starts,
+    event_rows,
+    flag_outcomes,
     is_undecided,
     label_users,
     user_outcomes,
@@ -55,44 +53,50 @@ def feature_rows(combined: DataFrame) -> DataFrame:
     return combined.where(~F.col("is_event") | is_view)
 
 
-def early_rows(combined: DataFrame, users: DataFrame, rules: CourseRules) -> DataFrame:
-    """The feature rows inside the windows of these materialized users."""
-    starts = users.select("user_id", "min_timestamp")
-    return attach(feature_rows(combined), starts, ["user_id"]).where(is_early(rules))
-
-
 def count_features(
     users: DataFrame, early: DataFrame, keys: Sequence[str] = ("user_id",)
 ) -> DataFrame:
-    """Add the features to each row of ``users``, from the early rows with the same keys."""
-    is_submission = ~F.col("is_event")
-    counts = early.groupBy(*keys).agg(
-        F.count_distinct(F.when(is_submission, calendar_day())).alias("days"),
-        F.count_distinct(F.when(is_submission, F.col("step_id"))).alias("steps_tried"),
-        count_kind("submission_status", "correct"),
-        count_kind("submission_status", "wrong"),
-        count_kind("action", "viewed"),
+    """Add the features to each row of ``users``, from the early feature rows with the same keys."""
+    views = early.where("is_event").groupBy(*keys).agg(F.count("*").alias("viewed"))
+    attempts = (
+        early.where(~F.col("is_event"))
+        .groupBy(*keys)
+        .agg(
+            F.count_distinct(calendar_day()).alias("days"),
+            F.count_distinct("step_id").alias("steps_tried"),
+            count_kind("submission_status", "correct"),
+            count_kind("submission_status", "wrong"),
+        )
     )
     return (
-        users.join(counts, list(keys), "left")
-        .fillna(0, subset=counts.columns[len(keys) :])
+        users.join(attempts, list(keys), "left")
+        .join(views, list(keys), "left")
         .withColumn("correct_ratio", correct_ratio())
+        .fillna(0, subset=list(FEATURES))
     )
 
 
 def with_features(
     users: DataFrame, events: DataFrame, submissions: DataFrame, rules: CourseRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Add the features to a table with one row per ``user_id`` and their ``min_timestamp``."""
+    """Add the features to users who have the columns of :func:`course_starts`."""
     users = materialize(users)
-    return count_features(users, early_rows(combine_logs(events, submissions), users, rules))
+    return count_features(users, _early_rows(events, submissions, users, rules))
+
+
+def _early_rows(
+    events: DataFrame, submissions: DataFrame, starts: DataFrame, rules: CourseRules
+) -> DataFrame:
+    rows = feature_rows(combine_logs(events, submissions))
+    key_sizes = events_per_user(starts).unionByName(submissions.groupBy("user_id").count())
+    return attach_first_seen(rows, starts, key_sizes).where(is_early(rules))
 
 
 def early_features(
     events: DataFrame, submissions: DataFrame, rules: CourseRules = DEFAULT_RULES
 ) -> DataFrame:
     """The features of every user with an event, whether or not their outcome is known."""
-    users = with_features(first_seen(events), events, submissions, rules)
+    users = with_features(course_starts(events), events, submissions, rules)
     return users.select("user_id", *FEATURES)
 
 
@@ -129,7 +133,7 @@ def training_set_as_of(
 ) -> DataFrame:
     """The training set as it stood at each cutoff (``as_of``), with nothing from its future.
 
-    All cutoffs share the same two passes over the logs and the same join.
+    All cutoffs share the same two passes over the logs.
     """
 
     def per_cutoff(rows: DataFrame) -> DataFrame:
@@ -137,22 +141,22 @@ def training_set_as_of(
         return rows.withColumn("as_of", as_of).where(F.col("timestamp") <= F.col("as_of"))
 
     is_needed = F.col("timestamp") <= max(cutoffs)
+    events, submissions = events.where(is_needed), submissions.where(is_needed)
     totals = (
-        per_cutoff(usable(events).where(is_needed))
+        per_cutoff(usable(events))
         .groupBy("as_of", "user_id")
         .agg(
             F.min("timestamp").alias("min_timestamp"),
             F.max("timestamp").alias("last_timestamp"),
             count_kind("action", "passed"),
+            event_rows(),
         )
     )
-    outcomes = flag_completed(flag_gone_users(totals, rules, now=F.col("as_of")), rules)
-    users = materialize(drop_censored(outcomes))
-    starts = materialize(users.select("user_id", "min_timestamp").distinct())
-    early = early_rows(combine_logs(events, submissions).where(is_needed), starts, rules)
-    return count_features(users, per_cutoff(early), ["as_of", "user_id"]).select(
-        "as_of", "user_id", *FEATURES, encode_label()
-    )
+    users = materialize(label_users(flag_outcomes(totals, rules, now=F.col("as_of"))))
+    starts = users.groupBy("user_id", "min_timestamp").agg(F.max("event_rows").alias("event_rows"))
+    early = per_cutoff(_early_rows(events, submissions, materialize(starts), rules))
+    keys = ["as_of", "user_id"]
+    return count_features(users, early, keys).select(*keys, *FEATURES, "label")
 
 
 def training_set_by_window(
@@ -166,7 +170,7 @@ def training_set_by_window(
     widest = replace(rules, window_seconds=max(window_days) * DAY)
     windows = F.explode(F.lit(sorted(set(window_days))))
     early = (
-        early_rows(combine_logs(events, submissions), users, widest)
+        _early_rows(events, submissions, users, widest)
         .withColumn("window_days", windows)
         .where(F.col("timestamp") - F.col("min_timestamp") <= F.col("window_days") * DAY)
     )

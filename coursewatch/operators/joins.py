@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from coursewatch.functions.measures import ceil_div, total
+from coursewatch.functions.measures import total
+from coursewatch.storage.scratch import materialize
 
-ROWS_PER_SALT = 50_000
-
-# Only the busiest keys are salted. This bounds their broadcast, and any other key then holds at
-# most 1 / MAX_SALTED_KEYS of the rows.
-MAX_SALTED_KEYS = 5_000
+# A key is busy if it has this many rows and is among this many busiest. The second number bounds
+# a broadcast, and leaves no other key with more than a ten-thousandth of a large table.
+MIN_BUSY_ROWS = 1_000
+MAX_BUSY_KEYS = 10_000
 
 
 def attach(
@@ -21,45 +21,45 @@ def attach(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    key_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row the columns that ``lookup`` has for its key.
 
-    The lookup is measured, and broadcast if it is within the session's
-    ``spark.sql.autoBroadcastJoinThreshold``. Beyond that the join is shuffled, with the rows of
-    each busy key spread over as many tasks as they need.
+    A lookup that :func:`fits_broadcast` is broadcast. Of a larger one only the busy keys are, so
+    that their rows stay where they lie, and the evenly spread rest is shuffled.
 
     Args:
         rows: The large side. Its keys may be skewed in any way.
         lookup: One row per key. It is read more than once, so pass a materialized table.
         on: The key columns.
         how: ``inner`` or ``left``.
-        rows_per_salt: About how many rows of one key may go to one task.
+        key_sizes: Keys with a rough ``count`` of their rows, if that is known. It spares a pass
+            over the rows and has no effect on the result.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"attach joins 'inner' or 'left', not {how!r}")
     on = list(on)
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
-    busy = F.broadcast(
-        rows.groupBy(*on)
-        .agg(ceil_div(F.count("*"), rows_per_salt).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), *on)
-        .limit(MAX_SALTED_KEYS)
-    )
-    # The input partition is the salt: unlike a hash it parts identical rows, and unlike a random
-    # number it is the same when a lost task runs again.
-    salted = (
-        rows.withColumn("_salt", F.spark_partition_id())
-        .join(busy, on, "left")
-        .withColumn("_salt", F.col("_salt") % F.coalesce("_salts", F.lit(1)))
-    )
-    copies = lookup.join(busy, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    )
-    return salted.drop("_salts").join(copies.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    sizes = rows.groupBy(*on).count() if key_sizes is None else key_sizes
+    busiest = sizes.where(F.col("count") >= MIN_BUSY_ROWS).orderBy(F.desc("count"))
+    busy = F.broadcast(materialize(busiest.limit(MAX_BUSY_KEYS).select(*on)))
+    busy_lookup = F.broadcast(lookup.join(busy, on, "left_semi"))
+    in_place = rows.join(busy, on, "left_semi").join(busy_lookup, on, how)
+    shuffled = rows.join(busy, on, "left_anti").join(lookup, on, how)
+    return in_place.unionByName(shuffled)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table against the session's ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's own estimate for an aggregate is the size of its input, and by the time adaptive
+    execution knows better, the large side of the join has been shuffled already.
+    """
+    limit = _broadcast_limit(table.sparkSession)
+    row_bytes = _size_in_bytes(F.struct(*table.columns), table.schema)
+    return limit > 0 and table.agg(total(row_bytes)).first()[0] <= limit
 
 
 def outer_join_on_key(left: DataFrame, right: DataFrame, key: str = "user_id") -> DataFrame:
@@ -96,14 +96,6 @@ def compare_versions(old: DataFrame, new: DataFrame, key: str = "user_id") -> Da
     )
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = _broadcast_limit(table.sparkSession)
-    if limit <= 0:
-        return False
-    row_bytes = _size_in_bytes(F.struct(*table.columns), table.schema)
-    return table.agg(total(row_bytes)).first()[0] <= limit
-
-
 def _size_in_bytes(value: Column, data_type: DataType) -> Column:
     """About the room that a value takes in a row: a word, plus whatever it contains."""
     contents = F.lit(0)

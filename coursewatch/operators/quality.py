@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from coursewatch.functions.measures import total
 from coursewatch.functions.time import calendar_day
-from coursewatch.operators.early import attach_first_seen, course_starts, is_early
+from coursewatch.operators.early import attach_first_seen, events_per_user, is_early
 from coursewatch.operators.joins import attach
 from coursewatch.operators.ordering import Ordering
 from coursewatch.operators.tables import head_rows, tail_rows
-from coursewatch.operators.users import active_days, drop_censored
+from coursewatch.operators.users import active_days, course_starts, drop_censored
 from coursewatch.rules import DEFAULT_RULES, CourseRules
 from coursewatch.sources.csv_lines import ACCEPTED, INCOMPLETE, MALFORMED
 from coursewatch.sources.deliveries import Delivery
@@ -51,23 +51,14 @@ def log_quality_audit(log: Log, rows: DataFrame) -> DataFrame:
     return named(log, report)
 
 
-def user_coverage(summary: DataFrame, events: DataFrame) -> DataFrame:
-    """One row that says whether the summary holds just as many users as the event log."""
-    sightings = summary.select("user_id", F.lit(False).alias("is_event")).unionByName(
-        usable(events).select("user_id", F.lit(True).alias("is_event"))
-    )
-    return (
-        sightings.groupBy("user_id")
-        .agg(
-            F.bool_or(~F.col("is_event")).alias("in_summary"),
-            F.bool_or("is_event").alias("in_events"),
-        )
-        .agg(
-            F.count_if("in_summary").alias("summary_users"),
-            F.count_if("in_events").alias("event_users"),
-            F.count_if(~F.col("in_events")).alias("submission_only_users"),
-        )
-        .withColumn("is_complete", F.col("summary_users") == F.col("event_users"))
+def user_coverage(summary: DataFrame) -> DataFrame:
+    """One row that says whether the summary holds just the users who have an event."""
+    with_events = F.count("min_timestamp")
+    return summary.agg(
+        F.count("*").alias("summary_users"),
+        with_events.alias("event_users"),
+        (F.count("*") - with_events).alias("submission_only_users"),
+        (F.count("*") == with_events).alias("is_complete"),
     )
 
 
@@ -110,11 +101,11 @@ def early_window_check(
     Three days of events can touch four dates. Submissions can touch more, because those dated
     before the first event are early too.
     """
-    starts = course_starts(events)
+    starts = materialize(course_starts(events))
 
-    def check(log: Log, rows: DataFrame) -> DataFrame:
+    def check(log: Log, rows: DataFrame, key_sizes: DataFrame | None = None) -> DataFrame:
         users = (
-            attach_first_seen(rows, starts)
+            attach_first_seen(rows, starts, key_sizes)
             .groupBy("user_id")
             .agg(
                 F.count("*").alias("usable_rows"),
@@ -130,7 +121,8 @@ def early_window_check(
         )
         return named(log, report)
 
-    return check(EVENTS, events).unionByName(check(SUBMISSIONS, submissions))
+    event_check = check(EVENTS, events, events_per_user(starts))
+    return event_check.unionByName(check(SUBMISSIONS, submissions))
 
 
 def file_load_audit(deliveries: Sequence[Delivery]) -> DataFrame:
@@ -159,8 +151,9 @@ def file_load_audit(deliveries: Sequence[Delivery]) -> DataFrame:
     marks = materialize(marks.select(*arrival_key, "high_mark"))
     files = materialize(attach(files, marks, arrival_key))
 
+    sizes = files.select(*file_key, F.col(ACCEPTED).alias("count"))
     late = (
-        attach(lines, files.select(*file_key, "high_mark"), file_key)
+        attach(lines.dropna(), files.select(*file_key, "high_mark"), file_key, key_sizes=sizes)
         .groupBy(*file_key)
         .agg(F.count_if(F.col("timestamp") < F.col("high_mark")).alias("late_rows"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursewatch.functions.measures import correct_ratio, count_kind
-from coursewatch.operators.users import flag_completed, flag_gone_users, has_dropped_out
+from coursewatch.operators.users import flag_outcomes, has_dropped_out
 from coursewatch.rules import DEFAULT_RULES, CourseRules
 from coursewatch.sources.logs import EVENTS, LOGS, combine_logs, event_time, usable
 from coursewatch.storage.scratch import scratch_table
@@ -48,7 +48,7 @@ def step_funnel(
         F.sum("passed").alias("passed"),
     )
     dropouts = (
-        flag_completed(flag_gone_users(users, rules), rules)
+        flag_outcomes(users, rules)
         .groupBy("step_id")
         .agg(F.count_if(has_dropped_out()).alias("dropouts"))
     )

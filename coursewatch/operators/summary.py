@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from coursewatch.functions.measures import count_kind
 from coursewatch.functions.time import calendar_day
-from coursewatch.operators.users import flag_completed, flag_gone_users, is_gone
+from coursewatch.operators.users import flag_gone_users, flag_outcomes, is_gone
 from coursewatch.rules import DEFAULT_RULES, CourseRules
 from coursewatch.sources.logs import EVENTS, LOGS, SUBMISSIONS, combine_logs, event_time
 
@@ -83,7 +83,7 @@ def _totals(combined: DataFrame, days: Column) -> DataFrame:
 def _judged(totals: DataFrame, rules: CourseRules) -> DataFrame:
     has_events = F.col("min_timestamp").isNotNull()
     from_events = (*EVENTS.known_kinds, "active_days")
-    return flag_completed(flag_gone_users(totals, rules), rules).select(
+    return flag_outcomes(totals, rules).select(
         "user_id",
         "min_timestamp",
         F.coalesce("last_timestamp", F.lit(0)).alias("last_timestamp"),

@@ -30,11 +30,21 @@ def _distinct_steps() -> Column:
     return F.count_distinct("step_id").alias("steps_tried")
 
 
+def event_rows() -> Column:
+    """A user's number of events, by which a later join with the log tells the busy users."""
+    return F.count("*").alias("event_rows")
+
+
 def first_seen(events: DataFrame) -> DataFrame:
     """Each user's earliest event time, as ``min_timestamp``."""
     return _per_user(events, _first_time())
 
 
+def course_starts(events: DataFrame) -> DataFrame:
+    """Each user's ``min_timestamp`` and ``event_rows``: what it takes to cut their early window."""
+    return _per_user(events, _first_time(), event_rows())
+
+
 def last_seen(events: DataFrame) -> DataFrame:
     """Each user's latest event time, as ``last_timestamp``."""
     return _per_user(events, _last_time())
@@ -98,6 +108,13 @@ def flag_completed(users: DataFrame, rules: CourseRules = DEFAULT_RULES) -> Data
     return users.withColumn("passed_course", F.coalesce(completed, F.lit(False)))
 
 
+def flag_outcomes(
+    users: DataFrame, rules: CourseRules = DEFAULT_RULES, now: Column | None = None
+) -> DataFrame:
+    """Add both flags to users who have ``last_timestamp`` and ``passed``."""
+    return flag_completed(flag_gone_users(users, rules, now), rules)
+
+
 def has_dropped_out() -> Column:
     """Whether a flagged user left without completing."""
     return F.col("is_gone_user") & ~F.col("passed_course")
@@ -114,11 +131,12 @@ def drop_censored(users: DataFrame) -> DataFrame:
 
 
 def user_outcomes(events: DataFrame, rules: CourseRules = DEFAULT_RULES) -> DataFrame:
-    """Each user's first and last event time, ``passed`` events and both outcome flags."""
-    users = _per_user(events, _first_time(), _last_time(), count_kind("action", "passed"))
-    return flag_completed(flag_gone_users(users, rules), rules)
+    """Like :func:`course_starts`, with the last event time, ``passed`` and both outcome flags."""
+    passed = count_kind("action", "passed")
+    users = _per_user(events, _first_time(), event_rows(), _last_time(), passed)
+    return flag_outcomes(users, rules)
 
 
 def label_users(outcomes: DataFrame) -> DataFrame:
-    """The users with a known outcome, their start, and a ``label`` of 1 if they completed."""
-    return drop_censored(outcomes).select("user_id", "min_timestamp", encode_label())
+    """The flagged users with a known outcome, with a ``label`` of 1 if they completed."""
+    return drop_censored(outcomes).select("*", encode_label())

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursewatch.evaluation import decisions
 from coursewatch.operators import early, features, sampling
-from coursewatch.operators.users import label_users, user_outcomes
+from coursewatch.operators.users import first_seen, label_users, user_outcomes
 from coursewatch.plans.definitions import STORED_LOGS, auc_of, over_logs
 from coursewatch.rules import DAY, DEFAULT_RULES, CourseRules
 from coursewatch.sources import dataset
+from coursewatch.storage.scratch import materialize
 
 # Midnight UTC at the start of 2017-01-01, 2017-07-01 and 2018-01-01.
 HALF_YEARS = (1_483_228_800, 1_498_867_200, 1_514_764_800)
@@ -31,7 +32,7 @@ ANNOTATED_EVENTS_SQL = over_logs("""
 def attach_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submission with its user's first event time and the seconds since then."""
     events, submissions = dataset.logs(spark, data_dir)
-    return early.attach_first_seen(submissions, early.course_starts(events))
+    return early.attach_first_seen(submissions, materialize(first_seen(events)))
 
 
 ATTACH_FIRST_SEEN_SQL = over_logs("""

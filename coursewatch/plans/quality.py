@@ -61,8 +61,7 @@ LOG_QUALITY_AUDIT_SQL = f"{_audit_of(EVENTS)} UNION ALL {_audit_of(SUBMISSIONS)}
 
 def user_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the summary holds users that the event log does not."""
-    events, submissions = dataset.logs(spark, data_dir)
-    return quality.user_coverage(user_summary(events, submissions), events)
+    return quality.user_coverage(user_summary(*dataset.logs(spark, data_dir)))
 
 
 USER_COVERAGE_SQL = over_logs("""

@@ -4,7 +4,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursewatch.functions import measures, time
+from coursewatch.functions import time
 from coursewatch.models import base, search
 from coursewatch.models.knn import KnnLearner, KnnSearch
 from coursewatch.operators import early, features, gaps, joins, quality, tables, users
@@ -141,7 +141,8 @@ def flag_completed(
     spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
 ) -> DataFrame:
     """Every user's two outcome flags next to the figures that decide them."""
-    return users.user_outcomes(dataset.events(spark, data_dir), rules).drop("min_timestamp")
+    outcomes = users.user_outcomes(dataset.events(spark, data_dir), rules)
+    return outcomes.drop("min_timestamp", "event_rows")
 
 
 FLAG_COMPLETED_SQL = over_logs(
@@ -153,8 +154,7 @@ def drop_censored(
     spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
 ) -> DataFrame:
     """The flagged users whose outcome is known, with the label that they are given."""
-    known = users.drop_censored(flag_completed(spark, data_dir, rules=rules))
-    return known.select("*", measures.encode_label())
+    return users.label_users(flag_completed(spark, data_dir, rules=rules))
 
 
 DROP_CENSORED_SQL = f"""

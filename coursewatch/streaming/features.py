@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 
 from coursewatch.models.base import Classifier, predict_risk
 from coursewatch.operators.early import is_early, window_end
-from coursewatch.operators.features import (
-    FEATURE_SCHEMA,
-    count_features,
-    early_rows,
-    feature_rows,
-)
+from coursewatch.operators.features import FEATURE_SCHEMA, count_features, feature_rows
 from coursewatch.operators.joins import attach
 from coursewatch.rules import CourseRules
 from coursewatch.sources.logs import COMBINED_SCHEMA, combine_logs, event_time
@@ -68,8 +63,9 @@ class EarlyFeatureStream(StreamJob):
         self._kept_rows.append(batch, relevant)
 
         ready = starts.where("is_published")
-        features = count_features(ready, early_rows(self._kept_rows.read(batch), ready, rules))
-        return self.features.merge(batch, features.withColumn("window_end", window_end(rules)))
+        early = attach(self._kept_rows.read(batch), ready, ["user_id"]).where(is_early(rules))
+        features = count_features(ready, early).withColumn("window_end", window_end(rules))
+        return self.features.merge(batch, features)
 
 
 class RiskScoreStream(EarlyFeatureStream):

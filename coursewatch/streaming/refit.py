@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from coursewatch.evaluation.roc import roc_auc
-from coursewatch.functions.measures import count_kind, encode_label
+from coursewatch.functions.measures import count_kind
 from coursewatch.jobs.modelling import load_or_fit
 from coursewatch.models.base import Classifier, Learner
 from coursewatch.models.forest import ForestLearner
 from coursewatch.operators.sampling import Split, in_standing_holdout
-from coursewatch.operators.users import drop_censored, flag_completed, flag_gone_users
+from coursewatch.operators.users import flag_outcomes, label_users
 from coursewatch.rules import CourseRules
 from coursewatch.storage.folders import Folder
 from coursewatch.storage.scratch import materialize
@@ -73,9 +73,10 @@ class ModelRefreshStream(EarlyFeatureStream):
             rules = replace(rules, now=min(rules.now, latest_event))
         self.publish(rows, batch, rules)
 
-        outcomes = drop_censored(flag_completed(flag_gone_users(progress, rules), rules))
-        labels = outcomes.select("user_id", encode_label(), in_standing_holdout().alias("is_test"))
-        self._challenge(materialize(self.features.read(batch).join(labels, "user_id")), batch, rules)
+        labels = label_users(flag_outcomes(progress, rules)).select("user_id", "label")
+        users = self.features.read(batch).join(labels, "user_id")
+        sides = materialize(users.withColumn("is_test", in_standing_holdout()))
+        self._challenge(sides, batch, rules)
 
     def _advance(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add the micro-batch to what each user's outcome depends on, and return all users."""

@@ -23,25 +23,25 @@ def lookup(spark):
 @pytest.mark.parametrize("planning", [{}, NO_BROADCASTS])
 def test_attach_equals_a_plain_join(spark, rows, lookup, how, planning):
     with settings(spark, planning):
-        result = attach(rows, lookup, ["key"], how, rows_per_salt=100)
+        result = attach(rows, lookup, ["key"], how)
         assert_rows(result, rows.join(lookup, "key", how))
 
 
 def test_identical_rows_of_a_busy_key_are_spread_over_tasks(spark, rows, lookup):
     with settings(spark, NO_BROADCASTS | MANY_SLICES):
-        joined = attach(rows, lookup, ["key"], rows_per_salt=100)
+        joined = attach(rows, lookup, ["key"])
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()
     assert max(copies for _, copies in tasks) < 2000 / 2
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, rows):
-    def is_shuffled(names: list[str]) -> bool:
+    def is_split(names: list[str]) -> bool:
         lookup = table(spark, "key bigint, names array<string>", [(n, names) for n in range(9)])
-        return "_salt" in physical_plan(attach(rows, lookup, ["key"]))
+        return "LeftAnti" in physical_plan(attach(rows, lookup, ["key"]))
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2KB"}):
-        assert not is_shuffled(["short"])
-        assert is_shuffled(["long" * 50] * 2)
+        assert not is_split(["short"])
+        assert is_split(["long" * 50] * 2)
 
 
 def test_joins_that_make_no_sense_are_refused(rows, lookup):

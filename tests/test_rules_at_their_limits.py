@@ -58,7 +58,7 @@ def test_a_user_with_only_submissions_has_not_left(events, submissions):
     assert_rows(
         result.where("user_id = 6"), [(6, None, 0, False, 1, 0, None, None, None, None, False)]
     )
-    assert_rows(quality.user_coverage(result, events), [(6, 5, 1, False)])
+    assert_rows(quality.user_coverage(result), [(6, 5, 1, False)])
 
 
 def test_summary_equals_its_parts_joined_one_by_one(events, submissions):
