@@ -27,10 +27,18 @@ from coursewatch.storage.scratch import materialize
 SEARCHES = (ForestSearch(), KnnSearch(), BoostingSearch())
 
 
+def load_model(learner: Learner, output: Folder) -> Classifier:
+    """The ``model`` that a job has saved in its output folder."""
+    return learner.load(output.spark, (output / "model").path)
+
+
 def load_or_fit(learner: Learner, train: Callable[[], DataFrame], output: Folder) -> Classifier:
-    """Load the folder's ``model``; only if there is none, fit it on ``train()`` and save it."""
-    path = output.publish("model", lambda draft: learner.fit(train()).save(draft))
-    return learner.load(output.spark, path)
+    """Load the folder's model; only if there is none, fit it on ``train()`` and save it."""
+    if (output / "model").exists():
+        return load_model(learner, output)
+    model = learner.fit(train())
+    output.publish("model", model.save)
+    return model
 
 
 def score_labelled(model: Classifier, users: DataFrame) -> DataFrame:

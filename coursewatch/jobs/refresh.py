@@ -2,6 +2,7 @@
 
 A table starts from the stored logs as version 0, and its version is from then on the number of
 the last landed batch that it includes. That number is all a repeated or resumed run needs.
+``rules.now`` may advance between runs: users who have left by then are updated with the next batch.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from coursewatch.operators.summary import (
     SUMMARY_SCHEMA,
     TALLY_SCHEMA,
     add_tallies,
-    summarise_tallies,
+    summary_changes,
     user_tallies,
 )
 from coursewatch.rules import DEFAULT_RULES, CourseRules
@@ -39,7 +40,8 @@ def upsert_user_summary(
     summary = UpsertTable(output / "user_summary", SUMMARY_SCHEMA, ["user_id"])
 
     def merge(batch: int, changed: DataFrame) -> None:
-        summary.merge(batch, summarise_tallies(tallies.merge(batch, changed), rules))
+        written = tallies.merge(batch, changed)
+        summary.merge(batch, summary_changes(summary.read(batch - 1), written, rules))
 
     if summary.version() < 0:
         merge(0, user_tallies(events, submissions))
@@ -74,7 +76,7 @@ def refresh_training_set(
             events.unionByName(landed_events),
             submissions.unionByName(landed_submissions),
             rules,
-            only=touched,
+            without=table.read().join(touched, "user_id", "left_anti"),
         )
         stale = table.read().join(touched, "user_id", "left_semi")
         changes = materialize(compare_versions(stale, fresh))

@@ -95,9 +95,8 @@ def _fit_with_mllib(cells: DataFrame, fits: Sequence[_Fit], sizes: Sequence[int]
 
     concurrently(spark, run, range(len(fits)))
     numbered = [{"ensemble": number, **fit._asdict()} for number, fit in enumerate(fits)]
-    fit_table = spark.createDataFrame(
-        pa.Table.from_pylist(numbered), "ensemble int, learning_rate double, max_depth int, fold int"
-    )
+    schema = "ensemble int, learning_rate double, max_depth int, fold int"
+    fit_table = spark.createDataFrame(pa.Table.from_pylist(numbered), schema)
     held_out = cells.join(F.broadcast(fit_table), "fold")
     keep = [*_Fit._fields, "label", "users"]
     return staged_scores(held_out, read_nodes(spark, folder), sizes, keep)
@@ -153,7 +152,7 @@ def _renumbered(bins: np.ndarray, weight: np.ndarray) -> np.ndarray:
 def _tree_outputs(
     bins: np.ndarray, weight: np.ndarray, target: np.ndarray, max_depth: int
 ) -> np.ndarray:
-    """Each cell's output from a least-squares tree on ``target``; ``bins`` has a row per feature."""
+    """Each cell's output from a least-squares tree on ``target``; ``bins`` is feature by cell."""
     features, cells = bins.shape
     width = bins.max() + 1
     columns = bins + width * np.arange(features)[:, None]

@@ -135,7 +135,7 @@ def _meet(
     work: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
     schema: StructType,
 ) -> DataFrame:
-    """Call ``work`` on each tile's visitors and residents, dividing a throng among several tasks."""
+    """Call ``work`` on each tile's visitors and residents, in shards if the visitors are many."""
     keys = [*by, "tile"]
     visitors = materialize(visitors)
     shards = F.broadcast(

@@ -112,16 +112,16 @@ def training_set(
     events: DataFrame,
     submissions: DataFrame,
     rules: CourseRules = DEFAULT_RULES,
-    only: DataFrame | None = None,
+    without: DataFrame | None = None,
 ) -> DataFrame:
-    """The features and ``label`` of every user with a known outcome, or ``only`` of some users.
+    """The features and ``label`` of every user with a known outcome.
 
     The label is 1 for a user who completed, even if they have left since, and 0 for one who left
-    without completing.
+    without completing. The users in ``without`` are left out before their rows are joined.
     """
     users = label_users(user_outcomes(events, rules))
-    if only is not None:
-        users = users.join(only, "user_id", "left_semi")
+    if without is not None:
+        users = users.join(without, "user_id", "left_anti")
     return with_features(users, events, submissions, rules).select("user_id", *FEATURES, "label")
 
 

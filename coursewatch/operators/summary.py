@@ -61,10 +61,14 @@ def summarise_tallies(tallies: DataFrame, rules: CourseRules = DEFAULT_RULES) ->
     return _judged(tallies.withColumn("active_days", F.size("event_days").cast("bigint")), rules)
 
 
-def newly_gone(summary: DataFrame, rules: CourseRules) -> DataFrame:
-    """The rows of an earlier summary that the passing of time alone has changed, as they are now."""
-    lapsed = F.col("min_timestamp").isNotNull() & ~F.col("is_gone_user") & is_gone(rules)
-    return flag_gone_users(summary.where(lapsed), rules)
+def summary_changes(summary: DataFrame, tallies: DataFrame, rules: CourseRules) -> DataFrame:
+    """The rows that bring an earlier summary up to date.
+
+    These are the users whose tallies have changed, and those who have left in the meantime.
+    """
+    has_left = F.col("min_timestamp").isNotNull() & ~F.col("is_gone_user") & is_gone(rules)
+    leavers = summary.where(has_left).join(tallies, "user_id", "left_anti")
+    return flag_gone_users(leavers, rules).unionByName(summarise_tallies(tallies, rules))
 
 
 def _event_day() -> Column:

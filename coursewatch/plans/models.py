@@ -28,7 +28,7 @@ def stored_split(spark: SparkSession, data_dir: str, rules: CourseRules) -> Spli
 
 
 def standard_model(data_dir: str, rules: CourseRules, output: Folder) -> Classifier:
-    """The boosted trees that score users, loaded from the output folder or first saved there."""
+    """The boosted trees that score users, fitted and saved unless the output folder has them."""
     return modelling.load_or_fit(
         BoostingLearner(), lambda: stored_split(output.spark, data_dir, rules).train, output
     )
@@ -207,7 +207,8 @@ def saved_model_scoring(
 ) -> DataFrame:
     """Save a model of the stored logs, load it again and score the users in the new files."""
     output = Folder.for_run(spark, output_dir)
-    model = standard_model(data_dir, rules, output)
+    standard_model(data_dir, rules, output)
+    model = modelling.load_model(BoostingLearner(), output)
     return scoring.score_delivered_users(model, *dataset.deliveries(spark, data_dir), output, rules)
 
 

@@ -1,4 +1,4 @@
-"""Intermediate tables that the larger queries never set down, for tracing a figure to its source."""
+"""Intermediate tables of the larger queries, for tracing a figure back to its source."""
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession

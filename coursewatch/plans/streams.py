@@ -22,7 +22,8 @@ from coursewatch.streaming.summary import SummaryStream
 
 
 def _log_streams(data_dir: str, output: Folder) -> list[DataFrame]:
-    return [stream_table(data_dir, name, output) for name in ("course_events", "course_submissions")]
+    tables = ("course_events", "course_submissions")
+    return [stream_table(data_dir, name, output) for name in tables]
 
 
 def stream_log_files_load(

@@ -44,7 +44,8 @@ def replay_in_time_order(
     """
     shares = [period / periods for period in range(1, periods)]
     ends = logs[0].approxQuantile("timestamp", shares, 0.001)
-    period_of_row = sum((F.when(F.col("timestamp") > end, 1).otherwise(0) for end in ends), F.lit(0))
+    ends_passed = (F.when(F.col("timestamp") > end, 1).otherwise(0) for end in ends)
+    period_of_row = sum(ends_passed, F.lit(0))
     inboxes = [job.folder / "inbox" / f"log-{number}" for number in range(len(logs))]
     for period in range(periods):
         streams = []

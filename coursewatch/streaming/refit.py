@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursewatch.evaluation.roc import roc_auc
 from coursewatch.functions.measures import count_kind
-from coursewatch.jobs.modelling import load_or_fit
+from coursewatch.jobs.modelling import load_model, load_or_fit
 from coursewatch.models.base import Classifier, Learner
 from coursewatch.models.forest import ForestLearner
 from coursewatch.operators.sampling import Split, in_standing_holdout
@@ -61,8 +61,7 @@ class ModelRefreshStream(EarlyFeatureStream):
         latest = self._latest_decision()
         if latest is None:
             return None
-        saved = self._model_folder(latest.serving_version) / "model"
-        return self.learner.load(self.folder.spark, saved.path)
+        return load_model(self.learner, self._model_folder(latest.serving_version))
 
     def update(self, rows: DataFrame, batch: int, rules: CourseRules) -> None:
         if batch in self.versions.batches():

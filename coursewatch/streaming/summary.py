@@ -2,12 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from coursewatch.operators.summary import (
-    SUMMARY_SCHEMA,
-    newly_gone,
-    summarise_tallies,
-    user_tallies,
-)
+from coursewatch.operators.summary import SUMMARY_SCHEMA, summary_changes, user_tallies
 from coursewatch.rules import CourseRules
 from coursewatch.storage.folders import Folder
 from coursewatch.storage.scratch import materialize
@@ -30,6 +25,5 @@ class SummaryStream(StreamJob):
         return user_tallies(events, submissions)
 
     def update(self, rows: DataFrame, batch: int, rules: CourseRules) -> None:
-        changed = materialize(summarise_tallies(rows, rules))
-        lapsed = newly_gone(self.summary.read(batch - 1), rules)
-        self.summary.merge(batch, lapsed.join(changed, "user_id", "left_anti").unionByName(changed))
+        changes = summary_changes(self.summary.read(batch - 1), materialize(rows), rules)
+        self.summary.merge(batch, changes)

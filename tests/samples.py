@@ -40,8 +40,8 @@ def planted_users(count: int = 600) -> list[tuple]:
     for user in range(count):
         correct, wrong = user % 20, user % 7
         ratio = correct / (correct + wrong) if correct else 0.0
-        label = int(correct >= 12)
-        rows.append((user, 1 + user % 3, correct + user % 2, correct, wrong, ratio, user % 11, label))
+        days, steps, viewed = 1 + user % 3, correct + user % 2, user % 11
+        rows.append((user, days, steps, correct, wrong, ratio, viewed, int(correct >= 12)))
     return rows
 
 
@@ -92,7 +92,8 @@ def _odd_logs(draw: random.Random, users: range) -> tuple[list[tuple], list[tupl
                 rows += [row] * draw.choice([1, 1, 1, 2])
         if user % 3 == 0:
             passes = range(draw.choice([169, 170, 171, 171, 180]))
-            events += [(user_id, step % (200 - user % 2 * 90), start + 9, "passed") for step in passes]
+            steps = 110 if user % 2 else 200
+            events += [(user_id, n % steps, start + 9, "passed") for n in passes]
     events += [(7, 1, START, "viewed")] * (len(events) // 2)
     submissions += [(7, 1, START, "wrong")] * (len(submissions) // 2)
     for rows in (events, submissions):

@@ -7,15 +7,17 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from coursewatch.jobs import modelling, scoring
+from coursewatch.jobs import modelling, refresh, scoring
+from coursewatch.jobs.landing import LandingZone
 from coursewatch.models.boosting import BoostingLearner
 from coursewatch.models.boosting_search import BoostingSearch
 from coursewatch.models.forest import ForestLearner, ForestSearch
 from coursewatch.models.knn import KnnSearch
-from coursewatch.operators.features import FEATURES
+from coursewatch.operators.features import FEATURES, training_set
+from coursewatch.operators.summary import user_summary
 from coursewatch.plans import deliveries, features, models, outcomes, streams
 from coursewatch.plans.definitions import DELIVERED_LOGS, over_logs
-from coursewatch.rules import DEFAULT_RULES
+from coursewatch.rules import DEFAULT_RULES, CourseRules
 from coursewatch.sources import dataset
 from coursewatch.storage.folders import Folder
 from tests.support import assert_matches_sql, assert_rows, pairwise_auc, run_sql, stopping_before
@@ -52,6 +54,21 @@ def test_a_refresh_survives_a_stop_and_a_repeat(spark, odd_dir, output, query, s
         assert_matches_sql(query(spark, odd_dir, output_dir=output.path), sql, odd_dir)
 
 
+def test_refreshes_follow_later_deliveries_and_a_later_clock(spark, odd_dir, output):
+    stored, landing = dataset.logs(spark, odd_dir), LandingZone(output / "landing")
+    event_files, submission_files = dataset.deliveries(spark, odd_dir)
+    for files, now in ((submission_files, DEFAULT_RULES.now), (event_files, 1_600_000_000)):
+        rules = CourseRules(now=now)
+        landing.load([files])
+        summary = refresh.upsert_user_summary(*stored, landing, output, rules)
+        refresh.refresh_training_set(*stored, landing, output, rules)
+
+    logs = [log.unionByName(landed) for log, landed in zip(stored, landing.logs())]
+    assert_rows(summary.drop("merge_result"), user_summary(*logs, rules))
+    written = spark.read.parquet(f"{output.path}/training_set/snapshots/batch=2")
+    assert_rows(written, training_set(*logs, rules))
+
+
 def test_the_odd_course_has_every_kind_of_change(odd_dir):
     changes = run_sql(deliveries.TRAINING_SET_REFRESH_SQL, odd_dir)[1]
     assert {row[1] for row in changes} == {"inserted", "updated", "deleted"}
@@ -67,9 +84,11 @@ def test_a_stopped_study_resumes_without_searching_again(spark, odd_dir, output)
     ):
         comparison = modelling.course_outcome_study(*files, output, **SMALL_STUDY).collect()
 
-    sizes = "SELECT (SELECT count(*) FROM train), count(*), count(*) FILTER (label = 1) FROM holdout"
+    count_sides = """
+        SELECT (SELECT count(*) FROM train), count(*), count(*) FILTER (label = 1) FROM holdout"""
+    _, sizes = run_sql(over_logs(count_sides, DELIVERED_LOGS), odd_dir)
     assert {row.model for row in comparison} == {"random_forest", "knn", "boosted_trees"}
-    assert {row[1:4] for row in comparison} == set(run_sql(over_logs(sizes, DELIVERED_LOGS), odd_dir)[1])
+    assert {row[1:4] for row in comparison} == set(sizes)
     assert REPORTS <= set((output / "baseline").names())
     assert {"user_summary", "user_coverage", "outcome_counts"} <= set((output / "data").names())
     for row in comparison:
@@ -90,7 +109,9 @@ def test_a_backtest_learns_nothing_from_after_its_cutoff(spark, course_dir):
     learner, cutoff = BoostingLearner(num_trees=5), models.BACKTEST_CUTOFF
     events, submissions = dataset.logs(spark, course_dir)
     scored = scoring.out_of_time_backtest(learner, events, submissions, cutoff)
-    later = f"SELECT user_id, label FROM labelled JOIN users USING (user_id) WHERE min_timestamp > {cutoff}"
+    later = f"""
+        SELECT user_id, label FROM labelled JOIN users USING (user_id)
+        WHERE min_timestamp > {cutoff}"""
     assert_matches_sql(scored.select("user_id", "label"), over_logs(later), course_dir)
 
     before = events.where(F.col("timestamp") <= cutoff)
@@ -98,38 +119,44 @@ def test_a_backtest_learns_nothing_from_after_its_cutoff(spark, course_dir):
     assert_rows(scoring.out_of_time_backtest(learner, repeated_later, submissions, cutoff), scored)
 
 
-class TestTheStandardModelInUse:
-    @pytest.fixture(scope="class")
-    def folder(self, spark, course_dir, tmp_path_factory):
-        folder = Folder(spark, str(tmp_path_factory.mktemp("model")))
-        models.standard_model(course_dir, DEFAULT_RULES, folder)
-        with patch.object(BoostingLearner, "fit", side_effect=AssertionError):
-            yield folder
+@pytest.fixture(scope="module")
+def model_dir(spark, course_dir, tmp_path_factory):
+    """An output folder that already holds the standard model."""
+    path = str(tmp_path_factory.mktemp("model"))
+    models.standard_model(course_dir, DEFAULT_RULES, Folder(spark, path))
+    return path
 
-    @pytest.fixture(scope="class")
-    def risks(self, spark, course_dir, folder):
-        model = models.standard_model(course_dir, DEFAULT_RULES, folder)
+
+@pytest.fixture
+def saved_risks(spark, course_dir, model_dir):
+    """Each user's risk under the saved model, which the test must not fit again."""
+    with patch.object(BoostingLearner, "fit", side_effect=AssertionError):
+        model = models.standard_model(course_dir, DEFAULT_RULES, Folder(spark, model_dir))
         scored = model.predict_probability(features.early_features(spark, course_dir))
-        return {row.user_id: 1 - row.score for row in scored.collect()}
-
-    def test_all_open_users_are_ranked_by_risk(self, spark, course_dir, folder, risks):
-        listed = models.at_risk_users(spark, course_dir, output_dir=folder.path)
-        undecided = over_logs("SELECT * FROM features ANTI JOIN labelled USING (user_id)")
-        assert_matches_sql(listed.select("user_id", *FEATURES), undecided, course_dir)
-        rows = sorted(listed.collect(), key=lambda row: (-row.risk, row.user_id))
-        assert [row.risk_rank for row in rows] == list(range(1, len(rows) + 1))
-        assert all(row.risk == risks[row.user_id] for row in rows)
-
-    def test_users_in_new_files_are_scored_well(self, spark, course_dir, folder):
-        scored = models.saved_model_scoring(spark, course_dir, output_dir=folder.path)
-        delivered = over_logs("SELECT * FROM features", DELIVERED_LOGS)
-        assert_matches_sql(scored.select("user_id", *FEATURES), delivered, course_dir)
-        labelled = run_sql(deliveries.TRAINING_SET_FROM_FILES_SQL, course_dir)[1]
-        known = scored.toPandas().set_index("user_id").loc[[row[0] for row in labelled]]
-        labels = [row[-1] for row in labelled]
-        assert pairwise_auc(labels, known.score) >= pairwise_auc(labels, known.correct) - 0.15
-
-    def test_the_stream_gives_the_same_risks(self, spark, course_dir, folder, risks):
-        scored = streams.stream_risk_scores(spark, course_dir, output_dir=folder.path)
-        published = run_sql(streams.PUBLISHED_FEATURES_SQL, course_dir)[1]
-        assert_rows(scored, [(user, end, risks[user]) for user, end, *_ in published])
+        yield {row.user_id: 1 - row.score for row in scored.collect()}
+
+
+def test_all_open_users_are_ranked_by_risk(spark, course_dir, model_dir, saved_risks):
+    listed = models.at_risk_users(spark, course_dir, output_dir=model_dir)
+    undecided = over_logs("SELECT * FROM features ANTI JOIN labelled USING (user_id)")
+    assert_matches_sql(listed.select("user_id", *FEATURES), undecided, course_dir)
+    rows = sorted(listed.collect(), key=lambda row: (-row.risk, row.user_id))
+    assert [row.risk_rank for row in rows] == list(range(1, len(rows) + 1))
+    assert all(row.risk == saved_risks[row.user_id] for row in rows)
+
+
+@pytest.mark.usefixtures("saved_risks")
+def test_users_in_new_files_are_scored_well(spark, course_dir, model_dir):
+    scored = models.saved_model_scoring(spark, course_dir, output_dir=model_dir)
+    delivered = over_logs("SELECT * FROM features", DELIVERED_LOGS)
+    assert_matches_sql(scored.select("user_id", *FEATURES), delivered, course_dir)
+    labelled = run_sql(deliveries.TRAINING_SET_FROM_FILES_SQL, course_dir)[1]
+    known = scored.toPandas().set_index("user_id").loc[[row[0] for row in labelled]]
+    labels = [row[-1] for row in labelled]
+    assert pairwise_auc(labels, known.score) >= pairwise_auc(labels, known.correct) - 0.15
+
+
+def test_the_stream_gives_the_same_risks(spark, course_dir, model_dir, saved_risks):
+    scored = streams.stream_risk_scores(spark, course_dir, output_dir=model_dir)
+    published = run_sql(streams.PUBLISHED_FEATURES_SQL, course_dir)[1]
+    assert_rows(scored, [(user, end, saved_risks[user]) for user, end, *_ in published])

@@ -39,7 +39,9 @@ def test_every_point_in_reach_lies_in_a_visited_tile(points, squared_reach):
     assert all((query, homes[other]) in visits for query, other in zip(*np.nonzero(near)))
 
 
-@pytest.mark.parametrize(("k", "tile", "other_folds"), [(1, 20, False), (5, 3, False), (9, 40, True)])
+@pytest.mark.parametrize(
+    ("k", "tile", "other_folds"), [(1, 20, False), (5, 3, False), (9, 40, True)]
+)
 def test_neighbours_are_exact_across_tiles_and_shards(spark, monkeypatch, k, tile, other_folds):
     monkeypatch.setattr(neighbours, "QUERIES_PER_TASK", 30)
     users = [(*user, n % 3) for n, user in enumerate(noisy_users(500))]
@@ -55,7 +57,8 @@ def test_neighbours_are_exact_across_tiles_and_shards(spark, monkeypatch, k, til
     for query in queries:
         allowed = [user for user in users if not other_folds or user[8] != query[8]]
         for place, user in enumerate(nearest_first(query, allowed)[:k], start=1):
-            expected.append((query[0], place, user[0], user[7], squared_distance(query, user) ** 0.5))
+            distance = squared_distance(query, user) ** 0.5
+            expected.append((query[0], place, user[0], user[7], distance))
     columns = ["user_id", "place", "neighbour_id", "neighbour_label", "distance"]
     assert_rows(result.select(*columns), expected)
 

@@ -39,7 +39,9 @@ def test_training_set(spark, events, submissions, ansi):
 
 
 def test_each_rule_can_be_changed(events, submissions):
-    rules = CourseRules(now=NOW + 2, idle_seconds=30 * DAY + 1, pass_threshold=169, window_seconds=10)
+    rules = CourseRules(
+        now=NOW + 2, idle_seconds=30 * DAY + 1, pass_threshold=169, window_seconds=10
+    )
     result = features.training_set(events, submissions, rules)
     assert_rows(
         result.select("user_id", "correct", "viewed", "label"),
@@ -62,8 +64,9 @@ def test_a_user_with_only_submissions_has_not_left(events, submissions):
 
 
 def test_summary_equals_its_parts_joined_one_by_one(events, submissions):
-    attempts = project_columns(users.submission_counts(submissions), ["user_id", "correct", "wrong"])
-    joined = fill_missing(outer_join_on_key(users.flag_gone_users(users.last_seen(events)), attempts))
+    attempts = project_columns(users.submission_counts(submissions), drop=["active_days"])
+    leavers = users.flag_gone_users(users.last_seen(events))
+    joined = fill_missing(outer_join_on_key(leavers, attempts))
     for part in (users.action_counts, users.active_days, users.first_seen):
         joined = natural_outer_join(joined, part(events))
     whole = summary.user_summary(events, submissions)

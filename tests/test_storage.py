@@ -46,8 +46,9 @@ def test_an_upsert_table_keeps_every_version_right(spark, output, compact_every)
     rows = UpsertTable(output, SCHEMA, ["key"], compact_every)
     state, history = {}, []
     for batch, (upserts, deletes) in enumerate(merges):
+        changes = table(spark, SCHEMA, upserts.items()), table(spark, "key int", zip(deletes))
         for _ in range(2):
-            rows.merge(batch, table(spark, SCHEMA, upserts.items()), table(spark, "key int", zip(deletes)))
+            rows.merge(batch, *changes)
         state = {key: value for key, value in (state | upserts).items() if key not in deletes}
         history.append(state)
     for batch, expected in enumerate(history):

@@ -10,7 +10,7 @@ from coursewatch.models.forest import ForestLearner
 from coursewatch.rules import DAY, DEFAULT_RULES
 from coursewatch.sources import dataset
 from coursewatch.sources.deliveries import watch_folder
-from coursewatch.sources.logs import EVENTS, LOGS, SUBMISSIONS
+from coursewatch.sources.logs import LOGS
 from coursewatch.streaming.alerts import AbsenceAlertStream
 from coursewatch.streaming.attendance import AttendanceStream
 from coursewatch.streaming.backfill import replay_in_time_order, stream_table
@@ -129,10 +129,10 @@ def test_watched_folders_load_each_file_once(spark, tmp_path, output):
     deliver_files(1)
     for rows in job.landing.logs():
         assert_rows(rows, [(1, 1, 1, "x"), (2, 1, 1, "x")])
-    assert job.landing.quarantine(EVENTS).count() == job.landing.quarantine(SUBMISSIONS).count() == 2
+    assert [job.landing.quarantine(log).count() for log in LOGS] == [2, 2]
 
 
-def test_a_backfill_runs_in_several_batches_and_leaves_the_session_as_it_was(spark, odd_dir, output):
+def test_a_backfill_takes_several_batches_and_leaves_the_session_alone(spark, odd_dir, output):
     before = spark.conf.getAll
     job = AttendanceStream(output)
     job.catch_up(stream_table(odd_dir, "course_events", output))

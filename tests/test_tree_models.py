@@ -114,8 +114,8 @@ def test_each_stage_of_boosting_equals_a_model_of_that_size(noisy):
 
     scored = score_labelled(BoostingLearner(num_trees=3).fit(noisy.train), noisy.holdout).toPandas()
     loss = -np.log(np.where(scored.label, scored.score, 1 - scored.score)).mean()
-    assert stages[2].holdout_loss == pytest.approx(loss, abs=1e-12)
-    assert stages[2].holdout_auc == pytest.approx(pairwise_auc(scored.label, scored.score), abs=1e-12)
+    auc = pairwise_auc(scored.label, scored.score)
+    assert (stages[2].holdout_loss, stages[2].holdout_auc) == pytest.approx((loss, auc), abs=1e-12)
 
 
 def test_candidates_are_numbered_with_the_last_axis_fastest(spark):
