@@ -54,7 +54,7 @@ def _watch(options: argparse.Namespace) -> None:
     """Keep loading CSV files as they arrive, until stopped."""
     output = _output(options)
     streams = (watch_folder(output.spark, path) for path in (options.events, options.submissions))
-    FileLoadStream(output).start(*streams).awaitTermination()
+    FileLoadStream(output).start(*streams, every=options.every).awaitTermination()
 
 
 def _prepare(options: argparse.Namespace) -> None:
@@ -115,7 +115,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="the folder of a query that writes; reuse it to resume")
     query.add_argument("--result", help="a new folder for the result; without it, show some rows")
     add("load", _load, files)
-    add("watch", _watch, files)
+    watch = add("watch", _watch, files)
+    watch.add_argument("--every", default="10 minutes", help="default: %(default)s")
     add("prepare", _prepare, files, rules)
     add("study", _study, files, rules)
     add("score", _score, files, rules).add_argument("--model", required=True, help="model folder")

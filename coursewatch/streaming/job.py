@@ -43,7 +43,7 @@ class StreamJob(ABC):
         *sources: DataFrame,
         rules: CourseRules = DEFAULT_RULES,
         clock: Callable[[], float] | None = None,
-        every: str | None = "1 minute",
+        every: str | None = "1 hour",
     ) -> StreamingQuery:
         """Start or resume the stream.
 
