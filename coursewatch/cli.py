@@ -22,6 +22,7 @@ from coursewatch.streaming.files import FileLoadStream
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("coursewatch").setLevel(logging.INFO)
     options = _parser().parse_args(arguments)
     options.command(options)
 

@@ -31,6 +31,10 @@ from coursewatch.storage.scratch import fresh_folder, materialize
 BINS = 64
 BIN_COLUMNS = tuple(f"{name}_bin" for name in FEATURES)
 
+# MLlib looks for split points in a sample of maxBins squared rows, blind to their weights. A bin
+# with many users may have few cells, so the sample has to be all of them. Unused bins cost nothing.
+_MLLIB_MAX_BINS = 1 << 15
+
 _SMALLEST_PROBABILITY = 1e-15
 
 
@@ -101,7 +105,7 @@ class BoostingLearner:
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
             seed=self.seed,
-            maxBins=BINS + 1,
+            maxBins=_MLLIB_MAX_BINS,
             weightCol="users",
             minWeightFractionPerNode=smallest_leaf(users) / max(users, 2),
         ).fit(feature_matrix(lay_out_for_fitting(cells, cells.columns), BIN_COLUMNS))

@@ -44,7 +44,7 @@ def nearest_neighbours(
     by: Sequence[str] = (),
     other_folds: bool = False,
     reach: float = 1.0,
-    candidates_per_tile: int = CANDIDATES_PER_TILE,
+    candidates_per_tile: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest users, or all of them if there are fewer.
 
@@ -57,13 +57,14 @@ def nearest_neighbours(
         reach: The share of a query's radius within which other tiles are searched. Below 1 the
             search is approximate: no neighbour is over ``1 / reach`` times as far as the true
             k-th one.
-        candidates_per_tile: Affects only the speed.
+        candidates_per_tile: Affects only the speed. By default a tile holds many times ``k``.
 
     Returns:
         The query's columns, ``neighbour_id``, ``neighbour_label``, ``distance`` and ``place``.
     """
     candidates = materialize(_tie_winners(users, k, by, other_folds))
-    tiling = _broadcast_tiling(candidates, by, candidates_per_tile)
+    tile_size = candidates_per_tile or max(CANDIDATES_PER_TILE, 30 * k)
+    tiling = _broadcast_tiling(candidates, by, tile_size)
 
     @F.pandas_udf("int")
     def home_tile(features: pd.DataFrame) -> pd.Series:
@@ -138,6 +139,7 @@ def _meet(
     """Call ``work`` on each tile's visitors and residents, in shards if the visitors are many."""
     keys = [*by, "tile"]
     visitors = materialize(visitors)
+    # One row per search and tile, so at most about MAX_TILES per search.
     shards = F.broadcast(
         visitors.groupBy(*keys).agg(ceil_div(F.count("*"), QUERIES_PER_TASK).alias("shards"))
     )

@@ -24,12 +24,12 @@ def _lines(files: str, kind: str) -> str:
         numbered AS (
             SELECT file_name, unnest(lines) AS line, generate_subscripts(lines, 1) AS n FROM texts),
         split AS (
-            SELECT file_name, n, CASE WHEN regexp_full_match(line || ',', '(?:(?:{_FIELD}),)+')
+            SELECT *, CASE WHEN regexp_full_match(line || ',', '(?:(?:{_FIELD}),)+')
                 THEN list_transform(regexp_extract_all(line || ',', '({_FIELD}),', 1),
                     lambda f: if(f[1] = '"', replace(f[2:-2], '""', '"'), f)) END AS fields
             FROM numbered),
         typed AS (
-            SELECT file_name, len(fields) = len(header) AS fits, {number("user_id", 18)},
+            SELECT file_name, line, len(fields) = len(header) AS fits, {number("user_id", 18)},
                 {number("step_id", 18)}, {number("timestamp", 10)}, {text(kind)} AS {kind}
             FROM split JOIN (SELECT file_name, fields AS header FROM split WHERE n = 1)
                 USING (file_name)
@@ -45,7 +45,7 @@ SUBMISSION_LINES = _lines("submission_files", "submission_status")
 
 STORED_LOGS = ("SELECT * FROM course_events", "SELECT * FROM course_submissions")
 DELIVERED_LOGS = tuple(
-    f"SELECT * EXCLUDE (file_name, verdict) FROM ({lines}) WHERE verdict = 'accepted'"
+    f"SELECT * EXCLUDE (file_name, line, verdict) FROM ({lines}) WHERE verdict = 'accepted'"
     for lines in (EVENT_LINES, SUBMISSION_LINES)
 )
 STORED_AND_DELIVERED_LOGS = tuple(

@@ -15,7 +15,7 @@ from coursewatch.plans.definitions import (
 )
 from coursewatch.rules import DEFAULT_RULES, CourseRules
 from coursewatch.sources import dataset
-from coursewatch.sources.logs import EVENTS, SUBMISSIONS
+from coursewatch.sources.logs import EVENTS, LOGS, SUBMISSIONS, named
 from coursewatch.storage.folders import Folder
 
 
@@ -28,7 +28,8 @@ def event_files_load(
 
 
 EVENT_FILES_LOAD_SQL = f"""
-    SELECT * EXCLUDE (verdict), {CALENDAR} FROM ({EVENT_LINES}) WHERE verdict = 'accepted'"""
+    SELECT * EXCLUDE (line, verdict), {CALENDAR}
+    FROM ({EVENT_LINES}) WHERE verdict = 'accepted'"""
 
 
 def submission_files_load(
@@ -40,7 +41,25 @@ def submission_files_load(
 
 
 SUBMISSION_FILES_LOAD_SQL = f"""
-    SELECT * EXCLUDE (verdict), {CALENDAR} FROM ({SUBMISSION_LINES}) WHERE verdict = 'accepted'"""
+    SELECT * EXCLUDE (line, verdict), {CALENDAR}
+    FROM ({SUBMISSION_LINES}) WHERE verdict = 'accepted'"""
+
+
+def quarantined_lines(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Load new files of both logs, and list every rejected line with its file and the reason."""
+    landing = LandingZone(Folder.for_run(spark, output_dir))
+    landing.load(dataset.deliveries(spark, data_dir))
+    events, submissions = (named(log, landing.quarantine(log)) for log in LOGS)
+    return events.unionByName(submissions)
+
+
+QUARANTINED_LINES_SQL = " UNION ALL ".join(
+    f"""SELECT '{log.name}' AS log_name, file_name, verdict, line
+    FROM ({lines}) WHERE verdict <> 'accepted'"""
+    for log, lines in zip(LOGS, (EVENT_LINES, SUBMISSION_LINES))
+)
 
 
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,7 +133,10 @@ class FileFolder:
 
 
 def watch_folder(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the files that arrive in a folder, as rows of ``FILE_SCHEMA``."""
+    """A stream of the files that arrive in a folder, as rows of ``FILE_SCHEMA``.
+
+    Each file is read in one piece. Load files of gigabytes through :class:`FileFolder` instead.
+    """
     text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, wholetext=True)
     return _with_file_columns(text).select(
         "file_name", "modified_at", F.col("value").alias("content")

@@ -50,7 +50,7 @@ def usable(rows: DataFrame) -> DataFrame:
 
 
 def named(log: Log, rows: DataFrame) -> DataFrame:
-    """Put ``log_name`` in front of the rows, so that those of both logs can share a table."""
+    """Add ``log_name`` and call the action or status ``kind``, so that both logs fit one table."""
     return rows.select(F.lit(log.name).alias("log_name"), "*").withColumnRenamed(log.kind, "kind")
 
 

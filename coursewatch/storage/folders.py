@@ -5,6 +5,7 @@ system with atomic renames, as stream checkpoints do. An entry that exists is fi
 rule makes every job resumable: running it again on the same folder does only what is missing.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from coursewatch.session import concurrently
 from coursewatch.storage.scratch import fresh_folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -52,6 +55,7 @@ class Folder:
             file_system, draft_path = draft._hadoop()
             if entry.exists() or not file_system.rename(draft_path, entry._hadoop()[1]):
                 raise OSError(f"could not publish {entry.path}; is another run writing there?")
+            logger.info("Published %s", entry.path)
         return entry.path
 
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

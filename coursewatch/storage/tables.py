@@ -92,14 +92,15 @@ class UpsertTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood after merge number ``version``."""
         snapshot, pending = self._layers(version)
-        settled = self._snapshots.read_batches(snapshot)
+        if snapshot:
+            settled = self._snapshots.read_batches(snapshot)
+        else:
+            settled, pending = _surviving(self._changes.read_batches(pending[:1])), pending[1:]
         if not pending:
             return settled
-        latest = self._latest_changes(pending)
-        if not snapshot:
-            return _surviving(latest)
         changed_keys = self._changes.read_batches(pending).select(*self.keys)
-        return _surviving(latest).unionByName(settled.join(changed_keys, self.keys, "left_anti"))
+        unchanged = settled.join(changed_keys, self.keys, "left_anti")
+        return _surviving(self._latest_changes(pending)).unionByName(unchanged)
 
     def _layers(self, version: int | None = None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the merges that came after it."""

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursewatch.rules import CourseRules
+from coursewatch.operators.distributions import exact_quantiles
+from coursewatch.rules import DAY, CourseRules
 from coursewatch.sources.dataset import TABLE_SCHEMAS, table_path
 from coursewatch.storage.folders import Folder
 from coursewatch.streaming.job import StreamJob
@@ -40,11 +41,13 @@ def replay_in_time_order(
 ) -> None:
     """Feed whole logs to a stream period by period, for a job whose history is its result.
 
-    The periods hold about equally many rows of the first log.
+    The periods hold about equally many rows of the first log. They end at exact quantiles, so a
+    resumed replay divides the rows just as the stopped one did.
     """
-    shares = [period / periods for period in range(1, periods)]
-    ends = logs[0].approxQuantile("timestamp", shares, 0.001)
-    ends_passed = (F.when(F.col("timestamp") > end, 1).otherwise(0) for end in ends)
+    day = F.floor(F.col("timestamp") / DAY).alias("day")
+    percents = [100 * period // periods for period in range(1, periods + 1)]
+    ends = sorted(exact_quantiles(logs[0].select(day), "day", percents).collect())[:-1]
+    ends_passed = (F.when(day > F.lit(end.quantile), 1).otherwise(0) for end in ends)
     period_of_row = sum(ends_passed, F.lit(0))
     inboxes = [job.folder / "inbox" / f"log-{number}" for number in range(len(logs))]
     for period in range(periods):

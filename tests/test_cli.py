@@ -3,10 +3,11 @@
 import pytest
 
 from coursewatch.cli import main
+from coursewatch.jobs.landing import LandingZone
 from coursewatch.models.boosting import BoostingLearner
 from coursewatch.plans.deliveries import TRAINING_SET_FROM_FILES_SQL
 from tests.samples import odd_course
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 
 
 def test_list_describes_each_query(capsys):
@@ -26,14 +27,28 @@ def test_a_query_takes_its_rules_from_the_command_line(spark, odd_dir, output):
     assert users and all(user.idle_seconds == -user.last_timestamp for user in users)
 
 
-def test_from_two_folders_of_files_to_scores(spark, odd_dir, tmp_path, output):
-    folders = []
+@pytest.fixture
+def folders(tmp_path):
+    """Arguments that name two folders with the odd course's files."""
+    arguments = []
     for log in ("event", "submission"):
         (tmp_path / log).mkdir()
         for name, _, content in odd_course()[f"{log}_files"]:
             (tmp_path / log / name).write_bytes(content.encode())
-        folders += [f"--{log}s", str(tmp_path / log)]
+        arguments += [f"--{log}s", str(tmp_path / log)]
+    return arguments
 
+
+def test_a_second_load_copes_with_news_in_only_one_log(folders, tmp_path, output):
+    main(["load", *folders, "--output", output.path])
+    (tmp_path / "event" / "late.csv").write_text("timestamp,user_id\n2,1\n")
+    main(["load", *folders, "--output", output.path])
+    events, submissions = LandingZone(output).logs([2])
+    assert_rows(events, [(1, None, 2, None)])
+    assert_rows(submissions, [])
+
+
+def test_from_two_folders_of_files_to_scores(spark, odd_dir, folders, tmp_path, output):
     main(["prepare", *folders, "--output", output.path])
     train = spark.read.parquet(f"{output.path}/training_set")
     assert_matches_sql(train, TRAINING_SET_FROM_FILES_SQL, odd_dir)
