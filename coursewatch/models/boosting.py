@@ -17,6 +17,7 @@ from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coursewatch.evaluation.roc import roc_auc
 from coursewatch.functions.measures import floor_div, repeatable_mean, total
@@ -144,8 +145,11 @@ def staged_scores(
         repeated = rows[list(keep)].iloc[np.arange(len(rows)).repeat(len(sizes))]
         return repeated.assign(num_trees=np.tile(sizes, len(rows)), score=scores.ravel())
 
-    schema = cells.select(*keep, F.lit(0).alias("num_trees"), F.lit(0.0).alias("score")).schema
-    return apply_trees(cells, nodes, score, schema, by=["ensemble"])
+    return apply_trees(cells, nodes, score, staged_schema(cells, keep), by=["ensemble"])
+
+
+def staged_schema(cells: DataFrame, keep: Sequence[str]) -> StructType:
+    return cells.select(*keep, F.lit(0).alias("num_trees"), F.lit(0.0).alias("score")).schema
 
 
 def boosting_rounds(model: BoostedTrees, split: Split) -> DataFrame:

@@ -1,26 +1,24 @@
 """Grid search for boosted trees.
 
 Tree counts share a fit, but every learning rate, depth and fold needs its own: 240 fits for the
-default grid, and with MLlib about a quarter of a million Spark jobs. The fits only need the
-table of users per cell, so there are two ways to run them, which give the same scores:
+default grid, and with MLlib about a quarter of a million Spark jobs. A fit needs no users, only
+their counts per cell, so there are two ways to run the fits, which give the same scores:
 
-* While that table is small enough to broadcast, each fit is one task.
-* Beyond that, each fit is a distributed MLlib job over the table.
+* While the number of cells is within a fixed bound, all fits run in one stage, a task for each.
+* Beyond it, each fit is a distributed MLlib job over the cells.
 """
 
-import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import ClassVar, NamedTuple
+from typing import ClassVar
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from coursewatch.evaluation.roc import roc_auc
-from coursewatch.functions.measures import repeatable_mean
+from coursewatch.functions.measures import repeatable_mean, total
 from coursewatch.models.boosting import (
     BIN_COLUMNS,
     BoostingLearner,
@@ -28,27 +26,20 @@ from coursewatch.models.boosting import (
     fit_bins,
     probability,
     smallest_leaf,
+    staged_schema,
     staged_scores,
 )
 from coursewatch.models.search import candidate_grid, comparable, fold_numbers, mark_best
 from coursewatch.models.trees import ensemble_path, read_nodes
 from coursewatch.session import concurrently
-from coursewatch.storage.scratch import fresh_folder
+from coursewatch.storage.scratch import fresh_folder, materialize
 
-# A cell's row takes 16 bytes, so this is a broadcast of at most 64 MB.
-MAX_BROADCAST_CELLS = 4_000_000
+# A fit over this many cells takes about 300 MB in its task.
+MAX_CELLS_PER_TASK = 1_000_000
 
+_AXES = ("learning_rate", "max_depth", "num_trees")
+_KEPT_COLUMNS = ("learning_rate", "max_depth", "fold", "label", "users")
 _SMALLEST_GAIN = 1e-12
-_SCORED_SCHEMA = (
-    "learning_rate double, max_depth int, fold int, label int, users bigint, num_trees int, "
-    "score double"
-)
-
-
-class _Fit(NamedTuple):
-    learning_rate: float
-    max_depth: int
-    fold: int
 
 
 @dataclass(frozen=True)
@@ -60,87 +51,84 @@ class BoostingSearch:
     learning_rate: Sequence[float] = (0.1, 0.01, 0.05)
     max_depth: Sequence[int] = (2, 3, 4, 5, 6, 7, 8, 9)
     num_trees: Sequence[int] = (60, 100, 140, 180)
-    max_broadcast_cells: int = MAX_BROADCAST_CELLS
+    max_cells_per_task: int = MAX_CELLS_PER_TASK
 
     def learner(self, candidate: Row) -> BoostingLearner:
         return BoostingLearner(candidate.num_trees, candidate.max_depth, candidate.learning_rate)
 
     def cross_validate(self, folded: DataFrame) -> DataFrame:
-        axes = ["learning_rate", "max_depth", "num_trees"]
-        grid = candidate_grid(folded.sparkSession, **{axis: getattr(self, axis) for axis in axes})
-        cells = count_cells(folded, fit_bins(folded), by=["fold"])
-        settings = itertools.product(self.learning_rate, self.max_depth, fold_numbers(cells))
-        fits = sorted(map(_Fit._make, settings), key=lambda fit: -fit.max_depth)
-        is_small = cells.count() <= self.max_broadcast_cells
-        scored = (_fit_in_tasks if is_small else _fit_with_mllib)(cells, fits, self.num_trees)
+        grid = candidate_grid(folded.sparkSession, **{axis: getattr(self, axis) for axis in _AXES})
         means = (
-            roc_auc(scored, [*axes, "fold"], "users")
-            .groupBy(*axes)
+            roc_auc(self._held_out_scores(folded), [*_AXES, "fold"], "users")
+            .groupBy(*_AXES)
             .agg(repeatable_mean(F.col("roc_auc")).alias("mean_auc"))
         )
-        results = grid.join(means, axes, "left").select(*grid.columns, "mean_auc")
+        results = grid.join(means, list(_AXES), "left").select(*grid.columns, "mean_auc")
         return mark_best(results, comparable("mean_auc"), "candidate")
 
+    def _held_out_scores(self, folded: DataFrame) -> DataFrame:
+        """The ``score`` of each fold's cells under each candidate fitted on the other folds."""
+        counts = count_cells(folded, fit_bins(folded), by=["fold"])
+        folds = fold_numbers(counts)
+        is_held_out = F.col("own_fold") == F.col("fold")
+        cells = materialize(
+            counts.withColumnRenamed("fold", "own_fold")
+            .withColumn("fold", F.explode(F.lit(folds)))
+            .groupBy("fold", *BIN_COLUMNS, "label")
+            .agg(
+                total(F.when(~is_held_out, F.col("users"))).alias("train_users"),
+                total(F.when(is_held_out, F.col("users"))).alias("users"),
+            )
+        )
+        axes = {"learning_rate": self.learning_rate, "max_depth": self.max_depth, "fold": folds}
+        fits = candidate_grid(folded.sparkSession, "ensemble", **axes)
+        is_small = cells.count() <= self.max_cells_per_task * len(folds)
+        return (_fit_in_tasks if is_small else _fit_with_mllib)(cells, fits, self.num_trees)
+
 
-def _fit_with_mllib(cells: DataFrame, fits: Sequence[_Fit], sizes: Sequence[int]) -> DataFrame:
-    """The scores of each fit's held-out cells, as in ``_SCORED_SCHEMA``."""
+def _fit_with_mllib(cells: DataFrame, fits: DataFrame, sizes: Sequence[int]) -> DataFrame:
     spark = cells.sparkSession
     folder = fresh_folder(spark, "boosted")
 
-    def run(number: int) -> None:
-        fit = fits[number]
+    def fit_and_save(fit: Row) -> None:
+        train = cells.where((F.col("fold") == fit.fold) & (F.col("train_users") > 0))
         learner = BoostingLearner(max(sizes), fit.max_depth, fit.learning_rate)
-        trees = learner.fit_cells(cells.where(F.col("fold") != fit.fold))
-        trees.save(ensemble_path(folder, number))
+        trees = learner.fit_cells(train.withColumn("users", F.col("train_users")))
+        trees.save(ensemble_path(folder, fit.ensemble))
 
-    concurrently(spark, run, range(len(fits)))
-    numbered = [{"ensemble": number, **fit._asdict()} for number, fit in enumerate(fits)]
-    schema = "ensemble int, learning_rate double, max_depth int, fold int"
-    fit_table = spark.createDataFrame(pa.Table.from_pylist(numbered), schema)
-    held_out = cells.join(F.broadcast(fit_table), "fold")
-    keep = [*_Fit._fields, "label", "users"]
-    return staged_scores(held_out, read_nodes(spark, folder), sizes, keep)
+    concurrently(spark, fit_and_save, fits.collect())
+    held_out = cells.where(F.col("users") > 0).join(F.broadcast(fits), "fold")
+    return staged_scores(held_out, read_nodes(spark, folder), sizes, _KEPT_COLUMNS)
 
 
-def _fit_in_tasks(cells: DataFrame, fits: Sequence[_Fit], sizes: Sequence[int]) -> DataFrame:
-    """The same rows as :func:`_fit_with_mllib`, from a broadcast of the cells."""
-    spark = cells.sparkSession
-    keys = [*BIN_COLUMNS, "label", "fold"]
-    compact = cells.withColumns({key: F.col(key).cast("tinyint") for key in keys})
-    shared = spark.sparkContext.broadcast(
-        compact.toArrow().to_pandas().sort_values(keys, ignore_index=True)
+def _fit_in_tasks(cells: DataFrame, fits: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    copies = cells.join(F.broadcast(fits), "fold")
+    schema = staged_schema(copies, _KEPT_COLUMNS)
+    return (
+        copies.repartitionById(fits.count(), "ensemble")
+        .groupBy("ensemble")
+        .applyInPandas(lambda fit_cells: _boost(fit_cells, sizes), schema)
     )
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for number in batch["id"]:
-                yield from _score_fold(shared.value, fits[number], sizes)
-
-    return spark.range(len(fits), numPartitions=len(fits) or 1).mapInPandas(run, _SCORED_SCHEMA)
-
 
-def _score_fold(cells: pd.DataFrame, fit: _Fit, sizes: Sequence[int]) -> Iterator[pd.DataFrame]:
-    """Boost as MLlib does. The fold's own users weigh nothing and are only carried along."""
-    held_out = cells["users"].where(cells["fold"] == fit.fold, 0)
-    cells = (
-        cells.assign(weight=cells["users"] - held_out, users=held_out)
-        .groupby([*BIN_COLUMNS, "label"], as_index=False)[["weight", "users"]]
-        .sum()
-    )
-    weight = cells["weight"].to_numpy(float)
+def _boost(cells: pd.DataFrame, sizes: Sequence[int]) -> pd.DataFrame:
+    """One fit, step for step as MLlib does it, with the held-out cells scored along the way."""
+    cells = cells.sort_values([*BIN_COLUMNS, "label"])
+    learning_rate, max_depth = cells["learning_rate"].iat[0], cells["max_depth"].iat[0]
+    weight = cells["train_users"].to_numpy(float)
     bins = np.array([_renumbered(cells[name].to_numpy(int), weight) for name in BIN_COLUMNS])
     sign = 2.0 * cells["label"].to_numpy() - 1
-    is_held_out = cells["users"].to_numpy() > 0
 
-    margin = _tree_outputs(bins, weight, sign, fit.max_depth)
+    stages = []
+    margin = _tree_outputs(bins, weight, sign, max_depth)
     for size in range(1, max(sizes) + 1):
         if size > 1:
             residual = 4 * sign / (1 + np.exp(2 * sign * margin))
-            margin += fit.learning_rate * _tree_outputs(bins, weight, residual, fit.max_depth)
+            margin += learning_rate * _tree_outputs(bins, weight, residual, max_depth)
         if size in sizes:
-            yield cells.loc[is_held_out, ["label", "users"]].assign(
-                **fit._asdict(), num_trees=size, score=probability(margin[is_held_out])
-            )
+            stage = cells[list(_KEPT_COLUMNS)].assign(num_trees=size, score=probability(margin))
+            stages.append(stage[stage["users"] > 0])
+    return pd.concat(stages)
 
 
 def _renumbered(bins: np.ndarray, weight: np.ndarray) -> np.ndarray:

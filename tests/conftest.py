@@ -36,12 +36,12 @@ def course_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("odd"), **samples.odd_course())
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("empty"))
 
 

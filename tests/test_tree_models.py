@@ -101,7 +101,7 @@ def test_bins_are_bounded_and_give_a_crowded_value_its_own(noisy):
 def test_both_ways_of_searching_boosted_trees_give_the_same_scores(folded):
     grid = {"learning_rate": (0.1, 0.4), "max_depth": (1, 4), "num_trees": (1, 3, 6)}
     in_tasks = BoostingSearch(**grid).cross_validate(folded)
-    with_mllib = BoostingSearch(**grid, max_broadcast_cells=0).cross_validate(folded)
+    with_mllib = BoostingSearch(**grid, max_cells_per_task=0).cross_validate(folded)
     assert in_tasks.select("mean_auc").distinct().count() > 6
     assert_rows(in_tasks, with_mllib)
 
