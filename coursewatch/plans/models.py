@@ -1,13 +1,16 @@
 """Fitting, tuning and using the classifiers."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursewatch.jobs import modelling, scoring
 from coursewatch.models import boosting, knn
-from coursewatch.models.base import Classifier
+from coursewatch.models.base import Classifier, Learner
 from coursewatch.models.boosting import BoostingLearner
 from coursewatch.models.boosting_search import BoostingSearch
 from coursewatch.models.forest import ForestLearner, ForestSearch
+from coursewatch.models.search import Search
 from coursewatch.operators.features import FEATURES, training_set
 from coursewatch.operators.sampling import Split
 from coursewatch.plans.definitions import auc_of, over_logs
@@ -40,34 +43,47 @@ def random_forest(
     *,
     rules: CourseRules = DEFAULT_RULES,
     output_dir: str | None = None,
+    learner: ForestLearner = ForestLearner(),
 ) -> DataFrame:
     """The untuned forest of 200 trees as a baseline: its holdout scores, with written reports."""
     split, output = stored_split(spark, data_dir, rules), Folder.for_run(spark, output_dir)
-    return modelling.evaluate(ForestLearner(), split, output)["holdout_scores"]
+    return modelling.evaluate(learner, split, output)["holdout_scores"]
 
 
 def boosted_trees(
-    spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: CourseRules = DEFAULT_RULES,
+    learner: BoostingLearner = BoostingLearner(),
 ) -> DataFrame:
     """The holdout scores of 100 boosted trees of depth 3."""
     split = stored_split(spark, data_dir, rules)
-    return modelling.score_labelled(BoostingLearner().fit(split.train), split.holdout)
+    return modelling.score_labelled(learner.fit(split.train), split.holdout)
 
 
 def boosting_rounds(
-    spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: CourseRules = DEFAULT_RULES,
+    learner: BoostingLearner = BoostingLearner(),
 ) -> DataFrame:
     """Training and holdout loss after each of those trees, to see how many are worth fitting."""
     split = stored_split(spark, data_dir, rules)
-    return boosting.boosting_rounds(BoostingLearner().fit(split.train), split)
+    return boosting.boosting_rounds(learner.fit(split.train), split)
 
 
 def knn_classifier(
-    spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: CourseRules = DEFAULT_RULES,
+    learner: knn.KnnLearner = knn.KnnLearner(),
 ) -> DataFrame:
     """The holdout scores from a vote of each user's five nearest training users."""
     split = stored_split(spark, data_dir, rules)
-    return modelling.score_labelled(knn.KnnLearner().fit(split.train), split.holdout)
+    return modelling.score_labelled(learner.fit(split.train), split.holdout)
 
 
 VOTE_OF_FIVE = f"(SELECT avg(label) FROM (SELECT b.label FROM train b {_NEAREST_FIRST} LIMIT 5))"
@@ -91,10 +107,11 @@ def tune_forest(
     *,
     rules: CourseRules = DEFAULT_RULES,
     output_dir: str | None = None,
+    search: ForestSearch = ForestSearch(),
 ) -> DataFrame:
     """768 forests by ten-fold accuracy, with the refitted winner judged on the holdout."""
     split = stored_split(spark, data_dir, rules)
-    return modelling.tune(ForestSearch(), split, Folder.for_run(spark, output_dir))
+    return modelling.tune(search, split, Folder.for_run(spark, output_dir))
 
 
 def tune_boosted(
@@ -103,10 +120,11 @@ def tune_boosted(
     *,
     rules: CourseRules = DEFAULT_RULES,
     output_dir: str | None = None,
+    search: BoostingSearch = BoostingSearch(),
 ) -> DataFrame:
     """96 boosted models by ten-fold AUC, with the refitted winner judged on the holdout."""
     split = stored_split(spark, data_dir, rules)
-    return modelling.tune(BoostingSearch(), split, Folder.for_run(spark, output_dir))
+    return modelling.tune(search, split, Folder.for_run(spark, output_dir))
 
 
 def tune_knn(
@@ -115,10 +133,11 @@ def tune_knn(
     *,
     rules: CourseRules = DEFAULT_RULES,
     output_dir: str | None = None,
+    search: knn.KnnSearch = knn.KnnSearch(),
 ) -> DataFrame:
     """One to 29 neighbours by ten-fold accuracy, with the winner judged on the holdout."""
     split = stored_split(spark, data_dir, rules)
-    return modelling.tune(knn.KnnSearch(), split, Folder.for_run(spark, output_dir))
+    return modelling.tune(search, split, Folder.for_run(spark, output_dir))
 
 
 # For each ``search`` in the tables ``known`` and ``unseen``: its ``candidates``, its ``winner``
@@ -178,10 +197,12 @@ def course_outcome_study(
     *,
     rules: CourseRules = DEFAULT_RULES,
     output_dir: str | None = None,
+    searches: Sequence[Search] = modelling.SEARCHES,
+    baseline: Learner = ForestLearner(),
 ) -> DataFrame:
     """The whole study in one resumable run, from the files to three tuned models compared."""
-    output = Folder.for_run(spark, output_dir)
-    return modelling.course_outcome_study(*dataset.deliveries(spark, data_dir), output, rules)
+    files, output = dataset.deliveries(spark, data_dir), Folder.for_run(spark, output_dir)
+    return modelling.course_outcome_study(*files, output, rules, searches, baseline)
 
 
 def at_risk_users(
@@ -218,7 +239,8 @@ def out_of_time_backtest(
     *,
     rules: CourseRules = DEFAULT_RULES,
     cutoff: int = BACKTEST_CUTOFF,
+    learner: Learner = BoostingLearner(),
 ) -> DataFrame:
     """Boosted trees as they would have been used: fitted at a cutoff, scoring later starters."""
     logs = dataset.logs(spark, data_dir)
-    return scoring.out_of_time_backtest(BoostingLearner(), *logs, cutoff, rules)
+    return scoring.out_of_time_backtest(learner, *logs, cutoff, rules)

@@ -29,9 +29,10 @@ def stream_table(data_dir: str, name: str, output: Folder, batches: int = BATCHE
         rows_per_file = math.ceil(table.count() / (batches * _FILES_PER_BATCH))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
 
-    if len(table.inputFiles()) < max(2, batches):
+    files = len(table.inputFiles())
+    if files < max(2, batches):
         path = (output / "inbox").publish(name, copy_in_pieces)
-    files = len(spark.read.schema(schema).parquet(path).inputFiles())
+        files = len(spark.read.schema(schema).parquet(path).inputFiles())
     per_batch = max(1, math.ceil(files / batches))
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
 

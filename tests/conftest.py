@@ -40,6 +40,12 @@ def odd_dir(spark, tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("odd"), **samples.odd_course())
 
 
+@pytest.fixture(scope="session")
+def planted_dir(spark, tmp_path_factory):
+    """The odd rows, outnumbered by users whose first days give their outcome away."""
+    return write_data_dir(tmp_path_factory.mktemp("planted"), **samples.odd_course(planted=400))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_data_dir(tmp_path_factory.mktemp("empty"))

@@ -62,11 +62,16 @@ def arrival(minutes: int) -> datetime:
     return datetime(2018, 1, 1, tzinfo=UTC) + timedelta(minutes=minutes)
 
 
-def odd_course(seed: int = 7) -> dict[str, list[tuple]]:
-    """All five tables, with nulls, repeats, near-miss spellings, odd clocks and a busy account."""
+def odd_course(seed: int = 7, planted: int = 0) -> dict[str, list[tuple]]:
+    """All five tables, with nulls, repeats, near-miss spellings, odd clocks and a busy account.
+
+    The logs and the files each get ``planted`` further users who follow :func:`planted_users`.
+    """
     draw = random.Random(seed)
     events, submissions = _odd_logs(draw, range(10, 90))
     late_events, late_submissions = _odd_logs(draw, range(80, 150))
+    _plant(events, submissions, planted, first_id=1_000)
+    _plant(late_events, late_submissions, planted, first_id=5_000)
     return {
         "course_events": EDGE_EVENTS + events,
         "course_submissions": EDGE_SUBMISSIONS + submissions,
@@ -76,6 +81,15 @@ def odd_course(seed: int = 7) -> dict[str, list[tuple]]:
     }
 
 
+def _plant(events: list[tuple], submissions: list[tuple], count: int, first_id: int) -> None:
+    for number, _, _, correct, wrong, _, viewed, label in planted_users(count):
+        user, start = first_id + number, 1_460_000_000 + number * 66_000_000 // count
+        actions = ["discovered"] + ["viewed"] * viewed + ["passed"] * 171 * label
+        statuses = ["correct"] * correct + ["wrong"] * wrong
+        events += [(user, step, start + step, kind) for step, kind in enumerate(actions)]
+        submissions += [(user, step, start + step, kind) for step, kind in enumerate(statuses)]
+
+
 def _odd_logs(draw: random.Random, users: range) -> tuple[list[tuple], list[tuple]]:
     actions = ["viewed"] * 4 + ["discovered", "passed", "Viewed", "passed ", 'a,"b"', "", None]
     statuses = ["correct", "wrong"] * 3 + ["Correct", "pending", "", None]

@@ -1,36 +1,42 @@
-"""Jobs from end to end: what they deliver, and how they take a stop or a rerun."""
+"""Preparing and refreshing tables: what is delivered, and how a stop or a rerun is taken."""
 
-import json
 import logging
-from unittest.mock import patch
 
 import pytest
-from pyspark.sql import functions as F
 
-from coursewatch.jobs import modelling, refresh, scoring
+from coursewatch.jobs import refresh
 from coursewatch.jobs.landing import LandingZone
-from coursewatch.models.boosting import BoostingLearner
-from coursewatch.models.boosting_search import BoostingSearch
-from coursewatch.models.forest import ForestLearner, ForestSearch
-from coursewatch.models.knn import KnnSearch
-from coursewatch.operators.features import FEATURES, training_set
+from coursewatch.operators.features import training_set
 from coursewatch.operators.summary import user_summary
-from coursewatch.plans import deliveries, features, models, outcomes, streams
-from coursewatch.plans.definitions import DELIVERED_LOGS, over_logs
+from coursewatch.plans import attendance, deliveries, outcomes, quality
+from coursewatch.plans.definitions import DELIVERED_LOGS
 from coursewatch.rules import DEFAULT_RULES, CourseRules
 from coursewatch.sources import dataset
-from coursewatch.storage.folders import Folder
-from tests.support import assert_matches_sql, assert_rows, pairwise_auc, run_sql, stopping_before
-
-SMALL_STUDY = {
-    "baseline": ForestLearner(num_trees=3, max_depth=3),
-    "searches": (
-        ForestSearch(max_depth=(1, 2), min_leaf=(1,), min_split=(3, 9), num_trees=(2, 4)),
-        KnnSearch(k=(1, 3)),
-        BoostingSearch(learning_rate=(0.1,), max_depth=(2,), num_trees=(1, 3)),
-    ),
+from tests.support import assert_matches_sql, assert_rows, run_sql, stopping_before, write_data_dir
+
+SIDE_TABLES = {
+    deliveries.absence_threshold_study: {
+        "daily_active_users": attendance.DAILY_ACTIVE_USERS_SQL,
+        "action_histogram": outcomes.ACTION_HISTOGRAM_SQL,
+        "gap_histogram": attendance.GAP_HISTOGRAM_SQL,
+    },
+    deliveries.training_set_from_files: {
+        "user_summary": outcomes.USER_SUMMARY_SQL,
+        "user_coverage": quality.USER_COVERAGE_SQL,
+        "early_window_check": quality.EARLY_WINDOW_CHECK_SQL,
+        "completion_rate": outcomes.COMPLETION_RATE_SQL,
+        "outcome_counts": outcomes.OUTCOME_COUNTS_SQL,
+    },
 }
-REPORTS = {"accuracy", "classification_report", "confusion_matrix", "roc_curve", "roc_auc"}
+
+
+@pytest.mark.parametrize("job", SIDE_TABLES)
+def test_side_tables_are_what_the_same_rows_give_as_logs(spark, odd_dir, tmp_path, output, job):
+    events, submissions = (run_sql(log, odd_dir)[1] for log in DELIVERED_LOGS)
+    as_logs = write_data_dir(tmp_path, course_events=events, course_submissions=submissions)
+    job(spark, odd_dir, output_dir=output.path)
+    for name, sql in SIDE_TABLES[job].items():
+        assert_matches_sql(spark.read.parquet((output / name).path), sql, as_logs)
 
 
 def test_the_summary_reports_users_without_events_and_goes_on(spark, odd_dir, caplog):
@@ -72,91 +78,3 @@ def test_refreshes_follow_later_deliveries_and_a_later_clock(spark, odd_dir, out
 def test_the_odd_course_has_every_kind_of_change(odd_dir):
     changes = run_sql(deliveries.TRAINING_SET_REFRESH_SQL, odd_dir)[1]
     assert {row[1] for row in changes} == {"inserted", "updated", "deleted"}
-
-
-def test_a_stopped_study_resumes_without_searching_again(spark, odd_dir, output):
-    files = dataset.deliveries(spark, odd_dir)
-    with stopping_before("boosted_trees/model"):
-        modelling.course_outcome_study(*files, output, **SMALL_STUDY)
-    with (
-        patch.object(BoostingSearch, "cross_validate", side_effect=AssertionError),
-        patch.object(ForestLearner, "fit_grove", side_effect=AssertionError),
-    ):
-        comparison = modelling.course_outcome_study(*files, output, **SMALL_STUDY).collect()
-
-    count_sides = """
-        SELECT (SELECT count(*) FROM train), count(*), count(*) FILTER (label = 1) FROM holdout"""
-    _, sizes = run_sql(over_logs(count_sides, DELIVERED_LOGS), odd_dir)
-    assert {row.model for row in comparison} == {"random_forest", "knn", "boosted_trees"}
-    assert {row[1:4] for row in comparison} == set(sizes)
-    assert REPORTS <= set((output / "baseline").names())
-    assert {"user_summary", "user_coverage", "outcome_counts"} <= set((output / "data").names())
-    for row in comparison:
-        assert REPORTS | {"model", "candidates"} <= set((output / row.model).names())
-        scored = spark.read.parquet(f"{output.path}/{row.model}/holdout_scores").toPandas()
-        assert row.accuracy == pytest.approx((scored.label == scored.prediction).mean())
-        assert row.roc_auc == pytest.approx(pairwise_auc(scored.label, scored.score))
-        assert json.loads(row.best_params)
-
-
-def test_a_study_of_nobody_has_no_figures(spark, empty_dir, output):
-    files = dataset.deliveries(spark, empty_dir)
-    comparison = modelling.course_outcome_study(*files, output, **SMALL_STUDY)
-    assert_rows(comparison.drop("model", "best_params"), [(0, 0, 0, None, None)] * 3)
-
-
-def test_a_backtest_learns_nothing_from_after_its_cutoff(spark, course_dir):
-    learner, cutoff = BoostingLearner(num_trees=5), models.BACKTEST_CUTOFF
-    events, submissions = dataset.logs(spark, course_dir)
-    scored = scoring.out_of_time_backtest(learner, events, submissions, cutoff)
-    later = f"""
-        SELECT user_id, label FROM labelled JOIN users USING (user_id)
-        WHERE min_timestamp > {cutoff}"""
-    assert_matches_sql(scored.select("user_id", "label"), over_logs(later), course_dir)
-
-    before = events.where(F.col("timestamp") <= cutoff)
-    repeated_later = events.unionByName(before.withColumn("timestamp", F.lit(cutoff + 1)))
-    assert_rows(scoring.out_of_time_backtest(learner, repeated_later, submissions, cutoff), scored)
-
-
-@pytest.fixture(scope="module")
-def model_dir(spark, course_dir, tmp_path_factory):
-    """An output folder that already holds the standard model."""
-    path = str(tmp_path_factory.mktemp("model"))
-    models.standard_model(course_dir, DEFAULT_RULES, Folder(spark, path))
-    return path
-
-
-@pytest.fixture
-def saved_risks(spark, course_dir, model_dir):
-    """Each user's risk under the saved model, which the test must not fit again."""
-    with patch.object(BoostingLearner, "fit", side_effect=AssertionError):
-        model = models.standard_model(course_dir, DEFAULT_RULES, Folder(spark, model_dir))
-        scored = model.predict_probability(features.early_features(spark, course_dir))
-        yield {row.user_id: 1 - row.score for row in scored.collect()}
-
-
-def test_all_open_users_are_ranked_by_risk(spark, course_dir, model_dir, saved_risks):
-    listed = models.at_risk_users(spark, course_dir, output_dir=model_dir)
-    undecided = over_logs("SELECT * FROM features ANTI JOIN labelled USING (user_id)")
-    assert_matches_sql(listed.select("user_id", *FEATURES), undecided, course_dir)
-    rows = sorted(listed.collect(), key=lambda row: (-row.risk, row.user_id))
-    assert [row.risk_rank for row in rows] == list(range(1, len(rows) + 1))
-    assert all(row.risk == saved_risks[row.user_id] for row in rows)
-
-
-@pytest.mark.usefixtures("saved_risks")
-def test_users_in_new_files_are_scored_well(spark, course_dir, model_dir):
-    scored = models.saved_model_scoring(spark, course_dir, output_dir=model_dir)
-    delivered = over_logs("SELECT * FROM features", DELIVERED_LOGS)
-    assert_matches_sql(scored.select("user_id", *FEATURES), delivered, course_dir)
-    labelled = run_sql(deliveries.TRAINING_SET_FROM_FILES_SQL, course_dir)[1]
-    known = scored.toPandas().set_index("user_id").loc[[row[0] for row in labelled]]
-    labels = [row[-1] for row in labelled]
-    assert pairwise_auc(labels, known.score) >= pairwise_auc(labels, known.correct) - 0.15
-
-
-def test_the_stream_gives_the_same_risks(spark, course_dir, model_dir, saved_risks):
-    scored = streams.stream_risk_scores(spark, course_dir, output_dir=model_dir)
-    published = run_sql(streams.PUBLISHED_FEATURES_SQL, course_dir)[1]
-    assert_rows(scored, [(user, end, saved_risks[user]) for user, end, *_ in published])

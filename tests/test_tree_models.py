@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from coursewatch.jobs.modelling import score_labelled
 from coursewatch.models import trees
-from coursewatch.models.base import feature_matrix, lay_out_for_fitting
+from coursewatch.models.base import lay_out_for_fitting
 from coursewatch.models.boosting import BINS, BoostingLearner, boosting_rounds, fit_bins
 from coursewatch.models.boosting_search import BoostingSearch
-from coursewatch.models.forest import ForestLearner, ForestSearch
+from coursewatch.models.forest import Forest, ForestLearner, ForestSearch
 from coursewatch.models.knn import KnnLearner
 from coursewatch.models.search import candidate_grid, comparable, mark_best
 from coursewatch.operators.features import TRAINING_SCHEMA
@@ -84,11 +84,12 @@ def test_a_depth_read_off_a_deeper_forest_equals_a_fit_at_that_depth(folded):
     search = ForestSearch(max_depth=(1, 3, 6), min_leaf=(1, 4), min_split=(2,), num_trees=(7,))
     users = lay_out_for_fitting(folded, ["user_id"])
     for candidate in search.cross_validate(folded).where("candidate IN (0, 3, 4)").collect():
-        shares = []
+        learner, shares = search.learner(candidate), []
         for fold in (0, 1):
-            grove = search.learner(candidate).fit_grove(users.where(F.col("fold") != fold), 7)
-            scored = grove.transform(feature_matrix(users.where(F.col("fold") == fold)))
-            shares.append(np.mean([(r.grove_0 > 0.5) == r.label for r in scored.collect()]))
+            in_fold = F.col("fold") == fold
+            grove = learner.fit_grove(users.where(~in_fold), 7, number=fold)
+            scored = score_labelled(Forest(learner, [grove]), users.where(in_fold))
+            shares.append(np.mean([row.prediction == row.label for row in scored.collect()]))
         assert candidate.mean_accuracy == pytest.approx(np.mean(shares))
 
 
