@@ -29,8 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _list(options: argparse.Namespace) -> None:
     """List the named queries."""
-    for name, query in named_queries().items():
-        print(f"{name:<28}{inspect.getdoc(query).splitlines()[0]}")
+    queries = named_queries().items()
+    print("\n".join(f"{name:<28}{query.__doc__.splitlines()[0]}" for name, query in queries))
 
 
 def _query(options: argparse.Namespace) -> None:

@@ -1,6 +1,6 @@
 """Features and risk scores, published as each user's early window closes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursewatch.models.base import Classifier, predict_risk
@@ -13,7 +13,7 @@ from coursewatch.storage.folders import Folder
 from coursewatch.storage.tables import AppendTable, UpsertTable
 from coursewatch.streaming.job import StreamJob
 
-_START_SCHEMA = "user_id bigint, min_timestamp bigint, is_published boolean"
+_START_SCHEMA = "user_id bigint, min_timestamp bigint, is_published boolean, batches array<int>"
 
 
 class EarlyFeatureStream(StreamJob):
@@ -22,6 +22,7 @@ class EarlyFeatureStream(StreamJob):
     A late event can only move a window back, so a row beyond the window's end will never count
     and is dropped on arrival. The other rows are kept, and a user is counted again from them
     whenever a row falls into their window. Submissions that come before any event wait there too.
+    Each user's state lists the batches that hold their rows, so older history is not read again.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -39,33 +40,41 @@ class EarlyFeatureStream(StreamJob):
 
     def publish(self, rows: DataFrame, batch: int, rules: CourseRules) -> DataFrame:
         """Apply a micro-batch, and return the feature rows that it adds or corrects."""
-        may_be_early = F.coalesce(is_early(rules), F.lit(True))
-        has_closed = F.coalesce(window_end(rules) <= rules.now, F.lit(False))
+        starts = self._starts.merge(batch, self._affected_users(rows, batch, rules))
+        new_rows = attach(feature_rows(rows), _windows(starts), ["user_id"])
+        self._kept_rows.append(batch, new_rows.where(_may_be_early(rules)))
 
+        ready = starts.where("is_published")
+        needed = ready.select(F.explode("batches").alias("batch")).distinct().collect()
+        kept_rows = self._kept_rows.read_batches([row.batch for row in needed])
+        early = attach(kept_rows, _windows(ready), ["user_id"]).where(is_early(rules))
+        features = count_features(ready, early).withColumn("window_end", window_end(rules))
+        return self.features.merge(batch, features)
+
+    def _affected_users(self, rows: DataFrame, batch: int, rules: CourseRules) -> DataFrame:
+        """The new state of the users with a new early row, and of those who have become due."""
         arrivals = rows.groupBy("user_id").agg(
-            F.min(event_time()).alias("min_timestamp"), F.min("timestamp").alias("timestamp")
+            F.min(event_time()).alias("min_timestamp"),
+            F.min("timestamp").alias("timestamp"),
+            F.array(F.lit(batch)).alias("batches"),
         )
         known = self._starts.read(batch - 1)
-        # A user is affected if their oldest new row may be early. One who has become due counts
-        # as if their first event had just arrived.
-        due = known.where(has_closed & ~F.col("is_published"))
-        due = due.withColumn("timestamp", F.col("min_timestamp"))
-        affected = (
+        has_closed = F.coalesce(window_end(rules) <= rules.now, F.lit(False))
+        due = known.where(has_closed & ~F.col("is_published")).withColumn("is_due", F.lit(True))
+        return (
             known.join(arrivals, "user_id", "left_semi")
             .unionByName(due, allowMissingColumns=True)
             .unionByName(arrivals, allowMissingColumns=True)
             .groupBy("user_id")
-            .agg(*(F.min(name).alias(name) for name in ("min_timestamp", "timestamp")))
-            .where(may_be_early)
+            .agg(
+                F.min("min_timestamp").alias("min_timestamp"),
+                F.min("timestamp").alias("timestamp"),
+                F.array_distinct(F.flatten(F.collect_list("batches"))).alias("batches"),
+                F.bool_or("is_due").alias("is_due"),
+            )
+            .where(F.col("is_due") | _may_be_early(rules))
+            .withColumn("is_published", has_closed)
         )
-        starts = self._starts.merge(batch, affected.withColumn("is_published", has_closed))
-        relevant = attach(feature_rows(rows), starts, ["user_id"]).where(may_be_early)
-        self._kept_rows.append(batch, relevant)
-
-        ready = starts.where("is_published")
-        early = attach(self._kept_rows.read(batch), ready, ["user_id"]).where(is_early(rules))
-        features = count_features(ready, early).withColumn("window_end", window_end(rules))
-        return self.features.merge(batch, features)
 
 
 class RiskScoreStream(EarlyFeatureStream):
@@ -79,3 +88,12 @@ class RiskScoreStream(EarlyFeatureStream):
 
     def update(self, rows: DataFrame, batch: int, rules: CourseRules) -> None:
         self.risks.merge(batch, predict_risk(self.model, self.publish(rows, batch, rules)))
+
+
+def _windows(starts: DataFrame) -> DataFrame:
+    return starts.select("user_id", "min_timestamp")
+
+
+def _may_be_early(rules: CourseRules) -> Column:
+    """Until a user has an event, any of their rows may turn out to be early."""
+    return F.coalesce(is_early(rules), F.lit(True))
