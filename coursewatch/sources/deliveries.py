@@ -137,7 +137,9 @@ def watch_folder(spark: SparkSession, path: str, files_per_batch: int = 1000) ->
 
     Each file is read in one piece. Load files of gigabytes through :class:`FileFolder` instead.
     """
-    text = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path, wholetext=True)
+    # By default Spark passes over a file that is dated a week before the newest one it has seen.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    text = reader.text(path, wholetext=True)
     return _with_file_columns(text).select(
         "file_name", "modified_at", F.col("value").alias("content")
     )

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +51,16 @@ def replay_in_time_order(
     ends = sorted(exact_quantiles(logs[0].select(day), "day", percents).collect())[:-1]
     ends_passed = (F.when(day > F.lit(end.quantile), 1).otherwise(0) for end in ends)
     period_of_row = sum(ends_passed, F.lit(0))
-    inboxes = [job.folder / "inbox" / f"log-{number}" for number in range(len(logs))]
+
+    def write_period(period: int, draft: str) -> None:
+        for number, log in enumerate(logs):
+            log.where(period_of_row == period).write.parquet(f"{draft}/log-{number}")
+
+    inbox = job.folder / "inbox"
     for period in range(periods):
-        streams = []
-        for log, inbox in zip(logs, inboxes):
-            inbox.publish(f"period-{period}", log.where(period_of_row == period).write.parquet)
-            reader = log.sparkSession.readStream.schema(log.schema)
-            streams.append(reader.parquet((inbox / "period-*").path))
+        inbox.publish(f"period-{period}", partial(write_period, period))
+        streams = (
+            inbox.spark.readStream.schema(log.schema).parquet(f"{inbox.path}/period-*/log-{number}")
+            for number, log in enumerate(logs)
+        )
         job.catch_up(*streams, rules=rules)

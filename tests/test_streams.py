@@ -1,5 +1,6 @@
 """Streams under late rows, a moving clock and crashes."""
 
+import os
 from dataclasses import replace
 from datetime import date
 from itertools import count
@@ -120,7 +121,10 @@ def test_watched_folders_load_each_file_once(spark, tmp_path, output):
         for log in LOGS:
             (tmp_path / log.name).mkdir(exist_ok=True)
             text = f"{','.join(log.columns)}\n{user},1,1,x\nmade-up damage\n"
-            (tmp_path / log.name / f"{user}.csv").write_text(text)
+            path = tmp_path / log.name / f"{user}.csv"
+            path.write_text(text)
+            # Each new file is dated a month before the last, like one restored from an archive.
+            os.utime(path, (0, DEFAULT_RULES.now - user * 30 * DAY))
         job.catch_up(*(watch_folder(spark, str(tmp_path / log.name)) for log in LOGS))
 
     deliver_files(1)
