@@ -37,7 +37,8 @@ class Ordering:
         The cuts come from a sample, so they are fixed by a checkpoint before anything reads them.
         """
         ranges = rows.repartitionByRange(*self.by, *self.order)
-        return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+        sliced = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+        return sliced.withMetadata(SLICE, {"count": sliced.rdd.getNumPartitions()})
 
     def running_sums(self, sliced: DataFrame, **amounts: Column) -> DataFrame:
         """Add the sum of each amount up to and including the row, and its group's ``_total``."""
@@ -95,8 +96,16 @@ class Ordering:
         return self._carry(sliced, carried).withColumn(name, following)
 
     def _carry(self, sliced: DataFrame, carried: DataFrame) -> DataFrame:
-        # Only a group that a cut runs through carries anything, so this broadcast has at most
-        # two rows per slice, however many rows and groups there are.
+        """Give each slice a task of its own, and its rows what is carried across the cuts.
+
+        Only a group that a cut runs through carries anything. So the broadcast has at most two
+        rows per slice, however many rows and groups there are, and none without a cut.
+        """
+        slices = sliced.schema[SLICE].metadata["count"]
+        if slices > 1:
+            sliced = sliced.repartitionById(slices, SLICE)
+        else:
+            carried = carried.limit(0)
         return sliced.join(F.broadcast(carried), self._keys(), "left")
 
     def _keys(self) -> list[str]:
