@@ -34,7 +34,7 @@ from coursewatch.models.trees import ensemble_path, read_nodes
 from coursewatch.session import concurrently
 from coursewatch.storage.scratch import fresh_folder, materialize
 
-# A fit over this many cells takes about 300 MB in its task.
+# A fit over this many cells needs well under a gigabyte in its task.
 MAX_CELLS_PER_TASK = 1_000_000
 
 _AXES = ("learning_rate", "max_depth", "num_trees")

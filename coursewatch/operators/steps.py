@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursewatch.functions.measures import correct_ratio, count_kind
+from coursewatch.functions.time import calendar_day
 from coursewatch.operators.users import flag_outcomes, has_dropped_out
 from coursewatch.rules import DEFAULT_RULES, CourseRules
 from coursewatch.sources.logs import EVENTS, LOGS, combine_logs, event_time, usable
@@ -55,6 +56,16 @@ def step_funnel(
     return reach.join(dropouts, "step_id", "left").fillna(0, subset=["dropouts"])
 
 
+def daily_success(submissions: DataFrame) -> DataFrame:
+    """The ``correct`` and ``wrong`` attempts on each day with a submission, and their ratio."""
+    return (
+        usable(submissions)
+        .groupBy(calendar_day().alias("day"))
+        .agg(count_kind("submission_status", "correct"), count_kind("submission_status", "wrong"))
+        .withColumn("correct_ratio", correct_ratio())
+    )
+
+
 def completion_rule_comparison(events: DataFrame, rules: CourseRules = DEFAULT_RULES) -> DataFrame:
     """Cross the completion rule in use with a stricter one, for all four pairs of verdicts.
 

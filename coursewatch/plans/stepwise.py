@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from coursewatch.functions import time
 from coursewatch.models import base, search
 from coursewatch.models.knn import KnnLearner, KnnSearch
-from coursewatch.operators import early, features, gaps, joins, quality, tables, users
-from coursewatch.operators.attendance import daily_first_visits
+from coursewatch.operators import early, features, gaps, joins, quality, steps, tables, users
+from coursewatch.operators.attendance import daily_first_visits, with_calendar
 from coursewatch.operators.sampling import stratified_folds
 from coursewatch.plans.definitions import DELIVERED_LOGS, over_logs
 from coursewatch.plans.models import TUNE_KNN_SQL, VOTE_OF_FIVE, stored_split
 from coursewatch.rules import DEFAULT_RULES, CourseRules
 from coursewatch.sources import dataset
 from coursewatch.sources.deliveries import read_csv_log
+from coursewatch.sources.logs import usable
 from coursewatch.storage.scratch import materialize
 
 
@@ -31,6 +32,26 @@ def read_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_EVENTS_SQL, READ_SUBMISSIONS_SQL = DELIVERED_LOGS
 
 
+def calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable submission with the UTC time and day that it is counted under."""
+    return with_calendar(usable(dataset.submissions(spark, data_dir)))
+
+
+CALENDAR_DAY_SQL = over_logs("SELECT * FROM submission_log")
+
+
+def correct_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Right and wrong attempts per day, in which a change to the tasks or their grading shows."""
+    return steps.daily_success(dataset.submissions(spark, data_dir))
+
+
+CORRECT_RATIO_SQL = over_logs("""
+    SELECT day, count(step_id) FILTER (submission_status = 'correct') AS correct,
+        count(step_id) FILTER (submission_status = 'wrong') AS wrong,
+        coalesce(correct / nullif(correct + wrong, 0), 0) AS correct_ratio
+    FROM submission_log GROUP BY day""")
+
+
 def gaps_below(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps under 200 days, which the gap histogram counts."""
     return gaps.gaps_below(gaps.visit_gaps(dataset.events(spark, data_dir))).drop("gap_seconds")
@@ -57,6 +78,37 @@ def last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 LAST_SEEN_SQL = over_logs("SELECT user_id, last_timestamp FROM users")
 
 
+def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first and last event as readable UTC times."""
+    return users.presence(dataset.events(spark, data_dir)).select(
+        "user_id",
+        time.epoch_to_timestamp("min_timestamp").alias("first_date"),
+        time.epoch_to_timestamp("last_timestamp").alias("last_date"),
+    )
+
+
+EPOCH_TO_TIMESTAMP_SQL = over_logs(
+    "SELECT user_id, min(date) AS first_date, max(date) AS last_date FROM event_log GROUP BY ALL"
+)
+
+
+def user_time_key(
+    spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
+) -> DataFrame:
+    """The two keys at which each user's early window opens and ends in the annotated events."""
+    return users.first_seen(dataset.events(spark, data_dir)).select(
+        "user_id",
+        time.user_time_key(F.col("min_timestamp")).alias("window_start_key"),
+        time.user_time_key(early.window_end(rules)).alias("window_end_key"),
+    )
+
+
+USER_TIME_KEY_SQL = over_logs("""
+    SELECT user_id, user_id || '_' || min_timestamp AS window_start_key,
+        user_id || '_' || (min_timestamp + 259200) AS window_end_key
+    FROM users""")
+
+
 def active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many dates each user has an event."""
     return users.active_days(dataset.events(spark, data_dir))
@@ -153,13 +205,57 @@ FLAG_COMPLETED_SQL = over_logs(
 def drop_censored(
     spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The flagged users whose outcome is known, with the label that they are given."""
-    return users.label_users(flag_completed(spark, data_dir, rules=rules))
+    """The flagged users whose outcome is known."""
+    return users.drop_censored(flag_completed(spark, data_dir, rules=rules))
 
 
-DROP_CENSORED_SQL = f"""
-    SELECT *, passed_course::INT AS label FROM ({FLAG_COMPLETED_SQL})
-    WHERE is_gone_user OR passed_course"""
+DROP_CENSORED_SQL = f"SELECT * FROM ({FLAG_COMPLETED_SQL}) WHERE is_gone_user OR passed_course"
+
+
+def encode_label(
+    spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
+) -> DataFrame:
+    """The labels alone, for joining to scores that were given before the outcomes were known."""
+    labelled = users.label_users(flag_completed(spark, data_dir, rules=rules))
+    return labelled.select("user_id", "label")
+
+
+ENCODE_LABEL_SQL = over_logs("SELECT user_id, label FROM labelled")
+
+
+def project_columns(
+    spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
+) -> DataFrame:
+    """The training set without its labels, for having a model score it blind."""
+    labelled = features.training_set(*dataset.logs(spark, data_dir), rules)
+    return tables.project_columns(labelled, drop=["label"])
+
+
+PROJECT_COLUMNS_SQL = over_logs("SELECT * EXCLUDE (label) FROM labelled")
+
+
+def head_rows(
+    spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
+) -> DataFrame:
+    """A look at the training set: its five lowest user ids."""
+    labelled = features.training_set(*dataset.logs(spark, data_dir), rules)
+    return tables.head_rows(labelled, labelled.columns)
+
+
+def tail_rows(
+    spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
+) -> DataFrame:
+    """A look at the training set: its five highest user ids."""
+    labelled = features.training_set(*dataset.logs(spark, data_dir), rules)
+    return tables.tail_rows(labelled, labelled.columns)
+
+
+HEAD_ROWS_SQL, TAIL_ROWS_SQL = (
+    over_logs(f"""
+        SELECT (row_number() OVER (ORDER BY user_id))::INT AS place, *
+        FROM (SELECT * FROM labelled ORDER BY user_id {direction} LIMIT 5)""")
+    for direction in ("ASC", "DESC")
+)
 
 
 def max_active_days(
@@ -197,6 +293,17 @@ FEATURE_MATRIX_SQL = over_logs(
 )
 
 
+def predict_probability(
+    spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
+) -> DataFrame:
+    """The five-neighbour vote on the training users themselves, to see how far it overfits."""
+    train = stored_split(spark, data_dir, rules).train
+    return KnnLearner().fit(train).predict_probability(train).select("user_id", "label", "score")
+
+
+PREDICT_PROBABILITY_SQL = over_logs(f"SELECT user_id, label, {VOTE_OF_FIVE} AS score FROM train a")
+
+
 def predict_label(
     spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
 ) -> DataFrame:
