@@ -8,6 +8,7 @@ rule makes every job resumable: running it again on the same folder does only wh
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,13 @@ class Folder:
         built = concurrently(self.spark, lambda name: self.table(name, builders[name]), builders)
         return dict(zip(builders, built))
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write one small file from the submitting process. Returns its full path."""
+        file_system, path = (self / name)._hadoop()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(content)
+        return file_system.makeQualified(path).toUri().toString()
+
     def _hadoop(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
