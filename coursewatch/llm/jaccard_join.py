@@ -134,7 +134,7 @@ class JaccardJoin:
             probes.alias("a")
             .join(sliced.alias("b"), ["shingle", "slice"])
             .where(is_ordered & may_be_first & may_link)
-            .select(F.col("a.cell").alias("cell_a"), F.col("b.cell").alias("cell_b"))
+            .selectExpr("least(a.cell, b.cell) AS cell_a", "greatest(a.cell, b.cell) AS cell_b")
             .distinct()
         )
 
