@@ -99,7 +99,7 @@ def _hash_records(index: DataFrame, files_path: str) -> DataFrame:
         try:
             source = open_file(files_path, stripe["file"][0].as_py())
         except FileNotFoundError:
-            return *stripe.columns, [None] * len(stripe), [None] * len(stripe)
+            return *stripe.columns, [None] * len(stripe), [hashlib.sha256().digest()] * len(stripe)
         with source:
             leaves = [_hash_range(source, offset, max(length, 1)) for offset, length in places]
         return *stripe.columns, *zip(*leaves)
