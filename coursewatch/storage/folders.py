@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursewatch.session import concurrently
-from coursewatch.storage.scratch import fresh_folder
+from coursewatch.storage.scratch import fresh_folder, hadoop_path
 
 logger = logging.getLogger(__name__)
 
@@ -76,8 +76,7 @@ class Folder:
         return file_system.makeQualified(path).toUri().toString()
 
     def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return hadoop_path(self.spark, self.path)
 
 
 def read_parquet(spark: SparkSession, schema: str, folders: Sequence[Folder]) -> DataFrame:

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _SETUP = threading.Lock()
@@ -37,6 +38,23 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """An unused path in the shared folder, which is removed again after the block."""
+    path = fresh_folder(spark, purpose)
+    try:
+        yield path
+    finally:
+        file_system, made = hadoop_path(spark, path)
+        file_system.delete(made, True)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path's Hadoop ``FileSystem`` and ``Path``."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for a result that is read several times."""
     shared_folder(rows.sparkSession)
@@ -44,9 +62,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, as Parquet, which is far cheaper to reread at a log's size."""
+    """Like :func:`materialize`, as Parquet, which is far cheaper to reread at a log's size.
+
+    The table is removed when the application ends.
+    """
     path = fresh_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    file_system, written = hadoop_path(rows.sparkSession, path)
+    file_system.deleteOnExit(written)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

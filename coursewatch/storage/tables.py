@@ -4,16 +4,20 @@ Every write carries a batch number, and a number is written only once. A job or
 stops halfway can therefore offer the same batch again without counting anything twice.
 """
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coursewatch.storage.folders import Folder, read_parquet
 
+# Enough for some ten million users. Use more to keep a bucket at about a file's worth of rows.
+USER_BUCKETS = 8
+
 _BATCH_PREFIX = "batch="
 
 
@@ -27,12 +31,21 @@ def batch_numbers(folder: Folder) -> list[int]:
     return sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
 
 
+def user_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("user_id"), buckets).alias("bucket")
+
+
 @dataclass(frozen=True)
 class AppendTable:
-    """An append-only table, which any Parquet reader sees as partitioned by ``batch``."""
+    """An append-only table, which any Parquet reader sees as partitioned by ``batch``.
+
+    With ``buckets``, each batch is partitioned further by a hash of ``user_id``, and a read can be
+    limited to ``only`` some of them.
+    """
 
     folder: Folder
     schema: str
+    buckets: int | None = None
 
     def batches(self, up_to: int | None = None) -> list[int]:
         return [n for n in batch_numbers(self.folder) if up_to is None or n <= up_to]
@@ -40,36 +53,102 @@ class AppendTable:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Write a batch unless it is there already, and return it as the table holds it."""
         typed = rows.to(StructType.fromDDL(self.schema))
-        self.folder.publish(batch_name(batch), typed.write.parquet)
+        writer = typed.write
+        if self.buckets:
+            dealt = typed.select("*", user_bucket(self.buckets)).hint("rebalance", "bucket")
+            writer = dealt.write.partitionBy("bucket")
+        self.folder.publish(batch_name(batch), writer.parquet)
         return self.read_batches([batch])
 
     def read(self, up_to: int | None = None) -> DataFrame:
         return self.read_batches(self.batches(up_to))
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+    def read_batches(self, batches: Sequence[int], only: Collection[int] | None = None) -> DataFrame:
         folders = [self.folder / batch_name(number) for number in batches]
+        if self.buckets:
+            wanted = {f"bucket={n}" for n in (range(self.buckets) if only is None else only)}
+            folders = [part / name for part in folders for name in part.names() if name in wanted]
         return read_parquet(self.folder.spark, self.schema, folders)
 
 
-class UpsertTable:
-    """A table with one current row per key. Keys are never null.
+class _LayeredTable(ABC):
+    """A batch writes only what it changes, to ``changes/``.
 
-    A merge writes only the rows that change, to ``changes/``. Every few merges they are folded
-    into a plain copy of the whole table in ``snapshots/``, which bounds the work of a read.
+    Every few batches those are folded into a plain copy of the whole table in ``snapshots/``, which
+    bounds the work of a read.
     """
 
-    def __init__(
-        self, folder: Folder, schema: str, keys: Sequence[str], compact_every: int = 8
-    ) -> None:
-        self.keys = list(keys)
+    def __init__(self, changes: AppendTable, snapshots: AppendTable, compact_every: int) -> None:
         self.compact_every = compact_every
-        self._changes = AppendTable(folder / "changes", f"{schema}, is_deleted boolean")
-        self._snapshots = AppendTable(folder / "snapshots", schema)
+        self._changes, self._snapshots = changes, snapshots
+
+    @abstractmethod
+    def read(self, version: int | None = None, only: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood after batch number ``version``."""
 
     def version(self) -> int:
-        """The number of the latest merge, or -1 before the first."""
+        """The number of the latest batch, or -1 before the first."""
         return max(self._changes.batches() + self._snapshots.batches(), default=-1)
 
+    def compact(self) -> DataFrame:
+        """Write the current rows as a snapshot, and return them."""
+        version = self.version()
+        return self._snapshots.append(version, self.read()) if version >= 0 else self.read()
+
+    def buckets_of(self, users: DataFrame) -> set[int] | None:
+        """The buckets that hold these users, or None if the table has no buckets."""
+        if not self._changes.buckets:
+            return None
+        return {n for (n,) in users.select(user_bucket(self._changes.buckets)).distinct().collect()}
+
+    def _add(self, batch: int, changes: DataFrame) -> DataFrame:
+        written = self._changes.append(batch, changes)
+        if len(self._layers()[1]) >= self.compact_every:
+            self.compact()
+        return written
+
+    def _layers(self, version: int | None = None) -> tuple[list[int], list[int]]:
+        """The newest snapshot, if there is one, and the batches that came after it."""
+        snapshot = self._snapshots.batches(version)[-1:]
+        return snapshot, [n for n in self._changes.batches(version) if n > max(snapshot or [-1])]
+
+    def _all_layers(self, version: int | None, only: Collection[int] | None = None) -> DataFrame:
+        snapshot, pending = self._layers(version)
+        settled = self._snapshots.read_batches(snapshot, only)
+        return settled.unionByName(self._changes.read_batches(pending, only).select(settled.columns))
+
+
+class RowLog(_LayeredTable):
+    """A table that only gains rows."""
+
+    def __init__(
+        self, folder: Folder, schema: str, compact_every: int = 8, buckets: int | None = None
+    ) -> None:
+        layers = (AppendTable(folder / name, schema, buckets) for name in ("changes", "snapshots"))
+        super().__init__(*layers, compact_every)
+
+    def append(self, batch: int, rows: DataFrame) -> None:
+        self._add(batch, rows)
+
+    def read(self, version: int | None = None, only: Collection[int] | None = None) -> DataFrame:
+        return self._all_layers(version, only)
+
+
+class UpsertTable(_LayeredTable):
+    """A table with one current row per key. Keys are never null."""
+
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = 8,
+        buckets: int | None = None,
+    ) -> None:
+        changes = AppendTable(folder / "changes", f"{schema}, is_deleted boolean", buckets)
+        super().__init__(changes, AppendTable(folder / "snapshots", schema, buckets), compact_every)
+        self.keys = list(keys)
+
     def merge(self, batch: int, upserts: DataFrame, deletes: DataFrame | None = None) -> DataFrame:
         """Insert or replace ``upserts`` and remove the keys of ``deletes``, in one step.
 
@@ -79,41 +158,40 @@ class UpsertTable:
         if deletes is not None:
             removals = deletes.select(*self.keys, F.lit(True).alias("is_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        written = self._changes.append(batch, changes)
-        if len(self._layers()[1]) >= self.compact_every:
-            self.compact()
-        return _surviving(written)
-
-    def compact(self) -> DataFrame:
-        """Write the current rows as a snapshot, and return them."""
-        version = self.version()
-        return self._snapshots.append(version, self.read()) if version >= 0 else self.read()
+        return _surviving(self._add(batch, changes))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood after merge number ``version``."""
+    def read(self, version: int | None = None, only: Collection[int] | None = None) -> DataFrame:
         snapshot, pending = self._layers(version)
         if snapshot:
-            settled = self._snapshots.read_batches(snapshot)
+            settled = self._snapshots.read_batches(snapshot, only)
         else:
-            settled, pending = _surviving(self._changes.read_batches(pending[:1])), pending[1:]
+            settled, pending = _surviving(self._changes.read_batches(pending[:1], only)), pending[1:]
         if not pending:
             return settled
-        changed_keys = self._changes.read_batches(pending).select(*self.keys)
+        changed_keys = self._changes.read_batches(pending, only).select(*self.keys)
         unchanged = settled.join(changed_keys, self.keys, "left_anti")
-        return _surviving(self._latest_changes(pending)).unionByName(unchanged)
+        return _surviving(self._latest_changes(pending, only)).unionByName(unchanged)
 
-    def _layers(self, version: int | None = None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the merges that came after it."""
-        snapshot = self._snapshots.batches(version)[-1:]
-        return snapshot, [n for n in self._changes.batches(version) if n > max(snapshot or [-1])]
+    def concerned(self, version: int, users: DataFrame, is_due: Column) -> DataFrame:
+        """The rows of these distinct users and the rows that are due, from their buckets alone.
 
-    def _latest_changes(self, batches: Sequence[int]) -> DataFrame:
-        if len(batches) == 1:
-            return self._changes.read_batches(batches)
-        layers = (self._changes.read_batches([n]).withColumn("_batch", F.lit(n)) for n in batches)
+        ``is_due`` should compare a plain column with a constant. Parquet's statistics then rule out
+        the files that hold nothing due without their rows being read.
+        """
+        users = users.select("user_id")
+        maybe_due = self._all_layers(version).where(is_due).select("user_id")
+        rows = self.read(version, self.buckets_of(users.unionByName(maybe_due)))
+        marked = rows.join(users.withColumn("_is_named", F.lit(True)), "user_id", "left")
+        return marked.where(F.col("_is_named") | is_due).drop("_is_named")
+
+    def _latest_changes(self, batches: Sequence[int], only: Collection[int] | None) -> DataFrame:
+        layers = [self._changes.read_batches([number], only) for number in batches]
+        if len(layers) == 1:
+            return layers[0]
+        numbered = (layer.withColumn("_batch", F.lit(n)) for n, layer in zip(batches, layers))
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
         return (
-            reduce(DataFrame.unionByName, layers)
+            reduce(DataFrame.unionByName, numbered)
             .withColumn("_age", F.row_number().over(newest_first))
             .where(F.col("_age") == 1)
             .drop("_batch", "_age")
