@@ -44,10 +44,16 @@ def histogram(rows: DataFrame, column: str, bins: int = 10, unit: int = 1) -> Da
     )
 
 
-def ranked_values(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each distinct value with the rows ``below`` it, those ``through`` it, and all ``rows``."""
+def ranked_values(
+    rows: DataFrame, column: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """Each distinct value with the rows ``below`` it, those ``through`` it, and all ``rows``.
+
+    ``weight`` names a column with the number of rows that a row stands for.
+    """
     ordering = Ordering([column], by)
-    counts = ordering.slice(rows.dropna(subset=column).groupBy(*by, column).count())
+    count = (F.sum(weight) if weight else F.count("*")).alias("count")
+    counts = ordering.slice(rows.dropna(subset=column).groupBy(*by, column).agg(count))
     return (
         ordering.running_sums(counts, through=F.col("count"))
         .withColumn("below", F.col("through") - F.col("count"))

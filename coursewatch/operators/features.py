@@ -15,7 +15,7 @@ only the views, of which no more than user and time is joined to those rows.
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursewatch.functions.measures import correct_ratio, count_kind
@@ -49,8 +49,11 @@ def feature_values(users: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def feature_rows(combined: DataFrame) -> DataFrame:
     """The rows of the combined logs that can count towards a feature."""
-    is_view = (F.col("action") == "viewed") & F.col("step_id").isNotNull()
-    return combined.where(~F.col("is_event") | is_view)
+    return combined.where(~F.col("is_event") | _is_view())
+
+
+def _is_view() -> Column:
+    return (F.col("action") == "viewed") & F.col("step_id").isNotNull()
 
 
 def count_features(
@@ -87,9 +90,9 @@ def with_features(
 def _early_rows(
     events: DataFrame, submissions: DataFrame, starts: DataFrame, rules: CourseRules
 ) -> DataFrame:
-    rows = feature_rows(combine_logs(events, submissions))
-    key_sizes = events_per_user(starts).unionByName(submissions.groupBy("user_id").count())
-    return attach_first_seen(rows, starts, key_sizes).where(is_early(rules))
+    views = attach_first_seen(events.where(_is_view()), starts, events_per_user(starts))
+    attempts = attach_first_seen(submissions, starts)
+    return combine_logs(views.where(is_early(rules)), attempts.where(is_early(rules)))
 
 
 def early_features(
@@ -109,19 +112,14 @@ def open_users(
 
 
 def training_set(
-    events: DataFrame,
-    submissions: DataFrame,
-    rules: CourseRules = DEFAULT_RULES,
-    without: DataFrame | None = None,
+    events: DataFrame, submissions: DataFrame, rules: CourseRules = DEFAULT_RULES
 ) -> DataFrame:
     """The features and ``label`` of every user with a known outcome.
 
     The label is 1 for a user who completed, even if they have left since, and 0 for one who left
-    without completing. The users in ``without`` are left out before their rows are joined.
+    without completing.
     """
     users = label_users(user_outcomes(events, rules))
-    if without is not None:
-        users = users.join(without, "user_id", "left_anti")
     return with_features(users, events, submissions, rules).select("user_id", *FEATURES, "label")
 
 

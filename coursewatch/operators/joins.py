@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from coursewatch.functions.measures import total
+from coursewatch.functions.measures import floor_div, total
 from coursewatch.storage.scratch import materialize
 
 # A key is busy if it has this many rows and is among this many busiest. The second number bounds
 # a broadcast, and leaves no other key with more than a ten-thousandth of a large table.
 MIN_BUSY_ROWS = 1_000
 MAX_BUSY_KEYS = 10_000
+# A busy key's lookup row is copied at most once for this many of its rows.
+_ROWS_PER_SALT = 50
 
 
 def attach(
@@ -25,30 +27,41 @@ def attach(
 ) -> DataFrame:
     """Give each row the columns that ``lookup`` has for its key.
 
-    A lookup that :func:`fits_broadcast` is broadcast. Of a larger one only the busy keys are, so
-    that their rows stay where they lie, and the evenly spread rest is shuffled.
+    A lookup that :func:`fits_broadcast` is broadcast. A larger one is joined in one shuffle, in
+    which the rows of busy keys are salted with the number of the partition that they come from.
+    That spreads even identical rows, and does not depend on their order if a task is run again.
 
     Args:
         rows: The large side. Its keys may be skewed in any way.
         lookup: One row per key. It is read more than once, so pass a materialized table.
         on: The key columns.
-        how: ``inner`` or ``left``.
+        how: ``inner``, ``left``, or ``full`` to add a row for each key that only the lookup has.
         key_sizes: Keys with a rough ``count`` of their rows, if that is known. It spares a pass
             over the rows and has no effect on the result.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"attach joins 'inner' or 'left', not {how!r}")
+    if how not in ("inner", "left", "full"):
+        raise ValueError(f"attach joins 'inner', 'left' or 'full', not {how!r}")
     on = list(on)
+    if how == "full":
+        sizes = materialize(rows.groupBy(*on).count())
+        unmatched = lookup.join(sizes, on, "left_anti")
+        return attach(rows, lookup, on, "left", sizes).unionByName(unmatched, allowMissingColumns=True)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 
     sizes = rows.groupBy(*on).count() if key_sizes is None else key_sizes
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(floor_div(F.max("count"), _ROWS_PER_SALT), F.lit(most_salts)).alias("_salts")
     busiest = sizes.where(F.col("count") >= MIN_BUSY_ROWS).orderBy(F.desc("count"))
-    busy = F.broadcast(materialize(busiest.limit(MAX_BUSY_KEYS).select(*on)))
-    busy_lookup = F.broadcast(lookup.join(busy, on, "left_semi"))
-    in_place = rows.join(busy, on, "left_semi").join(busy_lookup, on, how)
-    shuffled = rows.join(busy, on, "left_anti").join(lookup, on, how)
-    return in_place.unionByName(shuffled)
+    busy = F.broadcast(materialize(busiest.limit(MAX_BUSY_KEYS).groupBy(*on).agg(salts)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(busy, on, "left").withColumn("_salt", salt).drop("_salts")
+
+    count = F.coalesce("_salts", F.lit(1))
+    spread = salted(rows, F.spark_partition_id() % count)
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), count - 1)))
+    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -67,11 +80,16 @@ def outer_join_on_key(left: DataFrame, right: DataFrame, key: str = "user_id") -
     return left.join(right, key, "full")
 
 
-def natural_outer_join(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Like :func:`outer_join_on_key`, with every column that the tables share as the key."""
+def natural_outer_join(left: DataFrame, right: DataFrame, many_to_one: bool = False) -> DataFrame:
+    """Like :func:`outer_join_on_key`, with every column that the tables share as the key.
+
+    With ``many_to_one`` the left side may be a log, whose keys repeat and are skewed in any way.
+    """
     shared = [name for name in left.columns if name in right.columns]
     if not shared:
         raise ValueError("the tables have no column in common")
+    if many_to_one:
+        return attach(left, materialize(right), shared, "full")
     return left.join(right, shared, "full")
 
 

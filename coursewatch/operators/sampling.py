@@ -20,6 +20,14 @@ TEST_SIZE = 0.2
 FOLDS = 10
 
 
+class Validation(NamedTuple):
+    """How a search divides its users: the holdout's share, the folds, and the seed of both."""
+
+    test_size: float = TEST_SIZE
+    folds: int = FOLDS
+    seed: int = SEED
+
+
 class Split(NamedTuple):
     """The users that a model learns from, and those that it is judged on."""
 
@@ -27,9 +35,10 @@ class Split(NamedTuple):
     holdout: DataFrame
 
     @classmethod
-    def of(cls, users: DataFrame) -> "Split":
+    def of(cls, users: DataFrame, validation: Validation = Validation()) -> "Split":
         """Divide labelled users with :func:`train_test_split`."""
-        return cls.from_sides(materialize(train_test_split(users)))
+        sides = train_test_split(users, validation.test_size, validation.seed)
+        return cls.from_sides(materialize(sides))
 
     @classmethod
     def from_sides(cls, sides: DataFrame) -> "Split":
@@ -44,17 +53,17 @@ def train_test_split(users: DataFrame, test_size: float = TEST_SIZE, seed: int =
     share = Fraction(test_size).limit_denominator(10_000)
     holdout_size = ceil_div(F.col("turn_total") * share.numerator, share.denominator)
     is_test = (F.col("turn") <= holdout_size).alias("is_test")
-    return _shuffled(users, (), seed).select(*users.columns, is_test)
+    return shuffled(users, (), seed).select(*users.columns, is_test)
 
 
 def stratified_folds(
-    users: DataFrame, folds: int = FOLDS, seed: int = SEED, by: Sequence[str] = ()
+    users: DataFrame, folds: int | Column = FOLDS, seed: int | Column = SEED, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``fold`` by dealing out each label's users in turn, separately in each ``by`` group."""
-    if folds < 2:
+    if isinstance(folds, int) and folds < 2:
         raise ValueError("cross-validation needs at least two folds")
     fold = ((F.col("turn") - 1) % folds).cast("int").alias("fold")
-    return _shuffled(users, (*by, "label"), seed).select(*users.columns, fold)
+    return shuffled(users, (*by, "label"), seed).select(*users.columns, fold)
 
 
 def in_standing_holdout(test_size: float = TEST_SIZE, seed: int = SEED) -> Column:
@@ -66,10 +75,11 @@ def in_standing_holdout(test_size: float = TEST_SIZE, seed: int = SEED) -> Colum
     return leading_bits < int(test_size * 16**8)
 
 
-def _draw(seed: int) -> Column:
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.col("user_id").cast("string")))
-
-
-def _shuffled(users: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+def shuffled(users: DataFrame, by: Sequence[str], seed: int | Column) -> DataFrame:
+    """Add each user's ``turn`` from 1 in the seed's order, and the group's size as ``turn_total``."""
     ordering = Ordering(["draw", "user_id"], by)
     return ordering.numbered(ordering.slice(users.withColumn("draw", _draw(seed))), "turn")
+
+
+def _draw(seed: int | Column) -> Column:
+    return F.md5(F.concat_ws(":", F.lit(seed).cast("string"), F.col("user_id").cast("string")))

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from coursewatch.functions.measures import count_kind
 from coursewatch.functions.time import calendar_day
-from coursewatch.operators.users import flag_gone_users, flag_outcomes, is_gone
+from coursewatch.operators.joins import natural_outer_join
+from coursewatch.operators.users import flag_gone_users, flag_outcomes, is_gone, submission_counts
 from coursewatch.rules import DEFAULT_RULES, CourseRules
-from coursewatch.sources.logs import EVENTS, LOGS, SUBMISSIONS, combine_logs, event_time
+from coursewatch.sources.logs import EVENTS, LOGS, SUBMISSIONS, combine_logs, event_time, usable
 
 SUMMARY_SCHEMA = (
     "user_id bigint, min_timestamp bigint, last_timestamp bigint, is_gone_user boolean, "
@@ -36,6 +37,15 @@ def user_summary(
     return _judged(_totals(combine_logs(events, submissions), active_days), rules)
 
 
+def events_with_attempts(events: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Every usable event beside its user's lifetime ``correct``, ``wrong`` and ``steps_tried``.
+
+    These are null for a user without submissions. A user without events gets one row of them.
+    """
+    records = submission_counts(submissions).select("user_id", "correct", "wrong", "steps_tried")
+    return natural_outer_join(usable(events).select(*EVENTS.columns), records, many_to_one=True)
+
+
 def user_tallies(events: DataFrame, submissions: DataFrame) -> DataFrame:
     """Each user's tally, as in ``TALLY_SCHEMA``. The logs may be streams."""
     event_days = F.collect_set(_event_day()).alias("event_days")

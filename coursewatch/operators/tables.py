@@ -31,18 +31,25 @@ def table_shape(rows: DataFrame) -> DataFrame:
 
 
 def head_rows(rows: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame:
-    """The ``order`` columns of the first rows, ascending with nulls first, with their ``place``."""
+    """The first rows with their ``place``: ascending, nulls first, ties by the other columns."""
+    order = _total_order(rows, order)
     return _placed(rows.orderBy(*order).limit(count), order)
 
 
 def tail_rows(rows: DataFrame, order: Sequence[str], count: int = 5) -> DataFrame:
     """Like :func:`head_rows` for the last rows; ``place`` still counts in ascending order."""
+    order = _total_order(rows, order)
     return _placed(rows.orderBy(*map(F.desc, order)).limit(count), order)
 
 
+def _total_order(rows: DataFrame, order: Sequence[str]) -> list[str]:
+    return list(dict.fromkeys([*order, *rows.columns]))
+
+
 def _placed(few_rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return (
         few_rows.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("rows"))
         .select(F.posexplode("rows").alias("index", "row"))
         .select((F.col("index") + 1).alias("place"), "row.*")
+        .select("place", *few_rows.columns)
     )

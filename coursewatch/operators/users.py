@@ -1,5 +1,7 @@
 """Per-user totals over a whole log, and the outcomes that follow from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,12 +67,12 @@ def presence(events: DataFrame) -> DataFrame:
     return _per_user(events, _first_time(), _last_time(), _distinct_days())
 
 
-def action_counts(events: DataFrame) -> DataFrame:
-    """Each user's events on a step by action, with unknown actions in ``other_actions``."""
-    is_other = ~F.col("action").isin(*EVENTS.known_kinds)
+def action_counts(events: DataFrame, actions: Sequence[str] = EVENTS.known_kinds) -> DataFrame:
+    """Each user's events on a step, in a column per listed action and one of ``other_actions``."""
+    is_other = ~F.col("action").isin(*actions)
     return _per_user(
         events,
-        *(count_kind("action", action) for action in EVENTS.known_kinds),
+        *(count_kind("action", action) for action in actions),
         F.count(F.when(is_other, F.col("step_id"))).alias("other_actions"),
     )
 

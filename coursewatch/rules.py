@@ -13,7 +13,7 @@ class CourseRules:
     Attributes:
         now: The moment at which idleness is judged. It is a setting rather than the wall clock,
             so that a rerun gives the same answer. The default is the close of the course logs,
-            2018-05-19 23:33:31 UTC.
+            2018-05-19 23:33:31 UTC; ``operators.clock.at_latest_event`` takes it from a log.
         idle_seconds: A user whose latest event is strictly older than this is gone.
         pass_threshold: A user with strictly more ``passed`` events than this has completed.
         window_seconds: Features cover this long after a user's first event, the end included.

@@ -1,18 +1,16 @@
 """The session and the data folders that the tests share."""
 
-import os
-
 import pytest
 
 from coursewatch.session import start_session
 from coursewatch.storage.folders import Folder
 from tests import samples
-from tests.support import write_data_dir
+from tests.support import sample_dir, write_data_dir
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session far from UTC, whose Python workers cannot import the package."""
+    """A session far from UTC, whose Python workers have no copy of the package to begin with."""
     workspace = tmp_path_factory.mktemp("spark")
     with pytest.MonkeyPatch.context() as patch:
         patch.chdir(workspace)
@@ -32,7 +30,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def course_dir():
     """A small but complete course."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,8 @@
 
 import io
 import math
+import os
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -38,6 +40,12 @@ _SPARK_TYPES = {
 }
 
 
+def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def _arrow(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
@@ -96,8 +104,8 @@ def stopping_before(path_end: str) -> Iterator[None]:
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of a statement over a data folder."""
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
-            database.read_parquet(table_path(data_dir, name)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         result = database.sql(sql)
         types = [_SPARK_TYPES[str(data_type)] for data_type in result.types]
         return list(zip(result.columns, types)), result.fetchall()
@@ -130,6 +138,11 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def plan_steps(rows: DataFrame, name: str) -> int:
+    """How many steps of the physical plan begin with this name."""
+    return len(re.findall(rf"^\(\d+\) {name}", physical_plan(rows), re.MULTILINE))
+
+
 def _sort_key(row: tuple) -> list:
     return [(v is not None, round(v, 7) if isinstance(v, float) else v) for v in row]
 

@@ -4,7 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursewatch.operators.joins import attach, compare_versions, natural_outer_join
-from tests.support import MANY_SLICES, NO_BROADCASTS, assert_rows, physical_plan, settings, table
+from coursewatch.plans.features import training_set
+from tests.support import (
+    MANY_SLICES,
+    NO_BROADCASTS,
+    assert_rows,
+    physical_plan,
+    plan_steps,
+    settings,
+    table,
+)
 
 
 @pytest.fixture
@@ -19,7 +28,7 @@ def lookup(spark):
     return table(spark, "key bigint, name string", [(n, f"user {n}") for n in range(3000)])
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "full"])
 @pytest.mark.parametrize("planning", [{}, NO_BROADCASTS])
 def test_attach_equals_a_plain_join(spark, rows, lookup, how, planning):
     with settings(spark, planning):
@@ -34,10 +43,22 @@ def test_identical_rows_of_a_busy_key_are_spread_over_tasks(spark, rows, lookup)
     assert max(copies for _, copies in tasks) < 2000 / 2
 
 
+def test_a_many_to_one_outer_join_spreads_a_busy_key_too(spark, rows, lookup):
+    with settings(spark, NO_BROADCASTS | MANY_SLICES):
+        joined = natural_outer_join(rows, lookup, many_to_one=True)
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()
+    assert sum(copies for _, copies in tasks) == 2000 > 2 * max(copies for _, copies in tasks)
+
+
+def test_the_training_set_joins_each_log_in_one_scan(spark, odd_dir):
+    with settings(spark, NO_BROADCASTS):
+        assert plan_steps(training_set(spark, odd_dir), "Scan parquet") == 2
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, rows):
     def is_split(names: list[str]) -> bool:
         lookup = table(spark, "key bigint, names array<string>", [(n, names) for n in range(9)])
-        return "LeftAnti" in physical_plan(attach(rows, lookup, ["key"]))
+        return "_salt" in physical_plan(attach(rows, lookup, ["key"]))
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2KB"}):
         assert not is_split(["short"])
@@ -45,8 +66,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, rows):
 
 
 def test_joins_that_make_no_sense_are_refused(rows, lookup):
-    with pytest.raises(ValueError, match="full"):
-        attach(rows, lookup, ["key"], "full")
+    with pytest.raises(ValueError, match="cross"):
+        attach(rows, lookup, ["key"], "cross")
     with pytest.raises(ValueError, match="no column in common"):
         natural_outer_join(rows, lookup.drop("key"))
 
