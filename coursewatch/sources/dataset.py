@@ -12,6 +12,8 @@ TABLE_SCHEMAS = {
     "course_submissions": SUBMISSIONS.schema,
     "event_files": FILE_SCHEMA,
     "submission_files": FILE_SCHEMA,
+    "later_event_files": FILE_SCHEMA,
+    "later_submission_files": FILE_SCHEMA,
     "past_scores": SCORE_SCHEMA,
 }
 
@@ -52,6 +54,14 @@ def deliveries(spark: SparkSession, data_dir: str) -> tuple[FileTable, FileTable
     return event_files(spark, data_dir), submission_files(spark, data_dir)
 
 
+def later_deliveries(spark: SparkSession, data_dir: str) -> tuple[FileTable, FileTable]:
+    """The event and submission CSV files of the course's next run."""
+    return (
+        FileTable(EVENTS, _read(spark, data_dir, "later_event_files")),
+        FileTable(SUBMISSIONS, _read(spark, data_dir, "later_submission_files")),
+    )
+
+
 def past_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """What earlier models said about earlier users, with the outcome seen later."""
     return _read(spark, data_dir, "past_scores")

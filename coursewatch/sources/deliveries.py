@@ -1,7 +1,8 @@
 """Delivered CSV files, whether they lie in a folder or are stored as the rows of a table.
 
-A file is UTF-8 with an optional byte order mark and LF or CRLF line ends. Empty lines are
-skipped, the first remaining line is the header, and no field holds a line break.
+A file is UTF-8 with an optional byte order mark and LF or CRLF line ends. A CR at its very end is
+a line end that was cut off. Empty lines are skipped, the first remaining line is the header, and
+no field holds a line break.
 """
 
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from coursewatch.storage.scratch import materialize
 
 FILE_SCHEMA = "file_name string, modified_at timestamp, content string"
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -41,8 +43,9 @@ def read_csv_log(delivery: Delivery) -> DataFrame:
 class FileTable:
     """Files stored one per row, as in ``FILE_SCHEMA``.
 
-    Files are cut into chunks of lines that are spread over the cluster before they are parsed,
-    so one outsized file does not hold up the load.
+    A file's first ``chunk_lines`` lines are parsed where they lie. Further chunks are spread over
+    the cluster, so one outsized file does not hold up the load. So are all chunks of a table that
+    has too few partitions to keep the cluster busy.
     """
 
     log: Log
@@ -53,33 +56,43 @@ class FileTable:
         return self.table.select("file_name", "modified_at")
 
     def lines(self, only: DataFrame | None = None) -> DataFrame:
+        files = _among(self.table, only)
+        if self.table.rdd.getNumPartitions() < files.sparkSession.sparkContext.defaultParallelism:
+            chunks = self._chunks(files).repartition("file_name", "number")
+        else:
+            # A line takes two bytes at least, so shorter files need not be split to know.
+            long_files = files.where(F.octet_length("content") > 2 * self.chunk_lines)
+            further = self._chunks(long_files).where("number > 0").repartition("file_name", "number")
+            chunks = self._chunks(files).where("number = 0").unionByName(further)
+        lines = (
+            chunks.select("file_name", header_layout(F.col("header"), self.log), "chunk")
+            .select("file_name", "layout", F.explode_outer("chunk").alias("line"))
+            .where(F.col("line").isNotNull())
+        )
+        return validate_lines(lines, self.log)
+
+    def _chunks(self, files: DataFrame) -> DataFrame:
         content = F.col("content")
         text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
-        text = F.replace(text.otherwise(content), F.lit("\r\n"), F.lit("\n"))
-        chunk_starts = F.sequence(
+        text = F.replace(F.concat(text.otherwise(content), F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
+        starts = F.sequence(
             F.lit(2), F.greatest(F.array_size("lines"), F.lit(2)), F.lit(self.chunk_lines)
         )
-        lines = (
-            _among(self.table, only)
-            .select("file_name", F.array_remove(F.split(text, "\n"), "").alias("lines"))
-            .withColumn("start", F.explode(chunk_starts))
+        return (
+            files.select("file_name", F.array_remove(F.split(text, "\n"), "").alias("lines"))
+            .select("*", F.posexplode(starts).alias("number", "start"))
             .select(
                 "file_name",
-                "start",
+                "number",
                 F.get("lines", 0).alias("header"),
                 F.slice("lines", F.col("start"), self.chunk_lines).alias("chunk"),
             )
-            .repartition("file_name", "start")
-            .select("file_name", header_layout(F.col("header"), self.log), "chunk")
-            .select("file_name", "layout", F.explode_outer("chunk").alias("line"))
-            .where(F.col("line").isNotNull())
         )
-        return validate_lines(lines, self.log)
 
 
 @dataclass(frozen=True)
 class FileFolder:
-    """Files in a folder. Spark does not list files of zero bytes.
+    """Files in a folder, or a list of files. Spark does not list files of zero bytes.
 
     Files of up to ``whole_file_bytes`` are read in one piece. Larger ones are read block by
     block across the cluster, and their header is joined to their lines.
@@ -87,7 +100,7 @@ class FileFolder:
 
     spark: SparkSession
     log: Log
-    path: str
+    path: str | list[str]
     whole_file_bytes: int = 32 << 20
 
     def files(self) -> DataFrame:
@@ -133,16 +146,11 @@ class FileFolder:
 
 
 def watch_folder(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the files that arrive in a folder, as rows of ``FILE_SCHEMA``.
-
-    Each file is read in one piece. Load files of gigabytes through :class:`FileFolder` instead.
-    """
+    """A stream with the ``file_path`` of each file that arrives in a folder. No file is read."""
     # By default Spark passes over a file that is dated a week before the newest one it has seen.
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    text = reader.text(path, wholetext=True)
-    return _with_file_columns(text).select(
-        "file_name", "modified_at", F.col("value").alias("content")
-    )
+    listing = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path)
+    return listing.select("_metadata.file_path")
 
 
 def _with_file_columns(rows: DataFrame) -> DataFrame:

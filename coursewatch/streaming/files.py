@@ -1,12 +1,15 @@
 """Loading CSV files as they arrive."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursewatch.jobs.landing import LandingZone
 from coursewatch.rules import CourseRules
-from coursewatch.sources.deliveries import FileTable
-from coursewatch.sources.logs import EVENTS, LOGS, SUBMISSIONS, named
+from coursewatch.sources.deliveries import FILE_SCHEMA, Delivery, FileFolder, FileTable
+from coursewatch.sources.logs import LOGS, Log, named
 from coursewatch.storage.folders import Folder
 from coursewatch.storage.scratch import materialize
 from coursewatch.streaming.job import StreamJob
@@ -15,7 +18,9 @@ from coursewatch.streaming.job import StreamJob
 class FileLoadStream(StreamJob):
     """Fills a :attr:`landing` zone from streams of event files and of submission files.
 
-    The zone goes by file name, so a file that is delivered again is not loaded again.
+    A stream is either a watched folder or a Parquet table of files. It only announces paths, and
+    their text is read and parsed where it lies. The zone goes by file name, so a file that is
+    delivered again is not loaded again.
     """
 
     def __init__(self, folder: Folder) -> None:
@@ -23,10 +28,34 @@ class FileLoadStream(StreamJob):
         self.landing = LandingZone(folder / "landing")
 
     def prepare(self, event_files: DataFrame, submission_files: DataFrame) -> DataFrame:
-        return named(EVENTS, event_files).unionByName(named(SUBMISSIONS, submission_files))
+        def announce(log: Log, files: DataFrame) -> DataFrame:
+            is_table = "content" in files.columns
+            path = F.col("_metadata.file_path" if is_table else "file_path")
+            return named(log, files.select(path.alias("path"), F.lit(is_table).alias("is_table")))
+
+        events, submissions = map(announce, LOGS, (event_files, submission_files))
+        return events.unionByName(submissions)
 
     def update(self, rows: DataFrame, batch: int, rules: CourseRules) -> None:
-        files = materialize(rows.dropDuplicates(["log_name", "file_name"]))
-        self.landing.load(
-            [FileTable(log, files.where(F.col("log_name") == log.name)) for log in LOGS]
-        )
+        # The source's limit on files per micro-batch bounds these lists.
+        arrivals = rows.groupBy("log_name", "is_table").agg(F.collect_set("path")).collect()
+        logs = {log.name: log for log in LOGS}
+        if arrivals:
+            self.landing.load([self._open(logs[name], *arrival) for name, *arrival in arrivals])
+
+    def _open(self, log: Log, is_table: bool, uris: list[str]) -> Delivery:
+        # Spark reports paths as URIs, and reads them as glob patterns.
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+        spark = self.folder.spark
+        if not is_table:
+            return FileFolder(spark, log, paths)
+        return FileTable(log, _one_per_name(spark.read.schema(FILE_SCHEMA).parquet(*paths)))
+
+
+def _one_per_name(files: DataFrame) -> DataFrame:
+    """Repeats are found from the names alone, so that only their text is shuffled."""
+    repeated = materialize(files.groupBy("file_name").count().where("count > 1"))
+    if repeated.isEmpty():
+        return files
+    copies = files.join(repeated, "file_name", "left_semi").dropDuplicates(["file_name"])
+    return files.join(repeated, "file_name", "left_anti").unionByName(materialize(copies))

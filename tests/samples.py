@@ -63,7 +63,7 @@ def arrival(minutes: int) -> datetime:
 
 
 def odd_course(seed: int = 7, planted: int = 0) -> dict[str, list[tuple]]:
-    """All five tables, with nulls, repeats, near-miss spellings, odd clocks and a busy account.
+    """All tables, with nulls, repeats, near-miss spellings, odd clocks and a busy account.
 
     The logs and the files each get ``planted`` further users who follow :func:`planted_users`.
     """
@@ -78,9 +78,21 @@ def odd_course(seed: int = 7, planted: int = 0) -> dict[str, list[tuple]]:
         "event_files": _as_files(draw, "action", [*late_events, (4, 1, NOW, "x"), (6, 1, 5, "")]),
         "submission_files": _as_files(draw, "submission_status", late_submissions),
         "past_scores": _odd_scores(draw),
+        **_later_run(draw),
     }
 
 
+def _later_run(draw: random.Random) -> dict[str, list[tuple]]:
+    """Files that are dated up to a year later. Some are cut off between a CR and its LF."""
+    tables = {}
+    kinds = {"later_event_files": "action", "later_submission_files": "submission_status"}
+    for (name, kind), rows in zip(kinds.items(), _odd_logs(draw, range(70, 120))):
+        later = [(user, step, time and time + 365 * DAY, what) for user, step, time, what in rows]
+        cut_off = ("cut.csv", arrival(9), f"user_id,timestamp\r\n3,{NOW + 420 * DAY}\r")
+        tables[name] = [*_as_files(draw, kind, later), cut_off]
+    return tables
+
+
 def _plant(events: list[tuple], submissions: list[tuple], count: int, first_id: int) -> None:
     for number, _, _, correct, wrong, _, viewed, label in planted_users(count):
         user, start = first_id + number, 1_460_000_000 + number * 66_000_000 // count

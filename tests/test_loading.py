@@ -1,13 +1,14 @@
 """Reading and landing CSV files. The damaged lines are made up for these tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from coursewatch.jobs.landing import LandingZone
 from coursewatch.operators.quality import file_load_audit
 from coursewatch.sources.deliveries import FILE_SCHEMA, FileFolder, FileTable, read_csv_log
 from coursewatch.sources.logs import EVENTS
 from tests.samples import arrival, odd_course
-from tests.support import assert_rows, settings, stopping_before, table
+from tests.support import assert_rows, plan_steps, settings, stopping_before, table
 
 HEADER = "user_id,step_id,timestamp,action"
 LONG_TEXT = 'say "x", ' * 20_000
@@ -77,6 +78,26 @@ def test_a_folder_reads_like_a_table_however_its_files_are_split(spark, tmp_path
         assert_rows(folder.lines(), FileTable(EVENTS, table(spark, FILE_SCHEMA, files)).lines())
 
 
+@pytest.mark.parametrize("whole_file_bytes", [0, 10**9])
+def test_a_file_cut_between_cr_and_lf_reads_alike_at_any_size(spark, tmp_path, whole_file_bytes):
+    (tmp_path / "cut.csv").write_bytes(b"user_id,timestamp\r\n1,100\r\r\n2,200\r")
+    lines = FileFolder(spark, EVENTS, str(tmp_path), whole_file_bytes).lines()
+    assert_rows(lines.select("line", "verdict"), [("1,100\r", "incomplete"), ("2,200", "accepted")])
+
+
+def test_only_the_chunks_after_the_first_of_a_file_are_shuffled(spark):
+    tasks = spark.sparkContext.defaultParallelism
+    lines = [f"{user},1,1,x" for user in range(6)]
+    files = spark.range(tasks, numPartitions=tasks).select(
+        F.col("id").cast("string").alias("file_name"),
+        F.lit("\n".join([HEADER, *lines])).alias("content"),
+    )
+    rows = read_csv_log(FileTable(EVENTS, files, chunk_lines=4))
+    assert plan_steps(rows, "Exchange") == 1
+    moved = rows.select("user_id", F.spark_partition_id() >= tasks)
+    assert_rows(moved, [(user, user >= 4) for user in range(6)] * tasks)
+
+
 def test_a_load_takes_only_the_new_files_of_a_folder(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
