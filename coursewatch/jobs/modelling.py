@@ -17,7 +17,7 @@ from coursewatch.models.boosting_search import BoostingSearch
 from coursewatch.models.forest import ForestLearner, ForestSearch
 from coursewatch.models.knn import KnnSearch
 from coursewatch.models.search import Search, best_params
-from coursewatch.operators.sampling import Split, stratified_folds, train_test_split
+from coursewatch.operators.sampling import Split, Validation, stratified_folds, train_test_split
 from coursewatch.rules import DEFAULT_RULES, CourseRules
 from coursewatch.session import concurrently
 from coursewatch.sources.deliveries import Delivery
@@ -57,14 +57,19 @@ def evaluate(learner: Learner, split: Split, output: Folder) -> dict[str, DataFr
     return {"holdout_scores": scores, **tables}
 
 
-def tune(search: Search, split: Split, output: Folder) -> DataFrame:
+def tune(
+    search: Search, split: Split, output: Folder, validation: Validation = Validation()
+) -> DataFrame:
     """Cross-validate a grid on the training users, then refit and :func:`evaluate` the winner.
 
     Returns the candidates, with ``holdout_accuracy`` and ``holdout_auc`` on the winner's row.
     """
-    candidates = output.table(
-        "candidates", lambda: search.cross_validate(materialize(stratified_folds(split.train)))
-    )
+
+    def cross_validate() -> DataFrame:
+        folded = stratified_folds(split.train, validation.folds, validation.seed)
+        return search.cross_validate(materialize(folded))
+
+    candidates = output.table("candidates", cross_validate)
     holdout_accuracy = holdout_auc = None
     if winner := best_params(candidates).first():
         reports = evaluate(search.learner(winner), split, output)
@@ -85,6 +90,7 @@ def course_outcome_study(
     rules: CourseRules = DEFAULT_RULES,
     searches: Sequence[Search] = SEARCHES,
     baseline: Learner = ForestLearner(),
+    validation: Validation = Validation(),
 ) -> DataFrame:
     """The whole study, from CSV files to a ``comparison`` of tuned models on one holdout.
 
@@ -92,11 +98,13 @@ def course_outcome_study(
     ``baseline``, and each search under its model's name.
     """
     users = training_set_from_files(event_files, submission_files, output / "data", rules)
-    sides = output.table("split", lambda: train_test_split(users))
+    sides = output.table(
+        "split", lambda: train_test_split(users, validation.test_size, validation.seed)
+    )
     split = Split.from_sides(sides)
 
     stages = [partial(evaluate, baseline, split, output / "baseline")]
-    stages += [partial(tune, search, split, output / search.name) for search in searches]
+    stages += [partial(tune, each, split, output / each.name, validation) for each in searches]
     _, *tuned = concurrently(output.spark, lambda stage: stage(), stages)
     rows = map(partial(_comparison_row, sides), searches, tuned)
     return output.table("comparison", lambda: reduce(DataFrame.unionByName, rows))

@@ -1,8 +1 @@
 """Classifiers that tell from a user's first days whether they will complete the course."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The NumPy helpers of this package travel with their tasks, so that executors need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,7 +12,7 @@ from coursewatch.evaluation.scores import prediction
 from coursewatch.operators.features import FEATURES
 from coursewatch.storage.scratch import materialize
 
-ROWS_PER_FIT_TASK = 50_000
+ROWS_PER_FIT_TASK = 10_000
 
 
 class Classifier(Protocol):
@@ -50,11 +50,13 @@ def feature_matrix(users: DataFrame, columns: Sequence[str] = FEATURES) -> DataF
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(users)
 
 
-def lay_out_for_fitting(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition and sort rows by their keys alone.
+def fitting_sample(train: DataFrame, max_users: int, seed: int) -> DataFrame:
+    """At most ``max_users`` users, chosen by hash, and partitioned and sorted by their ids alone.
 
     A seeded MLlib fit still depends on how its input is laid out. This makes the layout a
     function of the rows, rather than of the cluster or of the files they came from.
     """
-    tasks = max(1, math.ceil(rows.count() / ROWS_PER_FIT_TASK))
-    return materialize(rows.repartition(tasks, *keys).sortWithinPartitions(*keys))
+    in_random_order = train.orderBy(F.xxhash64("user_id", F.lit(seed)), "user_id")
+    users = materialize(in_random_order.limit(max_users).select("user_id", *FEATURES, "label"))
+    tasks = max(1, math.ceil(users.count() / ROWS_PER_FIT_TASK))
+    return materialize(users.repartition(tasks, "user_id").sortWithinPartitions("user_id"))

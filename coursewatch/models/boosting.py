@@ -1,155 +1,149 @@
-"""Gradient-boosted trees with logistic loss (Friedman, 2001), fitted by MLlib.
+"""Gradient-boosted trees with logistic loss, in one distributed pass per tree.
 
-Boosting passes over its input once per level of every tree, hundreds of times in all. Trees see
-a feature only through its bin, so users are first counted per combination of bins, or *cell*.
-MLlib then passes over weighted cells, whose number levels off however many users there are.
+MLlib passes over its input once per level of every tree, and cannot share a pass between fits. A
+grid search would take it a quarter of a million Spark jobs. Here each round draws a few candidate
+cuts per feature, as extremely randomised trees do (Geurts et al., 2006). One aggregation over all
+users then yields that round's tree for every fold, depth and learning rate at once.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from coursewatch.evaluation.roc import roc_auc
 from coursewatch.functions.measures import floor_div, repeatable_mean, total
-from coursewatch.models.base import feature_matrix, lay_out_for_fitting
+from coursewatch.models.boosting_passes import Margins, probability
+from coursewatch.models.boxes import BoxGrid
 from coursewatch.models.search import candidate_grid, mark_best
-from coursewatch.models.trees import Trees, apply_trees, ensemble_path, read_nodes
+from coursewatch.models.trees import Trees
 from coursewatch.operators.distributions import ranked_values
 from coursewatch.operators.features import FEATURES, feature_values
 from coursewatch.operators.sampling import SEED, Split
-from coursewatch.storage.scratch import fresh_folder, materialize
-
-BINS = 64
-BIN_COLUMNS = tuple(f"{name}_bin" for name in FEATURES)
-
-# MLlib looks for split points in a sample of maxBins squared rows, blind to their weights. A bin
-# with many users may have few cells, so the sample has to be all of them. Unused bins cost nothing.
-_MLLIB_MAX_BINS = 1 << 15
+from coursewatch.storage.scratch import materialize
+from coursewatch.storage.shipping import ship_package
 
 _SMALLEST_PROBABILITY = 1e-15
 
 
-def fit_bins(train: DataFrame, bins: int = BINS) -> Bucketizer:
-    """Cut each feature into at most ``bins`` ranges that hold about equally many users.
-
-    The edges come from exact ranks, since a quantile sketch can differ from run to run.
-    """
-    edges = (
-        ranked_values(feature_values(train), "value", by=["feature"])
-        .groupBy("feature", floor_div(F.col("below") * bins, F.col("rows")))
-        .agg(F.min("value").alias("edge"))
-        .collect()
-    )
-    inner = (sorted(row.edge for row in edges if row.feature == name) for name in FEATURES)
-    return Bucketizer(
-        splitsArray=[[-math.inf, *(values or [0.0]), math.inf] for values in inner],
-        inputCols=list(FEATURES),
-        outputCols=list(BIN_COLUMNS),
-    )
-
-
-def count_cells(users: DataFrame, bins: Bucketizer, by: Sequence[str] = ()) -> DataFrame:
-    """The number of ``users`` of each label in each cell."""
-    # The cast also drops the metadata by which MLlib would take bins for unordered categories.
-    numbers = (F.col(name).cast("tinyint").alias(name) for name in BIN_COLUMNS)
-    cells = bins.transform(users).groupBy(*by, *numbers, "label")
-    return materialize(cells.agg(F.count("*").alias("users")))
-
-
-def smallest_leaf(users: int) -> float:
-    """The weight that a leaf must exceed: 40 users, or a tenth of a very small training set.
-
-    Smaller leaves let the trees learn single users by heart. The half keeps the limit clear of
-    the whole-number weights that it is compared with.
-    """
-    return min(40, max(1, users // 10)) - 0.5
-
-
-def probability(margin: np.ndarray) -> np.ndarray:
-    """The probability of completing that MLlib gives a weighted sum of tree outputs."""
-    return 1 - 1 / (1 + np.exp(2 * margin))
-
-
 @dataclass(frozen=True)
 class BoostingLearner:
-    """The first tree learns the label, and each later one a step towards a lower loss."""
+    """Starts from the share of users who complete; each tree is a Newton step on all of them.
+
+    Attributes:
+        min_leaf: The fewest users in a leaf. Smaller leaves learn single users by heart.
+        l2: Shrinks the output of leaves that hold little evidence.
+        max_bins: Each feature is cut into at most this many ranges of about equally many users.
+        cuts_per_round: How many of those ranges' edges per feature a tree may choose from. A pass
+            returns at most ``(cuts_per_round + 1) ** 6`` sums per fit.
+    """
 
     num_trees: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
+    min_leaf: int = 20
+    l2: float = 1.0
+    max_bins: int = 256
+    cuts_per_round: int = 3
     seed: int = SEED
 
     def fit(self, train: DataFrame) -> "BoostedTrees":
-        bins = fit_bins(train)
-        assembler = VectorAssembler(inputCols=list(BIN_COLUMNS), outputCol="features")
-        trees = self.fit_cells(count_cells(train, bins))
-        return BoostedTrees(PipelineModel([bins, assembler, trees]))
-
-    def fit_cells(self, cells: DataFrame) -> GBTClassificationModel:
-        """One MLlib fit. With nobody to learn from, both labels weigh alike and score one half."""
-        users = cells.agg(total("users")).first()[0]
-        if users == 0:
-            blank = {name: F.lit(0.0) for name in BIN_COLUMNS} | {"users": F.lit(1)}
-            cells = cells.sparkSession.range(2).toDF("label").withColumns(blank)
-        return GBTClassifier(
-            maxIter=self.num_trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            seed=self.seed,
-            maxBins=_MLLIB_MAX_BINS,
-            weightCol="users",
-            minWeightFractionPerNode=smallest_leaf(users) / max(users, 2),
-        ).fit(feature_matrix(lay_out_for_fitting(cells, cells.columns), BIN_COLUMNS))
+        # Holding out a fold that nobody is in leaves all users to learn from.
+        booster = Booster(train.withColumn("fold", F.lit(1)), [0], [self])
+        first, *later = (booster.grow()[0] for _ in range(self.num_trees))
+        first = replace(first, output=booster.start[0] + first.output)
+        return BoostedTrees(Trees.joined([first, *later]))
 
     def load(self, spark: SparkSession, path: str) -> "BoostedTrees":
-        return BoostedTrees(PipelineModel.read().session(spark).load(path))
+        return BoostedTrees(Trees.load(spark, path))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model: an ordinary MLlib pipeline from the six features to a probability."""
+    """A fitted model, whose trees' outputs add up to the log-odds of completing."""
 
-    stages: PipelineModel
+    trees: Trees
 
     def predict_probability(self, users: DataFrame) -> DataFrame:
-        score = vector_to_array(F.col("probability"))[1]
-        return self.stages.transform(users).select(*users.columns, score.alias("score"))
+        return self.trees.score(users, probability)
 
     def save(self, path: str) -> None:
-        self.stages.save(path)
+        self.trees.save(path)
 
 
-def staged_scores(
-    cells: DataFrame, nodes: DataFrame, sizes: Sequence[int], keep: Sequence[str]
-) -> DataFrame:
-    """Each cell's ``score`` from its ``ensemble`` cut off at each of ``sizes`` (``num_trees``).
+class Booster:
+    """Fits each learner on the users outside each fold, all of them a tree at a time.
 
-    The cells name their ensemble's ``learning_rate``; the ``keep`` columns are passed through.
+    The learners may differ in their depth and their learning rate.
     """
-    sizes = np.array(sizes)
 
-    def score(rows: pd.DataFrame, trees: Trees) -> pd.DataFrame:
-        outputs = trees.outputs(rows[list(BIN_COLUMNS)].to_numpy(float))
-        outputs[:, 1:] *= rows[["learning_rate"]].to_numpy()
-        scores = probability(outputs.cumsum(axis=1)[:, sizes - 1])
-        repeated = rows[list(keep)].iloc[np.arange(len(rows)).repeat(len(sizes))]
-        return repeated.assign(num_trees=np.tile(sizes, len(rows)), score=scores.ravel())
+    def __init__(
+        self, folded: DataFrame, folds: Sequence[int], learners: Sequence[BoostingLearner]
+    ) -> None:
+        self._shared = learners[0]
+        self._depths = np.array([learner.max_depth for learner in learners])
+        self._rates = np.array([learner.learning_rate for learner in learners])
+        self._rounds = 0
+        points = _count_points(folded, folds)
+        self._edges = _bin_edges(points, folds, self._shared.max_bins)
+        labels = points.groupBy("fold").agg(F.sum("trained_0"), F.sum("trained_1")).collect()
+        odds = {fold: (completed + 1) / (failed + 1) for fold, failed, completed in labels}
+        self.start = {fold: math.log(odds.get(fold, 1)) for fold in folds}
+        self.margins = Margins(points, self.start, len(learners))
+
+    def grow(self) -> dict[int, Trees]:
+        """Add a tree to every fit. Returns each fold's new trees, in the order of the learners."""
+        shared, trees, step = self._shared, {}, {}
+        self._rounds += 1
+        seed = [shared.seed, self._rounds]
+        grids = {
+            fold: BoxGrid.draw(edges, shared.cuts_per_round, np.random.default_rng(seed))
+            for fold, edges in self._edges.items()
+        }
+        found = self.margins.box_sums(grids)
+        for fold, grid in grids.items():
+            boxes, sums = found.get(fold, (np.zeros(1, int), np.zeros((3, 1, len(self._rates)))))
+            limits = self._depths, self._rates, shared.min_leaf, shared.l2
+            trees[fold], outputs = grid.grow(boxes, sums, *limits)
+            step[fold] = grid, boxes, outputs
+        self.margins.add(step)
+        return trees
+
+
+def _count_points(folded: DataFrame, folds: Sequence[int]) -> DataFrame:
+    """For each fold, the users of each label on each point, outside that fold and inside it."""
+    sides = {"trained": F.col("own") != F.col("fold"), "held_out": F.col("own") == F.col("fold")}
+    counts = (
+        total(F.when(is_on_side & (F.col("label") == label), F.col("count"))).alias(f"{side}_{label}")
+        for side, is_on_side in sides.items()
+        for label in (0, 1)
+    )
+    crowds = folded.groupBy(F.col("fold").alias("own"), *FEATURES, "label").count()
+    per_fold = crowds.withColumn("fold", F.explode(F.lit(list(folds))))
+    return materialize(per_fold.groupBy("fold", *FEATURES).agg(*counts))
 
-    return apply_trees(cells, nodes, score, staged_schema(cells, keep), by=["ensemble"])
 
+def _bin_edges(points: DataFrame, folds: Sequence[int], bins: int) -> dict[int, list[np.ndarray]]:
+    """The largest value of each bin, per fold and feature, from that fold's training users alone.
 
-def staged_schema(cells: DataFrame, keep: Sequence[str]) -> StructType:
-    return cells.select(*keep, F.lit(0).alias("num_trees"), F.lit(0.0).alias("score")).schema
+    The edges come from exact ranks, since a quantile sketch can differ from run to run.
+    """
+    trained = points.withColumn("users", F.col("trained_0") + F.col("trained_1")).where("users > 0")
+    by = ["fold", "feature"]
+    rows = (
+        ranked_values(feature_values(trained, ["fold", "users"]), "value", by, weight="users")
+        .groupBy(*by, floor_div(F.col("below") * bins, F.col("rows")))
+        .agg(F.max("value").alias("edge"))
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list("edge")))
+        .collect()
+    )
+    edges = {(fold, feature): values for fold, feature, values in rows}
+    return {fold: [np.array(edges.get((fold, name), [0.0])) for name in FEATURES] for fold in folds}
 
 
 def boosting_rounds(model: BoostedTrees, split: Split) -> DataFrame:
@@ -158,19 +152,23 @@ def boosting_rounds(model: BoostedTrees, split: Split) -> DataFrame:
     ``is_best`` marks the lowest holdout loss: more trees than that only fit the training users.
     """
     spark = split.train.sparkSession
-    bins, _, trees = model.stages.stages
-    folder = fresh_folder(spark, "boosted")
-    trees.save(ensemble_path(folder, 0))
-    sizes = range(1, trees.getNumTrees + 1)
+    ship_package(spark)
+
+    @F.pandas_udf("array<double>")
+    def staged_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        for features in batches:
+            margins = model.trees.outputs(features.to_numpy(float)).cumsum(axis=1)
+            yield pd.Series(list(probability(margins)))
 
     sides = split.train.withColumn("is_test", F.lit(False)).unionByName(
         split.holdout.withColumn("is_test", F.lit(True))
     )
-    cells = count_cells(sides, bins, by=["is_test"]).withColumns(
-        {"ensemble": F.lit(0), "learning_rate": F.lit(trees.getStepSize())}
-    )
+    stages = F.posexplode(staged_scores(F.struct(*FEATURES))).alias("index", "score")
     scored = materialize(
-        staged_scores(cells, read_nodes(spark, folder), sizes, ["is_test", "label", "users"])
+        sides.groupBy("is_test", *FEATURES, "label")
+        .agg(F.count("*").alias("users"))
+        .select("is_test", "label", "users", stages)
+        .withColumn("num_trees", F.col("index") + 1)
     )
 
     def loss_where(side: Column) -> Column:
@@ -184,7 +182,7 @@ def boosting_rounds(model: BoostedTrees, split: Split) -> DataFrame:
     )
     areas = roc_auc(scored.where("is_test"), ["num_trees"], "users")
     results = (
-        candidate_grid(spark, num_trees=sizes)
+        candidate_grid(spark, num_trees=range(1, np.count_nonzero(model.trees.depth == 0) + 1))
         .join(losses, "num_trees", "left")
         .join(areas, "num_trees", "left")
         .select(*losses.columns, F.col("roc_auc").alias("holdout_auc"))

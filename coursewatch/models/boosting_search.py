@@ -1,170 +1,54 @@
-"""Grid search for boosted trees.
-
-Tree counts share a fit, but every learning rate, depth and fold needs its own: 240 fits for the
-default grid, and with MLlib about a quarter of a million Spark jobs. A fit needs no users, only
-their counts per cell, so there are two ways to run the fits, which give the same scores:
-
-* While the number of cells is within a fixed bound, all fits run in one stage, a task for each.
-* Beyond it, each fit is a distributed MLlib job over the cells.
-"""
+"""Grid search for boosted trees, in as many passes as the largest candidate has trees."""
 
+import itertools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import ClassVar
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from coursewatch.evaluation.roc import roc_auc
-from coursewatch.functions.measures import repeatable_mean, total
-from coursewatch.models.boosting import (
-    BIN_COLUMNS,
-    BoostingLearner,
-    count_cells,
-    fit_bins,
-    probability,
-    smallest_leaf,
-    staged_schema,
-    staged_scores,
-)
-from coursewatch.models.search import candidate_grid, comparable, fold_numbers, mark_best
-from coursewatch.models.trees import ensemble_path, read_nodes
-from coursewatch.session import concurrently
-from coursewatch.storage.scratch import fresh_folder, materialize
-
-# A fit over this many cells needs well under a gigabyte in its task.
-MAX_CELLS_PER_TASK = 1_000_000
+from coursewatch.models.boosting import Booster, BoostingLearner
+from coursewatch.models.search import ROC_AUC, candidate_grid, fold_numbers, rank_candidates
 
 _AXES = ("learning_rate", "max_depth", "num_trees")
-_KEPT_COLUMNS = ("learning_rate", "max_depth", "fold", "label", "users")
-_SMALLEST_GAIN = 1e-12
 
 
 @dataclass(frozen=True)
 class BoostingSearch:
-    """Boosted trees compared by their mean AUC over the folds that hold both labels."""
+    """Boosted trees compared by the mean of a ``metric`` over the folds.
+
+    A candidate gets exactly the scores that a fit of its own would give. ``template`` has the
+    settings that are not searched.
+    """
 
     name: ClassVar[str] = "boosted_trees"
 
     learning_rate: Sequence[float] = (0.1, 0.01, 0.05)
     max_depth: Sequence[int] = (2, 3, 4, 5, 6, 7, 8, 9)
     num_trees: Sequence[int] = (60, 100, 140, 180)
-    max_cells_per_task: int = MAX_CELLS_PER_TASK
+    metric: str = ROC_AUC
+    template: BoostingLearner = BoostingLearner()
 
     def learner(self, candidate: Row) -> BoostingLearner:
-        return BoostingLearner(candidate.num_trees, candidate.max_depth, candidate.learning_rate)
+        return replace(self.template, **{axis: candidate[axis] for axis in _AXES})
 
     def cross_validate(self, folded: DataFrame) -> DataFrame:
         grid = candidate_grid(folded.sparkSession, **{axis: getattr(self, axis) for axis in _AXES})
-        means = (
-            roc_auc(self._held_out_scores(folded), [*_AXES, "fold"], "users")
-            .groupBy(*_AXES)
-            .agg(repeatable_mean(F.col("roc_auc")).alias("mean_auc"))
-        )
-        results = grid.join(means, list(_AXES), "left").select(*grid.columns, "mean_auc")
-        return mark_best(results, comparable("mean_auc"), "candidate")
+        return rank_candidates(grid, self._held_out_scores(folded), self.metric)
 
     def _held_out_scores(self, folded: DataFrame) -> DataFrame:
-        """The ``score`` of each fold's cells under each candidate fitted on the other folds."""
-        counts = count_cells(folded, fit_bins(folded), by=["fold"])
-        folds = fold_numbers(counts)
-        is_held_out = F.col("own_fold") == F.col("fold")
-        cells = materialize(
-            counts.withColumnRenamed("fold", "own_fold")
-            .withColumn("fold", F.explode(F.lit(folds)))
-            .groupBy("fold", *BIN_COLUMNS, "label")
-            .agg(
-                total(F.when(~is_held_out, F.col("users"))).alias("train_users"),
-                total(F.when(is_held_out, F.col("users"))).alias("users"),
-            )
-        )
-        axes = {"learning_rate": self.learning_rate, "max_depth": self.max_depth, "fold": folds}
-        fits = candidate_grid(folded.sparkSession, "ensemble", **axes)
-        is_small = cells.count() <= self.max_cells_per_task * len(folds)
-        return (_fit_in_tasks if is_small else _fit_with_mllib)(cells, fits, self.num_trees)
-
-
-def _fit_with_mllib(cells: DataFrame, fits: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    spark = cells.sparkSession
-    folder = fresh_folder(spark, "boosted")
-
-    def fit_and_save(fit: Row) -> None:
-        train = cells.where((F.col("fold") == fit.fold) & (F.col("train_users") > 0))
-        learner = BoostingLearner(max(sizes), fit.max_depth, fit.learning_rate)
-        trees = learner.fit_cells(train.withColumn("users", F.col("train_users")))
-        trees.save(ensemble_path(folder, fit.ensemble))
-
-    concurrently(spark, fit_and_save, fits.collect())
-    held_out = cells.where(F.col("users") > 0).join(F.broadcast(fits), "fold")
-    return staged_scores(held_out, read_nodes(spark, folder), sizes, _KEPT_COLUMNS)
-
-
-def _fit_in_tasks(cells: DataFrame, fits: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    copies = cells.join(F.broadcast(fits), "fold")
-    schema = staged_schema(copies, _KEPT_COLUMNS)
-    return (
-        copies.repartitionById(fits.count(), "ensemble")
-        .groupBy("ensemble")
-        .applyInPandas(lambda fit_cells: _boost(fit_cells, sizes), schema)
-    )
-
-
-def _boost(cells: pd.DataFrame, sizes: Sequence[int]) -> pd.DataFrame:
-    """One fit, step for step as MLlib does it, with the held-out cells scored along the way."""
-    cells = cells.sort_values([*BIN_COLUMNS, "label"])
-    learning_rate, max_depth = cells["learning_rate"].iat[0], cells["max_depth"].iat[0]
-    weight = cells["train_users"].to_numpy(float)
-    bins = np.array([_renumbered(cells[name].to_numpy(int), weight) for name in BIN_COLUMNS])
-    sign = 2.0 * cells["label"].to_numpy() - 1
-
-    stages = []
-    margin = _tree_outputs(bins, weight, sign, max_depth)
-    for size in range(1, max(sizes) + 1):
-        if size > 1:
-            residual = 4 * sign / (1 + np.exp(2 * sign * margin))
-            margin += learning_rate * _tree_outputs(bins, weight, residual, max_depth)
-        if size in sizes:
-            stage = cells[list(_KEPT_COLUMNS)].assign(num_trees=size, score=probability(margin))
-            stages.append(stage[stage["users"] > 0])
-    return pd.concat(stages)
-
-
-def _renumbered(bins: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Number the bins that hold training users; any other bin goes with the nearest of them."""
-    known = np.unique(bins[weight > 0])
-    return np.searchsorted((known[:-1] + known[1:]) / 2, bins)
-
-
-def _tree_outputs(
-    bins: np.ndarray, weight: np.ndarray, target: np.ndarray, max_depth: int
-) -> np.ndarray:
-    """Each cell's output from a least-squares tree on ``target``; ``bins`` is feature by cell."""
-    features, cells = bins.shape
-    width = bins.max() + 1
-    columns = bins + width * np.arange(features)[:, None]
-    mass = weight * target
-    min_weight = smallest_leaf(int(weight.sum()))
-    amounts = [np.tile(amount, features) for amount in (weight, mass)]
-    node, nodes = np.zeros(cells, np.intp), 1
-    for _ in range(max_depth):
-        slots = (columns + node * features * width).ravel()
-        left_weight, left_mass = (
-            np.bincount(slots, amount, nodes * features * width).reshape(-1, width).cumsum(axis=1)
-            for amount in amounts
+        fits = list(itertools.product(self.learning_rate, self.max_depth))
+        learners = [replace(self.template, learning_rate=r, max_depth=d) for r, d in fits]
+        booster, stages = Booster(folded, fold_numbers(folded), learners), []
+        for size in range(1, max(self.num_trees) + 1):
+            booster.grow()
+            if size in self.num_trees:
+                stages.append(booster.margins.held_out_scores().withColumn("num_trees", F.lit(size)))
+        rates, depths = (F.lit(list(values))[F.col("fit")] for values in zip(*fits))
+        return (
+            reduce(DataFrame.unionByName, stages)
+            .select("*", F.posexplode("scores").alias("fit", "score"))
+            .withColumns({"learning_rate": rates, "max_depth": depths})
         )
-        node_weight, node_mass = left_weight[:, -1:], left_mass[:, -1:]
-        right_weight = node_weight - left_weight
-        gain = np.divide(
-            (left_mass * node_weight - node_mass * left_weight) ** 2,
-            left_weight * right_weight * node_weight,
-            where=np.minimum(left_weight, right_weight) > min_weight,
-            out=np.zeros(left_weight.shape),
-        ).reshape(nodes, -1)
-        feature, last_left = np.divmod(gain.argmax(axis=1), width)
-        last_left[gain.max(axis=1) <= _SMALLEST_GAIN] = width
-        child = 2 * node + (bins[feature[node], np.arange(cells)] > last_left[node])
-        numbering = np.cumsum(np.bincount(child) > 0)
-        node, nodes = numbering[child] - 1, numbering[-1]
-    return (np.bincount(node, mass) / np.maximum(np.bincount(node, weight), 1))[node]

@@ -12,10 +12,8 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursewatch.evaluation.roc import roc_auc
-from coursewatch.evaluation.scores import prediction
-from coursewatch.functions.measures import repeatable_mean
 from coursewatch.models.neighbours import nearest_neighbours
-from coursewatch.models.search import comparable, mark_best
+from coursewatch.models.search import ACCURACY, MEAN_COLUMNS, comparable, fold_means, mark_best
 from coursewatch.operators.features import FEATURES, TRAINING_SCHEMA
 from coursewatch.operators.joins import attach
 from coursewatch.operators.sampling import FOLDS, stratified_folds
@@ -53,7 +51,7 @@ class Knn:
 
 @dataclass(frozen=True)
 class KnnSearch:
-    """Numbers of neighbours compared by their mean accuracy over the folds.
+    """Numbers of neighbours compared by the mean of a ``metric`` over the folds.
 
     A k is left out if some fold has fewer than k users outside it.
     """
@@ -61,38 +59,50 @@ class KnnSearch:
     name: ClassVar[str] = "knn"
 
     k: Sequence[int] = range(1, 30)
+    metric: str = ACCURACY
 
     def learner(self, candidate: Row) -> KnnLearner:
         return KnnLearner(candidate.k)
 
     def cross_validate(self, folded: DataFrame) -> DataFrame:
-        return mark_best(self.mean_accuracies(folded), comparable("mean_accuracy"), "k")
-
-    def mean_accuracies(self, folded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """``mean_accuracy`` for each ``k``, in a separate search per ``by`` group."""
-        points = folded.groupBy(*by, "fold", *FEATURES).agg(
-            F.count("*").alias("users"), F.sum("label").alias("completed")
-        )
-        nearest_first = Window.partitionBy(*points.columns).orderBy("place")
-        failed = F.col("users") - F.col("completed")
-        right = F.when(prediction() == 1, F.col("completed")).otherwise(failed)
-        all_folds = F.max("folds").over(Window.partitionBy(*by))
+        means = self.mean_scores(votes_by_k(folded, folded, self.k, other_folds=True))
+        marked = mark_best(means, comparable("mean_score"), "k")
+        return marked.withColumnRenamed("mean_score", MEAN_COLUMNS[self.metric])
+
+    def mean_scores(
+        self, votes: DataFrame, by: Sequence[str] = (), metric: str | None = None
+    ) -> DataFrame:
+        """``mean_score`` for each ``k`` from votes among folds, in one search per ``by`` group."""
+        all_folds = F.max("scored_folds").over(Window.partitionBy(*by))
         return (
-            nearest_neighbours(points, folded, max(self.k), by, other_folds=True)
-            .withColumn("score", F.avg("neighbour_label").over(nearest_first))
-            .groupBy(*by, "fold", F.col("place").alias("k"))
-            .agg((F.sum(right) / F.sum("users")).alias("accuracy"))
-            .groupBy(*by, "k")
-            .agg(
-                repeatable_mean(F.col("accuracy")).alias("mean_accuracy"),
-                F.count("*").alias("folds"),
-            )
-            .withColumn("is_possible", F.col("folds") == all_folds)
+            fold_means(votes, [*by, "k"], metric or self.metric)
+            .withColumn("is_possible", F.col("scored_folds") == all_folds)
             .where(F.col("is_possible") & F.col("k").isin(*self.k))
-            .select(*by, "k", "mean_accuracy")
+            .select(*by, "k", "mean_score")
         )
 
 
+def votes_by_k(
+    users: DataFrame,
+    train: DataFrame,
+    ks: Sequence[int],
+    by: Sequence[str] = (),
+    other_folds: bool = False,
+) -> DataFrame:
+    """The ``score`` of the ``users`` of each ``label`` on each point, for every ``k`` up to the largest."""
+    keys = [*by, "fold"] if other_folds else list(by)
+    points = users.groupBy(*keys, *FEATURES).agg(
+        F.sum(1 - F.col("label")).alias("failed"), F.sum("label").alias("completed")
+    )
+    score = F.avg("neighbour_label").over(Window.partitionBy(*points.columns).orderBy("place"))
+    labelled = F.posexplode(F.array("failed", "completed")).alias("label", "users")
+    return (
+        nearest_neighbours(points, train, max(ks), by, other_folds)
+        .withColumn("score", score)
+        .select(*keys, F.col("place").alias("k"), "score", labelled)
+    )
+
+
 def nested_cv_score(
     users: DataFrame,
     search: KnnSearch = KnnSearch(),
@@ -110,8 +120,9 @@ def nested_cv_score(
     others = outer.withColumn("outer_fold", F.explode(other_folds))
     inner = materialize(stratified_folds(others, inner_folds, by=by))
 
-    merit = F.struct(comparable("mean_accuracy"), -F.col("k"))
-    best = search.mean_accuracies(inner, by).groupBy(*by).agg(F.max_by("k", merit).alias("best_k"))
+    merit = F.struct(comparable("mean_score"), -F.col("k"))
+    votes = votes_by_k(inner, inner, search.k, by, other_folds=True)
+    best = search.mean_scores(votes, by).groupBy(*by).agg(F.max_by("k", merit).alias("best_k"))
     best = F.broadcast(materialize(best))
 
     points = outer.groupBy(*by, *FEATURES, "label").agg(F.count("*").alias("users"))

@@ -25,6 +25,7 @@ from coursewatch.models.tiling import cut_into_tiles, home_tiles, tiles_in_reach
 from coursewatch.operators.features import FEATURES
 from coursewatch.operators.sampling import SEED
 from coursewatch.storage.scratch import materialize
+from coursewatch.storage.shipping import ship_package
 
 CANDIDATES_PER_TILE = 1_000
 QUERIES_PER_TASK = 5_000
@@ -62,6 +63,7 @@ def nearest_neighbours(
     Returns:
         The query's columns, ``neighbour_id``, ``neighbour_label``, ``distance`` and ``place``.
     """
+    ship_package(users.sparkSession)
     candidates = materialize(_tie_winners(users, k, by, other_folds))
     tile_size = candidates_per_tile or max(CANDIDATES_PER_TILE, 30 * k)
     tiling = _broadcast_tiling(candidates, by, tile_size)

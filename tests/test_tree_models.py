@@ -2,17 +2,18 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from coursewatch.jobs.modelling import score_labelled
-from coursewatch.models import trees
-from coursewatch.models.base import lay_out_for_fitting
-from coursewatch.models.boosting import BINS, BoostingLearner, boosting_rounds, fit_bins
+from coursewatch.models import base, boosting_passes
+from coursewatch.models.boosting import BoostingLearner, boosting_rounds
 from coursewatch.models.boosting_search import BoostingSearch
+from coursewatch.models.boxes import BoxGrid
 from coursewatch.models.forest import Forest, ForestLearner, ForestSearch
 from coursewatch.models.knn import KnnLearner
 from coursewatch.models.search import candidate_grid, comparable, mark_best
-from coursewatch.operators.features import TRAINING_SCHEMA
+from coursewatch.operators.features import FEATURES, TRAINING_SCHEMA
 from coursewatch.operators.sampling import Split, stratified_folds
 from coursewatch.storage.scratch import materialize
 from tests.samples import noisy_users, planted_users
@@ -53,7 +54,8 @@ def test_a_planted_signal_is_learnt_and_survives_saving(spark, planted, output,
 
 
 @pytest.mark.parametrize("learner", TREE_LEARNERS[::2], ids=str)
-def test_a_fit_does_not_depend_on_the_layout_of_its_input(noisy, learner):
+def test_a_fit_does_not_depend_on_the_layout_of_its_input(noisy, learner, monkeypatch):
+    monkeypatch.setattr(base, "ROWS_PER_FIT_TASK", 400)
     layouts = (noisy.train, noisy.train.repartition(5).sortWithinPartitions(F.desc("viewed")))
     one, other = (sorted(score_labelled(learner.fit(t), noisy.holdout).collect()) for t in layouts)
     assert one == other
@@ -69,9 +71,7 @@ def test_fits_with_nothing_to_tell_apart_still_score(planted, learner):
     assert scores(planted.train.orderBy("user_id").limit(1)).between(0, 1).all()
 
 
-def test_stopping_at_small_nodes_agrees_with_mllib_where_nothing_is_small(noisy, monkeypatch):
-    monkeypatch.setattr(trees, "ROWS_PER_SHARD", 70)
-
+def test_stopping_at_small_nodes_changes_no_score_where_nothing_is_small(noisy):
     def scored(min_split):
         learner = ForestLearner(num_trees=5, max_depth=2, min_split=min_split)
         return score_labelled(learner.fit(noisy.train), noisy.holdout)
@@ -82,29 +82,109 @@ def test_stopping_at_small_nodes_agrees_with_mllib_where_nothing_is_small(noisy,
 
 def test_a_depth_read_off_a_deeper_forest_equals_a_fit_at_that_depth(folded):
     search = ForestSearch(max_depth=(1, 3, 6), min_leaf=(1, 4), min_split=(2,), num_trees=(7,))
-    users = lay_out_for_fitting(folded, ["user_id"])
     for candidate in search.cross_validate(folded).where("candidate IN (0, 3, 4)").collect():
         learner, shares = search.learner(candidate), []
         for fold in (0, 1):
             in_fold = F.col("fold") == fold
-            grove = learner.fit_grove(users.where(~in_fold), 7, number=fold)
-            scored = score_labelled(Forest(learner, [grove]), users.where(in_fold))
+            others = base.fitting_sample(folded.where(~in_fold), learner.max_users, learner.seed)
+            forest = Forest(learner.fit_grove(others, 7, number=fold))
+            scored = score_labelled(forest, folded.where(in_fold))
             shares.append(np.mean([row.prediction == row.label for row in scored.collect()]))
         assert candidate.mean_accuracy == pytest.approx(np.mean(shares))
 
 
-def test_bins_are_bounded_and_give_a_crowded_value_its_own(noisy):
-    for edges in fit_bins(noisy.train).getSplitsArray():
-        assert edges == sorted(set(edges)) and len(edges) <= BINS + 2
-        assert edges[1] == 0 and 0 < edges[2] <= 1
-
-
-def test_both_ways_of_searching_boosted_trees_give_the_same_scores(folded):
-    grid = {"learning_rate": (0.1, 0.4), "max_depth": (1, 4), "num_trees": (1, 3, 6)}
-    in_tasks = BoostingSearch(**grid).cross_validate(folded)
-    with_mllib = BoostingSearch(**grid, max_cells_per_task=0).cross_validate(folded)
-    assert in_tasks.select("mean_auc").distinct().count() > 6
-    assert_rows(in_tasks, with_mllib)
+def points_of(users):
+    return users.select(*FEATURES).toPandas().to_numpy(float)
+
+
+def test_the_trees_that_are_read_back_score_as_mllib_does(noisy):
+    learner = ForestLearner(num_trees=4)
+    users = base.fitting_sample(noisy.train, learner.max_users, learner.seed)
+    regressor = RandomForestRegressor(numTrees=4, maxDepth=30, featureSubsetStrategy="2", seed=42)
+    theirs = regressor.fit(base.feature_matrix(users)).transform(base.feature_matrix(noisy.holdout))
+    ours = learner.fit(noisy.train).predict_probability(noisy.holdout)
+    assert_rows(ours.select("user_id", "score"), theirs.select("user_id", "prediction"))
+
+
+def test_leaf_and_split_sizes_count_different_users(noisy):
+    trees = ForestLearner(10, max_depth=11, min_leaf=4, min_split=9).fit(noisy.train).trees
+    points, leaves = points_of(noisy.train), []
+    pending = [(root, points) for root in np.flatnonzero(trees.depth == 0)]
+    while pending:
+        node, users = pending.pop()
+        if not trees.left[node]:
+            leaves.append(len(users))
+            continue
+        assert len(users) >= 9
+        goes_left = users[:, trees.feature[node]] <= trees.threshold[node]
+        pending.append((node + trees.left[node], users[goes_left]))
+        pending.append((node + trees.right[node], users[~goes_left]))
+    assert min(leaves) == 4 and len(leaves) > 300
+
+
+def test_a_forest_stops_growing_at_its_bound_and_still_scores_everybody(noisy):
+    forest = ForestLearner(num_trees=3, max_users=50).fit(noisy.train)
+    assert forest.trees.users.max() <= 50 and len(forest.trees.depth) < 3 * 2 * 50
+    assert score_labelled(forest, noisy.holdout).dropna().count() == noisy.holdout.count()
+
+
+def test_trees_grown_from_box_sums_equal_trees_grown_from_the_users():
+    random = np.random.default_rng(3)
+    points = random.integers(10, size=(400, 3)).astype(float)
+    gradient, curvature = random.normal(points[:, 0] - points[:, 1]), random.random(400)
+    grid = BoxGrid(np.array([[2.0, 5, 7], [1, 4, 4], [0, 3, 9]]))
+
+    def merit(rows):
+        return gradient[rows].sum() ** 2 / (curvature[rows].sum() + 1)
+
+    def plain_tree(rows, depth):
+        sides = (points[:, f] <= cut for f, cuts in enumerate(grid.cuts) for cut in cuts)
+        splits = [(rows & side, rows & ~side) for side in sides]
+        splits = [split for split in splits if depth and min(map(sum, split)) >= 15]
+        best = max(splits, key=lambda split: sum(map(merit, split)), default=[rows])
+        if sum(map(merit, best)) <= merit(rows):
+            return rows * -0.1 * gradient[rows].sum() / (curvature[rows].sum() + 1)
+        return sum(plain_tree(side, depth - 1) for side in best)
+
+    boxes, box_of = np.unique(grid.boxes(points), return_inverse=True)
+    sums = np.array([np.bincount(box_of, own) for own in (None, gradient, curvature)])
+    depths = np.array([1, 5])
+    trees, outputs = grid.grow(boxes, np.dstack([sums, sums]), depths, np.full(2, 0.1), 15, 1.0)
+    expected = np.column_stack([plain_tree(np.ones(400, bool), depth) for depth in depths])
+    assert outputs[box_of] == pytest.approx(expected)
+    assert trees.outputs(points) == pytest.approx(expected)
+
+
+def test_a_boosted_candidate_scores_exactly_as_a_fit_of_its_own_on_other_tasks(folded, monkeypatch):
+    search = BoostingSearch(learning_rate=(0.4, 0.1), max_depth=(1, 9), num_trees=(3, 14))
+    candidates = search.cross_validate(folded).collect()
+    assert len({candidate.mean_auc for candidate in candidates}) > 6
+
+    monkeypatch.setattr(boosting_passes, "MARGINS_PER_TASK", 100)
+    deepest, areas = max(candidates), []
+    for in_fold in (F.col("fold") == 0, F.col("fold") == 1):
+        model = search.learner(deepest).fit(folded.where(~in_fold))
+        scored = score_labelled(model, folded.where(in_fold)).toPandas()
+        areas.append(pairwise_auc(scored.label, scored.score))
+    assert deepest.mean_auc == pytest.approx(np.mean(areas), abs=1e-14)
+
+
+def test_bins_and_leaves_of_boosted_trees_follow_their_settings(noisy):
+    trees = BoostingLearner(num_trees=8, max_depth=9, min_leaf=70, max_bins=3).fit(noisy.train).trees
+    cuts = set(zip(trees.feature[trees.left > 0], trees.threshold[trees.left > 0]))
+    assert trees.users.min() >= 70 and 0 < len(cuts) <= 2 * len(FEATURES)
+
+
+@pytest.mark.parametrize(
+    ("search", "column"),
+    [
+        (ForestSearch((2,), (1,), (2,), (3,), metric="roc_auc"), "mean_auc"),
+        (BoostingSearch((0.5,), (2,), (3,), metric="accuracy"), "mean_accuracy"),
+    ],
+    ids=["forest", "boosted"],
+)
+def test_a_search_can_go_by_the_other_metric(folded, search, column):
+    assert 0.6 < search.cross_validate(folded).first()[column] < 1
 
 
 def test_each_stage_of_boosting_equals_a_model_of_that_size(noisy):
