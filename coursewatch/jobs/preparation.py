@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coursewatch.jobs.landing import land_once
 from coursewatch.operators.attendance import daily_active_users, time_span
+from coursewatch.operators.clock import warn_if_outrun
 from coursewatch.operators.features import training_set
 from coursewatch.operators.gaps import gap_histogram, gap_quantiles, visit_gaps
 from coursewatch.operators.quality import (
@@ -31,6 +32,7 @@ def checked_user_summary(
     """The user summary, with a logged warning if it holds other users than the event log."""
     summary = materialize(user_summary(events, submissions, rules))
     _warn_if_incomplete(user_coverage(summary))
+    warn_if_outrun(_latest_event(summary), rules)
     return summary
 
 
@@ -92,6 +94,7 @@ def training_set_from_files(
         }
     )
     _warn_if_incomplete(checks["user_coverage"])
+    warn_if_outrun(_latest_event(summary), rules)
     return tables["training_set"]
 
 
@@ -104,3 +107,7 @@ def _warn_if_incomplete(coverage: DataFrame) -> None:
             found.event_users,
             found.submission_only_users,
         )
+
+
+def _latest_event(summary: DataFrame) -> int | None:
+    return summary.agg(F.max("last_timestamp")).first()[0]

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursewatch.jobs.landing import LandingZone
-from coursewatch.operators.features import TRAINING_SCHEMA, training_set
+from coursewatch.jobs.user_state import UserState
+from coursewatch.operators.features import TRAINING_SCHEMA
 from coursewatch.operators.joins import compare_versions
 from coursewatch.operators.summary import (
     SUMMARY_SCHEMA,
@@ -18,11 +19,12 @@ from coursewatch.operators.summary import (
     summary_changes,
     user_tallies,
 )
+from coursewatch.operators.users import flag_outcomes, label_users
 from coursewatch.rules import DEFAULT_RULES, CourseRules
 from coursewatch.sources.logs import combine_logs
 from coursewatch.storage.folders import Folder
 from coursewatch.storage.scratch import materialize
-from coursewatch.storage.tables import UpsertTable
+from coursewatch.storage.tables import USER_BUCKETS, UpsertTable
 
 
 def upsert_user_summary(
@@ -52,41 +54,46 @@ def upsert_user_summary(
     return compare_versions(summary.read(0), summary.compact())
 
 
+def training_table(output: Folder, buckets: int = USER_BUCKETS) -> UpsertTable:
+    """The table that :func:`refresh_training_set` keeps in its output folder."""
+    return UpsertTable(output / "training_set", TRAINING_SCHEMA, ["user_id"], buckets=buckets)
+
+
 def refresh_training_set(
     events: DataFrame,
     submissions: DataFrame,
     landing: LandingZone,
     output: Folder,
     rules: CourseRules = DEFAULT_RULES,
+    buckets: int = USER_BUCKETS,
 ) -> DataFrame:
     """Insert, update and delete the users whom the new landed batches touch.
 
-    A late row can move a user's whole window, so those users are worked out afresh from all
-    their rows. Returns the users who differ from version 0, with their ``merge_result``.
+    The stored logs are read only to build version 0. From then on, the users with new rows and
+    those who have become gone are worked out afresh from a :class:`UserState`, since a late row can
+    move a whole window. Returns the users who differ from version 0, with their ``merge_result``.
     """
-    table = UpsertTable(output / "training_set", TRAINING_SCHEMA, ["user_id"])
-    if table.version() < 0:
-        table.merge(0, training_set(events, submissions, rules))
-
+    state = UserState(output, buckets)
+    table = training_table(output, buckets)
     result = F.col("merge_result")
-    if batches := _batches_after(landing, table.version()):
-        touched = materialize(combine_logs(*landing.logs(batches)).select("user_id").distinct())
-        landed_events, landed_submissions = landing.logs()
-        fresh = training_set(
-            events.unionByName(landed_events),
-            submissions.unionByName(landed_submissions),
-            rules,
-            without=table.read().join(touched, "user_id", "left_anti"),
-        )
-        stale = table.read().join(touched, "user_id", "left_semi")
-        changes = materialize(compare_versions(stale, fresh))
+
+    def merge(batch: int, rows: DataFrame) -> None:
+        changed = state.advance(rows, batch, rules)
+        labelled = state.with_features(label_users(flag_outcomes(changed, rules)), batch, rules)
+        stale = table.concerned(batch - 1, changed, is_due=F.lit(False))
+        changes = materialize(compare_versions(stale, labelled.select(stale.columns)))
         table.merge(
-            batches[-1],
+            batch,
             upserts=changes.where(result.isin("inserted", "updated")),
             deletes=changes.where(result == "deleted"),
         )
 
-    current = table.compact()
+    if table.version() < 0:
+        merge(0, combine_logs(events, submissions))
+    for batch in _batches_after(landing, table.version()):
+        merge(batch, combine_logs(*landing.logs([batch])))
+
+    current = table.read()
     differences = compare_versions(table.read(0), current).where(result != "unchanged")
     return differences.select("user_id", result, *current.drop("user_id").columns)
 

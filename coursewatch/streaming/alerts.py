@@ -7,11 +7,12 @@ from coursewatch.operators.gaps import period_bounds
 from coursewatch.rules import CourseRules
 from coursewatch.sources.logs import usable
 from coursewatch.storage.folders import Folder
-from coursewatch.storage.tables import UpsertTable
+from coursewatch.storage.scratch import materialize
+from coursewatch.storage.tables import USER_BUCKETS, UpsertTable
 from coursewatch.streaming.job import StreamJob
 
 _ALERT_SCHEMA = "user_id bigint, last_timestamp bigint, gone_after bigint, returned_at bigint"
-_TIMELINE_SCHEMA = "user_id bigint, times array<bigint>, judged_at bigint"
+_TIMELINE_SCHEMA = "user_id bigint, times array<bigint>, judged_at bigint, due_at bigint"
 
 
 class AbsenceAlertStream(StreamJob):
@@ -20,29 +21,28 @@ class AbsenceAlertStream(StreamJob):
     An alert is open until ``returned_at`` is set. A late row can close an alert, move it or
     disprove it. To allow for that, each user has a *timeline*: their first and last event time
     in every period as long as the limit. That is two numbers a month, however busy they are.
+    Timelines are divided into ``buckets`` by user, whose number must stay the same across restarts.
+    A micro-batch reads only the buckets of its own users and of those whose ``due_at`` has passed.
     """
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, buckets: int = USER_BUCKETS) -> None:
         super().__init__(folder)
         self.alerts = UpsertTable(folder / "alerts", _ALERT_SCHEMA, ["user_id", "last_timestamp"])
-        self._timelines = UpsertTable(folder / "timelines", _TIMELINE_SCHEMA, ["user_id"])
+        self._timelines = UpsertTable(
+            folder / "timelines", _TIMELINE_SCHEMA, ["user_id"], buckets=buckets
+        )
 
     def prepare(self, events: DataFrame) -> DataFrame:
         return usable(events).select("user_id", "timestamp")
 
     def update(self, rows: DataFrame, batch: int, rules: CourseRules) -> None:
-        known = self._timelines.read(batch - 1)
-        deadline = F.array_max("times") + rules.idle_seconds
-        lapsed = known.where((F.col("judged_at") <= deadline) & (deadline < rules.now))
-        times = (
-            known.join(rows.select("user_id").distinct(), "user_id", "left_semi")
-            .unionByName(lapsed)
-            .select("user_id", F.explode("times").alias("timestamp"))
-            .unionByName(rows)
-        )
+        news = materialize(_timelines(rows, rules))
+        is_due = F.col("due_at") < rules.now
+        known = materialize(self._timelines.concerned(batch - 1, news, is_due))
+        times = known.unionByName(news).select("user_id", F.explode("times").alias("timestamp"))
         timelines = self._timelines.merge(batch, _timelines(times, rules))
 
-        before = _alerts(known.join(timelines, "user_id", "left_semi"), rules)
+        before = _alerts(known, rules)
         after = _alerts(timelines, rules)
         withdrawn = before.join(after, self.alerts.keys, "left_anti")
         self.alerts.merge(batch, upserts=after.subtract(before), deletes=withdrawn)
@@ -50,10 +50,12 @@ class AbsenceAlertStream(StreamJob):
 
 def _timelines(times: DataFrame, rules: CourseRules) -> DataFrame:
     bounds = F.flatten(F.collect_list(F.array_distinct(F.array("first", "last"))))
+    deadline = F.array_max("times") + rules.idle_seconds
     return (
         period_bounds(times, rules.idle_seconds)
         .groupBy("user_id")
         .agg(F.sort_array(bounds).alias("times"), F.lit(rules.now).alias("judged_at"))
+        .withColumn("due_at", F.when(deadline >= rules.now, deadline))
     )
 
 

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +43,8 @@ def replay_in_time_order(
     """Feed whole logs to a stream period by period, for a job whose history is its result.
 
     The periods hold about equally many rows of the first log. They end at exact quantiles, so a
-    resumed replay divides the rows just as the stopped one did.
+    resumed replay divides the rows just as the stopped one did. One pass over each log writes all
+    its periods.
     """
     day = F.floor(F.col("timestamp") / DAY).alias("day")
     percents = [100 * period // periods for period in range(1, periods + 1)]
@@ -52,15 +52,15 @@ def replay_in_time_order(
     ends_passed = (F.when(day > F.lit(end.quantile), 1).otherwise(0) for end in ends)
     period_of_row = sum(ends_passed, F.lit(0))
 
-    def write_period(period: int, draft: str) -> None:
-        for number, log in enumerate(logs):
-            log.where(period_of_row == period).write.parquet(f"{draft}/log-{number}")
+    def by_period(number: int, log: DataFrame) -> str:
+        writer = log.withColumn("period", period_of_row).write.partitionBy("period")
+        return (job.folder / "inbox").publish(f"log-{number}", writer.parquet)
 
-    inbox = job.folder / "inbox"
-    for period in range(periods):
-        inbox.publish(f"period-{period}", partial(write_period, period))
+    paths = [by_period(number, log) for number, log in enumerate(logs)]
+    for latest in range(periods):
+        so_far = ",".join(map(str, range(latest + 1)))
         streams = (
-            inbox.spark.readStream.schema(log.schema).parquet(f"{inbox.path}/period-*/log-{number}")
-            for number, log in enumerate(logs)
+            job.folder.spark.readStream.schema(log.schema).parquet(f"{path}/period={{{so_far}}}")
+            for path, log in zip(paths, logs)
         )
         job.catch_up(*streams, rules=rules)

@@ -1,99 +1,55 @@
 """Features and risk scores, published as each user's early window closes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursewatch.jobs.user_state import UserState
 from coursewatch.models.base import Classifier, predict_risk
-from coursewatch.operators.early import is_early, window_end
-from coursewatch.operators.features import FEATURE_SCHEMA, count_features, feature_rows
-from coursewatch.operators.joins import attach
+from coursewatch.operators.early import window_end
+from coursewatch.operators.features import FEATURE_SCHEMA
 from coursewatch.rules import CourseRules
-from coursewatch.sources.logs import COMBINED_SCHEMA, combine_logs, event_time
+from coursewatch.sources.logs import combine_logs
 from coursewatch.storage.folders import Folder
-from coursewatch.storage.tables import AppendTable, UpsertTable
+from coursewatch.storage.tables import USER_BUCKETS, UpsertTable
 from coursewatch.streaming.job import StreamJob
 
-_START_SCHEMA = "user_id bigint, min_timestamp bigint, is_published boolean, batches array<int>"
+RISK_SCHEMA = "user_id bigint, window_end bigint, risk double"
 
 
 class EarlyFeatureStream(StreamJob):
     """Keeps the features of each user whose window has closed in :attr:`features`.
 
-    A late event can only move a window back, so a row beyond the window's end will never count
-    and is dropped on arrival. The other rows are kept, and a user is counted again from them
-    whenever a row falls into their window. Submissions that come before any event wait there too.
-    Each user's state lists the batches that hold their rows, so older history is not read again.
+    A user is counted again, from the rows in :attr:`state`, whenever a late row falls into their
+    window. The state's number of ``buckets`` must stay the same across restarts.
     """
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, buckets: int = USER_BUCKETS) -> None:
         super().__init__(folder)
         schema = f"user_id bigint, window_end bigint, {FEATURE_SCHEMA}"
         self.features = UpsertTable(folder / "features", schema, ["user_id"])
-        self._starts = UpsertTable(folder / "starts", _START_SCHEMA, ["user_id"])
-        self._kept_rows = AppendTable(folder / "early_rows", COMBINED_SCHEMA)
+        self.state = UserState(folder, buckets)
 
     def prepare(self, events: DataFrame, submissions: DataFrame) -> DataFrame:
         return combine_logs(events, submissions)
 
     def update(self, rows: DataFrame, batch: int, rules: CourseRules) -> None:
-        self.publish(rows, batch, rules)
+        self.publish(self.state.advance(rows, batch, rules), batch, rules)
 
-    def publish(self, rows: DataFrame, batch: int, rules: CourseRules) -> DataFrame:
-        """Apply a micro-batch, and return the feature rows that it adds or corrects."""
-        starts = self._starts.merge(batch, self._affected_users(rows, batch, rules))
-        new_rows = attach(feature_rows(rows), _windows(starts), ["user_id"])
-        self._kept_rows.append(batch, new_rows.where(_may_be_early(rules)))
-
-        ready = starts.where("is_published")
-        needed = ready.select(F.explode("batches").alias("batch")).distinct().collect()
-        kept_rows = self._kept_rows.read_batches([row.batch for row in needed])
-        early = attach(kept_rows, _windows(ready), ["user_id"]).where(is_early(rules))
-        features = count_features(ready, early).withColumn("window_end", window_end(rules))
-        return self.features.merge(batch, features)
-
-    def _affected_users(self, rows: DataFrame, batch: int, rules: CourseRules) -> DataFrame:
-        """The new state of the users with a new early row, and of those who have become due."""
-        arrivals = rows.groupBy("user_id").agg(
-            F.min(event_time()).alias("min_timestamp"),
-            F.min("timestamp").alias("timestamp"),
-            F.array(F.lit(batch)).alias("batches"),
-        )
-        known = self._starts.read(batch - 1)
-        has_closed = F.coalesce(window_end(rules) <= rules.now, F.lit(False))
-        due = known.where(has_closed & ~F.col("is_published")).withColumn("is_due", F.lit(True))
-        return (
-            known.join(arrivals, "user_id", "left_semi")
-            .unionByName(due, allowMissingColumns=True)
-            .unionByName(arrivals, allowMissingColumns=True)
-            .groupBy("user_id")
-            .agg(
-                F.min("min_timestamp").alias("min_timestamp"),
-                F.min("timestamp").alias("timestamp"),
-                F.array_distinct(F.flatten(F.collect_list("batches"))).alias("batches"),
-                F.bool_or("is_due").alias("is_due"),
-            )
-            .where(F.col("is_due") | _may_be_early(rules))
-            .withColumn("is_published", has_closed)
-        )
+    def publish(self, changed: DataFrame, batch: int, rules: CourseRules) -> DataFrame:
+        """Write and return the feature rows that a micro-batch's changed users add or correct."""
+        users = changed.withColumn("window_end", window_end(rules))
+        ready = users.where(F.col("window_changed") & (F.col("window_end") <= rules.now))
+        return self.features.merge(batch, self.state.with_features(ready, batch, rules))
 
 
 class RiskScoreStream(EarlyFeatureStream):
     """Also keeps each published user's risk under a fixed model in :attr:`risks`."""
 
-    def __init__(self, folder: Folder, model: Classifier) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Folder, model: Classifier, buckets: int = USER_BUCKETS) -> None:
+        super().__init__(folder, buckets)
         self.model = model
-        schema = "user_id bigint, window_end bigint, risk double"
-        self.risks = UpsertTable(folder / "risks", schema, ["user_id"])
+        self.risks = UpsertTable(folder / "risks", RISK_SCHEMA, ["user_id"])
 
     def update(self, rows: DataFrame, batch: int, rules: CourseRules) -> None:
-        self.risks.merge(batch, predict_risk(self.model, self.publish(rows, batch, rules)))
-
-
-def _windows(starts: DataFrame) -> DataFrame:
-    return starts.select("user_id", "min_timestamp")
-
-
-def _may_be_early(rules: CourseRules) -> Column:
-    """Until a user has an event, any of their rows may turn out to be early."""
-    return F.coalesce(is_early(rules), F.lit(True))
+        published = self.publish(self.state.advance(rows, batch, rules), batch, rules)
+        self.risks.merge(batch, predict_risk(self.model, published))

@@ -6,22 +6,20 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from coursewatch.evaluation.roc import roc_auc
-from coursewatch.functions.measures import count_kind
 from coursewatch.jobs.modelling import load_model, load_or_fit
-from coursewatch.models.base import Classifier, Learner
-from coursewatch.models.forest import ForestLearner
+from coursewatch.models.base import Classifier, Learner, predict_risk
+from coursewatch.models.boosting import BoostingLearner
 from coursewatch.operators.sampling import Split, in_standing_holdout
 from coursewatch.operators.users import flag_outcomes, label_users
 from coursewatch.rules import CourseRules
+from coursewatch.sources.logs import event_time
 from coursewatch.storage.folders import Folder
 from coursewatch.storage.scratch import materialize
-from coursewatch.storage.tables import AppendTable, UpsertTable
-from coursewatch.streaming.features import EarlyFeatureStream
+from coursewatch.storage.tables import USER_BUCKETS, AppendTable, UpsertTable
+from coursewatch.streaming.features import RISK_SCHEMA, EarlyFeatureStream
 
-# A shallow forest needs only a few passes over the users, so a refit fits into a micro-batch.
-QUICK_LEARNER = ForestLearner(num_trees=50, max_depth=6, min_leaf=10)
-
-_PROGRESS_SCHEMA = "user_id bigint, last_timestamp bigint, passed bigint"
+# After each micro-batch: the latest event so far, and a number that the training users cannot exceed.
+_PROGRESS_SCHEMA = "latest_event bigint, most_train_users bigint"
 _VERSION_SCHEMA = (
     "version int, as_of bigint, train_users bigint, holdout_users bigint, holdout_auc double, "
     "incumbent_auc double, is_promoted boolean, serving_version int"
@@ -34,6 +32,8 @@ class ModelRefreshStream(EarlyFeatureStream):
     Outcomes are judged at the latest event that the stream has seen, so users do not appear to
     have left while it is catching up. Challenger and incumbent are compared by AUC on the same
     standing holdout, which no version has learnt from. :attr:`versions` records each decision.
+    :attr:`risks` has every published user's risk under the serving version: a promotion scores
+    them all again, and any other micro-batch only those whose features it changes.
 
     Args:
         folder: The stream's own folder.
@@ -45,16 +45,18 @@ class ModelRefreshStream(EarlyFeatureStream):
     def __init__(
         self,
         folder: Folder,
-        learner: Learner = QUICK_LEARNER,
+        learner: Learner = BoostingLearner(),
         min_growth: float = 0.1,
         min_gain: float = 0.0,
+        buckets: int = USER_BUCKETS,
     ) -> None:
-        super().__init__(folder)
+        super().__init__(folder, buckets)
         self.learner = learner
         self.min_growth = min_growth
         self.min_gain = min_gain
         self.versions = AppendTable(folder / "versions", _VERSION_SCHEMA)
-        self._progress = UpsertTable(folder / "progress", _PROGRESS_SCHEMA, ["user_id"])
+        self.risks = UpsertTable(folder / "risks", f"{RISK_SCHEMA}, version int", ["user_id"])
+        self._progress = AppendTable(folder / "progress", _PROGRESS_SCHEMA)
 
     def serving_model(self) -> Classifier | None:
         """The model in use; None until both outcomes have been seen on both sides."""
@@ -64,44 +66,42 @@ class ModelRefreshStream(EarlyFeatureStream):
         return load_model(self.learner, self._model_folder(latest.serving_version))
 
     def update(self, rows: DataFrame, batch: int, rules: CourseRules) -> None:
-        if batch in self.versions.batches():
-            return
-        progress = self._advance(rows, batch)
-        latest_event = progress.agg(F.max("last_timestamp")).first()[0]
-        if latest_event is not None:
-            rules = replace(rules, now=min(rules.now, latest_event))
-        self.publish(rows, batch, rules)
-
-        labels = label_users(flag_outcomes(progress, rules)).select("user_id", "label")
-        users = self.features.read(batch).join(labels, "user_id")
+        earlier = self._progress.read_batches(self._progress.batches(batch - 1)[-1:]).first()
+        seen, most_train_users = earlier or (None, 0)
+        seen = rows.agg(F.greatest(F.max(event_time()), F.lit(seen))).first()[0]
+        if seen is not None:
+            rules = replace(rules, now=min(rules.now, seen))
+        changed = self.state.advance(rows, batch, rules)
+        published = self.publish(changed, batch, rules)
+
+        # All users are read only once enough of them have changed for a refit to be possible.
+        most_train_users += _labels(changed, rules).where(~in_standing_holdout()).count()
+        if batch not in self.versions.batches() and self._has_grown(most_train_users):
+            most_train_users = self._challenge(batch, rules)
+        self._score(published, batch)
+        self._record(self._progress, batch, latest_event=seen, most_train_users=most_train_users)
+
+    def _score(self, published: DataFrame, batch: int) -> None:
+        if latest := self._latest_decision():
+            is_new = latest.is_promoted and batch in self.versions.batches()
+            users = self.features.read(batch) if is_new else published
+            risks = predict_risk(self.serving_model(), users)
+            self.risks.merge(batch, risks.withColumn("version", F.lit(latest.serving_version)))
+
+    def _has_grown(self, train_users: int) -> bool:
+        latest = self._latest_decision()
+        return train_users > (latest.train_users * (1 + self.min_growth) if latest else 0)
+
+    def _challenge(self, batch: int, rules: CourseRules) -> int:
+        """Fit and judge a new version if it is time for one. Returns the training users' number."""
+        users = self.features.read(batch).join(_labels(self.state.totals.read(batch), rules), "user_id")
         sides = materialize(users.withColumn("is_test", in_standing_holdout()))
-        self._challenge(sides, batch, rules)
-
-    def _advance(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Add the micro-batch to what each user's outcome depends on, and return all users."""
-        news = (
-            rows.where("is_event")
-            .groupBy("user_id")
-            .agg(F.max("timestamp").alias("last_timestamp"), count_kind("action", "passed"))
-        )
-        changed = (
-            self._progress.read(batch - 1)
-            .join(news, "user_id", "left_semi")
-            .unionByName(news)
-            .groupBy("user_id")
-            .agg(F.max("last_timestamp").alias("last_timestamp"), F.sum("passed").alias("passed"))
-        )
-        self._progress.merge(batch, changed)
-        return self._progress.read(batch)
-
-    def _challenge(self, sides: DataFrame, batch: int, rules: CourseRules) -> None:
         groups = sides.groupBy("is_test", "label").agg(F.count("*").alias("users")).collect()
         train_users = sum(group.users for group in groups if not group.is_test)
-        latest = self._latest_decision()
-        has_grown = latest is None or train_users > latest.train_users * (1 + self.min_growth)
-        if len(groups) < 4 or not has_grown:
-            return
+        if len(groups) < 4 or not self._has_grown(train_users):
+            return train_users
 
+        latest = self._latest_decision()
         split = Split.from_sides(sides)
         version = latest.version + 1 if latest else 1
         challenger = load_or_fit(self.learner, lambda: split.train, self._model_folder(version))
@@ -118,8 +118,12 @@ class ModelRefreshStream(EarlyFeatureStream):
             "is_promoted": is_promoted,
             "serving_version": version if is_promoted else latest.serving_version,
         }
-        columns = {name: F.lit(value) for name, value in decision.items()}
-        self.versions.append(batch, self.folder.spark.range(1).withColumns(columns))
+        self._record(self.versions, batch, **decision)
+        return train_users
+
+    def _record(self, table: AppendTable, batch: int, **values: float | None) -> None:
+        columns = {name: F.lit(value) for name, value in values.items()}
+        table.append(batch, self.folder.spark.range(1, numPartitions=1).withColumns(columns))
 
     def _latest_decision(self) -> Row | None:
         return self.versions.read_batches(self.versions.batches()[-1:]).first()
@@ -128,5 +132,9 @@ class ModelRefreshStream(EarlyFeatureStream):
         return self.folder / "models" / f"version-{version}"
 
 
+def _labels(totals: DataFrame, rules: CourseRules) -> DataFrame:
+    return label_users(flag_outcomes(totals, rules)).select("user_id", "label")
+
+
 def _holdout_auc(model: Classifier, split: Split) -> float:
     return roc_auc(model.predict_probability(split.holdout), by=()).first().roc_auc

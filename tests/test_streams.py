@@ -1,17 +1,21 @@
 """Streams under late rows, a moving clock and crashes."""
 
 import os
+import re
 from dataclasses import replace
 from datetime import date
 from itertools import count
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from coursewatch.models.forest import ForestLearner
 from coursewatch.rules import DAY, DEFAULT_RULES
 from coursewatch.sources import dataset
-from coursewatch.sources.deliveries import watch_folder
+from coursewatch.sources.deliveries import FILE_SCHEMA, watch_folder
 from coursewatch.sources.logs import LOGS
+from coursewatch.storage.tables import RowLog, UpsertTable, user_bucket
 from coursewatch.streaming.alerts import AbsenceAlertStream
 from coursewatch.streaming.attendance import AttendanceStream
 from coursewatch.streaming.backfill import replay_in_time_order, stream_table
@@ -19,6 +23,7 @@ from coursewatch.streaming.features import EarlyFeatureStream
 from coursewatch.streaming.files import FileLoadStream
 from coursewatch.streaming.refit import ModelRefreshStream
 from coursewatch.streaming.summary import SummaryStream
+from tests.samples import arrival
 from tests.support import assert_rows, stopping_before, write_rows
 
 
@@ -162,3 +167,47 @@ def test_a_refit_is_served_only_if_it_wins(spark, course_dir, output, policy, se
     served = job.serving_model().predict_probability(job.features.read())
     saved = job.learner.load(spark, f"{output.path}/models/version-{serving[-1]}/model")
     assert_rows(served, saved.predict_probability(job.features.read()))
+    risks = served.select("user_id", "window_end", 1 - F.col("score"), F.lit(serving[-1]))
+    assert_rows(job.risks.read(), risks)
+
+    settled = job.features.read(0).intersect(job.features.read()).select("user_id")
+    before, after = (job.risks.read(n).join(settled, "user_id").drop("version") for n in (0, 1))
+    assert before.exceptAll(after).isEmpty() == (serving[-1] == 1)
+
+
+@pytest.mark.parametrize(
+    ("stream", "logs", "table_name"),
+    [(AbsenceAlertStream, 1, "alerts"), (EarlyFeatureStream, 2, "features")],
+)
+def test_a_micro_batch_reads_only_the_buckets_of_its_users_and_of_those_due(
+    spark, deliver, output, stream, logs, table_name
+):
+    job, buckets_read = stream(output, buckets=64), set()
+    long_gone = [view(user, 0) for user in range(3, 30)]
+    deliver(job, *([*long_gone, view(2, 100)], [])[:logs], today=100)
+
+    def recording(read):
+        def read_and_record(*arguments):
+            rows = read(*arguments)
+            buckets_read.update(re.findall(r"bucket=(\d+)", " ".join(rows.inputFiles())))
+            return rows
+
+        return read_and_record
+
+    with (
+        patch.object(UpsertTable, "read", recording(UpsertTable.read)),
+        patch.object(RowLog, "read", recording(RowLog.read)),
+    ):
+        deliver(job, *([view(3, 1)], [])[:logs], today=200)
+    concerned = spark.range(2, 4).toDF("user_id").select(user_bucket(64))
+    assert buckets_read == {str(row.bucket) for row in concerned.collect()}
+    result = getattr(job, table_name)
+    assert_rows(result.read().exceptAll(result.read(0)).select("user_id"), [(2,), (3,)])
+
+
+def test_a_file_that_a_table_holds_twice_is_loaded_once(spark, tmp_path, output):
+    files = [(name, arrival(0), f"user_id,timestamp\n{name},1") for name in "121"]
+    write_rows(tmp_path / "inbox" / "odd [name] %.parquet", FILE_SCHEMA, files)
+    job = FileLoadStream(output)
+    job.catch_up(*(spark.readStream.schema(FILE_SCHEMA).parquet(f"{tmp_path}/inbox") for _ in LOGS))
+    assert_rows(job.landing.logs()[0].select("user_id"), [(1,), (2,)])
