@@ -3,18 +3,23 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.sql import DataFrame
+
 from coursewatch.jobs.landing import LandingZone
 from coursewatch.jobs.modelling import course_outcome_study
 from coursewatch.jobs.preparation import training_set_from_files
 from coursewatch.jobs.scoring import score_delivered_users
 from coursewatch.models.boosting import BoostingLearner
+from coursewatch.operators.clock import at_latest_event
+from coursewatch.operators.sampling import Validation
 from coursewatch.plans.catalogue import named_queries
 from coursewatch.rules import CourseRules
 from coursewatch.session import start_session
-from coursewatch.sources.deliveries import FileFolder, watch_folder
+from coursewatch.sources import dataset
+from coursewatch.sources.deliveries import FileFolder, read_csv_log, watch_folder
 from coursewatch.sources.logs import EVENTS, SUBMISSIONS
 from coursewatch.storage.folders import Folder
 from coursewatch.streaming.files import FileLoadStream
@@ -36,7 +41,8 @@ def _list(options: argparse.Namespace) -> None:
 def _query(options: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
     query = named_queries()[options.name]
-    offered = {"rules": _rules(options), "output_dir": options.output}
+    rules = _rules(options, lambda: dataset.events(start_session(), options.data))
+    offered = {"rules": rules, "output_dir": options.output, "validation": _validation(options)}
     taken = {k: v for k, v in offered.items() if k in inspect.signature(query).parameters}
     result = query(start_session(), options.data, **taken)
     if options.result:
@@ -60,22 +66,32 @@ def _watch(options: argparse.Namespace) -> None:
 
 def _prepare(options: argparse.Namespace) -> None:
     """Build the training table, the user summary and their checks from CSV files."""
-    training_set_from_files(*_folders(options), _output(options), _rules(options)).show()
+    training_set_from_files(*_folders(options), _output(options), _file_rules(options)).show()
 
 
 def _study(options: argparse.Namespace) -> None:
     """Tune and compare the three classifiers on CSV files."""
-    course_outcome_study(*_folders(options), _output(options), _rules(options)).show(truncate=False)
+    inputs = *_folders(options), _output(options), _file_rules(options)
+    course_outcome_study(*inputs, validation=_validation(options)).show(truncate=False)
 
 
 def _score(options: argparse.Namespace) -> None:
     """Score the users in CSV files with saved boosted trees."""
     model = BoostingLearner().load(start_session(), options.model)
-    score_delivered_users(model, *_folders(options), _output(options), _rules(options)).show()
+    score_delivered_users(model, *_folders(options), _output(options), _file_rules(options)).show()
+
+
+def _rules(options: argparse.Namespace, events: Callable[[], DataFrame]) -> CourseRules:
+    rules = CourseRules(**{rule.name: getattr(options, rule.name) for rule in fields(CourseRules)})
+    return at_latest_event(events(), rules) if options.now_from_log else rules
 
 
-def _rules(options: argparse.Namespace) -> CourseRules:
-    return CourseRules(**{rule.name: getattr(options, rule.name) for rule in fields(CourseRules)})
+def _file_rules(options: argparse.Namespace) -> CourseRules:
+    return _rules(options, lambda: read_csv_log(_folders(options)[0]))
+
+
+def _validation(options: argparse.Namespace) -> Validation:
+    return Validation(*(getattr(options, name) for name in Validation._fields))
 
 
 def _folders(options: argparse.Namespace) -> tuple[FileFolder, FileFolder]:
@@ -95,6 +111,12 @@ def _parser() -> argparse.ArgumentParser:
     for rule in fields(CourseRules):
         flag = f"--{rule.name.replace('_', '-')}"
         rules.add_argument(flag, type=int, default=rule.default, help="default: %(default)s")
+    rules.add_argument("--now-from-log", action="store_true", help="take now from the latest event")
+
+    validation = argparse.ArgumentParser(add_help=False)
+    for name, default in Validation._field_defaults.items():
+        flag = f"--{name.replace('_', '-')}"
+        validation.add_argument(flag, type=type(default), default=default, help="for searches")
 
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("--events", required=True, help="folder of event CSV files")
@@ -110,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("list", _list)
-    query = add("query", _query, rules)
+    query = add("query", _query, rules, validation)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with the course's Parquet tables")
     query.add_argument("--output", help="the folder of a query that writes; reuse it to resume")
@@ -119,6 +141,6 @@ def _parser() -> argparse.ArgumentParser:
     watch = add("watch", _watch, files)
     watch.add_argument("--every", default="10 minutes", help="default: %(default)s")
     add("prepare", _prepare, files, rules)
-    add("study", _study, files, rules)
+    add("study", _study, files, rules, validation)
     add("score", _score, files, rules).add_argument("--model", required=True, help="model folder")
     return parser

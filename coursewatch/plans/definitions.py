@@ -18,7 +18,7 @@ def _lines(files: str, kind: str) -> str:
     return rf"""
         WITH texts AS (
             SELECT file_name, list_filter(
-                regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n'),
+                regexp_split_to_array(regexp_replace(content, '^\x{{FEFF}}', ''), '\r?\n|\r$'),
                 lambda line: line <> '') AS lines
             FROM {files}),
         numbered AS (
@@ -44,13 +44,23 @@ EVENT_LINES = _lines("event_files", "action")
 SUBMISSION_LINES = _lines("submission_files", "submission_status")
 
 STORED_LOGS = ("SELECT * FROM course_events", "SELECT * FROM course_submissions")
-DELIVERED_LOGS = tuple(
-    f"SELECT * EXCLUDE (file_name, line, verdict) FROM ({lines}) WHERE verdict = 'accepted'"
-    for lines in (EVENT_LINES, SUBMISSION_LINES)
-)
-STORED_AND_DELIVERED_LOGS = tuple(
-    f"{stored} UNION ALL BY NAME {delivered}"
-    for stored, delivered in zip(STORED_LOGS, DELIVERED_LOGS)
+
+
+def _accepted(*lines: str) -> tuple[str, ...]:
+    select = "SELECT * EXCLUDE (file_name, line, verdict) FROM ({}) WHERE verdict = 'accepted'"
+    return tuple(map(select.format, lines))
+
+
+def _stored_and(logs: tuple[str, ...]) -> tuple[str, ...]:
+    return tuple(map("{} UNION ALL BY NAME {}".format, STORED_LOGS, logs))
+
+
+DELIVERED_LOGS = _accepted(EVENT_LINES, SUBMISSION_LINES)
+STORED_AND_DELIVERED_LOGS = _stored_and(DELIVERED_LOGS)
+STORED_AND_LATER_LOGS = _stored_and(
+    _accepted(
+        _lines("later_event_files", "action"), _lines("later_submission_files", "submission_status")
+    )
 )
 
 CALENDAR = "make_timestamp(timestamp * 1000000) AS date, CAST(date AS DATE) AS day"

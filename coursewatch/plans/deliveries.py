@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursewatch.jobs import preparation, refresh
+from coursewatch.jobs import preparation, refresh, roll_forward
 from coursewatch.jobs.landing import LandingZone
 from coursewatch.operators import quality
 from coursewatch.plans.definitions import (
@@ -10,6 +10,7 @@ from coursewatch.plans.definitions import (
     DELIVERED_LOGS,
     EVENT_LINES,
     STORED_AND_DELIVERED_LOGS,
+    STORED_AND_LATER_LOGS,
     SUBMISSION_LINES,
     over_logs,
 )
@@ -167,3 +168,27 @@ TRAINING_SET_REFRESH_SQL = f"""
     FROM (FROM fresh EXCEPT FROM stale)
     UNION ALL
     SELECT user_id, 'deleted', * EXCLUDE (user_id) FROM stale ANTI JOIN fresh USING (user_id)"""
+
+
+def outcome_roll_forward(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: CourseRules = DEFAULT_RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Add the next run's files to the logs, and settle every outcome anew at the latest event."""
+    logs, files = dataset.logs(spark, data_dir), dataset.later_deliveries(spark, data_dir)
+    return roll_forward.roll_forward(*logs, *files, Folder.for_run(spark, output_dir), rules)
+
+
+_AT_LATEST_EVENT = """
+    SELECT user_id, max(last_timestamp) OVER () AS clock, CASE WHEN passed_course THEN 'completed'
+        WHEN clock - last_timestamp > 2592000 THEN 'dropped' ELSE 'undecided' END AS outcome,
+        features.* EXCLUDE (user_id)
+    FROM users JOIN features USING (user_id)"""
+
+OUTCOME_ROLL_FORWARD_SQL = f"""
+    SELECT user_id, later.clock, earlier.outcome AS previous_outcome, later.* EXCLUDE (user_id, clock)
+    FROM ({over_logs(_AT_LATEST_EVENT, STORED_AND_LATER_LOGS)}) later
+    LEFT JOIN ({over_logs(_AT_LATEST_EVENT)}) earlier USING (user_id)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursewatch.evaluation import classification, decisions, roc
+from coursewatch.evaluation import classification, decisions, roc, significance
 from coursewatch.evaluation.scores import valid_scores
 from coursewatch.plans.definitions import auc_of
 from coursewatch.sources import dataset
@@ -147,3 +147,36 @@ TARGETING_LIFT_SQL = f"""{_WITH_SCORED},
         hit_rate / (all_failures / n) AS lift
     FROM (SELECT *, unnest(range(1, 11)) AS tenths FROM ranked)
     WHERE place <= ceil(n * tenths / 10) GROUP BY model, tenths, n, all_failures"""
+
+
+def model_lead_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of models on the users that both scored, with the error of their AUCs' difference."""
+    return significance.model_lead_significance(_scored(spark, data_dir))
+
+
+def _placement(score: str) -> str:
+    def mean_rank(group: str) -> str:
+        ties = f"count(*) OVER (PARTITION BY {group}, {score})"
+        return f"(rank() OVER (PARTITION BY {group} ORDER BY {score}) + {ties} / 2)"
+
+    pair, own_label = "model_a, model_b", "model_a, model_b, label"
+    others = f"count(*) OVER (PARTITION BY {pair}) - count(*) OVER (PARTITION BY {own_label})"
+    return f"abs(1 - label - ({mean_rank(pair)} - {mean_rank(own_label)}) / nullif({others}, 0))"
+
+
+MODEL_LEAD_SIGNIFICANCE_SQL = f"""{_WITH_SCORED},
+    kept AS (
+        FROM scored
+        QUALIFY row_number() OVER (PARTITION BY model, user_id ORDER BY score DESC, label DESC) = 1),
+    shared AS (
+        SELECT a.model AS model_a, b.model AS model_b, label, a.score AS score_a, b.score AS score_b,
+            a.prediction = label AS a_right, b.prediction = label AS b_right
+        FROM kept a JOIN kept b USING (user_id, label) WHERE a.model < b.model)
+    SELECT model_a, model_b, count(*) AS users,
+        count(*) FILTER (a_right AND NOT b_right) AS only_a_right,
+        count(*) FILTER (b_right AND NOT a_right) AS only_b_right,
+        avg(a) AS auc_a, avg(b) AS auc_b,
+        sqrt(var_samp(a - b) FILTER (label = 1) / sum(label)
+            + var_samp(a - b) FILTER (label = 0) / sum(1 - label)) AS auc_diff_error
+    FROM (SELECT *, {_placement("score_a")} AS a, {_placement("score_b")} AS b FROM shared)
+    GROUP BY model_a, model_b"""

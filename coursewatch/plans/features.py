@@ -4,12 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursewatch.evaluation import decisions
+from coursewatch.evaluation import decisions, drift, screening
+from coursewatch.functions.time import calendar_month
+from coursewatch.jobs.landing import land_once
 from coursewatch.operators import early, features, sampling
-from coursewatch.operators.users import first_seen, label_users, user_outcomes
-from coursewatch.plans.definitions import STORED_LOGS, auc_of, over_logs
+from coursewatch.operators.users import (
+    action_counts,
+    course_starts,
+    first_seen,
+    label_users,
+    user_outcomes,
+)
+from coursewatch.plans.definitions import DELIVERED_LOGS, STORED_LOGS, auc_of, over_logs
 from coursewatch.rules import DAY, DEFAULT_RULES, CourseRules
 from coursewatch.sources import dataset
+from coursewatch.sources.logs import EVENTS
+from coursewatch.storage.folders import Folder
 from coursewatch.storage.scratch import materialize
 
 # Midnight UTC at the start of 2017-01-01, 2017-07-01 and 2018-01-01.
@@ -144,3 +154,82 @@ def stratified_folds(
 
 
 STRATIFIED_FOLDS_SQL = over_logs("SELECT user_id, label, fold FROM train")
+
+
+def action_screening(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: CourseRules = DEFAULT_RULES,
+    output_dir: str | None = None,
+    actions: Sequence[str] = (*EVENTS.known_kinds, "task_opened"),
+) -> DataFrame:
+    """How well each kind of action would do as a feature; also writes users' counts of some."""
+    events = dataset.events(spark, data_dir)
+    Folder.for_run(spark, output_dir).table("action_counts", lambda: action_counts(events, actions))
+    return screening.action_screening(events, rules)
+
+
+ACTION_SCREENING_SQL = over_logs(f"""
+    WITH actions AS (
+        SELECT action, count(*) AS events, count(DISTINCT user_id) AS users FROM event_log
+        WHERE step_id IS NOT NULL AND action IS NOT NULL GROUP BY action),
+    counts AS (
+        SELECT action, label, coalesce(early, 0) AS score
+        FROM actions CROSS JOIN labelled
+        LEFT JOIN (SELECT user_id, action, count(step_id) AS early FROM early_events GROUP BY ALL)
+            USING (user_id, action)),
+    means AS (
+        SELECT action, avg(score) FILTER (label = 1) AS mean_completed,
+            avg(score) FILTER (label = 0) AS mean_dropped
+        FROM counts GROUP BY action)
+    SELECT * EXCLUDE (positives, negatives) FROM actions LEFT JOIN means USING (action)
+    LEFT JOIN ({auc_of("counts", "action")}) USING (action)""")
+
+
+def feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: CourseRules = DEFAULT_RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """How far each starting month's users in the new files lie from the training set."""
+    landing = land_once(Folder.for_run(spark, output_dir), *dataset.deliveries(spark, data_dir))
+    events, submissions = landing.logs()
+    users = features.with_features(course_starts(events), events, submissions, rules)
+    cohorts = users.withColumn("cohort_month", calendar_month("min_timestamp"))
+    baseline = features.training_set(*dataset.logs(spark, data_dir), rules)
+    return drift.feature_drift(baseline, cohorts, "cohort_month")
+
+
+def _feature_values(users: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT *, '{name}' AS feature, {name}::DOUBLE AS x FROM {users}" for name in features.FEATURES
+    )
+
+
+_COHORT_FEATURES = """
+    SELECT features.*,
+        date_trunc('month', make_timestamp(min_timestamp * 1000000))::DATE AS cohort_month
+    FROM features JOIN users USING (user_id)"""
+
+FEATURE_DRIFT_SQL = f"""
+    WITH trained AS ({over_logs("SELECT * FROM labelled")}),
+    delivered AS ({over_logs(_COHORT_FEATURES, DELIVERED_LOGS)}),
+    sides AS (
+        SELECT cohort_month, feature, x, 1 AS is_new FROM ({_feature_values("delivered")})
+        UNION ALL SELECT cohort_month, feature, x, 0
+        FROM ({_feature_values("trained")}), (SELECT DISTINCT cohort_month FROM delivered)),
+    gaps AS (
+        SELECT *, abs(sum(is_new) OVER so_far / sum(is_new) OVER whole
+                - sum(1 - is_new) OVER so_far / nullif(sum(1 - is_new) OVER whole, 0)) AS gap,
+            x NOT BETWEEN min(if(is_new = 0, x, NULL)) OVER whole
+                AND max(if(is_new = 0, x, NULL)) OVER whole AS is_beyond
+        FROM sides
+        WINDOW whole AS (PARTITION BY cohort_month, feature),
+            so_far AS (PARTITION BY cohort_month, feature ORDER BY x))
+    SELECT cohort_month, feature, sum(is_new)::BIGINT AS users,
+        avg(x) FILTER (is_new = 1) AS cohort_mean, avg(x) FILTER (is_new = 0) AS baseline_mean,
+        max(gap) AS distance, sum(is_beyond::INT)::BIGINT AS out_of_range
+    FROM gaps GROUP BY cohort_month, feature"""

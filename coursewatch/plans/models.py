@@ -5,18 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from coursewatch.jobs import modelling, scoring
-from coursewatch.models import boosting, knn
+from coursewatch.models import boosting, explanations, knn, stability
 from coursewatch.models.base import Classifier, Learner
 from coursewatch.models.boosting import BoostingLearner
 from coursewatch.models.boosting_search import BoostingSearch
 from coursewatch.models.forest import ForestLearner, ForestSearch
 from coursewatch.models.search import Search
-from coursewatch.operators.features import FEATURES, training_set
-from coursewatch.operators.sampling import Split
+from coursewatch.operators.features import FEATURES, open_users, training_set
+from coursewatch.operators.sampling import Split, Validation
 from coursewatch.plans.definitions import auc_of, over_logs
 from coursewatch.rules import DEFAULT_RULES, CourseRules
 from coursewatch.sources import dataset
 from coursewatch.storage.folders import Folder
+from coursewatch.storage.scratch import materialize
 
 # Midnight UTC at the start of 2017-07-01.
 BACKTEST_CUTOFF = 1_498_867_200
@@ -25,9 +26,11 @@ _SQUARED_DISTANCE = " + ".join(f"(a.{name} - b.{name}) ** 2" for name in FEATURE
 _NEAREST_FIRST = f"ORDER BY round({_SQUARED_DISTANCE}, 9), b.user_id"
 
 
-def stored_split(spark: SparkSession, data_dir: str, rules: CourseRules) -> Split:
+def stored_split(
+    spark: SparkSession, data_dir: str, rules: CourseRules, validation: Validation = Validation()
+) -> Split:
     """The training set of the stored logs, divided into its two sides."""
-    return Split.of(training_set(*dataset.logs(spark, data_dir), rules))
+    return Split.of(training_set(*dataset.logs(spark, data_dir), rules), validation)
 
 
 def standard_model(data_dir: str, rules: CourseRules, output: Folder) -> Classifier:
@@ -108,10 +111,11 @@ def tune_forest(
     rules: CourseRules = DEFAULT_RULES,
     output_dir: str | None = None,
     search: ForestSearch = ForestSearch(),
+    validation: Validation = Validation(),
 ) -> DataFrame:
     """768 forests by ten-fold accuracy, with the refitted winner judged on the holdout."""
-    split = stored_split(spark, data_dir, rules)
-    return modelling.tune(search, split, Folder.for_run(spark, output_dir))
+    split = stored_split(spark, data_dir, rules, validation)
+    return modelling.tune(search, split, Folder.for_run(spark, output_dir), validation)
 
 
 def tune_boosted(
@@ -121,10 +125,11 @@ def tune_boosted(
     rules: CourseRules = DEFAULT_RULES,
     output_dir: str | None = None,
     search: BoostingSearch = BoostingSearch(),
+    validation: Validation = Validation(),
 ) -> DataFrame:
     """96 boosted models by ten-fold AUC, with the refitted winner judged on the holdout."""
-    split = stored_split(spark, data_dir, rules)
-    return modelling.tune(search, split, Folder.for_run(spark, output_dir))
+    split = stored_split(spark, data_dir, rules, validation)
+    return modelling.tune(search, split, Folder.for_run(spark, output_dir), validation)
 
 
 def tune_knn(
@@ -134,10 +139,11 @@ def tune_knn(
     rules: CourseRules = DEFAULT_RULES,
     output_dir: str | None = None,
     search: knn.KnnSearch = knn.KnnSearch(),
+    validation: Validation = Validation(),
 ) -> DataFrame:
     """One to 29 neighbours by ten-fold accuracy, with the winner judged on the holdout."""
-    split = stored_split(spark, data_dir, rules)
-    return modelling.tune(search, split, Folder.for_run(spark, output_dir))
+    split = stored_split(spark, data_dir, rules, validation)
+    return modelling.tune(search, split, Folder.for_run(spark, output_dir), validation)
 
 
 # For each ``search`` in the tables ``known`` and ``unseen``: its ``candidates``, its ``winner``
@@ -191,6 +197,55 @@ NESTED_CV_SCORE_SQL = over_logs(f"""
     LEFT JOIN winner USING (search) LEFT JOIN ({auc_of("scored", "search")}) USING (search)""")
 
 
+def search_stability(
+    spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
+) -> DataFrame:
+    """The neighbour search's winner under other seeds, holdout shares, folds and metrics."""
+    return stability.search_stability(training_set(*dataset.logs(spark, data_dir), rules))
+
+
+def _both_metrics(votes: str, by: str) -> str:
+    return f"""
+        SELECT * FROM ({auc_of(votes, by)}) NATURAL JOIN (
+            SELECT {by}, avg(((score > 0.5)::INT = label)::INT) AS accuracy FROM {votes} GROUP BY ALL)"""
+
+
+SEARCH_STABILITY_SQL = over_logs(f"""
+    WITH settings AS (
+        FROM (VALUES (42), (43)) s(seed), (VALUES (20), (30)) h(holdout_pct), (VALUES (7), (10)) f(folds)),
+    searches AS (SELECT *, 10000 * seed + 100 * holdout_pct + folds AS search FROM settings),
+    drawn AS (
+        SELECT *, md5(seed || ':' || user_id) AS draw,
+            row_number() OVER (PARTITION BY search ORDER BY draw)
+                <= ceil(count(*) OVER (PARTITION BY search) * holdout_pct / 100) AS is_test
+        FROM labelled, searches),
+    known AS (
+        SELECT *, (row_number() OVER (PARTITION BY search, label ORDER BY draw) - 1) % folds AS fold
+        FROM drawn WHERE NOT is_test),
+    votes AS (
+        SELECT a.search, a.fold, a.label, row_number() OVER w AS k, avg(b.label) OVER w AS score
+        FROM (FROM known UNION ALL SELECT *, -1 FROM drawn WHERE is_test) a
+        JOIN known b ON a.search = b.search AND a.fold <> b.fold
+        WINDOW w AS (PARTITION BY a.search, a.user_id {_NEAREST_FIRST}) QUALIFY k <= 29),
+    measured AS ({_both_metrics("votes", "search, fold, k")}),
+    means AS (
+        SELECT search, k, unnest(['accuracy', 'roc_auc']) AS metric,
+            unnest([avg(accuracy), avg(roc_auc)]) AS mean_score
+        FROM measured m WHERE fold >= 0 GROUP BY search, k
+        HAVING count(*) = (SELECT count(DISTINCT fold) FROM known WHERE known.search = m.search)),
+    winners AS (
+        SELECT search, metric, k::INT AS best_k, mean_score, accuracy AS holdout_accuracy,
+            roc_auc AS holdout_auc
+        FROM means JOIN measured USING (search, k) WHERE fold = -1 AND mean_score IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY search, metric ORDER BY round(mean_score, 9) DESC, k) = 1)
+    SELECT seed, holdout_pct, folds, metric,
+        (SELECT count(*) FROM drawn WHERE is_test AND drawn.search = s.search) AS holdout_users,
+        winners.* EXCLUDE (search, metric)
+    FROM (FROM searches, (VALUES ('accuracy'), ('roc_auc')) m(metric)) s
+    LEFT JOIN winners USING (search, metric)""")
+
+
 def course_outcome_study(
     spark: SparkSession,
     data_dir: str,
@@ -199,10 +254,11 @@ def course_outcome_study(
     output_dir: str | None = None,
     searches: Sequence[Search] = modelling.SEARCHES,
     baseline: Learner = ForestLearner(),
+    validation: Validation = Validation(),
 ) -> DataFrame:
     """The whole study in one resumable run, from the files to three tuned models compared."""
     files, output = dataset.deliveries(spark, data_dir), Folder.for_run(spark, output_dir)
-    return modelling.course_outcome_study(*files, output, rules, searches, baseline)
+    return modelling.course_outcome_study(*files, output, rules, searches, baseline, validation)
 
 
 def at_risk_users(
@@ -219,6 +275,20 @@ def at_risk_users(
     return output.table("at_risk_users", lambda: scoring.rank_at_risk_users(model, *logs, rules))
 
 
+def risk_explanations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rules: CourseRules = DEFAULT_RULES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """How much each feature raises or lowers each open user's risk against a typical finisher."""
+    train, output = stored_split(spark, data_dir, rules).train, Folder.for_run(spark, output_dir)
+    model = modelling.load_or_fit(BoostingLearner(), lambda: train, output)
+    users = materialize(open_users(*dataset.logs(spark, data_dir), rules))
+    return explanations.explain_risks(model, users, explanations.typical_finisher(train))
+
+
 def saved_model_scoring(
     spark: SparkSession,
     data_dir: str,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursewatch.jobs.preparation import checked_user_summary
-from coursewatch.operators import cohorts, quality, steps, summary, users
+from coursewatch.operators import cohorts, quality, retention, steps, summary, users
 from coursewatch.plans.definitions import histogram_of, over_logs
 from coursewatch.rules import DEFAULT_RULES, CourseRules
 from coursewatch.sources import dataset
@@ -162,3 +162,45 @@ STEP_FUNNEL_SQL = over_logs("""
         (SELECT count(*) FROM exits WHERE exits.step_id = logs.step_id) AS dropouts
     FROM (FROM event_log UNION ALL BY NAME SELECT *, true AS is_attempt FROM submission_log) logs
     WHERE step_id IS NOT NULL GROUP BY step_id""")
+
+
+def retention_curve(
+    spark: SparkSession, data_dir: str, *, rules: CourseRules = DEFAULT_RULES
+) -> DataFrame:
+    """The shares of users still learning, dropped out and finished on each day of their stay."""
+    return retention.retention_curve(dataset.events(spark, data_dir), rules)
+
+
+RETENTION_CURVE_SQL = over_logs("""
+    WITH finishes AS (
+        SELECT user_id, list(timestamp ORDER BY timestamp)[171] AS finished FROM event_log
+        WHERE action = 'passed' AND step_id IS NOT NULL GROUP BY user_id),
+    endings AS (
+        SELECT (coalesce(finished, last_timestamp) - min_timestamp) // 86400 AS day_number,
+            count(*) FILTER (passed_course) AS completed,
+            count(*) FILTER (is_gone_user AND NOT passed_course) AS dropped,
+            count(*) - completed - dropped AS undecided
+        FROM users LEFT JOIN finishes USING (user_id) GROUP BY 1),
+    at_risk AS (
+        SELECT day_number,
+            sum(completed + dropped + undecided) OVER (ORDER BY day_number DESC)::BIGINT AS remaining,
+            * EXCLUDE (day_number)
+        FROM endings),
+    retained AS (
+        SELECT *, product(1 - (completed + dropped) / remaining) OVER (ORDER BY day_number)
+            AS retained_share
+        FROM at_risk)
+    SELECT * EXCLUDE (earlier),
+        sum(earlier * dropped / remaining) OVER (ORDER BY day_number) AS dropped_share,
+        sum(earlier * completed / remaining) OVER (ORDER BY day_number) AS completed_share
+    FROM (SELECT *, lag(retained_share, 1, 1) OVER (ORDER BY day_number) AS earlier FROM retained)""")
+
+
+def events_with_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event beside its user's submission record, with the users of both logs kept."""
+    return summary.events_with_attempts(*dataset.logs(spark, data_dir))
+
+
+EVENTS_WITH_ATTEMPTS_SQL = over_logs("""
+    SELECT user_id, step_id, timestamp, action, correct, wrong, steps_tried
+    FROM event_log FULL JOIN attempts USING (user_id)""")

@@ -3,16 +3,27 @@
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from coursewatch.jobs import refresh
 from coursewatch.jobs.landing import LandingZone
 from coursewatch.operators.features import training_set
 from coursewatch.operators.summary import user_summary
 from coursewatch.plans import attendance, deliveries, outcomes, quality
-from coursewatch.plans.definitions import DELIVERED_LOGS
-from coursewatch.rules import DEFAULT_RULES, CourseRules
+from coursewatch.plans.definitions import DELIVERED_LOGS, STORED_AND_LATER_LOGS, over_logs
+from coursewatch.rules import DAY, DEFAULT_RULES, CourseRules
 from coursewatch.sources import dataset
-from tests.support import assert_matches_sql, assert_rows, run_sql, stopping_before, write_data_dir
+from coursewatch.sources.deliveries import FILE_SCHEMA, FileTable
+from coursewatch.sources.logs import EVENTS, SUBMISSIONS
+from tests.samples import NOW, START, arrival
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    run_sql,
+    stopping_before,
+    table,
+    write_data_dir,
+)
 
 SIDE_TABLES = {
     deliveries.absence_threshold_study: {
@@ -71,8 +82,39 @@ def test_refreshes_follow_later_deliveries_and_a_later_clock(spark, odd_dir, out
 
     logs = [log.unionByName(landed) for log, landed in zip(stored, landing.logs())]
     assert_rows(summary.drop("merge_result"), user_summary(*logs, rules))
-    written = spark.read.parquet(f"{output.path}/training_set/snapshots/batch=2")
-    assert_rows(written, training_set(*logs, rules))
+    assert_rows(refresh.training_table(output).read(), training_set(*logs, rules))
+
+
+def test_a_later_refresh_needs_no_stored_log(spark, output):
+    def deliver(name, *lines):
+        content = "\n".join([",".join(EVENTS.columns), *lines])
+        landing.load([FileTable(EVENTS, table(spark, FILE_SCHEMA, [(name, arrival(0), content)]))])
+
+    landing = LandingZone(output / "landing")
+    views = [(user, 1, START + day * DAY, "viewed") for user in (1, 2, 4) for day in (0, 3)]
+    attempts = [(1, 1, START, "wrong"), (1, 1, START + 3 * DAY, "correct")]
+    stored = table(spark, EVENTS.schema, views), table(spark, SUBMISSIONS.schema, attempts)
+    assert_rows(refresh.refresh_training_set(*stored, landing, output), [])
+
+    deliver("news", f"1,1,{START - DAY},discovered", f"2,1,{NOW},viewed", f"3,1,{START},viewed")
+    out_of_reach = [log.where(F.raise_error("a stored log was read").isNull()) for log in stored]
+    assert_rows(
+        refresh.refresh_training_set(*out_of_reach, landing, output),
+        [
+            (1, "updated", 1, 1, 0, 1, 0.0, 1, 0),
+            (2, "deleted", 0, 0, 0, 0, 0.0, 2, 0),
+            (3, "inserted", 0, 0, 0, 0, 0.0, 1, 0),
+        ],
+    )
+
+
+def test_rolling_forward_warns_and_writes_the_settled_users(spark, odd_dir, output, caplog):
+    with caplog.at_level(logging.WARNING):
+        users = deliveries.outcome_roll_forward(spark, odd_dir, output_dir=output.path)
+    assert f"past the fixed now of {NOW}" in caplog.text
+    at_new_clock = CourseRules(now=users.first().clock)
+    settled = over_logs("SELECT * FROM labelled", STORED_AND_LATER_LOGS, at_new_clock)
+    assert_matches_sql(spark.read.parquet(f"{output.path}/training_set"), settled, odd_dir)
 
 
 def test_the_odd_course_has_every_kind_of_change(odd_dir):

@@ -2,6 +2,7 @@
 
 import json
 from functools import partial
+from itertools import product
 from unittest.mock import patch
 
 import pytest
@@ -13,12 +14,20 @@ from coursewatch.models.boosting_search import BoostingSearch
 from coursewatch.models.forest import ForestLearner, ForestSearch
 from coursewatch.models.knn import KnnSearch
 from coursewatch.operators.features import FEATURES
+from coursewatch.operators.sampling import Validation
 from coursewatch.plans import deliveries, features, models, streams
 from coursewatch.plans.definitions import DELIVERED_LOGS, over_logs
 from coursewatch.rules import DEFAULT_RULES
 from coursewatch.sources import dataset
 from coursewatch.storage.folders import Folder
-from tests.support import assert_matches_sql, assert_rows, pairwise_auc, run_sql, stopping_before
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    pairwise_auc,
+    run_sql,
+    sample_dir,
+    stopping_before,
+)
 
 # The planted users can be told apart perfectly, and the odd sixth of the users not at all.
 GOOD_AUC = 0.85
@@ -73,6 +82,48 @@ def test_only_the_winner_sees_the_holdout(spark, planted_dir, query, search, met
     assert winner.holdout_auc > GOOD_AUC
 
 
+@pytest.fixture(scope="module")
+def large_course():
+    """A folder with over a hundred holdout users of each label, and the AUC to stay close to."""
+    data_dir = sample_dir("sf0.1")
+    labels, correct = zip(*run_sql(over_logs("SELECT label, correct FROM holdout"), data_dir)[1])
+    assert min(labels.count(0), labels.count(1)) >= 100
+    return data_dir, pairwise_auc(labels, correct) - 0.05
+
+
+@pytest.mark.parametrize("query", [models.random_forest, models.boosted_trees])
+def test_the_default_models_keep_up_with_the_best_single_feature(spark, large_course, query):
+    data_dir, least_auc = large_course
+    assert auc_of(query(spark, data_dir)) >= least_auc
+
+
+@pytest.mark.parametrize(
+    ("query", "axes"),
+    [
+        (models.tune_forest, [range(1, 12, 2), range(1, 5), range(2, 10), (10, 20, 30, 40)]),
+        (models.tune_boosted, [(0.1, 0.01, 0.05), range(2, 10), (60, 100, 140, 180)]),
+    ],
+    ids=["forest", "boosted"],
+)
+def test_the_default_grids_are_searched_whole(spark, large_course, query, axes):
+    data_dir, least_auc = large_course
+    rows = sorted(query(spark, data_dir).collect())
+    assert [row[1 : len(axes) + 1] for row in rows] == list(product(*axes))
+    assert all(row[len(axes) + 1] > 0.7 for row in rows)
+    (winner,) = (row for row in rows if row.is_best)
+    assert winner.holdout_auc >= least_auc
+
+
+def test_a_search_takes_its_seed_holdout_folds_and_metric_from_the_caller(spark, odd_dir):
+    search, validation = KnnSearch(metric="roc_auc"), Validation(test_size=0.3, folds=7, seed=43)
+    winner = models.tune_knn(spark, odd_dir, search=search, validation=validation).where("is_best")
+    same_search = f"""
+        SELECT best_k AS k, mean_score AS mean_auc, holdout_accuracy, holdout_auc
+        FROM ({models.SEARCH_STABILITY_SQL})
+        WHERE (seed, holdout_pct, folds, metric) = (43, 30, 7, 'roc_auc')"""
+    assert_matches_sql(winner.drop("is_best"), same_search, odd_dir)
+
+
 def test_the_shortened_search_is_exact_within_a_single_tile(spark, planted_dir):
     neighbours = models.approx_nearest_users(spark, planted_dir)
     votes = neighbours.groupBy("user_id").agg(F.avg("neighbour_label").alias("score"))
@@ -165,6 +216,18 @@ def test_all_open_users_are_ranked_by_risk(spark, planted_dir, model_dir, saved_
     assert all(row.risk == saved_risks[row.user_id] for row in rows)
 
 
+def test_explanations_add_up_to_the_listed_risks(spark, planted_dir, model_dir, saved_risks):
+    explained = models.risk_explanations(spark, planted_dir, output_dir=model_dir).toPandas()
+    undecided = over_logs("SELECT user_id FROM features ANTI JOIN labelled USING (user_id)")
+    assert sorted(zip(explained.user_id)) == sorted(run_sql(undecided, planted_dir)[1] * 6)
+    medians = ", ".join(f"quantile_disc({name}, 0.5)" for name in FEATURES)
+    _, (typical,) = run_sql(over_logs(f"SELECT {medians} FROM train WHERE label = 1"), planted_dir)
+    for user, rows in explained.groupby("user_id"):
+        assert set(rows.risk) == {saved_risks[user]}
+        assert dict(zip(rows.feature, rows.typical_value)) == dict(zip(FEATURES, typical))
+        assert rows.typical_risk.max() + rows.contribution.sum() == pytest.approx(saved_risks[user])
+
+
 @pytest.mark.usefixtures("saved_risks")
 def test_users_in_new_files_are_scored_well(spark, planted_dir, model_dir):
     scored = models.saved_model_scoring(spark, planted_dir, output_dir=model_dir)
