@@ -23,7 +23,7 @@ FREQUENCY_SLOTS = 1 << 20
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the words, whatever their ASCII case and punctuation, and the texts' offsets."""
+    """The words' hashes, blind to ASCII case and punctuation, and the texts' offsets."""
     words = Words.of(pc.ascii_lower(texts), ALPHANUMERIC)
     return words.hashes(), words.offsets
 
@@ -47,7 +47,9 @@ class CorpusStatistics:
         rows = owners(counts.offsets)
         relative_lengths = np.bincount(rows, counts.values) * self.documents / max(self.words, 1)
         damping = self.k1 * (1 - self.b + self.b * relative_lengths)
-        having = np.minimum(self.document_frequencies[counts.terms % FREQUENCY_SLOTS], self.documents)
+        having = np.minimum(
+            self.document_frequencies[counts.terms % FREQUENCY_SLOTS], self.documents
+        )
         idf = np.log((self.documents + 1) / (having + 0.5))
         return idf * counts.values * (self.k1 + 1) / (counts.values + damping[rows])
 

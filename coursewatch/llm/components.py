@@ -9,7 +9,7 @@ from coursewatch.storage.scratch import materialize, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links between ``a`` and ``b``, each ``node`` with the smallest node it reaches, ``root``.
+    """From links between ``a`` and ``b``, each ``node`` and the smallest it reaches, ``root``.
 
     A node that is its own root has no row. No step adds links, and the number of steps grows with
     the logarithm of the longest path. A hub's minimum is aggregated partially, and the join reads

@@ -57,10 +57,10 @@ class ContainmentSearch:
             raise ValueError("need width >= 1, 0 < percent <= 100 and 0 < miss_rate < 1")
 
     def leaks(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """One row per document and item that it contains; ``benchmark`` has ``item_id`` and ``text``.
+        """One row per document and item in it; ``benchmark`` has ``item_id`` and ``text``.
 
         The columns are ``doc_id``, ``item_id``, ``n_shared``, ``item_shingles``, their ratio
-        ``containment``, and the document's ``row_key``. Null and empty texts match nothing, texts of
+        ``containment``, and the document's ``row_key``. Null and empty texts never match, texts of
         any length are searched whole, and null ids are reported as they are. A repeated document is
         reported each time and a repeated item once. If either table is empty, so is the result.
         """

@@ -73,13 +73,17 @@ def audit(index: DataFrame, primary_path: str, replica_path: str, output: Folder
     primary = MerkleTrees.build(index, primary_path, output / "primary")
     replica = MerkleTrees.build(index, replica_path, output / "replica")
     states = {f"{side}_state": _state(F.col(side)) for side in ("primary", "replica")}
-    described = [n for n in index.columns if n not in (*_NODE, "offset", "length", "digest", *states)]
+    described = [
+        n for n in index.columns if n not in (*_NODE, "offset", "length", "digest", *states)
+    ]
     entries = index.select(*_NODE, F.struct("digest", *described).alias("entry"))
     return (
         primary.differences(replica)
         .join(entries, _NODE, "left")
         .withColumns(states)
-        .select(*(f"entry.{n}" for n in described), *_NODE, "primary.offset", "primary.length", *states)
+        .select(
+            *(f"entry.{n}" for n in described), *_NODE, "primary.offset", "primary.length", *states
+        )
     )
 
 

@@ -45,7 +45,7 @@ class JaccardJoin:
         """``doc_id``, ``n_shingles`` and ``component_id`` for every row, repeated ones included.
 
         The component's id is the smallest non-null ``doc_id`` that links reach, and null if there
-        is none. ``is_first`` marks the row that has it, and ``row_key`` identifies the row. An empty
+        is none. ``is_first`` marks the row that has it, and ``row_key`` identifies a row. An empty
         table gives no rows.
         """
         sets = self.index.sets

@@ -114,7 +114,7 @@ class LanguageModel:
 
         ``nearest`` is the language of the nearest centroid, the first by name on a tie, and
         ``score`` the cosine with it. ``rejected`` says that the distance exceeds that language's
-        radius, and ``language`` is then ``und``. A text without a letter, null included, has ``und``
+        radius, and ``language`` is then ``und``. A null text or one without a letter has ``und``
         in both and scores 0, as does every text if nothing was learned. The whole text counts and
         nothing else does, so repeated rows agree. Nothing is shuffled.
         """
@@ -158,7 +158,9 @@ def count_grams(chunk: pa.Array) -> TermMatrix:
     return TermMatrix(offsets, np.concatenate(terms), np.concatenate(counts))
 
 
-def spherical_k_means(vectors: np.ndarray, k: int, steps: int = 10) -> tuple[np.ndarray, np.ndarray]:
+def spherical_k_means(
+    vectors: np.ndarray, k: int, steps: int = 10
+) -> tuple[np.ndarray, np.ndarray]:
     """The sum of each non-empty cluster, and each vector's cluster. The first vectors are seeds."""
     sums = vectors[:k]
     for _ in range(steps):

@@ -162,7 +162,9 @@ def _measure_corpus(rows: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
         np.add.at(route_bytes, _routes(hashes, offsets), np.diff(utf8(chunk)[1]) + _ROW_BYTES)
         np.add.at(frequencies, count_terms(hashes, offsets).terms % FREQUENCY_SLOTS, 1)
 
-    totals, route_bytes, frequencies = np.split(tally(rows, add, parts[-1] + FREQUENCY_SLOTS), parts)
+    totals, route_bytes, frequencies = np.split(
+        tally(rows, add, parts[-1] + FREQUENCY_SLOTS), parts
+    )
     return CorpusStatistics(*totals.tolist(), frequencies), route_bytes
 
 

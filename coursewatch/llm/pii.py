@@ -26,7 +26,7 @@ class Recogniser:
 
     Attributes:
         pattern: Proposes spans, leftmost and without overlap.
-        validator: Confirms a proposed span. One that fails is dropped, and no part of it is retried.
+        validator: Confirms a span. One that fails is dropped, and no part of it is retried.
         points: A confirmed span's score, out of 100, before its context is read.
         supporting: Words, as a regular expression, that add ``SUPPORT_POINTS`` when nearby.
         doubting: Words that take ``DOUBT_POINTS`` away.
@@ -149,7 +149,7 @@ RECOGNISERS = (
 
 
 def personal_data(content: Column, min_score: float = 0.5) -> Column:
-    """The spans of a non-null text that reach ``min_score``, by kind as listed and then by start."""
+    """The spans of a non-null text that reach ``min_score``, by kind as listed, then by start."""
     found = F.concat(*(_spans(content, recogniser) for recogniser in RECOGNISERS))
     reported = F.filter(found, lambda span: span.score >= min_score)
     # Every pattern needs a digit or an at sign, and one scan for them is cheaper than eight.

@@ -57,7 +57,7 @@ class NeighbourVoting:
     seed: int = 42
 
     def fit(self, docs: DataFrame, labels: DataFrame) -> "QualityModel":
-        """Learn from ``labels``, which has ``doc_id`` and ``quality``; the IDF covers all documents.
+        """Learn from ``labels``, with ``doc_id`` and ``quality``; the IDF covers all documents.
 
         Labels other than 0 and 1 are ignored, as are those without a document. A document's
         repeated labels are averaged, and of several texts under one id the smallest is taken.

@@ -35,7 +35,7 @@ TOLERANCES = [2 ** (step / 4) for step in range(-4, 21)]
 
 @dataclass(frozen=True)
 class RiskControl:
-    """With probability ``confidence``, no stratum loses over ``max_false_rejection`` of its good texts.
+    """With this ``confidence``, no stratum loses over ``max_false_rejection`` of its good texts.
 
     The promise concerns distinct texts that pass the base rule, and assumes that the labelled ones
     are a random sample of them. Strata with too few good labels to prove anything are pooled, and

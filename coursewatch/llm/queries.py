@@ -89,7 +89,8 @@ WITH RECURSIVE split AS (
 ), shingles AS (
     SELECT DISTINCT doc_id, {_SHINGLE_SQL} AS shingle FROM split
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
 ), shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS overlap
     FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
@@ -148,5 +149,5 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int, folds: int) -> Column:
-    """Folds that any tool can reproduce, from the CRC-32 of the id as text. A null id is in none."""
+    """Folds that any tool can reproduce, from the CRC-32 of the id as text. Null is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -1,7 +1,7 @@
 """Finding secrets: patterns propose candidates, and a character network judges each in its context.
 
 Labelled findings are split three ways. Half train the network, a fifth calibrates its log-odds into
-probabilities (Platt, 1999), and the rest set each kind's threshold so that it keeps the wanted recall.
+probabilities (Platt, 1999), and the rest set each kind's threshold to keep the wanted recall.
 """
 
 import math
@@ -22,7 +22,9 @@ from coursewatch.storage.shipping import ship_package
 
 FINDING_SCHEMA = "kind string, before string, value string, after string, is_secret boolean"
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "score": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,7 @@ class SecretLearner:
     seed: int = 42
 
     def fit(self, findings: DataFrame) -> "SecretScanner":
-        """Learn from findings as in ``FINDING_SCHEMA``. Rows without a value or label are ignored."""
+        """Learn from findings as in ``FINDING_SCHEMA``, except those without a value or label."""
         rows = (
             findings.dropna(subset=["value", "is_secret"])
             .fillna("", ["kind", "before", "after"])

@@ -26,7 +26,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.pow(2, step).cast("int")
         return F.transform(
             partial,
-            lambda own, i: F.when(i < reach, own).otherwise(combine(own, F.get(partial, i - reach))),
+            lambda own, i: F.when(i < reach, own).otherwise(
+                combine(own, F.get(partial, i - reach))
+            ),
         )
 
     def scan(array: Column) -> Column:
@@ -93,7 +95,9 @@ def redact(docs: DataFrame, spans: Column) -> DataFrame:
     All rows and columns stay, and a row without spans is unchanged, even if its text is null.
     """
     found = unused_name(docs, "spans")
-    scrubbed = docs.withColumn(found, spans).withColumn("text", redacted(F.col("text"), F.col(found)))
+    scrubbed = docs.withColumn(found, spans).withColumn(
+        "text", redacted(F.col("text"), F.col(found))
+    )
     if "n_chars" in docs.columns:
         length = F.when(F.size(found) > 0, F.length("text")).otherwise(F.col("n_chars"))
         scrubbed = scrubbed.withColumn("n_chars", length)

@@ -58,7 +58,7 @@ _PLACEHOLDERS = (
 def starter_findings(
     docs: DataFrame, count: int = 10_000, max_snippets: int = 500, seed: int = 42
 ) -> DataFrame:
-    """About ``count`` findings as in ``FINDING_SCHEMA``, set in at most ``max_snippets`` snippets."""
+    """About ``count`` findings as in ``FINDING_SCHEMA``, in at most ``max_snippets`` snippets."""
     draw = F.xxhash64("text", F.lit(seed))
     start = F.pmod(draw, F.greatest(F.length("text") - _SNIPPET_CHARACTERS, F.lit(1))) + 1
     snippet = F.substr("text", start, F.lit(_SNIPPET_CHARACTERS)).alias("snippet")
@@ -130,7 +130,9 @@ class _Maker:
     def _password(self) -> str:
         memorable = "".join(word.title() for word in self._words(1, 2))
         memorable += self._characters(string.digits, 1, 4) + self._characters("!#$%&*?", 0, 2)
-        return self._random.choice([memorable, self._characters(_ALPHANUMERIC + "!#$%&*?^~", 8, 24)])
+        return self._random.choice(
+            [memorable, self._characters(_ALPHANUMERIC + "!#$%&*?^~", 8, 24)]
+        )
 
     def _digest(self) -> str:
         digest = self._random.randbytes(self._random.choice([16, 20, 32])).hex()
@@ -140,7 +142,13 @@ class _Maker:
         words = self._words(3, 7)
         words[self._random.randrange(len(words))] += self._characters(string.digits, 0, 4)
         case, separator = self._random.choice(
-            [(str.title, ""), (str.title, "_"), (str.lower, "/"), (str.lower, "-"), (str.upper, "_")]
+            [
+                (str.title, ""),
+                (str.title, "_"),
+                (str.lower, "/"),
+                (str.lower, "-"),
+                (str.upper, "_"),
+            ]
         )
         return separator.join(map(case, words))
 
@@ -151,5 +159,7 @@ class _Maker:
 
     def _placeholder(self) -> str:
         name = "_".join(self._words(1, 3))
-        filled = self._random.choice(_PLACEHOLDERS).format(self._random.choice([name, name.upper()]))
+        filled = self._random.choice(_PLACEHOLDERS).format(
+            self._random.choice([name, name.upper()])
+        )
         return filled if self._random.random() < 0.8 else name

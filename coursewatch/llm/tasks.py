@@ -44,7 +44,9 @@ def map_tasks(
     )
 
 
-def map_chunks(rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_chunks(
+    rows: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Let ``work`` turn each chunk of texts into one result."""
     return map_tasks(rows, lambda batches: map(work, chunks(batches)), schema)
 

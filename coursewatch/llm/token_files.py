@@ -7,7 +7,7 @@ The documents' ids lie end to end in ``doc_id`` order and are cut into rows. Eac
 - ``documents``: the id, offset and length of each document that starts in the row.
 
 Nothing is compressed and fixed-size lists have no offsets, so a trainer that maps a file reads any
-row in place. A Parquet manifest lists the files in order; a file that it omits is not part of the set.
+row in place. A Parquet manifest lists the files; one that it omits is not part of the set.
 """
 
 from collections.abc import Iterable, Iterator
@@ -172,7 +172,9 @@ def _file_contents(
 def _as_sequences(doc_ids: list[int | None], encoded: list[np.ndarray], layout: Layout) -> pa.Table:
     length = layout.sequence_length
     offsets = offsets_of([len(ids) for ids in encoded])
-    ids = np.concatenate([*encoded, np.full(-offsets[-1] % length, layout.pad_id, encoded[0].dtype)])
+    ids = np.concatenate(
+        [*encoded, np.full(-offsets[-1] % length, layout.pad_id, encoded[0].dtype)]
+    )
     mask = np.ones(len(ids), bool)
     mask[offsets[-1] :] = False
     documents = pa.StructArray.from_arrays(

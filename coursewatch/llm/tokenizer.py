@@ -112,7 +112,7 @@ class CachingTokenizer:
 
 @lru_cache(maxsize=1)
 def _load(definition: str) -> CachingTokenizer:
-    """One tokenizer per Python worker, whose cache serves task after task on the task's one core."""
+    """One single-threaded tokenizer per Python worker, whose cache serves task after task."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return CachingTokenizer(definition)
 

@@ -38,7 +38,9 @@ class WarcArchive:
     def files_path(self) -> str:
         return (self.folder / "warc").path
 
-    def write(self, pages: DataFrame, captured_at: datetime, file_bytes: int = 64 << 20) -> DataFrame:
+    def write(
+        self, pages: DataFrame, captured_at: datetime, file_bytes: int = 64 << 20
+    ) -> DataFrame:
         """Store each row's ``html`` as a resource record, unless the archive exists. No shuffle.
 
         Returns the index, with each record's ``page_id``. A null page is stored empty and a null
@@ -51,7 +53,9 @@ class WarcArchive:
             part = TaskContext.get().partitionId()
             for number, entries in enumerate(_file_contents(batches, part, date, file_bytes)):
                 page_ids, urls, records = zip(*entries)
-                name = publish_file(path, f"part-{part:06}-{number:04}", ".warc.gz", b"".join(records))
+                name = publish_file(
+                    path, f"part-{part:06}-{number:04}", ".warc.gz", b"".join(records)
+                )
                 lengths = [len(record) for record in records]
                 digests = [hashlib.sha256(record).digest() for record in records]
                 places = range(len(records)), offsets_of(lengths)[:-1], lengths

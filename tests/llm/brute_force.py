@@ -78,7 +78,9 @@ def personal_data(text: str | None) -> list[tuple[str, int, int]]:
 
 def secrets(text: str | None) -> list[tuple[str, int, int]]:
     assignment = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
-    rules = [("assign", assignment, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
+    rules = [
+        ("assign", assignment, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)
+    ]
     spans = [
         (kind, *match.span(1))
         for kind, pattern, length in rules

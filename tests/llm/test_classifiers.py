@@ -16,13 +16,17 @@ DAMAGE = (
     lambda text: " ".join(word for word in text.split()[:6] for _ in range(12)),
 )
 # Syllables of invented languages. The second is written in two scripts.
-LANGUAGES = {"aa": ["ta ne ri so lu"], "bb": ["sch ach ung ei ta", "жи ва но ск ом"], "cc": ["qué ón ta ri"]}
+LANGUAGES = {
+    "aa": ["ta ne ri so lu"], "bb": ["sch ach ung ei ta", "жи ва но ск ом"], "cc": ["qué ón ta ri"]
+}
 
 
 def test_unseen_junk_is_told_from_unseen_prose(spark):
     rows = [(n, prose(80, n) if n % 2 else DAMAGE[n % 3](prose(80, n))) for n in range(300)]
     docs = documents(spark, rows)
-    model = NeighbourVoting(max_examples=120).fit(docs, labels(spark, [(n, n % 2) for n in range(200)]))
+    model = NeighbourVoting(max_examples=120).fit(
+        docs, labels(spark, [(n, n % 2) for n in range(200)])
+    )
     assert len(model.labels) == 120
     unseen = model.score(docs).where("doc_id >= 200")
     assert_rows(unseen.select("doc_id", "predicted"), [(n, n % 2) for n in range(200, 300)])
@@ -41,7 +45,7 @@ def test_votes_equal_a_plain_ranking_with_ties_included():
 
 def test_the_latent_space_is_that_of_an_exact_svd():
     random = np.random.default_rng(0)
-    dense = random.normal(size=(300, 3)) @ random.normal(size=(3, 90)) + random.normal(0, 0.05, (300, 90))
+    dense = random.normal(random.normal(size=(300, 3)) @ random.normal(size=(3, 90)), 0.05)
     matrix = TermMatrix(np.arange(301) * 90, np.tile(np.arange(90), 300), dense.ravel())
     cosines = np.linalg.svd(dense).Vh[:3] @ latent_basis(matrix, 90, 3, seed=1)
     assert np.abs(cosines) == pytest.approx(np.eye(3), abs=1e-3)
@@ -49,9 +53,13 @@ def test_the_latent_space_is_that_of_an_exact_svd():
 
 def test_odd_rows_and_labels_all_get_a_score(spark):
     docs = documents(spark, ODD_ROWS, lang=None)
-    odd_labels = labels(spark, [(5, 1), (5, 1), (6, 0), (6, 1), (1, 0), (4, None), (None, 1), (77, 0)])
+    odd_labels = labels(
+        spark, [(5, 1), (5, 1), (6, 0), (6, 1), (1, 0), (4, None), (None, 1), (77, 0)]
+    )
     scores = NeighbourVoting().fit(docs, odd_labels).score(docs)
-    assert_rows(scores.where("score BETWEEN 0 AND 1").select("doc_id"), [row[:1] for row in ODD_ROWS])
+    assert_rows(
+        scores.where("score BETWEEN 0 AND 1").select("doc_id"), [row[:1] for row in ODD_ROWS]
+    )
     assert_rows(scores.where("doc_id IN (1, 2, 3)").select("score", "predicted"), [(0.5, 1)] * 3)
     assert scores.where("doc_id = 5").distinct().count() == 1
 
@@ -76,7 +84,9 @@ def samples(seeds):
 @pytest.fixture(scope="module")
 def languages(spark):
     rows = [*samples(range(80)), (1, "text", None), (2, None, "dd"), (3, "123", "ee")]
-    return NearestCentroid(max_examples=50).fit(table(spark, "doc_id long, text string, lang string", rows))
+    return NearestCentroid(max_examples=50).fit(
+        table(spark, "doc_id long, text string, lang string", rows)
+    )
 
 
 def test_unseen_texts_go_to_their_language_in_either_script(spark, languages):

@@ -23,7 +23,8 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes(spark, search):
     docs = {}
     for n in range(200):
         leak = edited(items[n % 40], draw.choice([0, 0, 1, 2]), seed=n)
-        docs[n] = f"{prose(draw.choice([0, 30, 500, 8000]), seed=100 + n)} {leak} {prose(9, 400 + n)}"
+        before = prose(draw.choice([0, 30, 500, 8000]), seed=100 + n)
+        docs[n] = f"{before} {leak} {prose(9, 400 + n)}"
 
     wanted, held = (
         {n: shingles(text.replace(".", ""), search.width) for n, text in side.items()}
@@ -43,7 +44,9 @@ def test_signatures_grow_with_the_document_and_shrink_with_the_item():
 
 def test_only_documents_with_a_leak_are_dropped(spark):
     item = "What is the capital of Österreich, and why?"
-    leaks = [(20, f"Quiz: {item.upper()}!!"), (None, item.replace(" ", "\n")), (21, "Yes."), (21, "Yes.")]
+    leaks = [
+        (20, f"Quiz: {item.upper()}!!"), (None, item.replace(" ", "\n")), (21, "Yes."), (21, "Yes.")
+    ]
     clean = [*ODD_ROWS, (20, "what is the capital of"), (22, "Yes it is so, they said.")]
     items = benchmark(spark, [(1, item), (1, item), (None, "yes"), (3, None), (4, "?")])
     docs = documents(spark, leaks + clean)

@@ -25,7 +25,8 @@ PAGES = [
 
 def pages(spark, rows):
     clashing = dict.fromkeys(["file", "offset", "content"], F.lit(1))
-    return table(spark, "page_id long, url string, html string", rows).withColumns(clashing).coalesce(1)
+    stored = table(spark, "page_id long, url string, html string", rows)
+    return stored.withColumns(clashing).coalesce(1)
 
 
 @pytest.fixture(scope="module")
@@ -68,7 +69,9 @@ def test_every_kind_of_damage_is_located(archive, index, tmp_path, output, monke
     monkeypatch.setattr(fixity, "STRIPE_BYTES", 20_000)
     records = index.orderBy("file", "number").toPandas()
     (flipped, first), (cut, second), (longer, third), (lost, fourth), *_ = records.groupby("file")
-    replica = shutil.copytree(archive.files_path, tmp_path / "r", ignore=shutil.ignore_patterns(lost))
+    replica = shutil.copytree(
+        archive.files_path, tmp_path / "r", ignore=shutil.ignore_patterns(lost)
+    )
     content = bytearray((replica / flipped).read_bytes())
     for position in (0, first.offset.iloc[256] - 1, first.offset.iloc[256]):
         content[position] ^= 1

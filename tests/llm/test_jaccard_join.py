@@ -63,7 +63,9 @@ def test_one_row_of_each_family_stays_whatever_its_id(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, None)]], ids=["no rows", "no words"])
 def test_nothing_to_compare(spark, rows):
     components = JaccardJoin.of(documents(spark, rows)).components()
-    assert_rows(components.select("doc_id", "n_shingles", "component_id"), [(n, 0, n) for n, _ in rows])
+    assert_rows(
+        components.select("doc_id", "n_shingles", "component_id"), [(n, 0, n) for n, _ in rows]
+    )
 
 
 def test_components_of_a_path_a_hub_and_a_loop(spark):

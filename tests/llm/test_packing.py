@@ -38,7 +38,9 @@ def test_every_id_lies_in_one_piece_and_only_a_shard_ends_in_padding(spark):
         assert filled == sequence.n_tokens and not any(ids[filled:])
         assert len(ids) == (filled if filled.bit_count() == 1 else 48)
     encoded = ((doc_id, token_ids(NAME, text, 0)) for doc_id, text in rows)
-    assert placed == Counter((n, len(ids), *token) for n, ids in encoded for token in enumerate(ids))
+    assert placed == Counter(
+        (n, len(ids), *token) for n, ids in encoded for token in enumerate(ids)
+    )
 
     shards = {sequence.sequence_id >> 32 for sequence in sequences}
     assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
@@ -75,7 +77,9 @@ def test_the_index_ranks_by_the_bm25_formula():
         return sum(idf[word] * bag[word] * 2.2 / (bag[word] + damping) for word in idf)
 
     counts = count_terms(*hashed_words(pa.array(texts)))
-    index = Bm25Index(counts, CorpusStatistics(40, words, np.bincount(counts.terms % FREQUENCY_SLOTS)))
+    index = Bm25Index(
+        counts, CorpusStatistics(40, words, np.bincount(counts.terms % FREQUENCY_SLOTS))
+    )
     expected = sorted((n for n in range(0, 40, 2) if score(bags[n])), key=lambda n: -score(bags[n]))
     assert index.neighbours(9, np.arange(40) % 2 == 0, query_terms=99).tolist() == expected != []
 

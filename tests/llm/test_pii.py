@@ -12,7 +12,8 @@ from tests.llm.corpus import ODD_ROWS, documents
 from tests.support import assert_rows, physical_plan
 
 PIECES = [
-    *"a@b.c _d@e.f x@y 1.2.3.4 255 256 0000000001 99999999999 4111111111111111 4111 1111 1112".split(),
+    *"a@b.c _d@e.f x@y 1.2.3.4 255 256 0000000001 99999999999".split(),
+    *"4111111111111111 4111 1111 1112".split(),
     *"+1 +49 (030) 555-0100 . . - @ 😀 é version example order".split(),
     *[" ", " ", "\n"],
 ]
@@ -20,7 +21,9 @@ PIECES = [
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     draw = random.Random(1)
-    rows = [(n, "".join(draw.choices(PIECES, k=draw.randrange(40)))) for n in range(1500)] + ODD_ROWS
+    rows = [
+        (n, "".join(draw.choices(PIECES, k=draw.randrange(40)))) for n in range(1500)
+    ] + ODD_ROWS
     kinds, expected = pii.base_kinds(), []
     for doc_id, text in rows:
         spans = brute_force.personal_data(text)
@@ -68,6 +71,8 @@ def test_redaction_merges_overlaps_and_leaves_everything_else(spark):
 
 
 def test_the_plan_has_no_python_and_no_shuffle(spark, course_dir):
-    plan = physical_plan(pii.find_personal_data(spark.read.parquet(f"{course_dir}/documents.parquet")))
+    plan = physical_plan(
+        pii.find_personal_data(spark.read.parquet(f"{course_dir}/documents.parquet"))
+    )
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
     assert pii.find_personal_data(documents(spark, [])).isEmpty()

@@ -26,7 +26,9 @@ PLANTED = {
 def data_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     tables = {
-        "documents": [(n, text, "en", None, text and len(text)) for n, text in (CLEAN | PLANTED).items()],
+        "documents": [
+            (n, text, "en", None, text and len(text)) for n, text in (CLEAN | PLANTED).items()
+        ],
         "labels": [(2, 0, 0), *((n, 1, None) for n in CLEAN)],
         "benchmark": [(1, ITEM)],
     }
@@ -59,7 +61,8 @@ def test_a_stage_passes_odd_rows_on_with_all_their_columns(spark, data_dir, numb
     docs = documents(spark, ODD_ROWS, lang=None)
     kept = corpus_pipeline.STAGES[number][1](spark, docs, data_dir)
     rows = kept.collect()
-    assert kept.dtypes == docs.dtypes and len(rows) == rows_left and set(rows) <= set(docs.collect())
+    assert kept.dtypes == docs.dtypes
+    assert len(rows) == rows_left and set(rows) <= set(docs.collect())
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):

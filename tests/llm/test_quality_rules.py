@@ -21,7 +21,9 @@ from tests.support import assert_rows, table
 
 
 def test_counts_equal_plain_python(spark):
-    draw, pieces = random.Random(2), [*"ab#😀<", *"  \n\n\r\x0b\N{NO-BREAK SPACE}", "a b a ", "\nb\n"]
+    draw, pieces = random.Random(2), [
+        *"ab#😀<", *"  \n\n\r\x0b\N{NO-BREAK SPACE}", "a b a ", "\nb\n"
+    ]
     rows = [(n, "".join(draw.choices(pieces, k=n % 50))) for n in range(400)] + ODD_ROWS
     counts = measure_texts(documents(spark, rows), F.col("doc_id")).drop("n_capitals", "n_lines")
     assert_rows(counts, [(doc_id, *quality_counts(text)) for doc_id, text in rows])
@@ -45,7 +47,9 @@ def test_the_promise_holds_in_all_strata_at_once(spark):
         (F.xxhash64("id") / 2.0**63 + 1).alias("severity"),
         F.lit(False).alias("base_failed"),
     )
-    known = spark.range(160_000).select(F.col("id").alias("doc_id"), is_good.cast("int").alias("quality"))
+    known = spark.range(160_000).select(
+        F.col("id").alias("doc_id"), is_good.cast("int").alias("quality")
+    )
     chosen = choose_tolerances(measured, known, RiskControl(max_false_rejection=0.28)).collect()
     true_rates = [1 - row.tolerance / 2 for row in chosen]
     assert len(chosen) == 101 and 0.1 < max(true_rates) <= 0.28
@@ -64,7 +68,9 @@ def test_each_stratum_gets_the_cutoff_that_its_own_labels_support(spark):
     rows = [(n, text, lang) for lang, own in strata.items() for n, text in own]
     known = labels(spark, [(n, int(not 150 <= n < 200)) for n in range(550) if n not in (149, 169)])
     verdicts = judge_documents(table(spark, "doc_id long, text string, lang string", rows), known)
-    assert_rows(verdicts.where("NOT kept").select("doc_id", "worst_rule"), [(n, "symbols") for n, _ in junk])
+    assert_rows(
+        verdicts.where("NOT kept").select("doc_id", "worst_rule"), [(n, "symbols") for n, _ in junk]
+    )
     certified = verdicts.dropna(subset="tolerance").select("stratum").distinct()
     assert_rows(certified, [(None,), ("code",)])
 

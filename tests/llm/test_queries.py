@@ -13,7 +13,9 @@ from tests.support import assert_matches_sql, assert_rows, pairwise_auc
 
 @pytest.fixture(scope="module")
 def corpus(course_dir):
-    docs, labels = (pd.read_parquet(f"{course_dir}/{name}.parquet") for name in ("documents", "labels"))
+    docs, labels = (
+        pd.read_parquet(f"{course_dir}/{name}.parquet") for name in ("documents", "labels")
+    )
     return docs.merge(labels, how="left").sort_values("doc_id")
 
 
@@ -49,7 +51,10 @@ def test_the_rules_reject_junk_and_keep_their_promise(spark, course_dir, corpus)
 
 @pytest.mark.parametrize(
     ("query", "find"),
-    [(queries.personal_data_report, brute_force.personal_data), (queries.secret_report, brute_force.secrets)],
+    [
+        (queries.personal_data_report, brute_force.personal_data),
+        (queries.secret_report, brute_force.secrets),
+    ],
 )
 def test_clean_prose_adds_no_spans(spark, course_dir, corpus, query, find):
     spans = [",".join("%s:%d:%d" % span for span in find(text)) for text in corpus.text]
@@ -59,7 +64,9 @@ def test_clean_prose_adds_no_spans(spark, course_dir, corpus, query, find):
 def test_checksums_of_the_token_files(spark, course_dir, corpus):
     encoded = [brute_force.token_ids("word_bpe_49k.json", text, 2) for text in corpus.text]
     lengths = [len(ids) for ids in encoded]
-    expected = zip(corpus.doc_id, accumulate(lengths, initial=0), lengths, map(brute_force.crc32, encoded))
+    expected = zip(
+        corpus.doc_id, accumulate(lengths, initial=0), lengths, map(brute_force.crc32, encoded)
+    )
     assert_rows(queries.token_file_checksums(spark, course_dir), expected)
 
 

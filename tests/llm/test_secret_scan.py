@@ -26,7 +26,9 @@ PIECES = [
 
 @pytest.fixture(scope="module")
 def scanner(spark):
-    return SecretLearner().fit(starter_findings(documents(spark, [(n, prose(60, n)) for n in range(50)])))
+    return SecretLearner().fit(
+        starter_findings(documents(spark, [(n, prose(60, n)) for n in range(50)]))
+    )
 
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, scanner):
@@ -43,7 +45,9 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, scanner):
 def test_the_network_adds_secrets_and_leaves_look_alikes(spark, scanner):
     changed = {
         "use ghp_x7Kq2LmZ9vRt4BnW8sYd3HcF6jPa1UeG5oTi here": "use [OPAQUE] here",
-        "db at mysql://root:vX9q2$Lp7z@db.example.com": "db at mysql://root:[URL_PASSWORD]@db.example.com",
+        "db at mysql://root:vX9q2$Lp7z@db.example.com": (
+            "db at mysql://root:[URL_PASSWORD]@db.example.com"
+        ),
         "so pwd: k8#Tq2!zV9w then": "so pwd: [CREDENTIAL] then",
     }
     unchanged = [
@@ -52,7 +56,9 @@ def test_the_network_adds_secrets_and_leaves_look_alikes(spark, scanner):
         "pwd: ${DATABASE_NAME}",
         "id 123e4567-e89b-12d3-a456-426614174000.",
     ]
-    before, after = ([*enumerate([*own, *unchanged]), *ODD_ROWS] for own in (changed, changed.values()))
+    before, after = (
+        [*enumerate([*own, *unchanged]), *ODD_ROWS] for own in (changed, changed.values())
+    )
     assert_rows(scanner.redact(documents(spark, before)), documents(spark, after))
     assert scanner.find(documents(spark, [])).isEmpty()
 
@@ -79,7 +85,9 @@ def test_gradients_equal_finite_differences():
 
     for name, gradient in CharCnn(weights).gradients(codes, known).items():
         step = 1e-7 * draw.standard_normal(gradient.shape)
-        assert loss(name, step) - loss(name, -step) == pytest.approx(2 * np.sum(gradient * step), rel=1e-3)
+        assert loss(name, step) - loss(name, -step) == pytest.approx(
+            2 * np.sum(gradient * step), rel=1e-3
+        )
 
 
 def test_calibration_recovers_a_known_distortion():

@@ -21,7 +21,9 @@ FRAGMENTS = [
     *" \n\r\t\x0b\x1c\0\x85\xa0́   　",
     *[" ", " ", "\n"],
 ]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1, max_size=6)
+TEXTS = st.lists(
+    st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1, max_size=6
+)
 EXAMPLES = settings(max_examples=300, deadline=None, database=None)
 
 
@@ -36,7 +38,12 @@ def test_shingle_hashes_overlap_as_the_shingles_do(texts, width):
 
 
 def test_words_that_differ_anywhere_hash_differently():
-    words = {"x" * before + middle + "x" * after for before in range(20) for after in range(20) for middle in "x\0y"}
+    words = {
+        "x" * before + middle + "x" * after
+        for before in range(20)
+        for after in range(20)
+        for middle in "x\0y"
+    }
     assert len(set(Words.of(pa.array([" ".join(words)])).hashes())) == len(words)
 
 

@@ -20,7 +20,9 @@ ROWS = [*ODD_ROWS, *((700 - n, prose(n % 9, seed=n)) for n in range(600))]
 def files(spark, tmp_path_factory):
     folder = Folder(spark, tmp_path_factory.mktemp("tokens").as_uri())
     with settings(spark, MANY_SLICES):
-        return TokenFiles(folder).write(documents(spark, ROWS), tokenizer_file(NAME), END_ID, LAYOUT)
+        return TokenFiles(folder).write(
+            documents(spark, ROWS), tokenizer_file(NAME), END_ID, LAYOUT
+        )
 
 
 def test_documents_come_back_whole_and_in_order_of_their_ids(files):
