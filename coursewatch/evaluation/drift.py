@@ -16,7 +16,7 @@ def feature_drift(baseline: DataFrame, users: DataFrame, cohort: str) -> DataFra
     beyond all of the baseline's values. Without a baseline, what depends on it is null.
     """
     own = materialize(ranked_values(feature_values(users, [cohort]), "value", [cohort, "feature"]))
-    # The largest gap lies at a cohort's value or just below it, so the baseline is ranked there too.
+    # The largest gap lies at or just below a cohort's value, so the baseline is ranked there too.
     probes = own.select("feature", "value", F.lit(0).alias("weight"))
     weighted = feature_values(baseline).withColumn("weight", F.lit(1)).unionByName(probes)
     known = materialize(ranked_values(weighted, "value", ["feature"], "weight"))
@@ -35,8 +35,12 @@ def feature_drift(baseline: DataFrame, users: DataFrame, cohort: str) -> DataFra
             F.max("rows").alias("users"),
             mean.alias("cohort_mean"),
             F.max(F.greatest(gap("below"), gap("through"))).alias("distance"),
-            F.when(F.max("known.rows") > 0, total(F.when(is_beyond, at_value))).alias("out_of_range"),
+            F.when(
+                F.max("known.rows") > 0, total(F.when(is_beyond, at_value))
+            ).alias("out_of_range"),
         )
         .join(known.groupBy("feature").agg(mean.alias("baseline_mean")), "feature")
-        .select(cohort, "feature", "users", "cohort_mean", "baseline_mean", "distance", "out_of_range")
+        .select(
+            cohort, "feature", "users", "cohort_mean", "baseline_mean", "distance", "out_of_range"
+        )
     )

@@ -44,7 +44,9 @@ def action_screening(events: DataFrame, rules: CourseRules = DEFAULT_RULES) -> D
         F.sum("users").alias("users"),
         mean(1).alias("mean_completed"),
         mean(0).alias("mean_dropped"),
-        F.array(*(sizes[value] - among(value, F.col("users")) for value in _LABELS)).alias("absent"),
+        F.array(
+            *(sizes[value] - among(value, F.col("users")) for value in _LABELS)
+        ).alias("absent"),
     )
     zeros = actions.select("action", F.posexplode("absent").alias("label", "users"))
     scored = spread.dropna().drop("events").unionByName(zeros.withColumn("score", F.lit(0)))

@@ -69,8 +69,8 @@ def _placements(shared: DataFrame) -> DataFrame:
         return F.try_divide(F.col(running) - F.col(here) / 2, f"{running}_total")
 
     def entry(label: int, users: str, placement: Column) -> Column:
-        named = F.lit(label).alias("label"), F.col(users).alias("count"), placement.alias("placement")
-        return F.struct(*named)
+        count = F.col(users).alias("count")
+        return F.struct(F.lit(label).alias("label"), count, placement.alias("placement"))
 
     entries = F.array(
         entry(0, "negatives", share_above("true_positives", "positives")),

@@ -29,7 +29,9 @@ class UserState:
     """
 
     def __init__(self, folder: Folder, buckets: int = USER_BUCKETS) -> None:
-        self.totals = UpsertTable(folder / "user_totals", _TOTALS_SCHEMA, ["user_id"], buckets=buckets)
+        self.totals = UpsertTable(
+            folder / "user_totals", _TOTALS_SCHEMA, ["user_id"], buckets=buckets
+        )
         self._early_rows = RowLog(folder / "early_rows", COMBINED_SCHEMA, buckets=buckets)
 
     def advance(self, rows: DataFrame, batch: int, rules: CourseRules) -> DataFrame:
@@ -68,7 +70,7 @@ class UserState:
         return changed
 
     def with_features(self, users: DataFrame, batch: int, rules: CourseRules) -> DataFrame:
-        """Add the features as of a batch to some of the users that :meth:`advance` returned for it."""
+        """Add the features as of a batch to users that :meth:`advance` returned for it."""
         kept = self._early_rows.read(batch, self._early_rows.buckets_of(users))
         early = attach(kept, _windows(users), ["user_id"]).where(is_early(rules))
         return count_features(users, materialize(early))

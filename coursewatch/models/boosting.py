@@ -118,7 +118,9 @@ def _count_points(folded: DataFrame, folds: Sequence[int]) -> DataFrame:
     """For each fold, the users of each label on each point, outside that fold and inside it."""
     sides = {"trained": F.col("own") != F.col("fold"), "held_out": F.col("own") == F.col("fold")}
     counts = (
-        total(F.when(is_on_side & (F.col("label") == label), F.col("count"))).alias(f"{side}_{label}")
+        total(
+            F.when(is_on_side & (F.col("label") == label), F.col("count"))
+        ).alias(f"{side}_{label}")
         for side, is_on_side in sides.items()
         for label in (0, 1)
     )

@@ -56,7 +56,9 @@ class _Block:
     def box_sums(self, grids: Mapping[int, BoxGrid]) -> BoxSums:
         users, chance = self.trained.sum(axis=1, keepdims=True), probability(self.margins)
         gradient = users * _fixed(chance) - self.trained[:, 1:] * _FIXED_POINT
-        sums = np.broadcast_arrays(users * _FIXED_POINT, gradient, users * _fixed(chance - chance**2))
+        sums = np.broadcast_arrays(
+            users * _FIXED_POINT, gradient, users * _fixed(chance - chance**2)
+        )
         return {self.fold: _sum_by_box(grids[self.fold].boxes(self.points), np.array(sums))}
 
     def held_out_scores(self) -> Iterator[tuple[int, int, int, list[float]]]:
@@ -78,7 +80,9 @@ class Margins:
         self._spark = points.sparkSession
         ship_package(self._spark)
         tasks = max(_FEWEST_TASKS, math.ceil(points.count() * fits / MARGINS_PER_TASK))
-        rows = points.select("fold", *FEATURES, "trained_0", "trained_1", "held_out_0", "held_out_1")
+        rows = points.select(
+            "fold", *FEATURES, "trained_0", "trained_1", "held_out_0", "held_out_1"
+        )
         spread = materialize(rows.repartition(tasks, *FEATURES))
         self._blocks = spread.rdd.mapPartitions(partial(_as_blocks, start, fits))
         self._blocks.checkpoint()
@@ -99,7 +103,7 @@ class Margins:
             self._blocks.checkpoint()
 
     def held_out_scores(self) -> DataFrame:
-        """The held-out ``users`` of each ``fold`` by point and ``label``, with all fits' ``scores``."""
+        """Each ``fold``'s held-out ``users`` by point and ``label``, with all fits' ``scores``."""
         steps = self._steps
         rows = self._blocks.flatMap(lambda block: block.after(steps).held_out_scores())
         schema = "fold int, label int, users bigint, scores array<double>"

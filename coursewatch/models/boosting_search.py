@@ -45,7 +45,9 @@ class BoostingSearch:
         for size in range(1, max(self.num_trees) + 1):
             booster.grow()
             if size in self.num_trees:
-                stages.append(booster.margins.held_out_scores().withColumn("num_trees", F.lit(size)))
+                stages.append(
+                    booster.margins.held_out_scores().withColumn("num_trees", F.lit(size))
+                )
         rates, depths = (F.lit(list(values))[F.col("fit")] for values in zip(*fits))
         return (
             reduce(DataFrame.unionByName, stages)

@@ -1,6 +1,6 @@
 """Growing boosted trees from sums per box, without another look at the users.
 
-A few cuts per feature divide feature space into boxes. Every node of a tree on those cuts is a union
+A few cuts per feature divide feature space into boxes. Each node of a tree on those cuts is a union
 of boxes, so the sums of the loss's derivatives per box decide a whole tree, of any depth.
 """
 
@@ -21,7 +21,7 @@ class BoxGrid:
 
     @classmethod
     def draw(cls, edges: list[np.ndarray], count: int, random: np.random.Generator) -> "BoxGrid":
-        """Cut each feature at a random one of its bin edges within each of ``count`` even ranges."""
+        """Cut each feature at a random bin edge within each of ``count`` even ranges."""
         shares = (np.arange(count) + random.random((len(edges), count))) / count
         return cls(np.array([own[(at * len(own)).astype(int)] for own, at in zip(edges, shares)]))
 
@@ -75,7 +75,7 @@ class BoxGrid:
     def _sums_below(
         self, nodes: np.ndarray, count: int, slabs: np.ndarray, sums: np.ndarray
     ) -> np.ndarray:
-        """Each sum by node, feature and cut, over what lies below the cut; last, over everything."""
+        """Each sum by node, feature and cut, over what lies below the cut, and last over all."""
         width = self._shape()[0]
         totals = np.empty((len(sums), count, len(slabs), width))
         for feature, slots in enumerate(slabs + nodes * width):

@@ -27,10 +27,12 @@ def typical_finisher(train: DataFrame) -> dict[str, float]:
 def explain_risks(model: Classifier, users: DataFrame, typical: dict[str, float]) -> DataFrame:
     """One row per user and ``feature``, whose ``contribution``s add up to ``risk - typical_risk``.
 
-    Any model can be explained, since it is only asked to score the 64 blends of each distinct point.
+    Any model will do, since it is only asked to score the 64 blends of each distinct point.
     """
     blended = {
-        name: F.when(F.getbit("blend", F.lit(bit)) == 1, F.col("point")[name]).otherwise(typical[name])
+        name: F.when(
+            F.getbit("blend", F.lit(bit)) == 1, F.col("point")[name]
+        ).otherwise(typical[name])
         for bit, name in enumerate(FEATURES)
     }
     points = users.select(F.struct(*FEATURES).alias("point")).distinct()
@@ -66,5 +68,7 @@ def _shapley_value(risks: Column, feature: int) -> Column:
     return F.aggregate(
         F.lit([blend for blend in _BLENDS if not blend & feature]),
         F.lit(0.0),
-        lambda sum_, blend: sum_ + shares[F.bit_count(blend)] * (risks[blend + feature] - risks[blend]),
+        lambda sum_, blend: sum_ + shares[F.bit_count(blend)] * (
+            risks[blend + feature] - risks[blend]
+        ),
     )

@@ -89,7 +89,7 @@ def votes_by_k(
     by: Sequence[str] = (),
     other_folds: bool = False,
 ) -> DataFrame:
-    """The ``score`` of the ``users`` of each ``label`` on each point, for every ``k`` up to the largest."""
+    """The ``score`` of each point's ``users`` of each ``label``, for ``k`` up to the largest."""
     keys = [*by, "fold"] if other_folds else list(by)
     points = users.groupBy(*keys, *FEATURES).agg(
         F.sum(1 - F.col("label")).alias("failed"), F.sum("label").alias("completed")

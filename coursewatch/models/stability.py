@@ -44,7 +44,9 @@ def search_stability(
     )
     on_holdout = scratch_table(votes_by_k(split.holdout, split.train, search.k, splits))
 
-    grid = candidate_grid(users.sparkSession, seed=seeds, holdout_pct=holdout_pcts, folds=fold_counts)
+    grid = candidate_grid(
+        users.sparkSession, seed=seeds, holdout_pct=holdout_pcts, folds=fold_counts
+    )
     results = (
         _for_each(grid, metric=metrics)
         .join(split.holdout.groupBy(*splits).count(), splits, "left")

@@ -45,7 +45,9 @@ def attach(
     if how == "full":
         sizes = materialize(rows.groupBy(*on).count())
         unmatched = lookup.join(sizes, on, "left_anti")
-        return attach(rows, lookup, on, "left", sizes).unionByName(unmatched, allowMissingColumns=True)
+        return attach(rows, lookup, on, "left", sizes).unionByName(
+            unmatched, allowMissingColumns=True
+        )
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
 

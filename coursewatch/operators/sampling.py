@@ -76,7 +76,7 @@ def in_standing_holdout(test_size: float = TEST_SIZE, seed: int = SEED) -> Colum
 
 
 def shuffled(users: DataFrame, by: Sequence[str], seed: int | Column) -> DataFrame:
-    """Add each user's ``turn`` from 1 in the seed's order, and the group's size as ``turn_total``."""
+    """Add each user's ``turn`` from 1 in the seed's order, and the group's size, ``turn_total``."""
     ordering = Ordering(["draw", "user_id"], by)
     return ordering.numbered(ordering.slice(users.withColumn("draw", _draw(seed))), "turn")
 

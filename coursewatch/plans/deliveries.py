@@ -189,6 +189,7 @@ _AT_LATEST_EVENT = """
     FROM users JOIN features USING (user_id)"""
 
 OUTCOME_ROLL_FORWARD_SQL = f"""
-    SELECT user_id, later.clock, earlier.outcome AS previous_outcome, later.* EXCLUDE (user_id, clock)
+    SELECT user_id, later.clock, earlier.outcome AS previous_outcome,
+        later.* EXCLUDE (user_id, clock)
     FROM ({over_logs(_AT_LATEST_EVENT, STORED_AND_LATER_LOGS)}) later
     LEFT JOIN ({over_logs(_AT_LATEST_EVENT)}) earlier USING (user_id)"""

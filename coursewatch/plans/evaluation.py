@@ -150,7 +150,7 @@ TARGETING_LIFT_SQL = f"""{_WITH_SCORED},
 
 
 def model_lead_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair of models on the users that both scored, with the error of their AUCs' difference."""
+    """Each pair of models on the users that both scored, with the error of the lead in AUC."""
     return significance.model_lead_significance(_scored(spark, data_dir))
 
 
@@ -167,9 +167,11 @@ def _placement(score: str) -> str:
 MODEL_LEAD_SIGNIFICANCE_SQL = f"""{_WITH_SCORED},
     kept AS (
         FROM scored
-        QUALIFY row_number() OVER (PARTITION BY model, user_id ORDER BY score DESC, label DESC) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY model, user_id ORDER BY score DESC, label DESC) = 1),
     shared AS (
-        SELECT a.model AS model_a, b.model AS model_b, label, a.score AS score_a, b.score AS score_b,
+        SELECT a.model AS model_a, b.model AS model_b, label,
+            a.score AS score_a, b.score AS score_b,
             a.prediction = label AS a_right, b.prediction = label AS b_right
         FROM kept a JOIN kept b USING (user_id, label) WHERE a.model < b.model)
     SELECT model_a, model_b, count(*) AS users,

@@ -205,7 +205,8 @@ def feature_drift(
 
 def _feature_values(users: str) -> str:
     return " UNION ALL ".join(
-        f"SELECT *, '{name}' AS feature, {name}::DOUBLE AS x FROM {users}" for name in features.FEATURES
+        f"SELECT *, '{name}' AS feature, {name}::DOUBLE AS x FROM {users}"
+        for name in features.FEATURES
     )
 
 

@@ -207,12 +207,14 @@ def search_stability(
 def _both_metrics(votes: str, by: str) -> str:
     return f"""
         SELECT * FROM ({auc_of(votes, by)}) NATURAL JOIN (
-            SELECT {by}, avg(((score > 0.5)::INT = label)::INT) AS accuracy FROM {votes} GROUP BY ALL)"""
+            SELECT {by}, avg(((score > 0.5)::INT = label)::INT) AS accuracy
+            FROM {votes} GROUP BY ALL)"""
 
 
 SEARCH_STABILITY_SQL = over_logs(f"""
     WITH settings AS (
-        FROM (VALUES (42), (43)) s(seed), (VALUES (20), (30)) h(holdout_pct), (VALUES (7), (10)) f(folds)),
+        FROM (VALUES (42), (43)) s(seed), (VALUES (20), (30)) h(holdout_pct),
+            (VALUES (7), (10)) f(folds)),
     searches AS (SELECT *, 10000 * seed + 100 * holdout_pct + folds AS search FROM settings),
     drawn AS (
         SELECT *, md5(seed || ':' || user_id) AS draw,

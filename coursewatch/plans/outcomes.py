@@ -183,7 +183,8 @@ RETENTION_CURVE_SQL = over_logs("""
         FROM users LEFT JOIN finishes USING (user_id) GROUP BY 1),
     at_risk AS (
         SELECT day_number,
-            sum(completed + dropped + undecided) OVER (ORDER BY day_number DESC)::BIGINT AS remaining,
+            sum(completed + dropped + undecided) OVER (ORDER BY day_number DESC)::BIGINT
+                AS remaining,
             * EXCLUDE (day_number)
         FROM endings),
     retained AS (
@@ -193,7 +194,8 @@ RETENTION_CURVE_SQL = over_logs("""
     SELECT * EXCLUDE (earlier),
         sum(earlier * dropped / remaining) OVER (ORDER BY day_number) AS dropped_share,
         sum(earlier * completed / remaining) OVER (ORDER BY day_number) AS completed_share
-    FROM (SELECT *, lag(retained_share, 1, 1) OVER (ORDER BY day_number) AS earlier FROM retained)""")
+    FROM (
+        SELECT *, lag(retained_share, 1, 1) OVER (ORDER BY day_number) AS earlier FROM retained)""")
 
 
 def events_with_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

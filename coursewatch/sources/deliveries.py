@@ -62,8 +62,9 @@ class FileTable:
         else:
             # A line takes two bytes at least, so shorter files need not be split to know.
             long_files = files.where(F.octet_length("content") > 2 * self.chunk_lines)
-            further = self._chunks(long_files).where("number > 0").repartition("file_name", "number")
-            chunks = self._chunks(files).where("number = 0").unionByName(further)
+            further = self._chunks(long_files).where("number > 0")
+            first = self._chunks(files).where("number = 0")
+            chunks = first.unionByName(further.repartition("file_name", "number"))
         lines = (
             chunks.select("file_name", header_layout(F.col("header"), self.log), "chunk")
             .select("file_name", "layout", F.explode_outer("chunk").alias("line"))

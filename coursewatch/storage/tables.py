@@ -63,7 +63,9 @@ class AppendTable:
     def read(self, up_to: int | None = None) -> DataFrame:
         return self.read_batches(self.batches(up_to))
 
-    def read_batches(self, batches: Sequence[int], only: Collection[int] | None = None) -> DataFrame:
+    def read_batches(
+        self, batches: Sequence[int], only: Collection[int] | None = None
+    ) -> DataFrame:
         folders = [self.folder / batch_name(number) for number in batches]
         if self.buckets:
             wanted = {f"bucket={n}" for n in (range(self.buckets) if only is None else only)}
@@ -115,7 +117,9 @@ class _LayeredTable(ABC):
     def _all_layers(self, version: int | None, only: Collection[int] | None = None) -> DataFrame:
         snapshot, pending = self._layers(version)
         settled = self._snapshots.read_batches(snapshot, only)
-        return settled.unionByName(self._changes.read_batches(pending, only).select(settled.columns))
+        return settled.unionByName(
+            self._changes.read_batches(pending, only).select(settled.columns)
+        )
 
 
 class RowLog(_LayeredTable):
@@ -165,7 +169,9 @@ class UpsertTable(_LayeredTable):
         if snapshot:
             settled = self._snapshots.read_batches(snapshot, only)
         else:
-            settled, pending = _surviving(self._changes.read_batches(pending[:1], only)), pending[1:]
+            settled, pending = _surviving(
+                self._changes.read_batches(pending[:1], only)
+            ), pending[1:]
         if not pending:
             return settled
         changed_keys = self._changes.read_batches(pending, only).select(*self.keys)

@@ -18,7 +18,7 @@ from coursewatch.storage.scratch import materialize
 from coursewatch.storage.tables import USER_BUCKETS, AppendTable, UpsertTable
 from coursewatch.streaming.features import RISK_SCHEMA, EarlyFeatureStream
 
-# After each micro-batch: the latest event so far, and a number that the training users cannot exceed.
+# After each micro-batch: the latest event so far, and an upper bound on the training users.
 _PROGRESS_SCHEMA = "latest_event bigint, most_train_users bigint"
 _VERSION_SCHEMA = (
     "version int, as_of bigint, train_users bigint, holdout_users bigint, holdout_auc double, "
@@ -94,7 +94,9 @@ class ModelRefreshStream(EarlyFeatureStream):
 
     def _challenge(self, batch: int, rules: CourseRules) -> int:
         """Fit and judge a new version if it is time for one. Returns the training users' number."""
-        users = self.features.read(batch).join(_labels(self.state.totals.read(batch), rules), "user_id")
+        users = self.features.read(batch).join(
+            _labels(self.state.totals.read(batch), rules), "user_id"
+        )
         sides = materialize(users.withColumn("is_test", in_standing_holdout()))
         groups = sides.groupBy("is_test", "label").agg(F.count("*").alias("users")).collect()
         train_users = sum(group.users for group in groups if not group.is_test)

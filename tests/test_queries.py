@@ -1,6 +1,7 @@
 """Every named query that SQL can state, against that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -22,20 +23,29 @@ SQL = {
 }
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_a_course(spark, course_dir, name):
-    assert_matches_sql(QUERIES[name](spark, course_dir), SQL[name], course_dir)
+@pytest.fixture(scope="module", params=["course_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The selected queries' comparisons on one folder, run side by side since each mostly waits.
 
+    On the odd rows, the queries get the plans that are meant for large data.
+    """
+    data_dir = request.getfixturevalue(request.param)
+    planning = NO_BROADCASTS | MANY_SLICES if request.param == "odd_dir" else {}
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_odd_rows_planned_as_for_large_data(spark, odd_dir, name):
-    with settings(spark, NO_BROADCASTS | MANY_SLICES):
-        result = QUERIES[name](spark, odd_dir)
-        plan = physical_plan(result)
-        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-        assert_matches_sql(result, SQL[name], odd_dir)
+    def compare(name: str) -> None:
+        session = spark.newSession()
+        with settings(session, planning):
+            result = QUERIES[name](session, data_dir)
+            plan = physical_plan(result)
+            assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+            assert_matches_sql(result, SQL[name], data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), SQL[name], empty_dir)
+def test_a_query_returns_what_its_sql_does(comparisons, name):
+    comparisons[name].result()

@@ -170,7 +170,9 @@ def test_a_boosted_candidate_scores_exactly_as_a_fit_of_its_own_on_other_tasks(f
 
 
 def test_bins_and_leaves_of_boosted_trees_follow_their_settings(noisy):
-    trees = BoostingLearner(num_trees=8, max_depth=9, min_leaf=70, max_bins=3).fit(noisy.train).trees
+    trees = BoostingLearner(
+        num_trees=8, max_depth=9, min_leaf=70, max_bins=3
+    ).fit(noisy.train).trees
     cuts = set(zip(trees.feature[trees.left > 0], trees.threshold[trees.left > 0]))
     assert trees.users.min() >= 70 and 0 < len(cuts) <= 2 * len(FEATURES)
 

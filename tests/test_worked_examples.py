@@ -47,7 +47,9 @@ def test_previews_show_whole_rows(spark):
 def test_an_undecided_user_counts_as_retained_only_while_seen(spark):
     stays = {1: (0, 0, "viewed"), 2: (99, 100, "viewed"), 3: (0, 2, "passed"), 4: (0, 5, "viewed")}
     rows = [(user, 1, day * DAY, action) for user, (*days, action) in stays.items() for day in days]
-    curve = retention_curve(table(spark, EVENTS.schema, rows), CourseRules(100 * DAY, pass_threshold=1))
+    curve = retention_curve(
+        table(spark, EVENTS.schema, rows), CourseRules(100 * DAY, pass_threshold=1)
+    )
     assert_rows(
         curve,
         [
@@ -77,7 +79,9 @@ def test_the_error_of_a_lead_in_auc(spark):
 def test_features_that_act_together_share_their_effect_equally(spark):
     class Formula:
         def predict_probability(self, users):
-            return users.withColumn("score", F.expr("1 - days * correct * wrong / 8 - viewed / 100"))
+            return users.withColumn(
+                "score", F.expr("1 - days * correct * wrong / 8 - viewed / 100")
+            )
 
     users = table(spark, f"user_id bigint, {FEATURE_SCHEMA}", [(7, 1, 9, 2, 3, 0.4, 5)])
     explained = explain_risks(Formula(), users, dict.fromkeys(FEATURES, 0.0))
