@@ -36,6 +36,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def full_path(self) -> str:
+        """The path with the file system and working folder that Spark takes for granted."""
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._hadoop()
         return file_system.exists(path)
