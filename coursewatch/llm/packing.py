@@ -6,10 +6,13 @@ seed, and the seed's unused neighbours fill the window, best first. The neighbou
 cut, and seeds the next window. Only the last window of a shard has any padding.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ from coursewatch.llm.bm25 import (
     hashed_words,
 )
 from coursewatch.llm.documents import texts
-from coursewatch.llm.tasks import Columns, chunks, map_chunks, map_groups, tally
+from coursewatch.llm.tasks import Columns, chunks, map_groups, map_tasks, tally
 from coursewatch.llm.text import TermMatrix, offsets_of, packed, utf8
 from coursewatch.llm.tokenizer import ENCODING_CHUNK_BYTES, DocumentEncoder
 
@@ -61,24 +64,26 @@ class RetrievalPacker:
 
         A null or empty text is its end id alone, and a long one fills as many windows as it needs.
         Repeated rows and null ids are packed like any other. Ties go to the lower ``doc_id``, so
-        the result does not depend on partitioning. An empty table gives no sequence.
+        distinct rows are packed alike however they are partitioned. No rows give no sequence.
         """
         spark, rows = docs.sparkSession, texts(docs)
         encoder = DocumentEncoder.from_file(spark, self.tokenizer_path, self.end_id)
         statistics, route_bytes = map(spark.sparkContext.broadcast, _measure_corpus(rows))
 
-        def route(chunk: pa.RecordBatch) -> Columns:
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             # Routes lie end to end and a row takes a random place in its own, so a route that
             # holds many copies is split evenly.
-            routes, sizes = _routes(*hashed_words(chunk["text"])), route_bytes.value
-            places = offsets_of(sizes)[routes] + chunk["draw"].to_numpy() % sizes[routes]
-            return places // self.shard_bytes, chunk["doc_id"], chunk["text"]
+            sizes, starts, seen = route_bytes.value, offsets_of(route_bytes.value), Counter()
+            for chunk in chunks(batches):
+                routes = _routes(*hashed_words(chunk["text"]))
+                places = starts[routes] + _redraw_repeats(chunk["draw"], seen) % sizes[routes]
+                yield places // self.shard_bytes, chunk["doc_id"], chunk["text"]
 
         def pack_shard(shard: pa.Table) -> Columns:
             return self._pack_shard(shard, encoder, statistics.value)
 
         drawn = rows.withColumn("draw", F.xxhash64("doc_id", "text"))
-        routed = map_chunks(drawn, route, "shard long, doc_id long, text string")
+        routed = map_tasks(drawn, route, "shard long, doc_id long, text string")
         return map_groups(routed, ["shard"], pack_shard, SEQUENCE_SCHEMA)
 
     def _pack_shard(
@@ -174,3 +179,12 @@ def _routes(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     has_words = np.diff(offsets) > 0
     routes[has_words] = np.minimum.reduceat(hashes, offsets[:-1][has_words]) % _ROUTES
     return routes
+
+
+def _redraw_repeats(draws: pa.Array, seen: Counter) -> np.ndarray:
+    """Spread a task's identical rows too, in a way that does not depend on their order."""
+    task, redrawn = TaskContext.get().partitionId(), []
+    for draw in draws.to_pylist():
+        redrawn.append(hash((draw, task, seen[draw])) if seen[draw] else draw)
+        seen[draw] += 1
+    return np.array(redrawn)

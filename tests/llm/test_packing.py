@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from coursewatch.llm.bm25 import (
     FREQUENCY_SLOTS,
@@ -59,8 +60,9 @@ def test_documents_on_one_topic_share_their_windows_however_they_are_partitioned
     assert_rows(list_pieces(packer.pack(docs.repartition(3))), pieces)
 
 
-def test_a_large_group_of_copies_is_split_over_shards(spark):
-    docs = documents(spark, [(n, "the same words") for n in range(2000)])
+@pytest.mark.parametrize("ids", [2000, 1])
+def test_a_large_group_of_copies_is_split_over_shards(spark, ids):
+    docs = documents(spark, [(n % ids, "the same words") for n in range(2000)])
     pieces = list_pieces(replace(default_packer(), shard_bytes=50_000).pack(docs)).collect()
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 300
 
