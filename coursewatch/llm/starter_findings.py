@@ -59,12 +59,7 @@ def starter_findings(
     docs: DataFrame, count: int = 10_000, max_snippets: int = 500, seed: int = 42
 ) -> DataFrame:
     """About ``count`` findings as in ``FINDING_SCHEMA``, in at most ``max_snippets`` snippets."""
-    draw = F.xxhash64("text", F.lit(seed))
-    start = F.pmod(draw, F.greatest(F.length("text") - _SNIPPET_CHARACTERS, F.lit(1))) + 1
-    snippet = F.substr("text", start, F.lit(_SNIPPET_CHARACTERS)).alias("snippet")
-    drawn = texts(docs).select(F.xxhash64("doc_id", draw).alias("draw"), snippet)
-    maker = _Maker([row.snippet for row in drawn.orderBy("draw").take(max_snippets)], seed)
-
+    maker = _Maker(_snippets(texts(docs), max_snippets, seed), seed)
     planted = [maker.plant(is_secret=number % 2 == 0) for number in range(count)]
     findings = [
         (found.kind, *found.excerpt, found.row % 2 == 0)
@@ -75,6 +70,16 @@ def starter_findings(
     return docs.sparkSession.createDataFrame(pa.table(columns), FINDING_SCHEMA)
 
 
+def _snippets(rows: DataFrame, count: int, seed: int) -> list[str]:
+    """Thinning the rows first bounds what all tasks together send back."""
+    draw = F.xxhash64("doc_id", "text", F.lit(seed))
+    start = F.pmod(draw, F.greatest(F.length("text") - _SNIPPET_CHARACTERS, F.lit(1))) + 1
+    snippet = F.substr("text", start, F.lit(_SNIPPET_CHARACTERS)).alias("snippet")
+    thinned = rows.where((draw / 2.0**64 + 0.5) * rows.count() <= 2 * count)
+    drawn = thinned.select(draw.alias("draw"), snippet).distinct().orderBy("draw")
+    return [row.snippet for row in drawn.take(count)]
+
+
 class _Maker:
     def __init__(self, snippets: list[str], seed: int) -> None:
         self._random = random.Random(seed)
