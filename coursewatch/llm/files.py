@@ -2,6 +2,7 @@
 
 import hashlib
 import uuid
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -10,9 +11,15 @@ from pyspark.sql import DataFrame
 _MAX_TASKS = 100_000
 
 
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    """A full path as Hadoop spells it, which leaves spaces and the like unescaped."""
+    scheme, colon, rest = folder.partition(":/")
+    return FileSystem.from_uri(scheme + colon + quote(rest, safe="/:@"))
+
+
 def write_file(folder: str, name: str, content: bytes | pa.Buffer) -> None:
     """Write a file that appears whole or not at all."""
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _locate(folder)
     file_system.create_dir(path)
     draft = f"{path}/_draft-{uuid.uuid4().hex}"
     with file_system.open_output_stream(draft, compression=None) as stream:
@@ -32,7 +39,7 @@ def publish_file(folder: str, stem: str, suffix: str, content: bytes | pa.Buffer
 
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """Open a file for random access. A local or mounted file is mapped into memory."""
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = _locate(folder)
     if isinstance(file_system, LocalFileSystem):
         return pa.memory_map(f"{path}/{name}")
     return file_system.open_input_file(f"{path}/{name}")

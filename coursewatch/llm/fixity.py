@@ -38,6 +38,7 @@ class MerkleTrees:
     @classmethod
     def build(cls, index: DataFrame, files_path: str, output: Folder) -> "MerkleTrees":
         """Hash the replica in ``files_path``. Levels that ``output`` has already are reused."""
+        files_path = Folder(output.spark, files_path).full_path()
         levels = [output.table("level-0", lambda: _hash_records(index, files_path))]
         last_number = levels[0].agg(F.max("number")).first()[0] or 0
         while last_number:

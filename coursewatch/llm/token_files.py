@@ -120,7 +120,7 @@ class TokenFiles:
         raise IndexError(f"there is no sequence {number}")
 
     def _files(self) -> str:
-        return (self.folder / "sequences").path
+        return (self.folder / "sequences").full_path()
 
 
 def _write_files(docs: DataFrame, encoder: DocumentEncoder, path: str, layout: Layout) -> DataFrame:

@@ -47,7 +47,8 @@ class WarcArchive:
         ``url`` as ``about:blank``. Repeated rows get a record each, and no record is split between
         files. An empty table gives an empty index.
         """
-        path, date = self.files_path, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+        path = (self.folder / "warc").full_path()
+        date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             part = TaskContext.get().partitionId()
@@ -73,7 +74,7 @@ def index_files(files: Folder) -> DataFrame:
     Each file is streamed by one task. A file that cannot be decompressed raises, so index a sound
     replica.
     """
-    path = files.path
+    path = files.full_path()
     listed = files.spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -18,7 +18,7 @@ ROWS = [*ODD_ROWS, *((700 - n, prose(n % 9, seed=n)) for n in range(600))]
 
 @pytest.fixture(scope="module")
 def files(spark, tmp_path_factory):
-    folder = Folder(spark, tmp_path_factory.mktemp("tokens").as_uri())
+    folder = Folder(spark, str(tmp_path_factory.mktemp("tokens") / "with space"))
     with settings(spark, MANY_SLICES):
         return TokenFiles(folder).write(
             documents(spark, ROWS), tokenizer_file(NAME), END_ID, LAYOUT
