@@ -5,6 +5,7 @@ but the last return documents with the columns that they were given. An empty ta
 every stage as an empty table.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from coursewatch.llm.quality_rules import drop_low_quality
 from coursewatch.llm.queries import default_packer
 from coursewatch.llm.secret_scan import SecretLearner
 from coursewatch.llm.starter_findings import starter_findings
+from coursewatch.session import start_session
 from coursewatch.storage.folders import Folder
 
 
@@ -65,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> D
     for name, stage in STAGES:
         docs = output.table(name, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the corpus's Parquet tables")
+    parser.add_argument("--output", required=True, help="the run's folder; reuse it to resume")
+    options = parser.parse_args()
+    run(start_session(), options.data, output_dir=options.output)
+
+
+if __name__ == "__main__":
+    main()
