@@ -18,7 +18,16 @@ from pyspark.sql import functions as F
 
 from coursewatch.llm.documents import row_key, text
 from coursewatch.llm.tasks import Columns, chunks, map_groups, map_tasks
-from coursewatch.llm.text import SortedHashes, Words, is_first, packed, runs, stable_order
+from coursewatch.llm.text import (
+    SortedHashes,
+    Words,
+    is_first,
+    offsets_of,
+    packed,
+    ranges,
+    runs,
+    stable_order,
+)
 from coursewatch.storage.scratch import scratch_table
 
 # A shingle is hot if this many sets of one chunk have it, and it is among this many hottest. The
@@ -37,7 +46,7 @@ class ShingleIndex:
 
     Attributes:
         members: Per row of the corpus, ``row_key``, ``set_id`` and the set's ``size``.
-        sets: Per distinct set that may have a partner, ``set_id``, ``size``, its ``shared`` shingles
+        sets: Per distinct set that may link, ``set_id``, ``size``, its ``shared`` shingles
             from the rarest to the most frequent, their ``prefix`` of which every partner's prefix
             holds one, the number of shared shingles as ``reach``, and a ``group_id`` that is equal
             for equal prefixes and sizes.
@@ -68,9 +77,20 @@ class ShingleIndex:
             scattered,
             ["bucket"],
             lambda bucket: counter.value.shared_shingles(bucket),
-            "set_id long, frequency array<int>, shingle array<long>",
+            "bucket long, shingles binary, set_ids binary, frequencies binary",
+        )
+        sizes = members.select(
+            F.pmod("set_id", buckets).alias("bucket"), "set_id", "size"
+        ).distinct()
+        sets = map_groups(
+            shared.unionByName(sizes, allowMissingColumns=True),
+            ["bucket"],
+            lambda bucket: _gather_sets(bucket, percent),
+            "set_id long, size long, reach long, shared array<long>, prefix array<long>",
+        )
+        return cls(
+            members, scratch_table(sets.withColumn("group_id", F.xxhash64("size", "prefix")))
         )
-        return cls(members, scratch_table(_with_prefixes(shared, members, percent)))
 
 
 def _shingle_sets(chunk: pa.RecordBatch, width: int) -> tuple[list[int], list[np.ndarray]]:
@@ -94,7 +114,9 @@ def _census(rows: DataFrame, width: int) -> DataFrame:
             yield blank, blank, blank, shingles[starts[is_hot]].view(np.int64), sightings[is_hot]
 
     key_type = rows.schema["row_key"].dataType.simpleString()
-    return map_tasks(rows, take, f"row_key {key_type}, set_id long, size long, shingle long, sightings long")
+    return map_tasks(
+        rows, take, f"row_key {key_type}, set_id long, size long, shingle long, sightings long"
+    )
 
 
 class _Counter:
@@ -125,16 +147,11 @@ class _Counter:
             buckets = shingles.view(np.int64) % self._buckets
             hot, _ = self._hot.find(shingles)
             buckets[hot] = set_ids[hot] % self._buckets
-
-            order = stable_order(buckets)
-            starts, _ = runs(buckets[order])
-            bounds = np.append(starts, len(order))
-            yield buckets[order[starts]], packed(shingles[order], bounds), packed(set_ids[order], bounds)
+            yield _by_bucket(buckets, shingles, set_ids)
 
     def shared_shingles(self, bucket: pa.Table) -> Columns:
-        """For each set, those of its shingles in this bucket that another set has too."""
-        shingles = np.frombuffer(b"".join(bucket["shingles"].to_pylist()), np.uint64)
-        set_ids = np.frombuffer(b"".join(bucket["set_ids"].to_pylist()), np.int64)
+        """Send the shingles that several sets have to those sets' buckets, with their counts."""
+        shingles, set_ids = _values(bucket, "shingles", np.uint64), _values(bucket, "set_ids")
         ascending = np.sort(shingles)
         repeated = ascending[~is_first(ascending)]
         is_suspect = np.zeros(len(shingles), bool)
@@ -150,32 +167,38 @@ class _Counter:
         hot, places = self._hot.find(shingles)
         frequencies[hot] = self._hot_frequencies[places]
 
-        shared = np.flatnonzero(frequencies > 1)
-        shared = shared[np.argsort(set_ids[shared])]
-        starts, _ = runs(set_ids[shared])
-        bounds = np.append(starts, len(shared))
-        return (
-            set_ids[shared[starts]],
-            pa.ListArray.from_arrays(bounds, frequencies[shared]),
-            pa.ListArray.from_arrays(bounds, shingles[shared].view(np.int64)),
-        )
+        shared = [column[frequencies > 1] for column in (shingles, set_ids, frequencies)]
+        return _by_bucket(shared[1] % self._buckets, *shared)
 
 
-def _with_prefixes(shared: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _gather_sets(bucket: pa.Table, percent: int) -> Columns:
     """A set's own shingles rank first, so they use up its prefix without having to be listed."""
-    least_overlap = F.expr(f"(size * {percent:d} + 99) div 100")
-    frequencies, shingles = (F.flatten(f"parts.{n}").alias(n) for n in ("frequency", "shingle"))
+    sets = bucket.select(["set_id", "size"]).drop_null().sort_by("set_id")
+    set_ids, sizes = (column.to_numpy() for column in sets.columns)
+    owner = set_ids.searchsorted(_values(bucket, "set_ids"))
+    reach = np.bincount(owner, minlength=len(sizes))
+    prefix_lengths = reach - (sizes * percent + 99) // 100 + 1
+
+    may_link = (sizes > 0) & (prefix_lengths > 0)
+    kept = np.flatnonzero(may_link[owner])
+    shingles, frequencies = _values(bucket, "shingles"), _values(bucket, "frequencies", np.int32)
+    shingles = shingles[kept[np.lexsort([shingles[kept], frequencies[kept], owner[kept]])]]
+    bounds, prefix_lengths = offsets_of(reach[may_link]), prefix_lengths[may_link]
+    prefixes = shingles[ranges(bounds[:-1], prefix_lengths)]
     return (
-        shared.repartition("set_id")
-        .groupBy("set_id")
-        .agg(
-            F.collect_list(F.struct("frequency", "shingle")).alias("parts"),
-            F.sum(F.size("shingle")).alias("reach"),
-        )
-        .join(members.groupBy("set_id").agg(F.max("size").alias("size")), "set_id")
-        .where(F.col("reach") >= least_overlap)
-        .withColumn("shared", F.sort_array(F.arrays_zip(frequencies, shingles))["shingle"])
-        .withColumn("prefix", F.slice("shared", 1, F.col("reach") - least_overlap + 1))
-        .withColumn("group_id", F.xxhash64("size", "prefix"))
-        .drop("parts")
+        *(column[may_link] for column in (set_ids, sizes, reach)),
+        pa.ListArray.from_arrays(bounds, shingles),
+        pa.ListArray.from_arrays(offsets_of(prefix_lengths), prefixes),
     )
+
+
+def _by_bucket(buckets: np.ndarray, *columns: np.ndarray) -> Columns:
+    """One row per bucket, with its part of each column packed."""
+    order = stable_order(buckets)
+    starts, _ = runs(buckets[order])
+    bounds = np.append(starts, len(order))
+    return buckets[order[starts]], *(packed(column[order], bounds) for column in columns)
+
+
+def _values(bucket: pa.Table, name: str, dtype: np.dtype = np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(bucket[name].drop_null().to_pylist()), dtype)
