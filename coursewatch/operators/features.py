@@ -92,7 +92,9 @@ def _early_rows(
 ) -> DataFrame:
     views = attach_first_seen(events.where(_is_view()), starts, events_per_user(starts))
     attempts = attach_first_seen(submissions, starts)
-    return combine_logs(views.where(is_early(rules)), attempts.where(is_early(rules)))
+    return combine_logs(
+        views.where(is_early(rules)), attempts.where(is_early(rules)), "min_timestamp"
+    )
 
 
 def early_features(

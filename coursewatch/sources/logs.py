@@ -54,13 +54,15 @@ def named(log: Log, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(log.name).alias("log_name"), "*").withColumnRenamed(log.kind, "kind")
 
 
-def combine_logs(events: DataFrame, submissions: DataFrame) -> DataFrame:
-    """The usable rows of both logs in one table, told apart by ``is_event``.
+def combine_logs(events: DataFrame, submissions: DataFrame, *keep: str) -> DataFrame:
+    """The usable rows of both logs in one table, told apart by ``is_event``, with ``keep`` columns.
 
     One aggregation over this table replaces a chain of outer joins between per-log results.
     """
-    tagged_events = events.select(*EVENTS.columns, F.lit(True).alias("is_event"))
-    tagged_submissions = submissions.select(*SUBMISSIONS.columns, F.lit(False).alias("is_event"))
+    tagged_events = events.select(*EVENTS.columns, *keep, F.lit(True).alias("is_event"))
+    tagged_submissions = submissions.select(
+        *SUBMISSIONS.columns, *keep, F.lit(False).alias("is_event")
+    )
     return usable(tagged_events.unionByName(tagged_submissions, allowMissingColumns=True))
 
 
