@@ -87,6 +87,23 @@ class JaccardJoin:
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         return self._verify(ordered)
 
+    def link_counts(self) -> DataFrame:
+        """``doc_id`` and ``n_links``, the number of other rows that it links with, for every row.
+
+        Exact copies are counted without being paired, but the cost is that of :meth:`links`.
+        """
+        members = self.index.members
+        copies = scratch_table(members.where(F.col("size") > 0).groupBy("set_id").count())
+        both_ways = self.links().selectExpr("stack(2, a, b, b, a) AS (own, set_id)")
+        partners = both_ways.join(copies, "set_id").selectExpr("own AS set_id", "count")
+        totals = scratch_table(
+            partners.unionByName(copies).groupBy("set_id").agg(
+                (F.sum("count") - 1).alias("n_links")
+            )
+        )
+        counted = members.join(totals, "set_id", "left")
+        return counted.select("row_key.doc_id", F.zeroifnull("n_links").alias("n_links"))
+
     def _star_pairs(self) -> DataFrame:
         """Pair each set with the set in which one of its prefix shingles comes earliest."""
         sets = self.index.sets.withColumn("label", F.col("group_id"))

@@ -79,18 +79,15 @@ class ShingleIndex:
             lambda bucket: counter.value.shared_shingles(bucket),
             "bucket long, shingles binary, set_ids binary, frequencies binary",
         )
-        sizes = members.select(
-            F.pmod("set_id", buckets).alias("bucket"), "set_id", "size"
-        ).distinct()
+        sizes = members.select(F.pmod("set_id", buckets).alias("bucket"), "set_id", "size")
         sets = map_groups(
-            shared.unionByName(sizes, allowMissingColumns=True),
+            shared.unionByName(sizes.distinct(), allowMissingColumns=True),
             ["bucket"],
             lambda bucket: _gather_sets(bucket, percent),
             "set_id long, size long, reach long, shared array<long>, prefix array<long>",
         )
-        return cls(
-            members, scratch_table(sets.withColumn("group_id", F.xxhash64("size", "prefix")))
-        )
+        grouped = sets.withColumn("group_id", F.xxhash64("size", "prefix"))
+        return cls(members, scratch_table(grouped))
 
 
 def _shingle_sets(chunk: pa.RecordBatch, width: int) -> tuple[list[int], list[np.ndarray]]:

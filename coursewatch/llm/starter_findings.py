@@ -101,7 +101,7 @@ class _Maker:
             recipes = [
                 (self._name, _PLAIN_SETTINGS),
                 (self._name, _PLAIN_SETTINGS),
-                (self._reference_number, _PLAIN_SETTINGS),
+                (self._serial_number, _PLAIN_SETTINGS),
                 (self._digest, _DIGEST_SETTINGS),
                 (self._placeholder, _CREDENTIAL_SETTINGS),
             ]
@@ -157,7 +157,7 @@ class _Maker:
         )
         return separator.join(map(case, words))
 
-    def _reference_number(self) -> str:
+    def _serial_number(self) -> str:
         letters = self._characters(string.ascii_uppercase, 1, 4)
         serial = letters + self._characters(string.digits, 18, 26)
         return self._random.choice([serial, str(uuid.UUID(int=self._random.getrandbits(128)))])

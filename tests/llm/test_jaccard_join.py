@@ -46,6 +46,7 @@ def test_links_and_components_are_exact_when_planned_as_for_large_data(
         set_of = dict(join.index.members.select("row_key.doc_id", "set_id").collect())
         between_sets = {(*sorted((set_of[a], set_of[b])), value) for (a, b), value in pairs.items()}
         assert_rows(join.links(), [link for link in between_sets if link[2] < 1])
+    assert_rows(join.link_counts(), [(n, sum(n in pair for pair in pairs)) for n in texts])
 
 
 def test_a_tight_family_collapses_into_few_groups(spark):
