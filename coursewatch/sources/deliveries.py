@@ -60,8 +60,9 @@ class FileTable:
         if self.table.rdd.getNumPartitions() < files.sparkSession.sparkContext.defaultParallelism:
             chunks = self._chunks(files).repartition("file_name", "number")
         else:
-            # A line takes two bytes at least, so shorter files need not be split to know.
-            long_files = files.where(F.octet_length("content") > 2 * self.chunk_lines)
+            # A line takes two bytes at least. A folder's listing tells the size without a read.
+            size = F.col("file_size") if "file_size" in files.columns else F.octet_length("content")
+            long_files = files.where(size > 2 * self.chunk_lines)
             further = self._chunks(long_files).where("number > 0")
             first = self._chunks(files).where("number = 0")
             chunks = first.unionByName(further.repartition("file_name", "number"))
