@@ -21,14 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursewatch.llm.documents import row_key, text, without_rows
+from coursewatch.llm.documents import ROW_KEY_TYPE, row_key, text, without_rows
 from coursewatch.llm.tasks import Columns, chunks, map_tasks
 from coursewatch.llm.text import ALPHANUMERIC, SortedHashes, Words, is_first, top_bits
 from coursewatch.storage.scratch import scratch_table
 
-_MATCH_SCHEMA = (
-    "row_key struct<doc_id: long, text_hash: long>, item_id long, n_shared long, item_shingles long"
-)
+_MATCH_SCHEMA = f"row_key {ROW_KEY_TYPE}, item_id long, n_shared long, item_shingles long"
 # Counted for every item, so that a block of tiny items is bounded too.
 _ITEM_BYTES = 64
 

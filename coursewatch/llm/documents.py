@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursewatch.storage.scratch import scratch_table
+
+# The type that a stored key comes back with. A cast in a join would cost another shuffle.
+ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def text() -> Column:
     """A document's text, with null as the empty text."""
@@ -16,8 +21,7 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """Tells rows apart where ids are null or repeated. In a struct, Spark matches null to null."""
-    doc_id, text_hash = F.col("doc_id").cast("long"), F.xxhash64(text())
-    return F.struct(doc_id.alias("doc_id"), text_hash.alias("text_hash")).alias("row_key")
+    return F.struct("doc_id", F.xxhash64(text())).cast(ROW_KEY_TYPE).alias("row_key")
 
 
 def unused_name(docs: DataFrame, name: str) -> str:
@@ -28,13 +32,25 @@ def unused_name(docs: DataFrame, name: str) -> str:
     return name
 
 
-def without_rows(docs: DataFrame, unwanted: DataFrame, drop_repeats: bool = False) -> DataFrame:
-    """The documents, with all their columns, whose ``row_key`` is not among the unwanted.
+def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``row_key`` is not among the unwanted."""
+    key = unused_name(docs, "row_key")
+    keys = unwanted.select(F.col("row_key").alias(key))
+    return docs.join(keys, row_key() == F.col(key), "left_anti")
+
+
+def distinct_without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Like :func:`without_rows`, and rows that agree in id and text are kept once.
 
-    With ``drop_repeats``, rows that agree in id and text are kept once.
+    Spark may move an anti join below the deduplication, and shuffle the texts for each of them.
     """
-    key = unused_name(docs, "row_key")
-    keyed = docs.withColumn(key, row_key())
-    if drop_repeats:
-        keyed = keyed.dropDuplicates([key])
-    return keyed.join(unwanted.select(F.col("row_key").alias(key)), key, "left_anti").drop(key)
+    key, match = unused_name(docs, "row_key"), unused_name(docs, "match")
+    keys = unwanted.select(F.col("row_key").alias(match))
+    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
+    matched = distinct.join(keys, F.col(key) == F.col(match), "left")
+    return matched.where(F.col(match).isNull()).drop(key, match)
+
+
+def many_keys(rows: DataFrame) -> DataFrame:
+    """The ``row_key`` of a share of the corpus, for a hash join, which needs no sort."""
+    return scratch_table(rows.select("row_key")).hint("shuffle_hash")

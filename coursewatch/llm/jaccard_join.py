@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursewatch.llm.components import connected_components
-from coursewatch.llm.documents import without_rows
+from coursewatch.llm.documents import distinct_without_rows, many_keys
 from coursewatch.llm.shingle_index import ShingleIndex
 from coursewatch.storage.scratch import releasing_shuffles, scratch_table
 
@@ -176,7 +176,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     Rows that agree in id and text are kept once. Documents without words all stay.
     """
     copies = JaccardJoin.of(docs, width, percent).components().where(~F.col("is_first"))
-    return without_rows(docs, scratch_table(copies.select("row_key")), drop_repeats=True)
+    return distinct_without_rows(docs, many_keys(copies))
 
 
 def _cell() -> Column:

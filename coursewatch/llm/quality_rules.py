@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursewatch.llm.documents import row_key, without_rows
+from coursewatch.llm.documents import many_keys, row_key, without_rows
 from coursewatch.llm.quality_signals import measure_texts
 from coursewatch.storage.scratch import materialize, scratch_table
 
@@ -95,7 +95,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The documents that :func:`judge_documents` keeps, with all their columns."""
     rejected = judge_documents(docs, labels, control).where(~F.col("kept"))
-    return without_rows(docs, scratch_table(rejected.select("row_key")))
+    return without_rows(docs, many_keys(rejected))
 
 
 def choose_tolerances(measured: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:

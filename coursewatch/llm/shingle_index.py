@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursewatch.llm.documents import row_key, text
+from coursewatch.llm.documents import ROW_KEY_TYPE, row_key, text
 from coursewatch.llm.tasks import Columns, chunks, map_groups, map_tasks
 from coursewatch.llm.text import (
     SortedHashes,
@@ -110,10 +110,8 @@ def _census(rows: DataFrame, width: int) -> DataFrame:
             blank = [None] * int(is_hot.sum())
             yield blank, blank, blank, shingles[starts[is_hot]].view(np.int64), sightings[is_hot]
 
-    key_type = rows.schema["row_key"].dataType.simpleString()
-    return map_tasks(
-        rows, take, f"row_key {key_type}, set_id long, size long, shingle long, sightings long"
-    )
+    schema = f"row_key {ROW_KEY_TYPE}, set_id long, size long, shingle long, sightings long"
+    return map_tasks(rows, take, schema)
 
 
 class _Counter:
