@@ -60,6 +60,8 @@ class DocumentEncoder:
         """The ids of all texts, in 16 bits if the vocabulary allows it, and each text's offset."""
         tokenizer = _load(self.definition.value)
         ids, offsets = tokenizer.encode(texts)
+        # Arrow would keep the memory of each outgrown copy of the cache for the worker's lifetime.
+        pa.default_memory_pool().release_unused()
         ids = ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(self.end_id)), copy=False)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
