@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from coursewatch.llm.documents import many_keys, row_key, without_rows
 from coursewatch.llm.quality_signals import measure_texts
+from coursewatch.operators.joins import attach, fits_broadcast
 from coursewatch.storage.scratch import materialize, scratch_table
 
 MIN_WORDS = 50
@@ -69,33 +70,42 @@ def judge_documents(
     Repeated rows each get a verdict, but copies of a text count as one example. A row with a null
     id has no label. An empty table gives no rows.
     """
-    stratum = F.col(control.stratum).cast("string").alias("stratum")
-    counts = scratch_table(measure_texts(docs, row_key(), stratum))
-    worst = F.greatest(*(_excess(name) for name in RULES))
-    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    measured = counts.select(
-        "row_key.doc_id",
-        "*",
-        ((F.col("n_words") < MIN_WORDS) | is_repetitive).alias("base_failed"),
-        worst.severity.alias("severity"),
-        worst.rule.alias("worst_rule"),
-    )
-    chosen = scratch_table(choose_tolerances(measured, labels, control))
-    chosen = chosen.select(F.col("stratum").alias("chosen_for"), "tolerance")
-    exceeds = F.coalesce(F.col("severity") > F.col("tolerance"), F.lit(False))
-    return (
-        measured.join(chosen, F.col("stratum").eqNullSafe(F.col("chosen_for")), "left")
-        .withColumn("kept", ~F.col("base_failed") & ~exceeds)
-        .drop("chosen_for")
-    )
+    measured = _measure(docs, control)
+    chosen = choose_tolerances(measured, labels, control)
+    return _with_tolerances(measured, chosen).withColumn("kept", _is_kept())
 
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
 ) -> DataFrame:
-    """The documents that :func:`judge_documents` keeps, with all their columns."""
-    rejected = judge_documents(docs, labels, control).where(~F.col("kept"))
-    return without_rows(docs, many_keys(rejected))
+    """The documents that :func:`judge_documents` keeps, with all their columns.
+
+    If the labelled ids fit a broadcast, no text is shuffled: the tolerances are chosen from the
+    labelled texts, and each row is then judged where it is read. Otherwise the texts are joined
+    with their verdicts, which is cheaper than measuring them twice. The result is the same.
+    """
+    labelled = labels.select("doc_id")
+    if not fits_broadcast(labelled):
+        rejected = judge_documents(docs, labels, control).where(~F.col("kept"))
+        return without_rows(docs, many_keys(rejected))
+    examples = docs.join(F.broadcast(labelled), "doc_id", "left_semi")
+    chosen = choose_tolerances(_measure(examples, control), labels, control)
+    return apply_tolerances(docs, chosen, control)
+
+
+def apply_tolerances(
+    docs: DataFrame, chosen: DataFrame, control: RiskControl = RiskControl()
+) -> DataFrame:
+    """The documents that pass the base rule and the ``chosen`` tolerance of their stratum, if any.
+
+    ``chosen`` is a result of :func:`choose_tolerances`, which may come from an earlier batch of the
+    same corpus. Null and empty texts go, repeated rows fare alike, and all columns stay.
+    """
+    rows = docs.select(F.struct("*").alias("document"), "text", _stratum(control))
+    counts = measure_texts(_with_tolerances(rows, chosen), F.col("document"), F.col("tolerance"))
+    # A plain filter would be pushed below the counts, and split the text anew for each use of one.
+    verdicts = _rate(counts).select("document", F.explode(F.array(_is_kept())).alias("kept"))
+    return verdicts.where("kept").select("document.*")
 
 
 def choose_tolerances(measured: DataFrame, labels: DataFrame, control: RiskControl) -> DataFrame:
@@ -166,6 +176,39 @@ def binomial_p_value(failures: Column, trials: Column, rate: float) -> Column:
     return F.exp(F.when(failures == 0, none_fails).otherwise(total))
 
 
+def _stratum(control: RiskControl) -> Column:
+    return F.col(control.stratum).cast("string").alias("stratum")
+
+
+def _measure(docs: DataFrame, control: RiskControl) -> DataFrame:
+    """Each row's id, stratum, counts and rating, stored without its text."""
+    counts = scratch_table(measure_texts(docs, row_key(), _stratum(control)))
+    return _rate(counts.select("row_key.doc_id", "*"))
+
+
+def _rate(counts: DataFrame) -> DataFrame:
+    worst = F.greatest(*(_excess(name) for name in RULES))
+    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    return counts.select(
+        "*",
+        ((F.col("n_words") < MIN_WORDS) | is_repetitive).alias("base_failed"),
+        worst.severity.alias("severity"),
+        worst.rule.alias("worst_rule"),
+    )
+
+
+def _with_tolerances(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The key is a struct, in which Spark matches the null stratum too."""
+    key = F.struct("stratum").alias("key")
+    lookup = scratch_table(chosen.select(key, "tolerance"))
+    return attach(rows.select("*", key), lookup, ["key"], "left").drop("key")
+
+
+def _is_kept() -> Column:
+    exceeds = F.coalesce(F.col("severity") > F.col("tolerance"), F.lit(False))
+    return ~F.col("base_failed") & ~exceeds
+
+
 def _excess(rule: str) -> Column:
     numerator, denominator, limit = RULES[rule]
     severity = F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0)) / limit

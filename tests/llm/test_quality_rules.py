@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from coursewatch.llm.quality_rules import (
     RiskControl,
+    apply_tolerances,
     binomial_p_value,
     choose_tolerances,
     drop_low_quality,
     judge_documents,
 )
 from coursewatch.llm.quality_signals import measure_texts
+from coursewatch.storage.scratch import scratch_table
 from tests.llm.brute_force import quality_counts
 from tests.llm.corpus import ODD_ROWS, documents, labels, prose
-from tests.support import assert_rows, table
+from tests.support import NO_BROADCASTS, assert_rows, physical_plan, plan_steps, settings, table
 
 
 def test_counts_equal_plain_python(spark):
@@ -67,13 +69,28 @@ def test_each_stratum_gets_the_cutoff_that_its_own_labels_support(spark):
     strata = {None: plain + junk, "code": code, "copies": copies, "new": [(600, with_symbols(2))]}
     rows = [(n, text, lang) for lang, own in strata.items() for n, text in own]
     known = labels(spark, [(n, int(not 150 <= n < 200)) for n in range(550) if n not in (149, 169)])
-    verdicts = judge_documents(table(spark, "doc_id long, text string, lang string", rows), known)
+    docs = table(spark, "doc_id long, text string, lang string", rows)
+    verdicts = judge_documents(docs, known)
     assert_rows(
         verdicts.where("NOT kept").select("doc_id", "worst_rule"), [(n, "symbols") for n, _ in junk]
     )
     certified = verdicts.dropna(subset="tolerance").select("stratum").distinct()
     assert_rows(certified, [(None,), ("code",)])
 
+    good = [row for row in rows if row[:2] not in junk]
+    assert_rows(drop_low_quality(docs, known), good)
+    with settings(spark, NO_BROADCASTS):
+        assert_rows(drop_low_quality(docs, known), good)
+
+
+def test_stored_tolerances_are_applied_with_one_measurement_and_no_shuffle(spark):
+    words = [f"word{n}" for n in range(100)]
+    on_limit, over_limit = (" ".join(["#"] + words[1:]) + "#" * extra for extra in (19, 20))
+    docs = scratch_table(documents(spark, [(1, on_limit), (2, over_limit), (3, None)]))
+    kept = apply_tolerances(docs, table(spark, "stratum string, tolerance double", [("en", 2.0)]))
+    assert (plan_steps(kept, "Exchange"), physical_plan(kept).count("sort_array(")) == (0, 1)
+    assert_rows(kept, docs.where("doc_id = 1"))
+
 
 def test_the_base_rule_applies_without_labels_and_is_strict_at_its_limits(spark):
     distinct = [f"w{n}" for n in range(50)]
