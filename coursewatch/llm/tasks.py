@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,8 @@ from coursewatch.storage.shipping import ship_package
 
 # Small enough for a chunk's arrays to stay in the processor's cache.
 CHUNK_BYTES = 1 << 19
+# Two levels of sums then keep a tally's groups within 64 MB for up to a million tasks.
+TASKS_PER_SUBTOTAL = 1 << 10
 _TALLY_BLOCK = 1 << 13
 
 # A result, as one array or list per column of the declared schema.
@@ -67,7 +70,8 @@ def map_groups(
 def tally(rows: DataFrame, add: Callable[[pa.Array, np.ndarray], None], size: int) -> np.ndarray:
     """Sum ``size`` counters over all texts; ``add`` counts some texts into a task's counters.
 
-    The tasks' counters are summed block by block on the executors, so only the totals come back.
+    The executors sum the counters block by block, first into subtotals of a bounded number of
+    tasks. So no task reads a block of every other one, and only the totals come back.
     """
     schema = "block int, counters binary"
     blocks = -(-size // _TALLY_BLOCK)
@@ -79,16 +83,15 @@ def tally(rows: DataFrame, add: Callable[[pa.Array, np.ndarray], None], size: in
         if counters.any():
             yield range(blocks), packed(counters, np.arange(blocks + 1) * _TALLY_BLOCK)
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        sums = {}
-        for batch in batches:
-            for block, counters in zip(batch["block"].to_pylist(), batch["counters"]):
-                sums[block] = sums.get(block, 0) + np.frombuffer(counters.as_buffer(), np.int64)
-        yield list(sums), [counters.tobytes() for counters in sums.values()]
+    def merge(group: pa.Table) -> Columns:
+        summed = sum(np.frombuffer(part.as_buffer(), np.int64) for part in group["counters"])
+        return group["block"][:1], [summed.tobytes()]
 
+    subtotal = F.floor(F.spark_partition_id() / TASKS_PER_SUBTOTAL)
+    per_task = map_tasks(rows.select("text"), count, schema).withColumn("subtotal", subtotal)
+    subtotals = map_groups(per_task, ["block", "subtotal"], merge, schema)
     totals = np.zeros((blocks, _TALLY_BLOCK), np.int64)
-    per_task = map_tasks(rows.select("text"), count, schema)
-    for block, counters in map_tasks(per_task.repartition("block"), merge, schema).collect():
+    for block, counters in map_groups(subtotals, ["block"], merge, schema).collect():
         totals[block] = np.frombuffer(counters, np.int64)
     return totals.ravel()[:size]
 
