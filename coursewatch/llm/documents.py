@@ -52,5 +52,8 @@ def distinct_without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def many_keys(rows: DataFrame) -> DataFrame:
-    """The ``row_key`` of a share of the corpus, for a hash join, which needs no sort."""
-    return scratch_table(rows.select("row_key")).hint("shuffle_hash")
+    """The ``row_key`` of a share of the corpus, for a hash join, which needs no sort.
+
+    Each key is listed once, since all repeats of a row would meet in one task's hash table.
+    """
+    return scratch_table(rows.select("row_key").distinct()).hint("shuffle_hash")

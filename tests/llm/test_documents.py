@@ -15,3 +15,8 @@ def test_rows_go_by_id_and_text_and_each_side_is_shuffled_once(spark, remove, ga
     kept = remove(scratch_table(documents(spark, ODD_ROWS)), keys)
     assert (plan_steps(kept, "Exchange"), plan_steps(kept, "ShuffledHashJoin")) == (2, 1)
     assert_rows(kept, documents(spark, gather(row for row in ODD_ROWS if row not in unwanted)))
+
+
+def test_a_much_repeated_row_takes_one_place_in_the_hash_table(spark):
+    docs = documents(spark, [(None, None)] * 3000 + [(1, "a"), (1, "b")])
+    assert many_keys(docs.select(row_key())).count() == 3
