@@ -89,36 +89,37 @@ class SecretScanner:
     def find(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``spans`` for every row, repeated rows and null ids included.
 
-        Spans come by start and then by kind as listed, and may overlap. A span covers the secret
-        itself, not the name that it is assigned to. A null or empty text has none, and texts and
-        values of any length are read whole. Nothing is shuffled.
+        Spans come by start and then by kind as listed, and may overlap. An ``assign`` span covers
+        the whole assignment, and any other the secret alone. A null or empty text has none, and
+        texts and values of any length are read whole. Nothing is shuffled.
         """
         return texts(docs).select("doc_id", self._spans(docs.sparkSession).alias("spans"))
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """The documents with a marker such as ``[ACCESS]`` in place of each secret."""
-        return redact(docs, self._spans(docs.sparkSession))
+        """The documents with a marker such as ``[ACCESS]`` in place of each secret. Names stay."""
+        return redact(docs, self._spans(docs.sparkSession, values_only=True))
 
     def probabilities(self, excerpts: Sequence[Excerpt]) -> np.ndarray:
         return sigmoid(self.slope * self.network.logits(excerpts) + self.intercept)
 
-    def _spans(self, spark: SparkSession) -> Column:
+    def _spans(self, spark: SparkSession, values_only: bool = False) -> Column:
         ship_package(spark)
 
         @F.arrow_udf(SPANS_TYPE)
         def secret_spans(batch: pa.Array) -> pa.Array:
             parts = chunks([pa.record_batch({"text": batch})])
-            spans = [own for chunk in parts for own in self._scan(chunk["text"])]
+            spans = [own for chunk in parts for own in self._scan(chunk["text"], values_only)]
             return pa.array(spans, pa.list_(_SPAN))
 
         return secret_spans(text())
 
-    def _scan(self, chunk: pa.Array) -> list[list[tuple]]:
+    def _scan(self, chunk: pa.Array, values_only: bool) -> list[list[tuple]]:
         spans = [[] for _ in range(len(chunk))]
         candidates = propose(chunk)
         for found, score in zip(candidates, self.probabilities([c.excerpt for c in candidates])):
             if score >= self.thresholds[found.kind]:
-                spans[found.row].append((found.kind, found.start, found.end, score))
+                start = found.value_start if values_only else found.start
+                spans[found.row].append((found.kind, start, found.end, score))
         return spans
 
 

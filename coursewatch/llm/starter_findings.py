@@ -64,7 +64,7 @@ def starter_findings(
     findings = [
         (found.kind, *found.excerpt, found.row % 2 == 0)
         for found in propose(pa.array([content for content, _ in planted]))
-        if found.start in planted[found.row][1]
+        if found.value_start in planted[found.row][1]
     ]
     columns = dict(zip(("kind", "before", "value", "after", "is_secret"), zip(*findings)))
     return docs.sparkSession.createDataFrame(pa.table(columns), FINDING_SCHEMA)

@@ -1,6 +1,7 @@
 """The secret scanner. Every credential here is made up for these tests."""
 
 import random
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from coursewatch.llm.secret_scan import (
     platt_scaling,
     recall_threshold,
 )
+from coursewatch.llm.spans import span_report
 from coursewatch.llm.starter_findings import starter_findings
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -42,6 +44,14 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, scanner):
     assert [(r.doc_id, *s[:3]) for r in found for s in r.spans if s.kind in BASE_KINDS] == expected
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_redacted(spark, scanner):
+    docs = documents(spark, [(1, f'😀 Token = "{"0123456789ab" * 2}" passwd=short')])
+    spans = "assign:2:35,hex:11:35"
+    report = span_report(scanner.find(docs), BASE_KINDS)
+    assert_rows(report, [(1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)])
+    assert scanner.redact(docs).first().text == '😀 Token = "[ASSIGN]" passwd=short'
+
+
 def test_the_network_adds_secrets_and_leaves_look_alikes(spark, scanner):
     changed = {
         "use ghp_x7Kq2LmZ9vRt4BnW8sYd3HcF6jPa1UeG5oTi here": "use [OPAQUE] here",
