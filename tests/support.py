@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with rows or with SQL."""
 
 import io
+import json
 import math
 import os
 import re
@@ -143,6 +144,29 @@ def plan_steps(rows: DataFrame, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}", physical_plan(rows), re.MULTILINE))
 
 
+@contextmanager
+def executed_plans(spark: SparkSession, folder: Path) -> Iterator[list[str]]:
+    """After the block, the list holds the plan of every query that it ran, writes included."""
+    context, jvm, plans = spark.sparkContext._jsc.sc(), spark._jvm, []
+    folder.mkdir()
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    event_log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    event_log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(event_log)
+    try:
+        yield plans
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(event_log)
+        event_log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    plans += [e["physicalPlanDescription"] for e in events if "SQLExecutionStart" in e["Event"]]
+
+
 def _sort_key(row: tuple) -> list:
     return [(v is not None, round(v, 7) if isinstance(v, float) else v) for v in row]
 
