@@ -38,3 +38,7 @@ def test_a_large_lookup_is_divided_among_more_tasks(spark):
         joined = joins.attach(rows, lookup, ["key"])
         assert joined.rdd.getNumPartitions() == 1000 * 24 / 1200
         assert_rows(joined, rows.join(lookup, "key"))
+
+
+def test_early_events_are_cut_from_the_unsorted_log(sorted_columns):
+    assert "_salt" not in sorted_columns("max_active_days")
