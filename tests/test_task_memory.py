@@ -42,3 +42,7 @@ def test_a_large_lookup_is_divided_among_more_tasks(spark):
 
 def test_early_events_are_cut_from_the_unsorted_log(sorted_columns):
     assert "_salt" not in sorted_columns("max_active_days")
+
+
+def test_actions_are_screened_on_the_unsorted_log(sorted_columns):
+    assert "_salt" not in sorted_columns("action_screening")
