@@ -14,7 +14,7 @@ from coursewatch.session import concurrently
 from coursewatch.sources.csv_lines import ACCEPTED
 from coursewatch.sources.deliveries import Delivery
 from coursewatch.sources.logs import EVENTS, SUBMISSIONS, Log, named
-from coursewatch.storage.folders import Folder, read_parquet
+from coursewatch.storage.folders import Folder, read_parquet, write_partitioned
 from coursewatch.storage.scratch import materialize
 from coursewatch.storage.tables import batch_name, batch_numbers
 
@@ -95,11 +95,11 @@ def _divided(files: DataFrame, parts: int) -> DataFrame:
 
 
 def _write_batch(deliveries: Sequence[Delivery], files: DataFrame, path: str) -> None:
-    writers = {"files": files.write}
+    writers = {"files": files.write.parquet}
     for delivery in deliveries:
         lines = delivery.lines(only=files.where(F.col("log_name") == delivery.log.name))
-        writers[delivery.log.name] = _shelved(lines).write.partitionBy("shelf")
-    concurrently(files.sparkSession, lambda name: writers[name].parquet(f"{path}/{name}"), writers)
+        writers[delivery.log.name] = partial(write_partitioned, _shelved(lines), "shelf")
+    concurrently(files.sparkSession, lambda name: writers[name](f"{path}/{name}"), writers)
 
 
 def _shelved(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from coursewatch.storage.folders import write_partitioned
 from coursewatch.storage.scratch import materialize, shared_folder
 from coursewatch.storage.tables import AppendTable, UpsertTable
 from tests.support import assert_rows, stopping_before, table
@@ -84,3 +85,14 @@ def test_a_local_session_gets_a_temporary_folder():
     folder = shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
     assert Path(folder).is_dir()
+
+
+@pytest.mark.parametrize("open_files", [None, "3"])
+def test_a_partitioned_write_keeps_all_rows_and_the_sessions_settings(spark, output, open_files):
+    session, setting = spark.newSession(), "spark.sql.maxConcurrentOutputFileWriters"
+    if open_files:
+        session.conf.set(setting, open_files)
+    rows = session.range(100, numPartitions=1).selectExpr("id", "id % 20 AS part")
+    write_partitioned(rows, "part", output.path)
+    assert_rows(spark.read.parquet(output.path), rows)
+    assert session.conf.get(setting, None) == open_files

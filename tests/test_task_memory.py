@@ -46,3 +46,7 @@ def test_early_events_are_cut_from_the_unsorted_log(sorted_columns):
 
 def test_actions_are_screened_on_the_unsorted_log(sorted_columns):
     assert "_salt" not in sorted_columns("action_screening")
+
+
+def test_event_lines_are_shelved_unsorted(sorted_columns):
+    assert "shelf" not in sorted_columns("event_files_load")
