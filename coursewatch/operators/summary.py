@@ -48,22 +48,18 @@ def events_with_attempts(events: DataFrame, submissions: DataFrame) -> DataFrame
 
 def user_tallies(events: DataFrame, submissions: DataFrame) -> DataFrame:
     """Each user's tally, as in ``TALLY_SCHEMA``. The logs may be streams."""
-    event_days = F.collect_set(_event_day()).alias("event_days")
-    return _totals(combine_logs(events, submissions), event_days)
+    combined = combine_logs(events, submissions)
+    if combined.isStreaming:
+        return _totals(combined, F.collect_set(_event_day()).alias("event_days"))
+    # Spark sorts a task's rows to collect lists from them, so a whole log is reduced to days first.
+    per_day = combined.groupBy("user_id", _event_day().alias("day")).agg(*_measures())
+    return _added(per_day, F.collect_list("day"))
 
 
 def add_tallies(first: DataFrame, second: DataFrame) -> DataFrame:
     """The tallies of two parts of the logs taken together."""
-    return (
-        first.unionByName(second)
-        .groupBy("user_id")
-        .agg(
-            F.min("min_timestamp").alias("min_timestamp"),
-            F.max("last_timestamp").alias("last_timestamp"),
-            *(F.sum(kind).alias(kind) for log in LOGS for kind in log.known_kinds),
-            F.array_distinct(F.flatten(F.collect_list("event_days"))).alias("event_days"),
-        )
-    )
+    event_days = F.array_distinct(F.flatten(F.collect_list("event_days")))
+    return _added(first.unionByName(second), event_days)
 
 
 def summarise_tallies(tallies: DataFrame, rules: CourseRules = DEFAULT_RULES) -> DataFrame:
@@ -85,12 +81,24 @@ def _event_day() -> Column:
     return F.when(F.col("is_event"), calendar_day())
 
 
-def _totals(combined: DataFrame, days: Column) -> DataFrame:
-    return combined.groupBy("user_id").agg(
+def _measures() -> tuple[Column, ...]:
+    return (
         F.min(event_time()).alias("min_timestamp"),
         F.max(event_time()).alias("last_timestamp"),
         *(count_kind(log.kind, kind) for log in LOGS for kind in log.known_kinds),
-        days,
+    )
+
+
+def _totals(combined: DataFrame, days: Column) -> DataFrame:
+    return combined.groupBy("user_id").agg(*_measures(), days)
+
+
+def _added(parts: DataFrame, event_days: Column) -> DataFrame:
+    return parts.groupBy("user_id").agg(
+        F.min("min_timestamp").alias("min_timestamp"),
+        F.max("last_timestamp").alias("last_timestamp"),
+        *(F.sum(kind).alias(kind) for log in LOGS for kind in log.known_kinds),
+        event_days.alias("event_days"),
     )
 
 

@@ -7,8 +7,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursewatch.operators import joins
+from coursewatch.operators.summary import user_tallies
 from coursewatch.plans.catalogue import named_queries
-from tests.support import MANY_SLICES, NO_BROADCASTS, assert_rows, executed_plans, settings
+from coursewatch.sources import dataset
+from tests.support import (
+    MANY_SLICES,
+    NO_BROADCASTS,
+    assert_rows,
+    executed_plans,
+    physical_plan,
+    settings,
+)
 
 
 @pytest.fixture
@@ -50,3 +59,12 @@ def test_actions_are_screened_on_the_unsorted_log(sorted_columns):
 
 def test_event_lines_are_shelved_unsorted(sorted_columns):
     assert "shelf" not in sorted_columns("event_files_load")
+
+
+def test_the_summary_upsert_lands_its_batches_unsorted(sorted_columns):
+    assert "shelf" not in sorted_columns("user_summary_upsert")
+
+
+def test_tallies_collect_their_days_from_a_log_that_is_already_reduced(spark, odd_dir):
+    plan = physical_plan(user_tallies(*dataset.logs(spark, odd_dir)))
+    assert re.search(r"^\(\d+\) (\w*Aggregate)", plan, re.MULTILINE)[1] == "HashAggregate"
