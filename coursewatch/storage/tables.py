@@ -7,13 +7,13 @@ stops halfway can therefore offer the same batch again without counting anything
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coursewatch.storage.folders import Folder, read_parquet
+from coursewatch.storage.folders import Folder, read_parquet, write_partitioned
 
 # Enough for some ten million users. Use more to keep a bucket at about a file's worth of rows.
 USER_BUCKETS = 8
@@ -53,11 +53,11 @@ class AppendTable:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Write a batch unless it is there already, and return it as the table holds it."""
         typed = rows.to(StructType.fromDDL(self.schema))
-        writer = typed.write
+        write = typed.write.parquet
         if self.buckets:
             dealt = typed.select("*", user_bucket(self.buckets)).hint("rebalance", "bucket")
-            writer = dealt.write.partitionBy("bucket")
-        self.folder.publish(batch_name(batch), writer.parquet)
+            write = partial(write_partitioned, dealt, "bucket")
+        self.folder.publish(batch_name(batch), write)
         return self.read_batches([batch])
 
     def read(self, up_to: int | None = None) -> DataFrame:

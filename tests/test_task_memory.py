@@ -68,3 +68,7 @@ def test_the_summary_upsert_lands_its_batches_unsorted(sorted_columns):
 def test_tallies_collect_their_days_from_a_log_that_is_already_reduced(spark, odd_dir):
     plan = physical_plan(user_tallies(*dataset.logs(spark, odd_dir)))
     assert re.search(r"^\(\d+\) (\w*Aggregate)", plan, re.MULTILINE)[1] == "HashAggregate"
+
+
+def test_the_training_refresh_lands_joins_and_keeps_rows_unsorted(sorted_columns):
+    assert not {"shelf", "_salt", "bucket"} & sorted_columns("training_set_refresh")
