@@ -72,3 +72,7 @@ def test_tallies_collect_their_days_from_a_log_that_is_already_reduced(spark, od
 
 def test_the_training_refresh_lands_joins_and_keeps_rows_unsorted(sorted_columns):
     assert not {"shelf", "_salt", "bucket"} & sorted_columns("training_set_refresh")
+
+
+def test_the_absence_study_lands_its_files_unsorted(sorted_columns):
+    assert "shelf" not in sorted_columns("absence_threshold_study")
