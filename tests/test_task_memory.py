@@ -76,3 +76,7 @@ def test_the_training_refresh_lands_joins_and_keeps_rows_unsorted(sorted_columns
 
 def test_the_absence_study_lands_its_files_unsorted(sorted_columns):
     assert "shelf" not in sorted_columns("absence_threshold_study")
+
+
+def test_training_from_files_lands_and_joins_both_logs_unsorted(sorted_columns):
+    assert not {"shelf", "_salt"} & sorted_columns("training_set_from_files")
