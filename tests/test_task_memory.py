@@ -80,3 +80,8 @@ def test_the_absence_study_lands_its_files_unsorted(sorted_columns):
 
 def test_training_from_files_lands_and_joins_both_logs_unsorted(sorted_columns):
     assert not {"shelf", "_salt"} & sorted_columns("training_set_from_files")
+
+
+def test_two_logs_loaded_side_by_side_are_both_shelved_unsorted(spark, sorted_columns):
+    assert "shelf" not in sorted_columns("quarantined_lines")
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
