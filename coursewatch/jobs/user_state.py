@@ -8,7 +8,7 @@ from coursewatch.operators.early import is_early, window_end
 from coursewatch.operators.features import count_features, feature_rows
 from coursewatch.operators.joins import attach
 from coursewatch.rules import CourseRules
-from coursewatch.sources.logs import COMBINED_SCHEMA, event_time
+from coursewatch.sources.logs import COMBINED_SCHEMA, combine_logs, event_time
 from coursewatch.storage.folders import Folder
 from coursewatch.storage.scratch import materialize
 from coursewatch.storage.tables import USER_BUCKETS, RowLog, UpsertTable
@@ -34,21 +34,16 @@ class UserState:
         )
         self._early_rows = RowLog(folder / "early_rows", COMBINED_SCHEMA, buckets=buckets)
 
-    def advance(self, rows: DataFrame, batch: int, rules: CourseRules) -> DataFrame:
+    def advance(
+        self, rows: DataFrame, batch: int, rules: CourseRules, arrivals: DataFrame | None = None
+    ) -> DataFrame:
         """Take in a batch of the combined logs, once. Returns the totals of the users it concerns.
 
         These are the users with a new row and those who have become due. ``window_changed`` marks
-        the ones whose window has just closed or got a row.
+        the ones whose window has just closed or got a row. Passing the rows' :func:`batch_totals`
+        as ``arrivals`` spares a pass over them.
         """
-        arrivals = materialize(
-            rows.groupBy("user_id").agg(
-                F.min(event_time()).alias("min_timestamp"),
-                F.max(event_time()).alias("last_timestamp"),
-                count_kind("action", "passed"),
-                F.min("timestamp").alias("timestamp"),
-                F.count("*").alias("count"),
-            )
-        )
+        arrivals = batch_totals(rows) if arrivals is None else arrivals
         deadlines = window_end(rules), F.col("last_timestamp") + rules.idle_seconds + 1
         has_early_row = F.col("timestamp").isNotNull() & _may_be_early(rules)
         changed = self.totals.merge(
@@ -72,8 +67,24 @@ class UserState:
     def with_features(self, users: DataFrame, batch: int, rules: CourseRules) -> DataFrame:
         """Add the features as of a batch to users that :meth:`advance` returned for it."""
         kept = self._early_rows.read(batch, self._early_rows.buckets_of(users))
-        early = attach(kept, _windows(users), ["user_id"]).where(is_early(rules))
-        return count_features(users, materialize(early))
+        views, attempts = (
+            attach(kept.where(is_of_log), _windows(users), ["user_id"]).where(is_early(rules))
+            for is_of_log in (F.col("is_event"), ~F.col("is_event"))
+        )
+        return count_features(users, combine_logs(views, attempts))
+
+
+def batch_totals(rows: DataFrame) -> DataFrame:
+    """Each user's totals within one batch of the combined logs, materialized."""
+    return materialize(
+        rows.groupBy("user_id").agg(
+            F.min(event_time()).alias("min_timestamp"),
+            F.max(event_time()).alias("last_timestamp"),
+            count_kind("action", "passed"),
+            F.min("timestamp").alias("timestamp"),
+            F.count("*").alias("count"),
+        )
+    )
 
 
 def _windows(users: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from coursewatch.operators.distributions import exact_quantiles
 from coursewatch.rules import DAY, CourseRules
 from coursewatch.sources.dataset import TABLE_SCHEMAS, table_path
-from coursewatch.storage.folders import Folder
+from coursewatch.storage.folders import Folder, write_partitioned
 from coursewatch.streaming.job import StreamJob
 
 BATCHES = 3
@@ -53,8 +54,8 @@ def replay_in_time_order(
     period_of_row = sum(ends_passed, F.lit(0))
 
     def by_period(number: int, log: DataFrame) -> str:
-        writer = log.withColumn("period", period_of_row).write.partitionBy("period")
-        return (job.folder / "inbox").publish(f"log-{number}", writer.parquet)
+        write = partial(write_partitioned, log.withColumn("period", period_of_row), "period")
+        return (job.folder / "inbox").publish(f"log-{number}", write)
 
     paths = [by_period(number, log) for number, log in enumerate(logs)]
     for latest in range(periods):

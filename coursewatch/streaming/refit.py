@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from coursewatch.evaluation.roc import roc_auc
 from coursewatch.jobs.modelling import load_model, load_or_fit
+from coursewatch.jobs.user_state import batch_totals
 from coursewatch.models.base import Classifier, Learner, predict_risk
 from coursewatch.models.boosting import BoostingLearner
 from coursewatch.operators.sampling import Split, in_standing_holdout
 from coursewatch.operators.users import flag_outcomes, label_users
 from coursewatch.rules import CourseRules
-from coursewatch.sources.logs import event_time
 from coursewatch.storage.folders import Folder
 from coursewatch.storage.scratch import materialize
 from coursewatch.storage.tables import USER_BUCKETS, AppendTable, UpsertTable
@@ -68,10 +68,11 @@ class ModelRefreshStream(EarlyFeatureStream):
     def update(self, rows: DataFrame, batch: int, rules: CourseRules) -> None:
         earlier = self._progress.read_batches(self._progress.batches(batch - 1)[-1:]).first()
         seen, most_train_users = earlier or (None, 0)
-        seen = rows.agg(F.greatest(F.max(event_time()), F.lit(seen))).first()[0]
+        arrivals = batch_totals(rows)
+        seen = arrivals.agg(F.greatest(F.max("last_timestamp"), F.lit(seen))).first()[0]
         if seen is not None:
             rules = replace(rules, now=min(rules.now, seen))
-        changed = self.state.advance(rows, batch, rules)
+        changed = self.state.advance(rows, batch, rules, arrivals)
         published = self.publish(changed, batch, rules)
 
         # All users are read only once enough of them have changed for a refit to be possible.

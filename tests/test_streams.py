@@ -24,7 +24,7 @@ from coursewatch.streaming.files import FileLoadStream
 from coursewatch.streaming.refit import ModelRefreshStream
 from coursewatch.streaming.summary import SummaryStream
 from tests.samples import arrival
-from tests.support import assert_rows, stopping_before, write_rows
+from tests.support import assert_rows, executed_plans, stopping_before, write_rows
 
 
 @pytest.fixture
@@ -211,3 +211,13 @@ def test_a_file_that_a_table_holds_twice_is_loaded_once(spark, tmp_path, output)
     job = FileLoadStream(output)
     job.catch_up(*(spark.readStream.schema(FILE_SCHEMA).parquet(f"{tmp_path}/inbox") for _ in LOGS))
     assert_rows(job.landing.logs()[0].select("user_id"), [(1,), (2,)])
+
+
+def test_a_replay_sorts_no_log_and_reads_a_micro_batch_twice(spark, odd_dir, tmp_path, output):
+    job = ModelRefreshStream(output, ForestLearner(num_trees=1, max_depth=1))
+    with executed_plans(spark, tmp_path / "log") as plans:
+        replay_in_time_order(job, dataset.logs(spark, odd_dir), DEFAULT_RULES, periods=2)
+    assert not any(re.search(r"period#\d+ ASC", plan) for plan in plans)
+    # A micro-batch shows in a plan as an RDD of log rows, and so would a checkpointed copy of them.
+    reads = [p for p in plans if re.search(r"Scan ExistingRDD.*\nOutput.*submission_status", p)]
+    assert len(reads) == 2 * 2
