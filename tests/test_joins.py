@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from coursewatch.operators.joins import attach, compare_versions, natural_outer_join
+from coursewatch.operators.joins import attach, compare_versions, keep_keys, natural_outer_join
 from coursewatch.plans.features import training_set
 from tests.support import (
     MANY_SLICES,
@@ -36,6 +36,14 @@ def test_attach_equals_a_plain_join(spark, rows, lookup, how, planning):
         assert_rows(result, rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("planning", [{}, NO_BROADCASTS])
+def test_keep_keys_keeps_repeated_rows_once_each_and_matches_no_null(spark, planning):
+    named = table(spark, "key bigint, name string", [(1, "a"), (1, "a"), (2, "b"), (None, "c")])
+    keys = table(spark, "key bigint", [(1,), (1,), (3,), (None,)])
+    with settings(spark, planning):
+        assert_rows(keep_keys(named, keys), [(1, "a"), (1, "a")])
+
+
 def test_identical_rows_of_a_busy_key_are_spread_over_tasks(spark, rows, lookup):
     with settings(spark, NO_BROADCASTS | MANY_SLICES):
         joined = attach(rows, lookup, ["key"])

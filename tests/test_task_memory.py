@@ -33,6 +33,20 @@ def sorted_columns(spark, odd_dir, tmp_path):
     return run
 
 
+@pytest.fixture
+def buffered_columns(spark, odd_dir, tmp_path):
+    """All columns of the rows that a query sorts, under the plans that are meant for large data."""
+
+    def run(name: str) -> set[str]:
+        with settings(spark, NO_BROADCASTS), executed_plans(spark, tmp_path / "log") as plans:
+            assert named_queries()[name](spark, odd_dir).collect()
+        assert plans
+        inputs = re.findall(r"^\(\d+\) Sort\b.*\nInput (.*)", "".join(plans), re.MULTILINE)
+        return set(re.findall(r"(\w+)#\d+", "".join(inputs)))
+
+    return run
+
+
 def test_the_window_check_joins_both_logs_unsorted(sorted_columns):
     assert "_salt" not in sorted_columns("early_window_check")
 
@@ -85,3 +99,19 @@ def test_training_from_files_lands_and_joins_both_logs_unsorted(sorted_columns):
 def test_two_logs_loaded_side_by_side_are_both_shelved_unsorted(spark, sorted_columns):
     assert "shelf" not in sorted_columns("quarantined_lines")
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_the_absence_study_picks_its_files_without_sorting_their_contents(buffered_columns):
+    assert "content" not in buffered_columns("absence_threshold_study")
+
+
+def test_many_wanted_keys_are_divided_among_more_tasks(spark):
+    keys = spark.range(1000).select(F.col("id").alias("key"))
+    rows = spark.range(3000).select(F.col("id").alias("key"))
+    with (
+        settings(spark, NO_BROADCASTS | MANY_SLICES),
+        patch.object(joins, "LOOKUP_BYTES_PER_TASK", 800),
+    ):
+        kept = joins.keep_keys(rows, keys)
+        assert kept.rdd.getNumPartitions() == 1000 * 16 / 800
+        assert_rows(kept, keys)
