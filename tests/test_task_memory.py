@@ -115,3 +115,7 @@ def test_many_wanted_keys_are_divided_among_more_tasks(spark):
         kept = joins.keep_keys(rows, keys)
         assert kept.rdd.getNumPartitions() == 1000 * 16 / 800
         assert_rows(kept, keys)
+
+
+def test_training_from_files_picks_them_without_sorting_their_contents(buffered_columns):
+    assert "content" not in buffered_columns("training_set_from_files")
