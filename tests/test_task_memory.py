@@ -119,3 +119,7 @@ def test_many_wanted_keys_are_divided_among_more_tasks(spark):
 
 def test_training_from_files_picks_them_without_sorting_their_contents(buffered_columns):
     assert "content" not in buffered_columns("training_set_from_files")
+
+
+def test_rejected_lines_are_found_without_sorting_file_contents(buffered_columns):
+    assert "content" not in buffered_columns("quarantined_lines")
