@@ -1,5 +1,6 @@
 """Whole logs pass through their tasks without being gathered there for a sort."""
 
+import json
 import re
 from unittest.mock import patch
 
@@ -10,6 +11,7 @@ from coursewatch.operators import joins
 from coursewatch.operators.summary import user_tallies
 from coursewatch.plans.catalogue import named_queries
 from coursewatch.sources import dataset
+from coursewatch.storage.folders import write_partitioned
 from tests.support import (
     MANY_SLICES,
     NO_BROADCASTS,
@@ -19,6 +21,8 @@ from tests.support import (
     settings,
 )
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @pytest.fixture
 def sorted_columns(spark, odd_dir, tmp_path):
@@ -123,3 +127,27 @@ def test_training_from_files_picks_them_without_sorting_their_contents(buffered_
 
 def test_rejected_lines_are_found_without_sorting_file_contents(buffered_columns):
     assert "content" not in buffered_columns("quarantined_lines")
+
+
+@pytest.mark.parametrize("open_files", ["0", "1", "2"])
+def test_a_low_limit_on_open_files_makes_no_task_gather_its_rows(spark, tmp_path, open_files):
+    session, path = spark.newSession(), str(tmp_path / "table")
+    session.conf.set(OPEN_FILES, open_files)
+    rows = session.range(100, numPartitions=1).selectExpr("id", "id % 2 AS part")
+    with executed_plans(session, tmp_path / "log"):
+        write_partitioned(rows, "part", path)
+    # A task that runs out of open files sorts on its own, which no plan shows.
+    events = map(json.loads, (tmp_path / "log" / "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    assert [task["Peak On Heap Execution Memory"] for task in tasks] == [0]
+    assert_rows(spark.read.parquet(path), rows)
+    assert session.conf.get(OPEN_FILES) == open_files
+
+
+def test_training_from_files_lands_them_unsorted_whatever_the_limit(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(OPEN_FILES, "0")
+    with executed_plans(session, tmp_path / "log") as plans:
+        assert named_queries()["training_set_from_files"](session, odd_dir).collect()
+    assert plans and not re.search(r"shelf#\d+ ASC NULLS", "".join(plans))
+    assert session.conf.get(OPEN_FILES, None) == "0"
