@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from coursewatch.operators import joins
 from coursewatch.operators.summary import user_tallies
 from coursewatch.plans.catalogue import named_queries
+from coursewatch.plans.deliveries import QUARANTINED_LINES_SQL
 from coursewatch.sources import dataset
 from coursewatch.storage.folders import write_partitioned
 from tests.support import (
     MANY_SLICES,
     NO_BROADCASTS,
+    assert_matches_sql,
     assert_rows,
     executed_plans,
     physical_plan,
+    plan_steps,
     settings,
 )
 
@@ -151,3 +154,23 @@ def test_training_from_files_lands_them_unsorted_whatever_the_limit(spark, odd_d
         assert named_queries()["training_set_from_files"](session, odd_dir).collect()
     assert plans and not re.search(r"shelf#\d+ ASC NULLS", "".join(plans))
     assert session.conf.get(OPEN_FILES, None) == "0"
+
+
+@pytest.mark.parametrize("wanted, shuffles", [(1000, 0), (990, 0), (500, 2)])
+def test_rows_are_not_shuffled_to_leave_out_a_few_keys(spark, wanted, shuffles):
+    number = F.col("id") % 1000
+    rows = spark.range(2000).select(F.nullifzero(number).alias("key"), number.alias("value"))
+    keys = spark.range(wanted).select(F.nullifzero("id").alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        kept = joins.keep_keys(rows, keys)
+        assert plan_steps(kept, "Exchange") == shuffles
+        assert_rows(kept, [(key, key) for key in range(1, wanted)] * 2)
+
+
+def test_rejected_lines_are_found_without_shuffling_whole_files(spark, odd_dir, tmp_path):
+    no_name_fits = {"spark.sql.autoBroadcastJoinThreshold": "1"}
+    with settings(spark, no_name_fits), executed_plans(spark, tmp_path / "log") as plans:
+        rejected = named_queries()["quarantined_lines"](spark, odd_dir)
+    shuffled = re.findall(r"^\(\d+\) Exchange\b.*\nInput (.*)", "".join(plans), re.MULTILINE)
+    assert shuffled and "content#" not in "".join(shuffled)
+    assert_matches_sql(rejected, QUARANTINED_LINES_SQL, odd_dir)
