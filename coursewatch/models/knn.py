search_stability: rank neighbours in one sort of bounded size

Symptom: The tasks that rank neighbours held far more than any others, and only the session's partition count limited them, so larger inputs push them to disk.
Evidence: On 0.09 GB, 12 tasks sorted 7.5 million neighbour rows twice, features included, at up to 185 MB each; the stage before sorted the same rows at 76 MB a task.
Fix: Rank by a query number, so the features stay out of the sort; take the place and the running vote from one sort; add a task for every 500,000 possible neighbours.
Effect: at 1 GB of input CPU 1614 -> 1517 s, shuffle 2.77 -> 2.75 GB, spill 0.10 -> 0.00 GB, read 1.90 -> 1.91 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 940 -> 185 MB; at 6 GB of input CPU 5118 -> 4938 s, shuffle 15.07 -> 15.19 GB, spill 0.87 -> 0.00 GB, read 11.27 -> 11.33 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 1074 -> 570 MB; with hot keys, at 1 GB of input CPU 1654 -> 1610 s, shuffle 2.77 -> 2.76 GB, spill 0.18 -> 0.00 GB, read 1.82 -> 1.83 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 1007 -> 185 MB.

@@ -95,12 +95,9 @@ def votes_by_k(
     points = users.groupBy(*keys, *FEATURES).agg(
         F.sum(1 - F.col("label")).alias("failed"), F.sum("label").alias("completed")
     )
-    score = F.avg("neighbour_label").over(Window.partitionBy(*points.columns).orderBy("place"))
     labelled = F.posexplode(F.array("failed", "completed")).alias("label", "users")
-    return (
-        nearest_neighbours(points, train, max(ks), by, other_folds)
-        .withColumn("score", score)
-        .select(*keys, F.col("place").alias("k"), "score", labelled)
+    return nearest_neighbours(points, train, max(ks), by, other_folds).select(
+        *keys, F.col("place").alias("k"), F.col("mean_label").alias("score"), labelled
     )
 
 

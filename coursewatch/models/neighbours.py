@@ -29,6 +29,7 @@ from coursewatch.storage.shipping import ship_package
 
 CANDIDATES_PER_TILE = 1_000
 QUERIES_PER_TASK = 5_000
+NEIGHBOURS_PER_TASK = 500_000
 
 # These bound the sample and the broadcast tiling. Beyond MAX_TILES, tiles simply grow.
 MAX_TILES = 20_000
@@ -61,7 +62,8 @@ def nearest_neighbours(
         candidates_per_tile: Affects only the speed. By default a tile holds many times ``k``.
 
     Returns:
-        The query's columns, ``neighbour_id``, ``neighbour_label``, ``distance`` and ``place``.
+        The query's columns, ``neighbour_id``, ``neighbour_label``, ``distance``, ``place``, and
+        the ``mean_label`` of the neighbours up to that place.
     """
     ship_package(users.sparkSession)
     candidates = materialize(_tie_winners(users, k, by, other_folds))
@@ -88,16 +90,34 @@ def nearest_neighbours(
 
     tile = home_tile(F.struct(*FEATURES))
     residents = materialize(candidates.withColumn("tile", tile))
-    at_home = queries.withColumns({"radius": F.lit(math.inf), "tile": tile})
-    visits = _meet(at_home, residents, by, plan_visits, at_home.schema)
+    # The numbers depend on the order of the rows, so a checkpoint fixes them before they are used.
+    numbered = queries.withColumn("_query", F.monotonically_increasing_id())
+    at_home = materialize(numbered.withColumns({"radius": F.lit(math.inf), "tile": tile}))
+    visits = materialize(
+        _meet(at_home, at_home.count(), residents, by, plan_visits, at_home.schema)
+    )
+    visit_count = visits.count()
     found_schema = "neighbour_id bigint, neighbour_label int, distance double, rank_distance double"
-    schema = StructType([*queries.schema, *StructType.fromDDL(found_schema)])
-    nearest_first = Window.partitionBy(*queries.columns).orderBy("rank_distance", "neighbour_id")
+    schema = StructType([*numbered.schema, *StructType.fromDDL(found_schema)])
+    found = _meet(visits, visit_count, residents, by, search, schema)
+    return _ranked(found, k, most_rows=visit_count * k)
+
+
+def _ranked(found: DataFrame, k: int, most_rows: int) -> DataFrame:
+    """Each query's best ``k`` finds. One sort gives both their ``place`` and ``mean_label``.
+
+    Queries are told apart by number, so the sort holds only the columns that the caller selects.
+    """
+    # Left to itself Spark sizes tasks by compressed bytes, a fraction of what the sort takes.
+    tasks = 1 + most_rows // NEIGHBOURS_PER_TASK
+    nearest_first = Window.partitionBy("_query").orderBy("rank_distance", "neighbour_id")
+    so_far = nearest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        _meet(visits, residents, by, search, schema)
+        found.repartition(tasks, "_query")
         .withColumn("place", F.row_number().over(nearest_first))
+        .withColumn("mean_label", F.avg("neighbour_label").over(so_far))
         .where(F.col("place") <= k)
-        .drop("rank_distance")
+        .drop("_query", "rank_distance")
     )
 
 
@@ -133,20 +153,23 @@ def _broadcast_tiling(
 
 def _meet(
     visitors: DataFrame,
+    visitor_count: int,
     residents: DataFrame,
     by: Sequence[str],
     work: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
     schema: StructType,
 ) -> DataFrame:
-    """Call ``work`` on each tile's visitors and residents, in shards if the visitors are many."""
+    """Call ``work`` on each tile's visitors and residents, in shards if the visitors are many.
+
+    The visitors are read more than once, so pass a materialized table.
+    """
     keys = [*by, "tile"]
-    visitors = materialize(visitors)
     # One row per search and tile, so at most about MAX_TILES per search.
     shards = F.broadcast(
         visitors.groupBy(*keys).agg(ceil_div(F.count("*"), QUERIES_PER_TASK).alias("shards"))
     )
     # Left to itself Spark sizes tasks by bytes, which are few here compared with the work.
-    tasks = min(MAX_TILES, 1 + visitors.count() // QUERIES_PER_TASK)
+    tasks = min(MAX_TILES, 1 + visitor_count // QUERIES_PER_TASK)
     names = schema.fieldNames()
 
     def grouped(rows: DataFrame, shard: Column) -> GroupedData:

@@ -1,5 +1,6 @@
 """The nearest-neighbour join against comparing everybody with everybody."""
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -7,15 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark.sql import functions as F
 
 from coursewatch.models import neighbours
 from coursewatch.models.base import predict_label
-from coursewatch.models.knn import KnnLearner, KnnSearch, approx_nearest_users
+from coursewatch.models.knn import KnnLearner, KnnSearch, approx_nearest_users, votes_by_k
 from coursewatch.models.neighbours import nearest_neighbours
 from coursewatch.models.tiling import cut_into_tiles, home_tiles, tiles_in_reach
-from coursewatch.operators.features import TRAINING_SCHEMA
+from coursewatch.operators.features import FEATURES, TRAINING_SCHEMA
 from tests.samples import noisy_users
-from tests.support import assert_rows, table
+from tests.support import assert_rows, physical_plan, table
 
 FOLDED_SCHEMA = f"{TRAINING_SCHEMA}, fold int"
 
@@ -71,6 +73,42 @@ def test_distance_ties_go_to_the_lowest_id_and_vote_ties_to_failure(spark, k, vo
     assert_rows(scored.select("score", "prediction"), [vote])
 
 
+def test_votes_take_one_sort_of_the_neighbours_without_their_features(spark):
+    users = table(spark, TRAINING_SCHEMA, noisy_users(50))
+    plan = physical_plan(votes_by_k(users, users, range(1, 6)))
+    sorts = re.findall(r"^\(\d+\) Sort\b.*\nInput (.*)", plan, re.MULTILINE)
+    rankings = [columns for columns in sorts if "neighbour_label#" in columns]
+    assert len(rankings) == 1
+    assert not set(re.findall(r"(\w+)#", rankings[0])) & set(FEATURES)
+
+
+@pytest.mark.parametrize(("query_count", "k"), [(200, 10), (600, 10), (200, 30)])
+def test_more_neighbours_are_ranked_by_more_tasks(spark, monkeypatch, query_count, k):
+    monkeypatch.setattr(neighbours, "NEIGHBOURS_PER_TASK", 600)
+    users = table(spark, TRAINING_SCHEMA, noisy_users(100))
+    queries = table(spark, TRAINING_SCHEMA, noisy_users(query_count, seed=2))
+    tasks = nearest_neighbours(queries, users, k).groupBy(F.spark_partition_id()).count()
+    sizes = [task["count"] for task in tasks.collect()]
+    assert sum(sizes) == query_count * k
+    assert max(sizes) < 2 * 600
+
+
+@pytest.mark.parametrize(
+    ("neighbours_in_order", "scores"),
+    [
+        ([(1, 0, 1), (1, 0, 1), (2, 0, 0), (2, 0, 0)], [1.0, 1.0, 2 / 3]),
+        ([(1, 0, None), (2, 1, 1), (None, 2, 0)], [None, 1.0, 0.5]),
+        ([], []),
+    ],
+    ids=["repeated users", "nulls", "no users"],
+)
+def test_each_k_counts_one_more_neighbour(spark, neighbours_in_order, scores):
+    train = [(user, days, 0, 0, 0, 0.0, 0, label) for user, days, label in neighbours_in_order]
+    users = table(spark, TRAINING_SCHEMA, [(9, 0, 0, 0, 0, 0.0, 0, 1)] * 2)
+    votes = votes_by_k(users, table(spark, TRAINING_SCHEMA, train), range(1, 4))
+    assert_rows(votes.where("users > 0"), [(k, score, 1, 2) for k, score in enumerate(scores, 1)])
+
+
 def test_without_training_users_there_is_no_score(spark):
     users = table(spark, TRAINING_SCHEMA, noisy_users(2))
     scored = predict_label(KnnLearner().fit(users.limit(0)), users)
