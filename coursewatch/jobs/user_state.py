@@ -8,14 +8,14 @@ from coursewatch.operators.early import is_early, window_end
 from coursewatch.operators.features import count_features, feature_rows
 from coursewatch.operators.joins import attach
 from coursewatch.rules import CourseRules
-from coursewatch.sources.logs import COMBINED_SCHEMA, combine_logs, event_time
+from coursewatch.sources.logs import COMBINED_SCHEMA, event_time
 from coursewatch.storage.folders import Folder
 from coursewatch.storage.scratch import materialize
 from coursewatch.storage.tables import USER_BUCKETS, RowLog, UpsertTable
 
 _TOTALS_SCHEMA = (
     "user_id bigint, min_timestamp bigint, last_timestamp bigint, passed bigint, due_at bigint, "
-    "window_changed boolean"
+    "window_changed boolean, count bigint"
 )
 
 
@@ -24,8 +24,9 @@ class UserState:
 
     A late event can only move a window back, so a row beyond the window's end will never count
     and is dropped on arrival. Submissions that come before any event are kept until one does.
-    ``due_at`` is the next moment at which time alone changes something for the user. Both tables
-    are divided into ``buckets`` by user, and a batch reads only the buckets that it concerns.
+    ``due_at`` is the next moment at which time alone changes something for the user. ``count`` is
+    their number of log rows so far, by which a join with the kept rows tells the busy users. Both
+    tables are divided into ``buckets`` by user, and a batch reads only those that it concerns.
     """
 
     def __init__(self, folder: Folder, buckets: int = USER_BUCKETS) -> None:
@@ -54,7 +55,7 @@ class UserState:
             .agg(
                 *(F.min(name).alias(name) for name in ("min_timestamp", "timestamp")),
                 F.max("last_timestamp").alias("last_timestamp"),
-                F.sum("passed").alias("passed"),
+                *(F.sum(name).alias(name) for name in ("passed", "count")),
                 (F.count_if(F.col("due_at") <= window_end(rules)) > 0).alias("was_open"),
             )
             .withColumn("window_changed", has_early_row | F.col("was_open"))
@@ -67,11 +68,8 @@ class UserState:
     def with_features(self, users: DataFrame, batch: int, rules: CourseRules) -> DataFrame:
         """Add the features as of a batch to users that :meth:`advance` returned for it."""
         kept = self._early_rows.read(batch, self._early_rows.buckets_of(users))
-        views, attempts = (
-            attach(kept.where(is_of_log), _windows(users), ["user_id"]).where(is_early(rules))
-            for is_of_log in (F.col("is_event"), ~F.col("is_event"))
-        )
-        return count_features(users, combine_logs(views, attempts))
+        early = attach(kept, _windows(users), ["user_id"], key_sizes=users).where(is_early(rules))
+        return count_features(users, early)
 
 
 def batch_totals(rows: DataFrame) -> DataFrame:

@@ -1,25 +1,31 @@
 """Preparing and refreshing tables: what is delivered, and how a stop or a rerun is taken."""
 
 import logging
+import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from coursewatch.jobs import refresh
+from coursewatch.jobs import refresh, user_state
 from coursewatch.jobs.landing import LandingZone
 from coursewatch.operators.features import training_set
+from coursewatch.operators.joins import MIN_BUSY_ROWS, attach
 from coursewatch.operators.summary import user_summary
 from coursewatch.plans import attendance, deliveries, outcomes, quality
 from coursewatch.plans.definitions import DELIVERED_LOGS, STORED_AND_LATER_LOGS, over_logs
 from coursewatch.rules import DAY, DEFAULT_RULES, CourseRules
 from coursewatch.sources import dataset
 from coursewatch.sources.deliveries import FILE_SCHEMA, FileTable
-from coursewatch.sources.logs import EVENTS, SUBMISSIONS
+from coursewatch.sources.logs import EVENTS, SUBMISSIONS, combine_logs
 from tests.samples import NOW, START, arrival
 from tests.support import (
+    NO_BROADCASTS,
     assert_matches_sql,
     assert_rows,
+    executed_plans,
     run_sql,
+    settings,
     stopping_before,
     table,
     write_data_dir,
@@ -108,6 +114,40 @@ def test_a_later_refresh_needs_no_stored_log(spark, output):
     )
 
 
+def test_a_refresh_reads_the_kept_rows_only_to_count_features(spark, odd_dir, tmp_path):
+    with settings(spark, NO_BROADCASTS), executed_plans(spark, tmp_path / "log") as plans:
+        changes = deliveries.training_set_refresh(spark, odd_dir)
+    readers = [plan for plan in plans if re.search(r"ReadSchema: .*is_event", plan)]
+    assert len(readers) == 2
+    assert all("steps_tried" in plan for plan in readers)
+    assert_matches_sql(changes, deliveries.TRAINING_SET_REFRESH_SQL, odd_dir)
+
+
+@pytest.mark.parametrize("has_counts", [True, False], ids=["with counts", "without counts"])
+def test_a_refresh_tells_busy_users_by_their_stored_totals(spark, output, has_counts):
+    repeated = [(1, 1, START + 3 * DAY, "viewed")] * MIN_BUSY_ROWS
+    events = [(1, 1, START, "viewed"), (1, None, START, None), (None, 1, START, "viewed")]
+    attempts = [(1, None, START, "wrong"), (1, 1, None, "wrong"), (2, 1, START, "correct")]
+    stored = (
+        table(spark, EVENTS.schema, events + repeated),
+        table(spark, SUBMISSIONS.schema, attempts),
+    )
+    late_file = ("late", arrival(0), f"{','.join(EVENTS.columns)}\n1,1,{START - DAY},discovered")
+    landing, schema = LandingZone(output / "landing"), user_state._TOTALS_SCHEMA
+    first_schema = schema if has_counts else schema.replace(", count bigint", "")
+
+    with settings(spark, NO_BROADCASTS):
+        with patch.object(user_state, "_TOTALS_SCHEMA", first_schema):
+            user_state.UserState(output).advance(combine_logs(*stored), 0, DEFAULT_RULES)
+        landing.load([FileTable(EVENTS, table(spark, FILE_SCHEMA, [late_file]))])
+        with patch.object(user_state, "attach", wraps=attach) as join:
+            changes = refresh.refresh_training_set(*stored, landing, output)
+
+    assert_rows(changes, [(1, "updated", 1, 0, 0, 0, 0.0, 1, 0)])
+    sizes = join.call_args.kwargs["key_sizes"].select("user_id", "count")
+    assert_rows(sizes, [(1, MIN_BUSY_ROWS + 4 if has_counts else 1)])
+
+
 def test_rolling_forward_warns_and_writes_the_settled_users(spark, odd_dir, output, caplog):
     with caplog.at_level(logging.WARNING):
         users = deliveries.outcome_roll_forward(spark, odd_dir, output_dir=output.path)
