log_quality_audit: shuffle one row per user, step and second

Symptom: Counting repeated rows shuffled about three times the size of the logs.
Evidence: On 0.09 GB, grouping by every column left 17.6 of 17.9 million rows to shuffle, each with its action or status as text.
Fix: Count the known kinds side by side for each user, step and second before the shuffle. Only unknown and missing kinds keep a row of their own; all counts stay exact and nothing is broadcast.
Effect: at 1 GB of input CPU 553 -> 344 s, shuffle 3.05 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 805 -> 503 MB; at 6 GB of input CPU 2323 -> 1498 s, shuffle 18.43 -> 14.09 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 5.42 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 805 -> 772 MB; with hot keys, at 1 GB of input CPU 533 -> 394 s, shuffle 3.01 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 805 -> 738 MB.

@@ -31,21 +31,35 @@ def log_head_tail(log: Log, rows: DataFrame, count: int = 5) -> DataFrame:
 
 
 def log_quality_audit(log: Log, rows: DataFrame) -> DataFrame:
-    """One row with a log's shape and its missing, unexpected, repeated and unusable rows."""
+    """One row with a log's shape and its missing, unexpected, repeated and unusable rows.
+
+    Finding repeats takes a shuffle. One visit to a step often logs several kinds in the same
+    second, so rows that differ only in a known kind go through it as one row of counts.
+    """
 
     def rows_where(condition: Column) -> Column:
         return total(F.when(condition, F.col("copies")))
 
-    distinct_rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    report = distinct_rows.agg(
+    kind = F.col(log.kind)
+    first_kind, *further_kinds = log.known_kinds
+    # Null for every known kind, which frees one of their names to stand for a missing kind.
+    odd_kind = F.when(kind.isNull(), first_kind).when(~kind.isin(*log.known_kinds), kind)
+    per_kind = [F.count(F.when(kind == name, 1)) for name in further_kinds]
+    # A group's remaining rows are all alike: they have its odd kind, or else the first known one.
+    remaining = F.count("*") - sum(per_kind)
+    groups = rows.groupBy(odd_kind.alias("odd_kind"), *rows.drop(log.kind).columns).agg(
+        F.count("*").alias("copies"),
+        sum((count > 0).cast("int") for count in (*per_kind, remaining)).alias("distinct_rows"),
+    )
+    report = groups.agg(
         total("copies").alias("row_count"),
         F.lit(len(rows.columns)).alias("column_count"),
         rows_where(F.isnull("user_id")).alias("null_user"),
         rows_where(F.isnull("step_id")).alias("null_step"),
         rows_where(F.isnull("timestamp")).alias("null_timestamp"),
-        rows_where(F.isnull(log.kind)).alias("null_kind"),
-        rows_where(~F.col(log.kind).isin(*log.known_kinds)).alias("other_kind"),
-        total(F.col("copies") - 1).alias("repeated_rows"),
+        rows_where(F.col("odd_kind") == first_kind).alias("null_kind"),
+        rows_where(F.col("odd_kind") != first_kind).alias("other_kind"),
+        total(F.col("copies") - F.col("distinct_rows")).alias("repeated_rows"),
         rows_where(~is_usable()).alias("unusable_rows"),
     )
     return named(log, report)
